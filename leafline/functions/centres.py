@@ -2,28 +2,45 @@
 
 import numpy as np
 
-from leafline.functions.geometry import group_sums, squared_distances
+from leafline.functions.geometry import (
+    difference_of_squares,
+    group_sums,
+    squared_distances,
+    squared_lengths,
+)
 
 # Points and the weight that each stands for.
 Sketch = tuple[np.ndarray, np.ndarray]
 
 SKETCH_SIZE = 128
 
+_SEED_TRIALS = 8
 
-def spread_seeds(sketch: Sketch, count: int, rng: np.random.Generator) -> np.ndarray:
-    """Draw ``count`` different points the k-means++ way, or all there are if fewer."""
+
+def spread_seeds(
+    sketch: Sketch, count: int, rng: np.random.Generator, trials: int = 1
+) -> np.ndarray:
+    """Draw ``count`` different points the k-means++ way, or all there are if fewer.
+
+    Each seed is the one of ``trials`` draws that leaves the least cost.
+    """
     points, weights = sketch
+    lengths = squared_lengths(points)
     chosen: list[int] = []
     gaps = np.full(len(points), np.inf)
     odds = weights
     while len(chosen) < count and odds.any():
-        chosen.append(rng.choice(len(points), p=odds / odds.sum()))
-        gaps = np.minimum(gaps, squared_distances(points, points[chosen[-1:]])[:, 0])
+        drawn = rng.choice(len(points), trials if chosen else 1, p=odds / odds.sum())
+        to_drawn = difference_of_squares(lengths[drawn, None] + lengths, 2 * points[drawn] @ points.T)
+        outcomes = np.minimum(gaps, to_drawn)
+        best = (outcomes @ weights).argmin()
+        chosen.append(drawn[best])
+        gaps = outcomes[best]
         odds = weights * gaps
     return points[chosen]
 
 
-def settle(sketch: Sketch, centres: np.ndarray, max_steps: int) -> Sketch:
+def settle(sketch: Sketch, centres: np.ndarray, max_steps: int = 50) -> Sketch:
     """Move centres to the mean of their points until they rest. Returns them with their weights."""
     points, weights = sketch
     members = None
@@ -53,4 +70,5 @@ def condense(sketches: list[Sketch], size: int, seed: int) -> Sketch:
 def starting_centres(sketch: Sketch, k: int, n_starts: int, seed: int) -> list[np.ndarray]:
     """Cluster a sketch from several random starts and return the centres of each."""
     rng = np.random.default_rng([seed, k])
-    return [settle(sketch, spread_seeds(sketch, k, rng), max_steps=50)[0] for _ in range(n_starts)]
+    starts = (spread_seeds(sketch, k, rng, _SEED_TRIALS) for _ in range(n_starts))
+    return [settle(sketch, seeds)[0] for seeds in starts]

@@ -1,7 +1,8 @@
 """The model that tells a crop from its growing conditions, and the advice drawn from it.
 
-It is a softmax regression on one-hot categories, normal scores and their squares. The squares
-let a crop prefer a middle value, so its most probable conditions needn't lie at an extreme.
+It is a softmax regression on one-hot categories and three terms per number: its value, its normal
+score and that score squared. The squares let a crop prefer a middle value, so its most probable
+conditions needn't lie at an extreme.
 """
 
 from dataclasses import dataclass
@@ -25,8 +26,8 @@ from leafline.sources.folders import Folder
 from leafline.workspace import checkpoint
 
 _PENALTY = 1e-3
-# Scores are capped, so that a tenfold outlier can't outweigh all other evidence.
-_MAX_SCORE = 3
+# Numbers are capped at this normal score, so that an outlier can't outweigh all other evidence.
+_MAX_SCORE = 2.5
 # Categories beyond this many share one-hot slots, which bounds the size of the model.
 _MAX_SLOTS = 64
 _GRID_POINTS, _MAX_SWEEPS = 201, 50
@@ -127,18 +128,18 @@ class CropClassifier:
         numbers = preparation.roles.numbers
         sample = _design(preparation, self.sizes, start).first()
         weights, intercepts = self.classifier.coefficients()
-        categorical, linear, squared = np.split(weights, [-2 * len(numbers), -len(numbers)])
+        categorical, numeric = np.split(weights, [-3 * len(numbers)])
 
         candidates, effects = [], []
-        for position, name in enumerate(numbers):
-            knots = preparation.knots.get(name, np.zeros(1))
-            usual = from_scores(np.array([-_MAX_SCORE, _MAX_SCORE]), knots)
+        for name, own_weights in zip(numbers, np.split(numeric, len(numbers))):
+            knots, usual = _knots_and_usual_range(preparation, name)
             low, high = GROWING_LIMITS.get(name, usual)
             own = low if sample[name] is None else np.clip(sample[name], low, high)
             values = np.append(own, np.linspace(low, high, _GRID_POINTS))
-            scores = np.clip(to_scores(values, knots), -_MAX_SCORE, _MAX_SCORE)[:, None]
+            scores = np.clip(to_scores(values, knots), -_MAX_SCORE, _MAX_SCORE)
+            terms = np.column_stack([np.clip(values, *usual), scores, scores**2])
             candidates.append(values)
-            effects.append(scores * linear[position] + scores**2 * squared[position])
+            effects.append(terms @ own_weights)
         fixed = intercepts + np.array(sample.features[: len(categorical)]) @ categorical
         return np.array(candidates), np.array(effects), fixed
 
@@ -151,14 +152,18 @@ def _design(preparation: Preparation, sizes: dict[str, int], rows: DataFrame) ->
         for position, name in enumerate(roles.categories)
         for slot in range(min(sizes.get(name, 0), _MAX_SLOTS))
     ]
-    scores = [
-        clip(f"coalesce(features[{position}], 0)", double(-_MAX_SCORE), double(_MAX_SCORE))
-        for position in range(len(roles.categories), len(roles.features))
-    ]
-    inputs += [*scores, *(f"pow({score}, 2)" for score in scores)]
+    for position, name in enumerate(roles.numbers, start=len(roles.categories)):
+        _, usual = _knots_and_usual_range(preparation, name)
+        score = clip(f"coalesce(features[{position}], 0)", double(-_MAX_SCORE), double(_MAX_SCORE))
+        inputs += [clip(f"coalesce({name}, 0)", *map(double, usual)), score, f"pow({score}, 2)"]
     return preparation.transform(rows).withColumn("features", F.expr(f"array({', '.join(inputs)})"))
 
 
+def _knots_and_usual_range(preparation: Preparation, name: str) -> tuple[np.ndarray, np.ndarray]:
+    knots = preparation.knots.get(name, np.zeros(1))
+    return knots, from_scores(np.array([-_MAX_SCORE, _MAX_SCORE]), knots)
+
+
 def _climb(code: int, candidates: np.ndarray, effects: np.ndarray, fixed: np.ndarray) -> list:
     """Coordinate ascent on one crop's probability.
 

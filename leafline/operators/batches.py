@@ -60,27 +60,33 @@ def tree_aggregate(
     n_partitions: int,
     summarise: Callable[[Iterator[pa.RecordBatch]], Iterable[T]],
     merge: Callable[[T, T], T] = add,
-) -> T | None:
+    finish: Callable[[T], Any] | None = None,
+) -> Any:
     """Reduce rows to one summary of bounded size, or None without rows.
 
     ``summarise`` turns a partition's batches into summaries made of tuples, dictionaries and
     arrays. They are merged within the task and then through as many levels of tasks as
-    ``n_partitions`` calls for, so only a few dozen are ever collected.
+    ``n_partitions`` calls for, so only a few dozen are ever collected. With ``finish``, a last
+    task merges those too, and only what it makes of the total is collected.
     """
 
-    def merged(summaries: Iterable[T]) -> Iterator[pa.RecordBatch]:
-        remaining = iter(summaries)
-        first = next(remaining, None)
-        if first is not None:
-            yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, remaining, first))]})
+    def merging(source: DataFrame, read: Callable, then: Callable | None = None) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            remaining = iter(read(batches))
+            if (first := next(remaining, None)) is not None:
+                total = reduce(merge, remaining, first)
+                yield pa.record_batch({"summary": [pickle.dumps(then(total) if then else total)]})
+
+        return source.mapInArrow(run, "summary binary")
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[T]:
         return (pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
 
-    level = rows.mapInArrow(lambda batches: merged(summarise(batches)), "summary binary")
+    level = merging(rows, summarise)
     while n_partitions > _FAN_IN:
         n_partitions = math.ceil(n_partitions / _FAN_IN)
-        level = level.repartition(n_partitions)
-        level = level.mapInArrow(lambda batches: merged(unpacked(batches)), "summary binary")
+        level = merging(level.repartition(n_partitions), unpacked)
+    if finish:
+        level = merging(level.repartition(1), unpacked, finish)
     summaries = [pickle.loads(row.summary) for row in level.collect()]
     return reduce(merge, summaries) if summaries else None

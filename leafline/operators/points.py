@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +52,8 @@ class Points:
         summarise: Callable[..., T],
         merge: Callable[[T, T], T] = add,
         using: Sequence[str] = (),
-    ) -> T | None:
+        finish: Callable[[T], Any] | None = None,
+    ) -> Any:
         """Merge ``summarise(vectors, *using)`` over all blocks in one pass; None without rows."""
         column, transform = self.column, self.transform
 
@@ -61,7 +62,8 @@ class Points:
                 others = (block[name].to_numpy() for name in using)
                 yield summarise(transform(to_matrix(block[column])), *others)
 
-        return tree_aggregate(self.rows.select(column, *using), self._n_partitions, summaries, merge)
+        needed = self.rows.select(column, *using)
+        return tree_aggregate(needed, self._n_partitions, summaries, merge, finish)
 
     def with_columns(
         self, added: str, compute: Callable[..., Sequence[np.ndarray]], using: Sequence[str] = ()

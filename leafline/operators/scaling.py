@@ -1,5 +1,6 @@
 """Standardisation and principal components of vectors, each fitted in a single pass."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,15 +24,7 @@ class Scaler:
     @classmethod
     def fit(cls, points: Points) -> "Scaler":
         """Fit on all points. Without any, the scaler has no dimensions."""
-        return cls._from_moments(_moments(points, with_products=False))
-
-    @classmethod
-    def _from_moments(cls, moments: _Moments) -> "Scaler":
-        count, mean, scatter, lowest, highest = moments
-        squares = scatter if scatter.ndim == 1 else np.diag(scatter)
-        constant = lowest == highest
-        std = np.where(constant, 0, np.sqrt(squares / max(count, 1)))
-        return cls(count, np.where(constant, lowest, mean), std)
+        return cls(*_from_moments(points, _scaling, with_products=False))
 
     @property
     def divisor(self) -> np.ndarray:
@@ -53,17 +46,19 @@ class PrincipalComponents:
 
     @classmethod
     def fit(cls, points: Points, n_components: int = N_COMPONENTS) -> "PrincipalComponents":
-        """Fit on all points; ``count`` of them support at most ``count - 1`` components.
-
-        Tasks sum up the co-moments. Only that matrix, of dimensions squared, is decomposed here.
-        """
-        moments = _moments(points, with_products=True)
-        scaler = Scaler._from_moments(moments)
-        covariance = moments[2] / np.outer(scaler.divisor, scaler.divisor) / max(scaler.count - 1, 1)
-        variances, axes = np.linalg.eigh(covariance)
-        kept = np.argsort(-variances)[: max(min(n_components, scaler.count - 1), 0)]
-        axes = axes[:, kept] * np.where(axes[:, kept].sum(axis=0) < 0, -1, 1)
-        return cls(scaler, axes, np.maximum(variances[kept], 0), float(np.trace(covariance)))
+        """Fit on all points; ``count`` of them support at most ``count - 1`` components."""
+
+        def decompose(moments: _Moments) -> tuple:
+            scaler = Scaler(*_scaling(moments))
+            degrees = max(scaler.count - 1, 0)
+            covariance = moments[2] / np.outer(scaler.divisor, scaler.divisor) / max(degrees, 1)
+            variances, axes = np.linalg.eigh(covariance)
+            kept = np.argsort(-variances)[: min(n_components, degrees)]
+            axes = axes[:, kept] * np.where(axes[:, kept].sum(axis=0) < 0, -1, 1)
+            return _scaling(moments), axes, np.maximum(variances[kept], 0), np.trace(covariance)
+
+        scaling, axes, variances, total = _from_moments(points, decompose, with_products=True)
+        return cls(Scaler(*scaling), axes, variances, float(total))
 
     @classmethod
     def from_arrays(cls, arrays: dict[str, np.ndarray]) -> "PrincipalComponents":
@@ -90,8 +85,21 @@ def standardised(points: Points) -> Points:
     return points.mapped(Scaler.fit(points))
 
 
-def _moments(points: Points, with_products: bool) -> _Moments:
-    """Blocks are centred on their own mean and merged pairwise, which avoids cancellation."""
+def _scaling(moments: _Moments) -> tuple[int, np.ndarray, np.ndarray]:
+    count, mean, scatter, lowest, highest = moments
+    squares = scatter if scatter.ndim == 1 else np.diag(scatter)
+    constant = lowest == highest
+    std = np.where(constant, 0, np.sqrt(squares / max(count, 1)))
+    return count, np.where(constant, lowest, mean), std
+
+
+def _from_moments(
+    points: Points, finish: Callable[[_Moments], tuple], with_products: bool
+) -> tuple:
+    """What ``finish`` makes of the points' moments.
+
+    Blocks are centred on their own mean and merged pairwise, which avoids cancellation.
+    """
     pair = np.outer if with_products else np.multiply
 
     def summarise(vectors: np.ndarray) -> _Moments:
@@ -108,4 +116,4 @@ def _moments(points: Points, with_products: bool) -> _Moments:
 
     nothing = np.empty(0)
     empty = 0, nothing, pair(nothing, nothing), nothing, nothing
-    return points.aggregate(summarise, merge) or empty
+    return points.aggregate(summarise, merge, finish=finish) or finish(empty)

@@ -19,7 +19,6 @@ from leafline.sources.folders import Folder
 
 _MARKERS = "_commits"
 _WHOLE, _CHANGE = "whole", "change"
-_MAX_PENDING_UPSERTS = 16
 
 
 class _Commit(NamedTuple):
@@ -92,16 +91,22 @@ class KeyedTable(VersionedTable):
     """A table with one row per key, changed by upserts that write only the changed rows.
 
     Of two rows with the same key, the one that is greater in the ``newest_by`` columns stays,
-    and without such columns the one upserted last. Reading resolves pending upserts; every so
-    often an upsert folds them into a whole version, which keeps reads cheap.
+    and without such columns the one upserted last. Reading resolves pending upserts; after
+    ``max_pending`` of them the next folds them into a whole version, which keeps reads cheap.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], newest_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        max_pending: int = 16,
     ) -> None:
         super().__init__(spark, path)
         self._keys = list(keys)
         self._order = [*newest_by, "_version"]
+        self._max_pending = max_pending
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the row in force for every key, now or before the given version."""
@@ -116,7 +121,7 @@ class KeyedTable(VersionedTable):
         version = self._next_version() if version is None else version
         rows = rows.withColumn("_version", F.expr(f"{version}L"))
         pending = self._current(before=version)
-        if len(pending) < _MAX_PENDING_UPSERTS:
+        if len(pending) < self._max_pending:
             self._commit(rows, _CHANGE, version)
         else:
             merged = latest(self._scan(pending).unionByName(rows), self._keys, self._order)

@@ -56,6 +56,6 @@ def _updated(centres: np.ndarray | None, sketch: Sketch, k: int, seed: int) -> n
     fresh = min(starting_centres(sketch, k, N_STARTS, seed), key=lambda start: cost(sketch, start))
     if centres is None:
         return fresh
-    moved, _ = settle(sketch, centres, max_steps=50)
+    moved, _ = settle(sketch, centres)
     is_worse = cost(sketch, fresh) < _WORTH_RENUMBERING * cost(sketch, moved)
     return fresh if is_worse or len(moved) < len(fresh) else moved

@@ -1,5 +1,7 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -53,6 +55,13 @@ def by_key(frame: DataFrame, key: str) -> dict:
     return keyed
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a data folder."""
     with duckdb.connect() as database:
