@@ -45,7 +45,7 @@ class Preparation:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save into a folder."""
-        self.dictionaries.write.parquet(f"{path}/dictionaries")
+        self.dictionaries.hint("rebalance").write.parquet(f"{path}/dictionaries")
         knots = {name: values.tolist() for name, values in self.knots.items()}
         document = {"roles": asdict(self.roles), "fills": self.fills, "knots": knots}
         Folder.at(spark, path).write_json("preparation.json", document)

@@ -1,10 +1,11 @@
 """The as-of join: what a tray's feed last said before each event."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from leafline.functions.scalars import seconds_between
+from leafline.functions.scalars import double, seconds_between
 from leafline.operators.ordered import OrderedGroups, previous
 
 
@@ -14,38 +15,31 @@ def asof_join(
     feed: DataFrame,
     feed_id: str,
     lookups: Mapping[str, str],
-    max_age_seconds: float | None = None,
+    max_age_seconds: float = math.inf,
     keys: Sequence[str] = ("tray_id",),
 ) -> DataFrame:
     """Give one row per distinct event, with the latest non-null value of each lookup.
 
-    ``lookups`` maps new column names to expressions over the feed. Each column is a struct of
-    ``ts`` and ``value``, from the feed row with the greatest ``(ts, feed_id)`` at or before the
-    event's ``ts`` in which the expression isn't null. It is null if there is no such row or if it
-    is older than ``max_age_seconds``.
+    ``lookups`` maps new column names to expressions over the feed. The value comes from the feed
+    row with the greatest ``(ts, feed_id)`` at or before the event's ``ts`` in which the expression
+    isn't null, and ``<name>_ts`` is that row's time. Both are null if there is no such row or if
+    it is older than ``max_age_seconds``. Neither id may be null.
 
-    Both sides are merged into one timeline and values are carried forward along it, so no event
-    is ever paired with more than one feed row, however dense the feed is.
+    Both sides are merged into one timeline and values are carried forward along it. That takes a
+    single shuffle and never pairs an event with more than one feed row, however dense the feed.
     """
-    found = (
-        f"if(({value}) IS NULL, NULL, struct(ts, {value} AS value)) AS _fed_{name}"
-        for name, value in lookups.items()
-    )
-    fed = feed.selectExpr(*keys, "ts", "false AS _is_event", f"{feed_id} AS _tie", *found)
-    asking = events.selectExpr("*", "true AS _is_event", f"xxhash64({event_id}) AS _tie")
-
-    order = ["ts", "_is_event", "_tie"]
-    groups = OrderedGroups(asking.unionByName(fed, allowMissingColumns=True), keys, order)
-    if groups.is_split:
-        # Copies don't change the result, but no cut can part them, so a flood of them must go.
-        fed = fed.distinct()
-    timeline = asking.dropDuplicates([event_id]).unionByName(fed, allowMissingColumns=True)
-    carried = groups.scan(timeline, **{name: previous(f"_fed_{name}") for name in lookups})
-
-    def if_recent(name: str) -> str:
-        if max_age_seconds is None:
-            return name
-        age = seconds_between(f"{name}.ts", "ts")
-        return f"if({age} <= {max_age_seconds}, {name}, NULL) AS {name}"
-
-    return carried.where("_is_event").selectExpr(*events.columns, *map(if_recent, lookups))
+    offered = (f"{value} AS _fed_{name}" for name, value in lookups.items())
+    fed = feed.selectExpr(*keys, "ts", f"{feed_id} AS _feed_id", *offered)
+    timeline = events.unionByName(fed, allowMissingColumns=True)
+
+    scans, results = {}, []
+    for name in lookups:
+        scans[name] = previous(f"_fed_{name}")
+        scans[f"{name}_ts"] = previous(f"if(_fed_{name} IS NULL, NULL, ts)")
+        is_recent = f"{seconds_between(f'{name}_ts', 'ts')} <= {double(max_age_seconds)}"
+        results += (f"if({is_recent}, {column}, NULL) AS {column}" for column in (name, f"{name}_ts"))
+
+    # Feed rows have no event id, so at equal times they sort before the events.
+    groups = OrderedGroups(timeline, keys, ["ts", event_id, "_feed_id"])
+    carried = groups.scan(timeline, drop_copies=True, **scans)
+    return carried.where(f"{event_id} IS NOT NULL").selectExpr(*events.columns, *results)

@@ -8,7 +8,7 @@ from leafline.functions.sensors import limit_fields, valid_or_null
 from leafline.operators.asof import asof_join
 from leafline.operators.ordered import OrderedGroups, running_sum
 from leafline.operators.quantiles import finite_values, medians
-from leafline.operators.readings import READING_ORDER, distinct_readings
+from leafline.operators.readings import READING_ORDER
 from leafline.operators.selections import chosen_crops
 from leafline.operators.small_tables import lookup_table
 
@@ -37,17 +37,13 @@ def control_history(
 
     The six sums share one ordering of the readings; rows multiply only afterwards.
     """
-    errors = (
-        distinct_readings(readings)
-        .join(published_setpoints(states), "tray_id")
-        .selectExpr(
-            "tray_id",
-            *READING_ORDER,
-            *(f"setpoints.{name} - {valid_or_null(name)} AS {name}" for name in CONDITIONS),
-        )
+    errors = readings.join(published_setpoints(states), "tray_id").selectExpr(
+        "tray_id",
+        *READING_ORDER,
+        *(f"setpoints.{name} - {valid_or_null(name)} AS {name}" for name in CONDITIONS),
     )
     summed = OrderedGroups(readings, ["tray_id"], READING_ORDER).scan(
-        errors, **{f"{name}_sum": running_sum(name) for name in CONDITIONS}
+        errors, drop_copies=True, **{f"{name}_sum": running_sum(name) for name in CONDITIONS}
     )
     steps = per_variable(
         CONDITIONS, lambda name: f"tray_id, {name} AS error, {name}_sum AS error_sum"
@@ -85,14 +81,13 @@ def tracking_error(readings: DataFrame, selections: DataFrame, setpoints: DataFr
     Every reading counts towards the crop that was selected at its time.
     """
     measured = readings.select("tray_id", *READING_ORDER, *CONDITIONS)
-    grown = asof_join(measured, "reading_id", chosen_crops(selections), "poll_id", {"poll": "crop"})
+    grown = asof_join(measured, "reading_id", chosen_crops(selections), "poll_id", {"crop": "crop"})
     errors = per_variable(
         CONDITIONS,
         lambda name: f"setpoints.{name} AS setpoint, setpoints.{name} - {valid_or_null(name)} AS error",
     )
     return (
-        grown.selectExpr("*", "poll.value AS crop")
-        .join(lookup_table(setpoints), "crop")
+        grown.join(lookup_table(setpoints), "crop")
         .selectExpr("tray_id", "crop", errors)
         .where("error IS NOT NULL")
         .groupBy("tray_id", "crop", "variable", "setpoint")

@@ -45,7 +45,7 @@ def with_recent_reading(
     """Add the id and values of the tray's last reading before each event, if it is recent."""
     lookup = {"reading": f"struct(reading_id, {', '.join(variables)})"}
     joined = asof_join(events, event_id, readings, "reading_id", lookup, max_age_seconds)
-    return joined.select(*events.columns, "reading.value.*")
+    return joined.select(*events.columns, "reading.*")
 
 
 def with_recent_conditions(
@@ -58,8 +58,8 @@ def with_recent_conditions(
     lookups = {name: valid_or_null(name) for name in CONDITIONS}
     return asof_join(events, event_id, readings, "reading_id", lookups, max_age_seconds).selectExpr(
         *events.columns,
-        *(f"{name}.value AS {name}" for name in CONDITIONS),
-        f"least({', '.join(f'{name}.ts' for name in CONDITIONS)}) AS oldest_ts",
+        *CONDITIONS,
+        f"least({', '.join(f'{name}_ts' for name in CONDITIONS)}) AS oldest_ts",
     )
 
 

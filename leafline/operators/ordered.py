@@ -42,6 +42,23 @@ class Scan:
     slice_frame: str = _BEFORE
     direction: str = "ASC"
 
+    @property
+    def counts_copies(self) -> bool:
+        """Whether a repeated row would change a slice's summary."""
+        return self.function.startswith("sum")
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """The sorted cut positions of each large group, and the most that any group has.
+
+    A flood is more than a slice's worth of copies of one row, which no cut can part.
+    """
+
+    by_group: DataFrame
+    most: int
+    has_flood: bool
+
 
 def previous(value: str) -> Scan:
     """The nearest non-null value in an earlier row."""
@@ -75,99 +92,118 @@ def whole_group(function: str, value: str) -> Scan:
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order``, with the large groups cut into slices.
 
-    ``rows`` only shows how the keys are spread. Pass something cheap to read, such as a table
-    before its repeated rows are dropped; ``scan`` accepts any rows with the same columns.
+    ``rows`` only shows how the keys are spread, so pass something cheap to read; ``scan`` accepts
+    any rows with the same key and order columns.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys = list(keys)
         self._order = list(order)
-        self._cuts: DataFrame | None = None
-        self._most_cuts = 0
-        self._choose_cuts(rows)
+        # Key and position as structs, which compare nulls like any other value.
+        self._group = f"struct({', '.join(keys)})"
+        self._position = f"struct({', '.join(order)})"
+        self._cuts = self._choose_cuts(rows)
 
     @property
     def is_split(self) -> bool:
         """Whether any group was large enough to be cut."""
         return self._cuts is not None
 
-    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan, named by its keyword."""
-        if not self.is_split:
-            return rows.selectExpr("*", *self._over_rows(scans, self._keys))
-
-        # Partitioning by the packed key keeps Spark from reusing an earlier shuffle by plain key.
-        slice_key = ["_group", "_slice"]
-        sliced = self._with_slices(rows)
-        summaries = (
-            sliced.where("_is_cut")
-            .groupBy(*slice_key)
-            .agg(*exprs(*(f"{scan.summary} AS {name}" for name, scan in scans.items())))
-        )
-        across = (
-            f"{_over(scan, name, ['_group'], ['_slice'], scan.slice_frame)} AS _slices_{name}"
-            for name, scan in scans.items()
-        )
+    def scan(self, rows: DataFrame, drop_copies: bool = False, **scans: Scan) -> DataFrame:
+        """Add one column per scan, named by its keyword.
+
+        With ``drop_copies``, rows at the same position count once. They are neighbours in the
+        window's own ordering, so that normally costs no further shuffle.
+        """
+        if self._cuts is None:
+            return self._over_rows(rows, self._keys, drop_copies, scans)
+
+        identity = [*self._keys, *self._order]
+        if drop_copies and self._cuts.has_flood:
+            rows, drop_copies = rows.dropDuplicates(identity), False
+        sliced = self._with_slices(rows, self._cuts)
+        hot = sliced.where("_is_cut")
+        if drop_copies and any(scan.counts_copies for scan in scans.values()):
+            hot = hot.dropDuplicates(identity)
+
+        # Left alone, Spark would reuse an earlier shuffle by key, with a hot key in one task.
+        slice_key = [*self._keys, "_slice"]
+        within = self._over_rows(sliced.repartition(*slice_key), slice_key, drop_copies, scans)
         combined = (
             f"{scan.combine.format(rows=name, slices=f'_slices_{name}')} AS {name}"
             for name, scan in scans.items()
         )
-        # At most two rows per cut, and the number of cuts has a fixed limit.
-        carried = F.broadcast(summaries.selectExpr(*slice_key, *across))
         return (
-            sliced.selectExpr("*", *self._over_rows(scans, slice_key))
-            .join(carried, slice_key, "left")
+            within.selectExpr("*", f"{self._group} AS _group")
+            .join(_over_slices(hot, scans), ["_group", "_slice"], "left")
             .selectExpr(*rows.columns, *combined)
         )
 
-    def _over_rows(self, scans: dict[str, Scan], partition: list[str]) -> list[str]:
-        return [
-            f"{_over(scan, scan.value, partition, self._order, scan.row_frame)} AS {name}"
+    def _over_rows(
+        self, rows: DataFrame, partition: list[str], drop_copies: bool, scans: dict[str, Scan]
+    ) -> DataFrame:
+        if drop_copies:
+            before = f"lag({self._position}) OVER ({_window(partition, self._order, 'ASC')})"
+            marked = rows.selectExpr("*", f"{before} <=> {self._position} AS _is_copy")
+            rows = marked.where("NOT _is_copy").drop("_is_copy")
+        columns = (
+            f"{scan.function.format(scan.value)} "
+            f"OVER ({_window(partition, self._order, scan.direction)} {scan.row_frame}) AS {name}"
             for name, scan in scans.items()
-        ]
-
-    def _packed(self) -> list[str]:
-        """Key and position as structs, which compare nulls like any other value."""
-        return [
-            f"struct({', '.join(self._keys)}) AS _group",
-            f"struct({', '.join(self._order)}) AS _position",
-        ]
+        )
+        return rows.selectExpr("*", *columns)
 
-    def _choose_cuts(self, rows: DataFrame) -> None:
+    def _choose_cuts(self, rows: DataFrame) -> _Cuts | None:
         spark = rows.sparkSession
         total = rows.count()
         slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_SLICE_ROWS)))
         n_slices = min(total // slice_rows, _MOST_SLICES)
         if n_slices < _FEWEST_SLICES:
-            return
+            return None
         per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        cuts = (
-            rows.selectExpr(*self._packed())
+        # Collected, so that every use and every retry sees the same cuts.
+        found = (
+            rows.selectExpr(f"{self._group} AS _group", f"{self._position} AS _position")
             .sample(n_slices * per_slice / total, SEED)
             .limit(2 * n_slices * per_slice)
             .selectExpr("*", "row_number() OVER (PARTITION BY _group ORDER BY _position) AS _rank")
             .where(f"_rank % {per_slice} = 0")
             .groupBy("_group")
-            .agg(F.expr("sort_array(collect_set(_position)) AS _cuts"))
+            .agg(*exprs("sort_array(collect_set(_position)) AS _cuts", "count(*) AS _wanted"))
             .toArrow()
         )
-        if cuts.num_rows:
-            # Collected, so that every use and every retry sees the same cuts.
-            self._cuts = F.broadcast(spark.createDataFrame(cuts))
-            self._most_cuts = max(map(len, cuts["_cuts"]))
+        if not found.num_rows:
+            return None
+        counts = [len(positions) for positions in found["_cuts"]]
+        table = F.broadcast(spark.createDataFrame(found.drop_columns("_wanted")))
+        return _Cuts(table, max(counts), has_flood=counts != found["_wanted"].to_pylist())
 
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
+    def _with_slices(self, rows: DataFrame, cuts: _Cuts) -> DataFrame:
         """Number each row's slice by a binary search among the cuts of its group."""
-        sliced = rows.selectExpr("*", *self._packed(), "0 AS _slice")
-        sliced = sliced.join(self._cuts, "_group", "left")
-        for power in reversed(range(self._most_cuts.bit_length())):
+        packed = f"{self._group} AS _group", f"{self._position} AS _position", "0 AS _slice"
+        sliced = rows.selectExpr("*", *packed).join(cuts.by_group, "_group", "left")
+        for power in reversed(range(cuts.most.bit_length())):
             ahead = f"_slice + {1 << power}"
             step = f"if(get(_cuts, {ahead} - 1) < _position, {ahead}, _slice)"
             sliced = sliced.withColumn("_slice", F.expr(step))
         return sliced.withColumn("_is_cut", F.expr("_cuts IS NOT NULL")).drop("_cuts")
 
 
-def _over(scan: Scan, value: str, partition: list[str], order: list[str], frame: str) -> str:
-    ordering = ", ".join(f"{name} {scan.direction}" for name in order)
-    window = f"PARTITION BY {', '.join(partition)} ORDER BY {ordering} {frame}"
-    return f"{scan.function.format(value)} OVER ({window})"
+def _over_slices(hot: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+    """What each slice takes over from the other slices of its group."""
+    summaries = hot.groupBy("_group", "_slice").agg(
+        *exprs(*(f"{scan.summary} AS {name}" for name, scan in scans.items()))
+    )
+    columns = (
+        f"{scan.function.format(name)} "
+        f"OVER ({_window(['_group'], ['_slice'], scan.direction)} {scan.slice_frame}) "
+        f"AS _slices_{name}"
+        for name, scan in scans.items()
+    )
+    # At most two rows per cut, and the number of cuts has a fixed limit.
+    return F.broadcast(summaries.selectExpr("_group", "_slice", *columns))
+
+
+def _window(partition: list[str], order: list[str], direction: str) -> str:
+    ordering = ", ".join(f"{name} {direction}" for name in order)
+    return f"PARTITION BY {', '.join(partition)} ORDER BY {ordering}"

@@ -25,6 +25,6 @@ def crop_changes(polls: DataFrame) -> DataFrame:
     Each has ``previous_crop`` and ``valid_until``, the time of the tray's next change.
     """
     trays = OrderedGroups(polls, ["tray_id"], POLL_ORDER)
-    compared = trays.scan(polls.distinct(), previous_crop=previous("crop"))
+    compared = trays.scan(polls, drop_copies=True, previous_crop=previous("crop"))
     changes = compared.where("crop IS DISTINCT FROM previous_crop")
     return trays.scan(changes, valid_until=following("ts"))

@@ -40,6 +40,16 @@ def test_sliced_scans_equal_plain_windows(spark, skewed, slice_rows):
     assert by_key(sliced.scan(skewed, **SCANS), "id") == by_key(plain.scan(skewed, **SCANS), "id")
 
 
+@pytest.mark.parametrize("n_copies", [1, 200], ids=["a few copies", "a flood of copies"])
+def test_copies_count_once(spark, skewed, n_copies):
+    copied = skewed.where("value = 9 AND id < 40").selectExpr("*", f"explode(sequence(1, {n_copies}))")
+    rows = skewed.union(copied.select(*skewed.columns))
+    plain = ordered.OrderedGroups(skewed, ["key"], ["time", "id"]).scan(skewed, **SCANS)
+    with overridden(spark, {ordered.SLICE_ROWS_SETTING: "20"}):
+        sliced = ordered.OrderedGroups(rows, ["key"], ["time", "id"])
+    assert by_key(sliced.scan(rows, drop_copies=True, **SCANS), "id") == by_key(plain, "id")
+
+
 def test_a_hot_key_is_spread_over_tasks_even_if_all_its_times_tie(spark):
     rows = spark.range(20_000).selectExpr("id DIV 20000 AS key", "0 AS time", "id")
     settings = {
