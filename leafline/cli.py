@@ -47,5 +47,6 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif isinstance(default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         else:
-            command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+            hint = f"default: {default}"
+            command.add_argument(flag, type=type(default), default=default, help=hint)
     command.add_argument("--result", help="write the result here as Parquet instead of showing it")

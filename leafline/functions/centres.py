@@ -31,7 +31,8 @@ def spread_seeds(
     odds = weights
     while len(chosen) < count and odds.any():
         drawn = rng.choice(len(points), trials if chosen else 1, p=odds / odds.sum())
-        to_drawn = difference_of_squares(lengths[drawn, None] + lengths, 2 * points[drawn] @ points.T)
+        products = points[drawn] @ points.T
+        to_drawn = difference_of_squares(lengths[drawn, None] + lengths, 2 * products)
         outcomes = np.minimum(gaps, to_drawn)
         best = (outcomes @ weights).argmin()
         chosen.append(drawn[best])

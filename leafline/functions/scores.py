@@ -38,6 +38,11 @@ def leading_class(scores: str, tolerance: float = 1e-9) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
+def is_class(class_id: str) -> str:
+    """True if the number is the id of a health class."""
+    return f"({class_id} >= 0 AND {class_id} < {N_CLASSES})"
+
+
 def class_name(class_id: str) -> str:
     """The name of a health class, null for an unknown id."""
     return f"get({text_array(HEALTH_CLASSES)}, {class_id})"

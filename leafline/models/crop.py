@@ -49,7 +49,8 @@ class CropClassifier:
         examples = _design(preparation, sizes, preparation.encode_target(samples))
         examples = checkpoint(examples.select("label_code", "features"))
         n_crops = sizes.get(roles.target, 0)
-        return cls(preparation, sizes, SoftmaxClassifier.fit(examples, "label_code", n_crops, _PENALTY))
+        classifier = SoftmaxClassifier.fit(examples, "label_code", n_crops, _PENALTY)
+        return cls(preparation, sizes, classifier)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CropClassifier":
@@ -77,7 +78,8 @@ class CropClassifier:
     def importances(self, samples: DataFrame) -> dict[str, float]:
         """Each feature's share of the rise in log-loss that hiding one feature at a time causes."""
         roles = self.preparation.roles
-        variants = samples.selectExpr("*", f"explode({text_array(['', *roles.features])}) AS hidden")
+        none_or_one = text_array(["", *roles.features])
+        variants = samples.selectExpr("*", f"explode({none_or_one}) AS hidden")
         masked = variants.selectExpr(
             "hidden",
             roles.target,
@@ -86,7 +88,8 @@ class CropClassifier:
         scored = self._probabilities(self.preparation.encode_target(masked))
         log_loss = F.expr("avg(-ln(greatest(get(probs, label_code), 1e-15)))")
         losses = dict(scored.groupBy("hidden").agg(log_loss).collect())
-        rises = np.array([max(losses.get(name, 0) - losses.get("", 0), 0) for name in roles.features])
+        baseline = losses.get("", 0)
+        rises = np.array([max(losses.get(name, 0) - baseline, 0) for name in roles.features])
         rises = rises if rises.any() else np.ones(len(rises))
         return dict(zip(roles.features, (rises / rises.sum()).tolist()))
 

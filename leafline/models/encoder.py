@@ -51,7 +51,7 @@ class Encoder:
             return network.contrastive_gradients(weights, views, temperature)
 
         trainer = Trainer(images, "path", images.count(), objective, batch_size, seed)
-        weights = network.initial_weights({**network.BACKBONE, **network.PROJECTION}, seed)
+        weights = network.initial_weights(network.BACKBONE | network.PROJECTION, seed)
         curve = []
         for epoch in range(1, epochs + 1):
             weights, mean_loss = trainer.epoch(weights, epoch, _LEARNING_RATE)

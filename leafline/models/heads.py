@@ -48,10 +48,8 @@ class EmbeddingClassifier:
         untrained = cls(components, sensor_means, SoftmaxClassifier(N_CLASSES, None))
 
         examples = checkpoint(untrained._features(train).select(label, "features"))
-        candidates = [
-            replace(untrained, classifier=SoftmaxClassifier.fit(examples, label, N_CLASSES, penalty))
-            for penalty in penalties
-        ]
+        fits = (SoftmaxClassifier.fit(examples, label, N_CLASSES, penalty) for penalty in penalties)
+        candidates = [replace(untrained, classifier=classifier) for classifier in fits]
 
         def val_accuracy(candidate: "EmbeddingClassifier") -> float:
             predicted = candidate.predict(rows.where("split = 'val'"))
@@ -64,7 +62,8 @@ class EmbeddingClassifier:
         """Load what ``save`` wrote."""
         folder = Folder.at(spark, path)
         components = PrincipalComponents.from_arrays(folder.read_arrays("components.npz"))
-        return cls(components, folder.read_json("sensors.json"), SoftmaxClassifier.load(spark, path))
+        sensor_means = folder.read_json("sensors.json")
+        return cls(components, sensor_means, SoftmaxClassifier.load(spark, path))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model with its preparation into a folder."""
@@ -87,6 +86,6 @@ class EmbeddingClassifier:
                 for name, mean in self.sensor_means.items()
             ]
             extras += map(breach, range(N_CLASSES))
-        points = Points(rows).mapped(self.components)
-        reduced = points.with_columns("features array<double>", lambda vectors: (vectors,))
-        return reduced.withColumn("features", F.expr(f"concat(features, array({', '.join(extras)}))"))
+        reduced = Points(rows).mapped(self.components).transformed("features")
+        widened = F.expr(f"concat(features, array({', '.join(extras)}))")
+        return reduced.withColumn("features", widened)

@@ -89,8 +89,11 @@ class HealthNetwork:
                 truth = batch["class_name"].to_numpy(zero_copy_only=False)
                 yield int(np.count_nonzero(names[best] == truth)), batch.num_rows
 
-        counts = len(names) and tree_aggregate(labelled, labelled.rdd.getNumPartitions(), count_hits)
-        return counts[0] / counts[1] if counts else 0.0
+        if not self.class_names:
+            return 0.0
+        n_partitions = labelled.rdd.getNumPartitions()
+        hits, total = tree_aggregate(labelled, n_partitions, count_hits) or (0, 1)
+        return hits / total
 
 
 def train_network(
@@ -121,10 +124,11 @@ def train_network(
         # Colour is the evidence here, so the views only mirror the leaves.
         down, across = rng.choice((1, -1), 2)
         labels = np.array([codes[name] for name in batch["class_name"].to_pylist()])
-        return network.health_gradients(weights, np.stack(unpack(batch))[:, ::down, ::across], labels)
+        views = np.stack(unpack(batch))[:, ::down, ::across]
+        return network.health_gradients(weights, views, labels)
 
     trainer = Trainer(train, "path", sum(sizes.values()), objective, batch_size, seed)
-    weights = network.initial_weights({**network.BACKBONE, **network.health_heads(len(codes))}, seed)
+    weights = network.initial_weights(network.BACKBONE | network.health_heads(len(codes)), seed)
     weights |= backbone.weights if backbone else {}
     curve, best = [], -1.0
     for epoch in range(1, epochs + 1):
@@ -137,4 +141,5 @@ def train_network(
         if accuracy > best:
             candidate.save(spark, model_path, epoch)
             best = accuracy
-    return local_table(spark, "epoch int, mean_loss double, val_accuracy double, saved boolean", curve)
+    schema = "epoch int, mean_loss double, val_accuracy double, saved boolean"
+    return local_table(spark, schema, curve)

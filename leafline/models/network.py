@@ -5,7 +5,7 @@ an embedding. Heads sit on top of the embedding. Each layer returns its output t
 function that takes the output's gradient, records the layer's own and returns its input's.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 import numpy as np
 
@@ -14,7 +14,7 @@ from leafline.functions.tensors import normalise
 
 # One matrix per layer; its last row is the bias.
 Weights = dict[str, np.ndarray]
-Shapes = Mapping[str, tuple[int, int]]
+Shapes = dict[str, tuple[int, int]]
 _Backward = Callable[[np.ndarray, Weights], np.ndarray]
 
 SIDE = 32
@@ -94,7 +94,10 @@ def health_gradients(
     total, d_embeddings = 0.0, np.zeros_like(embeddings)
     gradients: Weights = {}
     for name, (output, into_head) in heads.items():
-        loss, slope = _intensity_loss(output) if name == "intensity" else _cross_entropy(output, labels)
+        if name == "intensity":
+            loss, slope = _intensity_loss(output)
+        else:
+            loss, slope = _cross_entropy(output, labels)
         total += HEAD_WEIGHTS[name] * loss
         d_embeddings += into_head(HEAD_WEIGHTS[name] * slope, gradients)
     into_backbone(d_embeddings, gradients)

@@ -20,7 +20,9 @@ class SoftmaxClassifier:
     model: LogisticRegressionModel | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, label: str, n_classes: int, penalty: float) -> "SoftmaxClassifier":
+    def fit(
+        cls, rows: DataFrame, label: str, n_classes: int, penalty: float
+    ) -> "SoftmaxClassifier":
         """Learn ``label`` from the array ``features``, under an L2 ``penalty``."""
         if rows.isEmpty():
             return cls(n_classes, None)

@@ -37,7 +37,8 @@ def asof_join(
         scans[name] = previous(f"_fed_{name}")
         scans[f"{name}_ts"] = previous(f"if(_fed_{name} IS NULL, NULL, ts)")
         is_recent = f"{seconds_between(f'{name}_ts', 'ts')} <= {double(max_age_seconds)}"
-        results += (f"if({is_recent}, {column}, NULL) AS {column}" for column in (name, f"{name}_ts"))
+        for column in (name, f"{name}_ts"):
+            results.append(f"if({is_recent}, {column}, NULL) AS {column}")
 
     # Feed rows have no event id, so at equal times they sort before the events.
     groups = OrderedGroups(timeline, keys, ["ts", event_id, "_feed_id"])

@@ -70,7 +70,8 @@ class Clusters:
     def assign(self, points: Points) -> DataFrame:
         """Add the nearest centre's ``cluster_id`` and ``distance``; null without centres."""
         if not len(self):
-            return points.rows.selectExpr("*", "int(NULL) AS cluster_id", "double(NULL) AS distance")
+            unassigned = "int(NULL) AS cluster_id", "double(NULL) AS distance"
+            return points.rows.selectExpr("*", *unassigned)
         return points.with_columns("cluster_id int, distance double", self.nearest_to)
 
     def refined(self, points: Points, steps: int) -> "Clusters":

@@ -95,7 +95,9 @@ def sketched_profile(rows: DataFrame, roles: Roles) -> DataFrame:
         return f"array(count({value}), hll_sketch_estimate({registers})) AS {name}"
 
     names = [roles.target, *roles.features]
-    counts = per_variable(names, lambda name: f"{name}[0] AS n_values, {name}[1] AS approx_distinct")
+    counts = per_variable(
+        names, lambda name: f"{name}[0] AS n_values, {name}[1] AS approx_distinct"
+    )
     sketched = rows.agg(*exprs(*map(sketch, names)))
     return sketched.selectExpr(counts).withColumnRenamed("variable", "column_name")
 

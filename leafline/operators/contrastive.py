@@ -89,7 +89,8 @@ def _over_tiles(
             yield describe(left, right)
             yield describe(right, left)
 
-    batched = images.where("batch_id IS NOT NULL").select("batch_id", "image_path", "view_a", "view_b")
+    views = images.select("batch_id", "image_path", "view_a", "view_b")
+    batched = views.where("batch_id IS NOT NULL")
     usable = " AND ".join(has_finite_values(view, PROJECTION_SIZE) for view in ("view_a", "view_b"))
     oversized = lookup_table(batched.groupBy("batch_id").count().where(f"count > {tile_images}"))
     sized = batched.where(usable).join(oversized, "batch_id", "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from leafline.domain import CONDITIONS
-from leafline.functions.scalars import clip, double, exprs, finite_or_null, per_variable
+from leafline.functions.scalars import clip, double, exprs, finite_or_null, floor_time, per_variable
 from leafline.functions.sensors import limit_fields, valid_or_null
 from leafline.operators.asof import asof_join
 from leafline.operators.ordered import OrderedGroups, running_sum
@@ -14,10 +14,19 @@ from leafline.operators.small_tables import lookup_table
 
 PROPORTIONAL_GAIN, INTEGRAL_GAIN = 0.8, 0.05
 
+# The conditions that each relay raises (1) or lowers (-1).
+ACTUATORS = {
+    "heater": {"temperature": 1},
+    "fan": {"temperature": -1, "humidity": -1},
+    "pump": {"n": 1, "p": 1, "k": 1},
+}
+# A relay ignores responses that are no more than rounding noise.
+_DEAD_BAND = 1e-6
 
-def response(kp: float = PROPORTIONAL_GAIN, ki: float = INTEGRAL_GAIN) -> str:
-    """The controller's answer to the columns ``error`` and ``error_sum``."""
-    return f"{double(kp)} * error + {double(ki)} * error_sum AS response"
+
+def response(error: str, kp: float = PROPORTIONAL_GAIN, ki: float = INTEGRAL_GAIN) -> str:
+    """The controller's answer to the column ``error`` and its running sum ``<error>_sum``."""
+    return f"({double(kp)} * {error} + {double(ki)} * {error}_sum)"
 
 
 def published_setpoints(states: DataFrame) -> DataFrame:
@@ -33,7 +42,40 @@ def published_setpoints(states: DataFrame) -> DataFrame:
 def control_history(
     readings: DataFrame, states: DataFrame, kp: float = PROPORTIONAL_GAIN, ki: float = INTEGRAL_GAIN
 ) -> DataFrame:
-    """The error, running error sum and response for every reading and condition.
+    """The error, running error sum and response for every reading and condition."""
+    steps = per_variable(
+        CONDITIONS, lambda name: f"tray_id, {name} AS error, {name}_sum AS error_sum"
+    )
+    long_form = _errors(readings, states).selectExpr("reading_id", steps).where("error IS NOT NULL")
+    return long_form.selectExpr("*", f"{response('error', kp, ki)} AS response")
+
+
+def duty_cycles(
+    readings: DataFrame, states: DataFrame, kp: float = PROPORTIONAL_GAIN, ki: float = INTEGRAL_GAIN
+) -> DataFrame:
+    """Per tray, hour and actuator: at how many of its control steps the actuator is on.
+
+    A reading is a step of an actuator if it has a response for any condition that it steers.
+    """
+
+    def is_on(actuator: str) -> str:
+        demands = (
+            f"{sign} * {response(name, kp, ki)}" for name, sign in ACTUATORS[actuator].items()
+        )
+        return f"array_max(array({', '.join(demands)})) > {_DEAD_BAND} AS is_on"
+
+    hour = f"{floor_time('ts', 3600)} AS hour_start"
+    return (
+        _errors(readings, states)
+        .selectExpr("tray_id", hour, per_variable(ACTUATORS, is_on))
+        .where("is_on IS NOT NULL")
+        .groupBy(*exprs("tray_id", "hour_start", "variable AS actuator"))
+        .agg(*exprs("count(*) AS n_steps", "count_if(is_on) AS n_on", "avg(int(is_on)) AS duty"))
+    )
+
+
+def _errors(readings: DataFrame, states: DataFrame) -> DataFrame:
+    """Each reading's error per condition, under its name, and the running ``<name>_sum``.
 
     The six sums share one ordering of the readings; rows multiply only afterwards.
     """
@@ -42,20 +84,16 @@ def control_history(
         *READING_ORDER,
         *(f"setpoints.{name} - {valid_or_null(name)} AS {name}" for name in CONDITIONS),
     )
-    summed = OrderedGroups(readings, ["tray_id"], READING_ORDER).scan(
-        errors, drop_copies=True, **{f"{name}_sum": running_sum(name) for name in CONDITIONS}
-    )
-    steps = per_variable(
-        CONDITIONS, lambda name: f"tray_id, {name} AS error, {name}_sum AS error_sum"
-    )
-    long_form = summed.selectExpr("reading_id", steps).where("error IS NOT NULL")
-    return long_form.selectExpr("*", response(kp, ki))
+    sums = {f"{name}_sum": running_sum(name) for name in CONDITIONS}
+    trays = OrderedGroups(readings, ["tray_id"], READING_ORDER)
+    return trays.scan(errors, drop_copies=True, **sums)
 
 
 def typical_setpoints(samples: DataFrame) -> DataFrame:
     """Per crop and condition, the median of its samples and that median within the limits."""
     labelled = samples.where("label <> ''").withColumnRenamed("label", "crop")
-    limits = labelled.select("crop").distinct().selectExpr("*", per_variable(CONDITIONS, limit_fields))
+    crops = labelled.select("crop").distinct()
+    limits = crops.selectExpr("crop", per_variable(CONDITIONS, limit_fields))
     typical = medians(finite_values(labelled, CONDITIONS, ["crop"]), ["crop", "variable"])
     return limits.join(typical, ["crop", "variable"], "left").selectExpr(
         "crop",
@@ -82,13 +120,13 @@ def tracking_error(readings: DataFrame, selections: DataFrame, setpoints: DataFr
     """
     measured = readings.select("tray_id", *READING_ORDER, *CONDITIONS)
     grown = asof_join(measured, "reading_id", chosen_crops(selections), "poll_id", {"crop": "crop"})
-    errors = per_variable(
-        CONDITIONS,
-        lambda name: f"setpoints.{name} AS setpoint, setpoints.{name} - {valid_or_null(name)} AS error",
+    values = per_variable(
+        CONDITIONS, lambda name: f"setpoints.{name} AS setpoint, {valid_or_null(name)} AS value"
     )
     return (
         grown.join(lookup_table(setpoints), "crop")
-        .selectExpr("tray_id", "crop", errors)
+        .selectExpr("tray_id", "crop", values)
+        .selectExpr("*", "setpoint - value AS error")
         .where("error IS NOT NULL")
         .groupBy("tray_id", "crop", "variable", "setpoint")
         .agg(

@@ -75,9 +75,8 @@ def diagnose(rows: DataFrame, probs: str = "probs") -> DataFrame:
         CASE WHEN {sees} THEN if(n_breaches > 0, 'fused', 'vision')
              WHEN reading_id IS NOT NULL THEN 'sensor'
              ELSE 'none' END"""
-    blend = per_class(
-        lambda i: f"{double(VISION_WEIGHT)} * get({probs}, {i}) + {double(SENSOR_WEIGHT)} * gate[{i}]"
-    )
+    camera, sensors = double(VISION_WEIGHT), double(SENSOR_WEIGHT)
+    blend = per_class(lambda i: f"{camera} * get({probs}, {i}) + {sensors} * gate[{i}]")
     healthy = per_class(lambda i: double(i == 0))
     scores = f"""
         CASE mode WHEN 'fused' THEN {blend}

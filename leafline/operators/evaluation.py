@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from leafline.domain import HEAD_WEIGHTS, HEALTH_CLASSES, INTENSITY_TARGET, N_CLASSES
 from leafline.functions.scalars import double, exprs, is_finite, ratio
-from leafline.functions.scores import argmax, class_name, cross_entropy, has_finite_values, softmax
+from leafline.functions.scores import (
+    argmax,
+    class_name,
+    cross_entropy,
+    has_finite_values,
+    is_class,
+    softmax,
+)
 
 SPLITS = ("train", "val", "test")
 
 _MEASURES = ("precision", "recall", "f1")
 _HAS_LOGITS = has_finite_values("fused_logits", N_CLASSES)
-_IS_USABLE = f"label >= 0 AND label < {N_CLASSES} AND {_HAS_LOGITS}"
+_IS_USABLE = f"{is_class('label')} AND {_HAS_LOGITS}"
 
 
 def probabilities(scores: DataFrame) -> DataFrame:
@@ -112,16 +119,13 @@ def class_report(matrices: DataFrame, names: Sequence[str] = HEALTH_CLASSES) ->
 def split_accuracies(scores: DataFrame) -> DataFrame:
     """Per run: its usable rows and accuracy in each split, and the gap from val to test."""
     hit = f"if({_IS_USABLE}, int({argmax('fused_logits')} = label), NULL) AS hit"
-    in_split = {name: f"FILTER (WHERE split = '{name}')" for name in SPLITS}
+    hits = {name: f"if(split = '{name}', hit, NULL)" for name in SPLITS}
+    counts = (f"count({hits[name]}) AS n_{name}" for name in SPLITS)
+    accuracies = (f"coalesce(avg({hits[name]}), 0) AS {name}_accuracy" for name in SPLITS)
     return (
         scores.selectExpr("run_id", "split", hit)
         .groupBy("run_id")
-        .agg(
-            *exprs(
-                *(f"count(hit) {only} AS n_{name}" for name, only in in_split.items()),
-                *(f"coalesce(avg(hit) {only}, 0) AS {name}_accuracy" for name, only in in_split.items()),
-            )
-        )
+        .agg(*exprs(*counts, *accuracies))
         .selectExpr("*", "if(n_val > 0 AND n_test > 0, val_accuracy - test_accuracy, NULL) AS gap")
     )
 

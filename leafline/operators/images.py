@@ -18,7 +18,9 @@ from leafline.functions.augment import Augmentation
 from leafline.functions.scalars import random_key
 from leafline.operators.batches import in_slices
 
-IS_WHOLE_IMAGE = "coalesce(height > 0 AND width > 0 AND length(pixels) = 3D * height * width, false)"
+IS_WHOLE_IMAGE = (
+    "coalesce(height > 0 AND width > 0 AND length(pixels) = 3D * height * width, false)"
+)
 HUE_BINS = 12
 
 _IMAGES_PER_BATCH = 32
@@ -38,11 +40,12 @@ def map_images(
     """
     new_fields = StructType.fromDDL(added)
     new_types = to_arrow_schema(new_fields).types
+    nulls = [None] * len(new_types)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _IMAGES_PER_BATCH):
             rows = zip(unpack(batch["_image"]), *(batch[name].to_pylist() for name in arguments))
-            results = [[None] * len(new_types) if row[0] is None else describe(*row) for row in rows]
+            results = [nulls if image is None else describe(image, *rest) for image, *rest in rows]
             columns = [*batch.select(keep).columns, *map(pa.array, zip(*results), new_types)]
             yield pa.RecordBatch.from_arrays(columns, [*keep, *new_fields.names])
 

@@ -79,7 +79,12 @@ def sweep(
 
 
 def _best_clusterings(
-    points: Points, sketch: Sketch, counts: Sequence[int], n_starts: int, seed: int, tolerance: float
+    points: Points,
+    sketch: Sketch,
+    counts: Sequence[int],
+    n_starts: int,
+    seed: int,
+    tolerance: float,
 ) -> dict[int, Clustering]:
     moving = [(k, start) for k in counts for start in starting_centres(sketch, k, n_starts, seed)]
     best: dict[int, Clustering] = {}
@@ -108,7 +113,8 @@ def _lloyd_step(points: Points, starts: Sequence[np.ndarray]) -> list[Clustering
     def tally(vectors: np.ndarray, squared: np.ndarray) -> tuple:
         members, gaps, k = squared.argmin(axis=1), squared.min(axis=1), squared.shape[1]
         farthest = gaps.max(), vectors[gaps.argmax()]
-        return np.bincount(members, minlength=k), group_sums(vectors, members, k), gaps.sum(), farthest
+        sizes = np.bincount(members, minlength=k)
+        return sizes, group_sums(vectors, members, k), gaps.sum(), farthest
 
     def summarise(vectors: np.ndarray) -> list[tuple]:
         by_start = np.split(squared_distances(vectors, all_centres), borders, axis=1)

@@ -14,13 +14,13 @@ IS_LABELLED_IMAGE = f"path RLIKE '^(train|val|test)/[^/]+/' AND {has_extension('
 
 def inside(files: DataFrame, folder: str) -> DataFrame:
     """The files under a top-level folder, with ``path`` relative to it."""
-    below = files.where(f"startswith(path, '{folder}/')")
-    return below.selectExpr(f"substring(path, {len(folder) + 2}) AS path", "* EXCEPT (path)")
+    within = files.where(f"startswith(path, '{folder}/')")
+    return within.selectExpr(f"substring(path, {len(folder) + 2}) AS path", "* EXCEPT (path)")
 
 
 def below(rows: DataFrame, folder: str, column: str = "path") -> DataFrame:
     """Undo ``inside``: put the folder back in front of the paths."""
-    return rows.withColumn(column, F.expr(f"concat('{folder}/', {column})"))
+    return rows.withColumn(column, F.concat(F.lit(f"{folder}/"), column))
 
 
 def with_labels(images: DataFrame) -> DataFrame:

@@ -79,6 +79,11 @@ class Points:
         computed = F.arrow_udf(run, f"struct<{added}>")(self.column, *using)
         return self.rows.withColumn("_added", computed).selectExpr("* EXCEPT (_added)", "_added.*")
 
+    def transformed(self, name: str) -> DataFrame:
+        """The rows with the transformed vectors in the column ``name``, new or not."""
+        rows = self.with_columns("_vector array<double>", lambda vectors: (vectors,))
+        return rows.drop(name).withColumnRenamed("_vector", name)
+
     @cached_property
     def _n_partitions(self) -> int:
         return self.rows.rdd.getNumPartitions()

@@ -54,17 +54,22 @@ def _quantiles(values: DataFrame, keys: Sequence[str], steps: str) -> DataFrame:
         n_values=whole_group("sum", "count"),
         lower=previous("value"),
     )
-    covered = ranked.selectExpr(
-        "*", f"{steps} AS steps", "through - count - 1 AS lower_at", "n_values - 1 AS last_at"
-    ).selectExpr(
-        "*",
-        "if(lower IS NULL, 0, lower_at * steps DIV greatest(last_at, 1) + 1) AS first_step",
-        "if(through = n_values, steps, (through - 1) * steps DIV greatest(last_at, 1)) AS last_step",
-    )
+
+    def last_step_until(position: str) -> str:
+        return f"({position}) * steps DIV greatest(n_values - 1, 1)"
+
     return (
-        covered.where("first_step <= last_step")
+        ranked.selectExpr("*", f"{steps} AS steps", "through - count - 1 AS lower_at")
+        .selectExpr(
+            "*",
+            f"if(lower IS NULL, 0, {last_step_until('lower_at')} + 1) AS first_step",
+            f"if(through = n_values, steps, {last_step_until('through - 1')}) AS last_step",
+        )
+        .where("first_step <= last_step")
         .selectExpr("*", "explode(sequence(first_step, last_step)) AS step")
-        .selectExpr("*", "(step * last_at - lower_at * steps) / greatest(steps, 1) AS beyond")
+        .selectExpr(
+            "*", "(step * (n_values - 1) - lower_at * steps) / greatest(steps, 1) AS beyond"
+        )
         .selectExpr(
             *keys,
             "n_values",
@@ -79,13 +84,15 @@ def approximate_knots(
     rows: DataFrame, columns: Sequence[str], max_knots: int = MAX_KNOTS
 ) -> DataFrame:
     """Like ``exact_knots``, from mergeable sketches in one pass. The two end knots are exact."""
-    levels = ", ".join(f"{level!r}D" for level in np.linspace(0, 1, max_knots).tolist())
+    # One text constant plans much faster than a thousand numeric ones per column.
+    listed = ",".join(map(str, np.linspace(0, 1, max_knots).tolist()))
+    levels = f"CAST(split('{listed}', ',') AS array<double>)"
 
     def sketch(name: str) -> str:
         value = finite_or_null(name)
         return (
             f"struct(count({value}) AS n_values, min({value}) AS lowest, max({value}) AS highest, "
-            f"approx_percentile({value}, array({levels})) AS estimates) AS {name}"
+            f"approx_percentile({value}, {levels}) AS estimates) AS {name}"
         )
 
     knot = f"""

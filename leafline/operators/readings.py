@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from leafline.domain import CONDITIONS, MEASUREMENTS
+from leafline.domain import CONDITIONS, CYCLE_SECONDS, MEASUREMENTS
 from leafline.functions.scalars import exprs, floor_time, per_variable, seconds_between
 from leafline.functions.sensors import is_valid, limit_fields, valid_or_null
 from leafline.operators.latest import latest
@@ -22,7 +22,8 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
 
 def latest_readings(readings: DataFrame, variables: Sequence[str] = CONDITIONS) -> DataFrame:
     """Each tray's newest reading by event time, with its values as they are."""
-    return latest(readings.select("tray_id", "reading_id", "ts", *variables), ["tray_id"], READING_ORDER)
+    values = readings.select("tray_id", "reading_id", "ts", *variables)
+    return latest(values, ["tray_id"], READING_ORDER)
 
 
 def validate(readings: DataFrame) -> DataFrame:
@@ -110,3 +111,24 @@ def silences(signs_of_life: DataFrame, max_seconds: int = MAX_SILENCE_SECONDS) -
         .selectExpr("*", f"{seconds_between('silent_from', 'silent_until')} AS silent_seconds")
         .where(f"silent_seconds > {max_seconds}")
     )
+
+
+def hourly_latency(arrivals: DataFrame, deadline_seconds: int = CYCLE_SECONDS) -> DataFrame:
+    """Per ``feed`` and hour: how long rows took from ``ts`` to ``received_at``.
+
+    A row is late if it missed the deadline. Deliveries with the same ``row_id`` count once.
+    """
+    delay = f"{seconds_between('ts', 'received_at')} AS delay"
+    return (
+        arrivals.selectExpr("feed", "row_id", _HOUR_START, delay)
+        .distinct()
+        .groupBy("feed", "hour_start")
+        .agg(
+            *exprs(
+                "count(*) AS n_rows",
+                f"count_if(delay > {deadline_seconds}) AS n_late",
+                "avg(delay) AS mean_delay_seconds",
+                "max(delay) AS max_delay_seconds",
+            )
+        )
+    )

@@ -116,4 +116,7 @@ def _from_moments(
 
     nothing = np.empty(0)
     empty = 0, nothing, pair(nothing, nothing), nothing, nothing
-    return points.aggregate(summarise, merge, finish=finish) or finish(empty)
+    if with_products:
+        # These sums grow with the square of the dimensions, so a task finishes them.
+        return points.aggregate(summarise, merge, finish=finish) or finish(empty)
+    return finish(points.aggregate(summarise, merge) or empty)

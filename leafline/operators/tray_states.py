@@ -19,8 +19,7 @@ _CONDITION_STRUCT = f"struct({', '.join(CONDITIONS)})"
 
 def trays_in(*feeds: DataFrame) -> DataFrame:
     """Every ``tray_id`` that occurs in any of the feeds."""
-    first, *others = (feed.select("tray_id") for feed in feeds)
-    return reduce(lambda union, feed: union.union(feed), others, first).distinct()
+    return reduce(DataFrame.union, (feed.select("tray_id") for feed in feeds)).distinct()
 
 
 def missing_states(states: DataFrame, trays: DataFrame) -> DataFrame:

@@ -19,10 +19,12 @@ _JOBS = (
     feeds.limit_breach_summary,
     feeds.packet_loss_rate,
     feeds.feed_outages,
+    feeds.feed_latency,
     fusion.sensor_gate_scores,
     fusion.asof_sensor_state,
     fusion.fuse_diagnoses,
     control.pi_control_history,
+    control.actuator_duty_cycles,
     control.crop_tracking_error,
     states.bootstrap_tray_states,
     states.merge_tray_states,
@@ -63,6 +65,7 @@ _JOBS = (
     files.augment_image_views,
     networks.pseudo_label_folder,
     networks.train_health_from_folders,
+    networks.classify_folder,
     networks.pseudo_label_images,
     networks.train_health_classifier,
     networks.contrastive_pretraining,
@@ -89,6 +92,7 @@ _JOBS = (
     labelling.cluster_review_sheet,
     labelling.export_cluster_folders,
     labelling.build_labelled_dataset,
+    labelling.export_dataset_folders,
     classifiers.train_fusion_classifier,
     classifiers.train_on_pseudo_labels,
     scores.class_probabilities,

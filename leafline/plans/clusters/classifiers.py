@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafline.domain import N_CLASSES
+from leafline.functions.scores import is_class
 from leafline.models.heads import FUSED_SENSORS, EmbeddingClassifier
 from leafline.operators.diagnosis import with_recent_reading
 from leafline.operators.evaluation import accuracy_by_split
@@ -20,9 +20,8 @@ def train_fusion_classifier(
 
     Saves the ``model`` with its preparation and reports its ``accuracy``.
     """
-    inspected = read_table(spark, data_dir, "leaf_embeddings").where(
-        f"health_class >= 0 AND health_class < {N_CLASSES} AND {IS_USABLE}"
-    )
+    images = read_table(spark, data_dir, "leaf_embeddings")
+    inspected = images.where(is_class("health_class")).where(IS_USABLE)
     # Readings and splits are found on a few narrow columns; the vectors join in at the end.
     captures = checkpoint(inspected.select("image_path", "health_class", "tray_id", "ts"))
     readings = read_table(spark, data_dir, "sensor_readings")
@@ -44,9 +43,9 @@ def train_on_pseudo_labels(
     ``model`` and reports its ``accuracy``.
     """
     embeddings = usable_embeddings(spark, data_dir).rows
-    named = reviewed_clusters(spark, data_dir).where(f"cluster_id >= 0 AND cluster_id < {N_CLASSES}")
-    labels = named.withColumnRenamed("cluster_id", "pseudo_label")
-    labels = checkpoint(labels.join(embeddings, "image_path", "left_semi"))
+    clusters = reviewed_clusters(spark, data_dir).withColumnRenamed("cluster_id", "pseudo_label")
+    named = clusters.where(is_class("pseudo_label"))
+    labels = checkpoint(named.join(embeddings, "image_path", "left_semi"))
     split = train_val_test(labels, "pseudo_label", "image_path")
     rows = checkpoint(split.join(embeddings, "image_path"))
 

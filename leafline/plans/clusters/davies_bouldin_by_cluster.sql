@@ -32,7 +32,11 @@ own_distances AS (
 ),
 clusters AS (
     SELECT cluster_id, n_images, scatter, list(centre ORDER BY dim) AS vector
-    FROM (SELECT cluster_id, count(*) AS n_images, avg(distance) AS scatter FROM own_distances GROUP BY 1)
+    FROM (
+        SELECT cluster_id, count(*) AS n_images, avg(distance) AS scatter
+        FROM own_distances
+        GROUP BY 1
+    )
     JOIN centres USING (cluster_id)
     GROUP BY ALL
 ),

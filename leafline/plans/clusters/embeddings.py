@@ -23,8 +23,7 @@ def embedding_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardise_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring every embedding dimension to mean 0 and variance 1."""
-    points = standardised(usable_embeddings(spark, data_dir))
-    return points.with_columns("scaled array<double>", lambda vectors: (vectors,)).drop("embedding")
+    return standardised(usable_embeddings(spark, data_dir)).transformed("scaled").drop("embedding")
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def build_labelled_dataset(
     without a name are counted in ``unnamed_clusters``. A second run replaces both.
     """
     output = output_folder(spark, output_dir)
-    images = checkpoint(assignments.name_clusters(read_table(spark, data_dir, "cluster_assignments")))
+    reviewed = read_table(spark, data_dir, "cluster_assignments")
+    images = checkpoint(assignments.name_clusters(reviewed))
     unnamed = images.where("class_name IS NULL").groupBy("cluster_id")
     report = unnamed.agg(F.expr("count(*) AS n_images"))
     VersionedTable(spark, f"{output}/unnamed_clusters").replace(report)
@@ -84,3 +85,23 @@ def build_labelled_dataset(
     kept = dataset.where("split <> 'unused'")
     VersionedTable(spark, f"{output}/dataset").replace(kept, partition_by=["split", "class_name"])
     return dataset
+
+
+def export_dataset_folders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Copy a balanced choice of the named images to ``dataset/<split>/<class>/`` to train on.
+
+    Only images that have a file take part. Each keeps its whole path below its class folder, so
+    equal file names can't clash.
+    """
+    files = read_table(spark, data_dir, "leaf_files").selectExpr("path AS image_path", "content")
+    images = assignments.name_clusters(read_table(spark, data_dir, "cluster_assignments"))
+    named = checkpoint(
+        images.where("class_name IS NOT NULL").join(files, "image_path", "left_semi")
+    )
+    kept = assignments.balanced_splits(named).where("split <> 'unused'")
+    target = "concat_ws('/', 'dataset', split, class_name, image_path) AS path"
+    copies = checkpoint(kept.join(files, "image_path").selectExpr("*", target))
+    write_files(copies, output_folder(spark, output_dir))
+    return copies.selectExpr("image_path", "class_name", "split", "path AS target_path")

@@ -11,7 +11,8 @@ medians AS (
     SELECT label AS crop, variable,
         count(*) FILTER (isfinite(sampled)) AS n_values,
         median(sampled) FILTER (isfinite(sampled)) AS typical
-    FROM crop_samples UNPIVOT INCLUDE NULLS (sampled FOR variable IN (temperature, humidity, ph, n, p, k))
+    FROM crop_samples
+    UNPIVOT INCLUDE NULLS (sampled FOR variable IN (temperature, humidity, ph, n, p, k))
     WHERE label <> ''
     GROUP BY ALL
 ),

@@ -92,7 +92,8 @@ def normalise_live_readings(
     The fitted knots are saved as the table ``knots`` and applied from there.
     """
     fitted = quantiles.exact_knots(_samples(spark, data_dir), CONDITIONS)
-    knots = quantiles.collect_knots(write_table(fitted, f"{output_folder(spark, output_dir)}/knots"))
+    saved = write_table(fitted, f"{output_folder(spark, output_dir)}/knots")
+    knots = quantiles.collect_knots(saved)
     readings = distinct_readings(read_table(spark, data_dir, "sensor_readings"))
     scored = readings.withColumn("scores", quantiles.normal_scores(CONDITIONS, knots))
     return scored.select("reading_id", "tray_id", "scores.*")

@@ -1,6 +1,7 @@
 -- Up to 1,000 evenly spaced, linearly interpolated quantiles of each numeric column.
 WITH sorted AS (
-    SELECT variable, sampled, row_number() OVER (PARTITION BY variable ORDER BY sampled) - 1 AS place
+    SELECT variable, sampled,
+        row_number() OVER (PARTITION BY variable ORDER BY sampled) - 1 AS place
     FROM crop_samples
     UNPIVOT (sampled FOR variable IN (temperature, humidity, ph, n, p, k, rainfall, sunlight))
     WHERE isfinite(sampled)

@@ -21,14 +21,18 @@ def frame_channel_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_frame(spark, data_dir, images.channel_gains, "tray_id")
 
 
-def grey_world_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def grey_world_balance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Remove each frame's colour cast with gains of its own; writes ``balanced_frames``."""
     balanced = _per_frame(spark, data_dir, images.balance_grey_world, *_WHERE_AND_WHEN, *_SIZE)
     stored = write_table(balanced, f"{output_folder(spark, output_dir)}/balanced_frames")
     return _digested(stored.drop(*_WHERE_AND_WHEN), "pixels")
 
 
-def fixed_gain_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fixed_gain_balance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the fixed grow-light gains to every frame; writes ``corrected_frames``."""
     corrected = _per_frame(spark, data_dir, images.balance_fixed, *_WHERE_AND_WHEN, *_SIZE)
     stored = write_table(corrected, f"{output_folder(spark, output_dir)}/corrected_frames")

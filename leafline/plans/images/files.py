@@ -66,7 +66,9 @@ def decode_images(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _outcomes(decoded).drop("format")
 
 
-def decode_jpeg_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def decode_jpeg_images(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Decode the files that are JPEG by name or by content, and tell each one's true format.
 
     Writes ``images``, with one row of pixels per image, and ``undecodable``.
@@ -100,4 +102,5 @@ def augment_image_views(
 
 def _outcomes(decoded: DataFrame) -> DataFrame:
     status = "if(problem IS NULL, 'ok', 'undecodable') AS status"
-    return decoded.selectExpr("path", "format", status, "height", "width", "md5(pixels) AS pixels_md5")
+    digest = "md5(pixels) AS pixels_md5"
+    return decoded.selectExpr("path", "format", status, "height", "width", digest)

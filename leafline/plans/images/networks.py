@@ -1,14 +1,16 @@
 """Training and running image networks: from unlabelled leaves to a health classifier.
 
-``pseudo_label_folder`` and ``train_health_from_folders`` work on real folders of image files. The
-jobs on the table ``leaf_files`` unpack its tree for them, or read its rows directly.
+The first three jobs work on real folders of image files. Those on the table ``leaf_files`` unpack
+its tree for them, or read its rows directly.
 """
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.domain import BATCH_SIZE, N_CLASSES
-from leafline.functions.paths import file_name
+from leafline.functions.paths import has_extension
 from leafline.models.encoder import PRETRAINING_EPOCHS, Encoder, load_encoder
 from leafline.models.health import (
     HEALTH_EPOCHS,
@@ -44,24 +46,27 @@ def pseudo_label_folder(
 
     Pre-trains and saves an ``encoder``, embeds and clusters the images, reports
     ``cluster_quality``, copies each image to ``cluster_<id>`` and writes ``cluster_assignments``
-    as CSV. Files that can't be read are listed in ``undecodable``.
+    as CSV. Files that can't be read are listed in ``undecodable``. An ``image_path`` begins with
+    the input folder's own name.
     """
     output = output_folder(spark, output_dir)
     files = checkpoint(read_files(spark, input_dir, manifests.IS_UNLABELLED_IMAGE, recursive=False))
     images = set_undecodable_aside(decode_files(files), f"{output}/undecodable")
     encoder, _ = _pretrain(images, output, epochs, batch_size)
 
-    points = standardised(Points(checkpoint(encoder.embed(images))))
+    embedded = encoder.embed(images).selectExpr(
+        "path AS image_path", "path AS file_name", "embedding"
+    )
+    embedded = manifests.below(embedded, PurePosixPath(input_dir).name, "image_path")
+    points = standardised(Points(checkpoint(embedded)))
     members = points.over(checkpoint(kmeans(points, n_clusters).assign(points)))
-    write_report(spark, output, "cluster_quality", quality_scores(members, "path"))
-    write_csv(members.rows.selectExpr("path AS image_path", "cluster_id"), f"{output}/cluster_assignments")
-    copies = files.join(members.rows.select("path", "cluster_id"), "path")
-    target = "concat('cluster_', cluster_id, '/', path) AS path"
-    write_cluster_folders(copies.selectExpr(target, "content"), output, n_clusters)
 
-    return members.with_columns("scaled array<double>", lambda vectors: (vectors,)).selectExpr(
-        "path AS image_path", f"{file_name('path')} AS file_name", "scaled AS embedding", "cluster_id"
-    )
+    write_report(spark, output, "cluster_quality", quality_scores(members, "image_path"))
+    write_csv(members.rows.select("image_path", "cluster_id"), f"{output}/cluster_assignments")
+    copies = files.withColumnRenamed("path", "file_name").join(members.rows, "file_name")
+    target = "concat('cluster_', cluster_id, '/', file_name) AS path"
+    write_cluster_folders(copies.selectExpr(target, "content"), output, n_clusters)
+    return members.transformed("embedding").select(*embedded.columns, "cluster_id")
 
 
 def train_health_from_folders(
@@ -85,19 +90,29 @@ def train_health_from_folders(
     return _evaluate(HealthNetwork.load(spark, model_path), curve, examples, output)
 
 
+def classify_folder(spark: SparkSession, input_dir: str, model_path: str) -> DataFrame:
+    """Diagnose every image under a folder with a trained health network.
+
+    A file that can't be read keeps its row, without a class.
+    """
+    files = read_files(spark, input_dir, has_extension("path"))
+    thumbnails = leaf_thumbnails(decode_files(files))
+    return HealthNetwork.load(spark, model_path).predict(thumbnails, ["path"])
+
+
 def pseudo_label_images(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Unpack the unlabelled leaves and sort them into seven clusters by ``pseudo_label_folder``."""
-    labelled = pseudo_label_folder(spark, _unpacked(unlabelled_files(spark, data_dir)), output_dir)
-    return manifests.below(labelled, UNLABELLED, "image_path")
+    input_dir = _unpacked(unlabelled_files(spark, data_dir), UNLABELLED)
+    return pseudo_label_folder(spark, input_dir, output_dir)
 
 
 def train_health_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Unpack the labelled dataset, then train and test on it by ``train_health_from_folders``."""
-    dataset_dir = _unpacked(labelled_files(spark, data_dir))
+    dataset_dir = _unpacked(labelled_files(spark, data_dir), DATASET)
     return manifests.below(train_health_from_folders(spark, dataset_dir, output_dir), DATASET)
 
 
@@ -118,7 +133,10 @@ def contrastive_pretraining(
 
 
 def extract_network_embeddings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    encoder_path: str | None = None,
 ) -> DataFrame:
     """Run a pre-trained network over the unlabelled leaves and write their ``embeddings``.
 
@@ -157,8 +175,8 @@ def finetune_image_network(
     return manifests.below(predicted, DATASET)
 
 
-def _unpacked(files: DataFrame) -> str:
-    folder = new_folder(files.sparkSession, "files")
+def _unpacked(files: DataFrame, name: str) -> str:
+    folder = f"{new_folder(files.sparkSession, 'files')}/{name}"
     write_files(files, folder)
     return folder
 
@@ -181,7 +199,9 @@ def _examples(files: DataFrame, output: str) -> DataFrame:
     return checkpoint(manifests.with_labels(leaf_thumbnails(images)))
 
 
-def _evaluate(model: HealthNetwork, curve: DataFrame, examples: DataFrame, output: str) -> DataFrame:
+def _evaluate(
+    model: HealthNetwork, curve: DataFrame, examples: DataFrame, output: str
+) -> DataFrame:
     """Score the held-out images, and write the training curve and the reports on the test split."""
     held_out = examples.where("split <> 'train'")
     scored = model.predict(held_out, ["path", "split", "class_name"])
@@ -202,5 +222,6 @@ def _evaluate(model: HealthNetwork, curve: DataFrame, examples: DataFrame, outpu
     per_class = report.where(F.col("item").isin(names))
     write_csv(evaluation.confusion_sheet(matrix, names), f"{output}/confusion_matrix")
     write_csv(report, f"{output}/class_report")
-    write_csv(per_class.selectExpr("item AS class_name", "recall AS accuracy"), f"{output}/class_accuracy")
+    accuracies = per_class.selectExpr("item AS class_name", "recall AS accuracy")
+    write_csv(accuracies, f"{output}/class_accuracy")
     return predicted

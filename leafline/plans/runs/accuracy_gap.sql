@@ -9,7 +9,8 @@ SELECT run_id,
     count(*) FILTER (split = 'train') AS n_train,
     count(*) FILTER (split = 'val') AS n_val,
     count(*) FILTER (split = 'test') AS n_test,
-    count(*) FILTER (split = 'train' AND label = predicted) / greatest(n_train, 1) AS train_accuracy,
+    count(*) FILTER (split = 'train' AND label = predicted) / greatest(n_train, 1)
+        AS train_accuracy,
     count(*) FILTER (split = 'val' AND label = predicted) / greatest(n_val, 1) AS val_accuracy,
     count(*) FILTER (split = 'test' AND label = predicted) / greatest(n_test, 1) AS test_accuracy,
     if(n_val = 0 OR n_test = 0, NULL, val_accuracy - test_accuracy) AS gap

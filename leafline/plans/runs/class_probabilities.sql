@@ -1,6 +1,7 @@
 -- The softmax of the fused logits and the class that it names.
 WITH logits AS (
-    SELECT score_id, fused_logits::DOUBLE[] AS raw, list_position(fused_logits, list_max(fused_logits)) - 1 AS class_id
+    SELECT score_id, fused_logits::DOUBLE[] AS raw,
+        list_position(fused_logits, list_max(fused_logits)) - 1 AS class_id
     FROM eval_scores
     WHERE len(fused_logits) = 7 AND len([x FOR x IN fused_logits IF isfinite(x)]) = 7
 ),

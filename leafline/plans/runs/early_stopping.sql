@@ -15,7 +15,8 @@ tracked AS (
     ) = 1
 )
 SELECT run_id, epoch AS stop_epoch,
-    CASE WHEN stops THEN 'patience' WHEN epoch = 50 THEN 'max_epochs' ELSE 'log_ended' END AS reason,
+    CASE WHEN stops THEN 'patience' WHEN epoch = 50 THEN 'max_epochs' ELSE 'log_ended' END
+        AS reason,
     best_epoch, best_accuracy
 FROM tracked
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY stops DESC, if(stops, epoch, -epoch)) = 1

@@ -34,5 +34,6 @@ SELECT run_id, 'weighted avg',
     sum(support)::BIGINT
 FROM classes GROUP BY run_id
 UNION ALL
-SELECT run_id, 'accuracy', avg((label = predicted)::INTEGER) AS hit_rate, hit_rate, hit_rate, count(*)
+SELECT run_id, 'accuracy',
+    avg((label = predicted)::INTEGER) AS hit_rate, hit_rate, hit_rate, count(*)
 FROM predictions GROUP BY run_id

@@ -27,6 +27,6 @@ def early_stopping(
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Rank each model's best runs by validation accuracy, with their accuracy on the test images."""
+    """Rank each model's best runs by validation accuracy, and show their test accuracy."""
     log = read_table(spark, data_dir, "training_log")
     return training_logs.leaderboard(log, held_out_predictions(spark, data_dir), places)

@@ -9,7 +9,8 @@ WITH usable AS (
 SELECT run_id, split, batch_no, count(*) AS n_images,
     avg(ln(list_sum([exp(x - list_max(cls)) FOR x IN cls])) + list_max(cls) - cls[label + 1])
         AS cls_loss,
-    avg(ln(list_sum([exp(x - list_max(fused)) FOR x IN fused])) + list_max(fused) - fused[label + 1])
+    avg(ln(list_sum([exp(x - list_max(fused)) FOR x IN fused])) + list_max(fused)
+        - fused[label + 1])
         AS fused_loss,
     avg((intensity::DOUBLE - 0.5) ** 2) AS intensity_loss,
     0.4 * cls_loss + 0.5 * fused_loss + 0.1 * intensity_loss AS total_loss

@@ -13,7 +13,9 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.probabilities(read_table(spark, data_dir, "eval_scores"))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count which classes each run mistakes for which on its test images.
 
     Writes ``confusion_matrices`` as CSV, with one column per predicted class.
@@ -22,7 +24,9 @@ def confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None
     return evaluation.confusion_cells(matrices)
 
 
-def evaluate_test_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_test_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give each run's classification report on its test images.
 
     Writes the table ``class_reports`` and, as CSV, ``confusion_matrices``.
@@ -43,13 +47,14 @@ def multi_head_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def head_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the image-and-sensor head is right and the image-only head wrong, or vice versa."""
+    """Show where only the image-and-sensor head is right, and where only the image-only head."""
     return evaluation.compare_heads(held_out_predictions(spark, data_dir))
 
 
 def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's predictions for its usable test images."""
-    return evaluation.predictions(read_table(spark, data_dir, "eval_scores").where("split = 'test'"))
+    scores = read_table(spark, data_dir, "eval_scores")
+    return evaluation.predictions(scores.where("split = 'test'"))
 
 
 def _published_matrices(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

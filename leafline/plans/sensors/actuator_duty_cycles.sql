@@ -1,0 +1,51 @@
+-- Per tray, hour and actuator: the control steps at which a response asks for the actuator.
+WITH readings AS (
+    SELECT DISTINCT reading_id, tray_id, ts,
+        if(isfinite(temperature) AND temperature BETWEEN -40 AND 80, temperature, NULL)
+            AS temperature,
+        if(isfinite(humidity) AND humidity BETWEEN 0 AND 100, humidity, NULL) AS humidity,
+        if(isfinite(ph) AND ph BETWEEN 0 AND 14, ph, NULL) AS ph,
+        if(isfinite(n) AND n BETWEEN 0 AND 1999, n, NULL) AS n,
+        if(isfinite(p) AND p BETWEEN 0 AND 1999, p, NULL) AS p,
+        if(isfinite(k) AND k BETWEEN 0 AND 1999, k, NULL) AS k
+    FROM sensor_readings
+),
+valid_values AS (
+    UNPIVOT readings ON temperature, humidity, ph, n, p, k INTO NAME variable VALUE measured
+),
+advised AS (
+    SELECT tray_id, unnest(ai_output.suggested_conditions)
+    FROM tray_states
+    WHERE ai_output.predicted_crop <> ''
+),
+setpoints AS (
+    UNPIVOT advised ON temperature, humidity, ph, n, p, k INTO NAME variable VALUE setpoint
+),
+steps AS (
+    SELECT *, setpoint - measured AS error
+    FROM valid_values JOIN setpoints USING (tray_id, variable)
+    WHERE isfinite(setpoint)
+),
+responses AS (
+    SELECT *,
+        0.8 * error + 0.05 * sum(error)
+            OVER (PARTITION BY tray_id, variable ORDER BY ts, reading_id)
+            AS response
+    FROM steps
+),
+effects (actuator, variable, direction) AS (
+    VALUES ('heater', 'temperature', 1),
+           ('fan', 'temperature', -1), ('fan', 'humidity', -1),
+           ('pump', 'n', 1), ('pump', 'p', 1), ('pump', 'k', 1)
+),
+relays AS (
+    SELECT tray_id, reading_id, ts, actuator, bool_or(direction * response > 1e-6) AS is_on
+    FROM responses JOIN effects USING (variable)
+    GROUP BY ALL
+)
+SELECT tray_id, to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS hour_start, actuator,
+    count(*) AS n_steps,
+    count(*) FILTER (is_on) AS n_on,
+    avg(is_on::INTEGER) AS duty
+FROM relays
+GROUP BY ALL

@@ -19,3 +19,9 @@ def crop_tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "crop_selections"),
         control.setpoints_by_crop(read_table(spark, data_dir, "crop_samples")),
     )
+
+
+def actuator_duty_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per tray and hour how much the controller keeps the heater, fan and pump running."""
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return control.duty_cycles(readings, read_table(spark, data_dir, "tray_states"))

@@ -1,7 +1,8 @@
 -- How far valid values were from the set-points of the crop selected at their time.
 WITH readings AS (
     SELECT DISTINCT reading_id, tray_id, ts,
-        if(isfinite(temperature) AND temperature BETWEEN -40 AND 80, temperature, NULL) AS temperature,
+        if(isfinite(temperature) AND temperature BETWEEN -40 AND 80, temperature, NULL)
+            AS temperature,
         if(isfinite(humidity) AND humidity BETWEEN 0 AND 100, humidity, NULL) AS humidity,
         if(isfinite(ph) AND ph BETWEEN 0 AND 14, ph, NULL) AS ph,
         if(isfinite(n) AND n BETWEEN 0 AND 1999, n, NULL) AS n,
@@ -24,7 +25,8 @@ medians AS (
     SELECT label AS crop, variable,
         count(*) FILTER (isfinite(sampled)) AS n_values,
         median(sampled) FILTER (isfinite(sampled)) AS typical
-    FROM crop_samples UNPIVOT INCLUDE NULLS (sampled FOR variable IN (temperature, humidity, ph, n, p, k))
+    FROM crop_samples
+    UNPIVOT INCLUDE NULLS (sampled FOR variable IN (temperature, humidity, ph, n, p, k))
     WHERE label <> ''
     GROUP BY ALL
 ),

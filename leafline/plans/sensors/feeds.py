@@ -1,11 +1,13 @@
 """Getting readings in, and telling how good they and their links are."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.operators import readings
 from leafline.operators.diagnosis import usable_results
 from leafline.sources.serial_lines import accepted_readings, malformed_lines, parse_lines
-from leafline.sources.tables import read_table, write_table
+from leafline.sources.tables import FEED_IDS, read_table, write_table
 from leafline.sources.versioned import VersionedTable
 from leafline.workspace import checkpoint, output_folder
 
@@ -19,13 +21,16 @@ def sensor_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output = output_folder(spark, output_dir)
     lines = read_table(spark, data_dir, "sensor_lines")
     parsed = checkpoint(parse_lines(lines).dropDuplicates(["line_id"]))
-    for name, rows in (("readings", accepted_readings(parsed)), ("quarantine", malformed_lines(parsed))):
+    parts = {"readings": accepted_readings(parsed), "quarantine": malformed_lines(parsed)}
+    for name, rows in parts.items():
         table = VersionedTable(spark, f"{output}/{name}")
         table.append(rows.join(table.read(), "line_id", "left_anti") if table.exists() else rows)
     return parsed.drop("payload")
 
 
-def validate_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Null out impossible sensor values, so that they reach no model or controller.
 
     Writes the table ``validated_readings``.
@@ -53,3 +58,14 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
             camera.selectExpr("tray_id", "'camera' AS feed", "ts")
         )
     )
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per feed and hour how late rows arrive, and how many miss their 30-second cycle."""
+    arrivals = (
+        read_table(spark, data_dir, name).selectExpr(
+            f"'{name}' AS feed", f"{row_id} AS row_id", "ts", "received_at"
+        )
+        for name, row_id in FEED_IDS.items()
+    )
+    return readings.hourly_latency(reduce(DataFrame.union, arrivals))

@@ -19,7 +19,8 @@ gates AS (
 ),
 results AS (
     SELECT DISTINCT result_id, tray_id, ts,
-        CASE WHEN len(probs) = 7 AND len([x FOR x IN probs IF isfinite(x)]) = 7 THEN probs END AS probs
+        CASE WHEN len(probs) = 7 AND len([x FOR x IN probs IF isfinite(x)]) = 7 THEN probs END
+            AS probs
     FROM vision_results
 ),
 sources AS (

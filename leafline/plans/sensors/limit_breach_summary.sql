@@ -1,7 +1,8 @@
 -- Per tray, hour and condition: the valid values outside the growing limits.
 WITH readings AS (
     SELECT DISTINCT reading_id, tray_id, ts,
-        if(isfinite(temperature) AND temperature BETWEEN -40 AND 80, temperature, NULL) AS temperature,
+        if(isfinite(temperature) AND temperature BETWEEN -40 AND 80, temperature, NULL)
+            AS temperature,
         if(isfinite(humidity) AND humidity BETWEEN 0 AND 100, humidity, NULL) AS humidity,
         if(isfinite(ph) AND ph BETWEEN 0 AND 14, ph, NULL) AS ph,
         if(isfinite(n) AND n BETWEEN 0 AND 1999, n, NULL) AS n,

@@ -25,7 +25,8 @@ members AS (
 ),
 parsed AS (
     SELECT line_id, tray_id, ts, status,
-        if(isfinite(temperature) AND temperature BETWEEN -40 AND 80, temperature, NULL) AS temperature,
+        if(isfinite(temperature) AND temperature BETWEEN -40 AND 80, temperature, NULL)
+            AS temperature,
         if(isfinite(humidity) AND humidity BETWEEN 0 AND 100, humidity, NULL) AS humidity,
         if(isfinite(ph) AND ph BETWEEN 0 AND 14, ph, NULL) AS ph,
         if(isfinite(n) AND n BETWEEN 0 AND 1999, n, NULL) AS n,
@@ -33,10 +34,13 @@ parsed AS (
         if(isfinite(k) AND k BETWEEN 0 AND 1999, k, NULL) AS k,
         if(isfinite(moisture) AND moisture BETWEEN 0 AND 100, moisture, NULL) AS moisture,
         if(isfinite(soil_temp) AND soil_temp BETWEEN -40 AND 80, soil_temp, NULL) AS soil_temp,
-        if(isfinite(conductivity) AND conductivity BETWEEN 0 AND 20000, conductivity, NULL) AS conductivity,
+        if(isfinite(conductivity) AND conductivity BETWEEN 0 AND 20000, conductivity, NULL)
+            AS conductivity,
         if(isfinite(lux) AND lux BETWEEN 1 AND 65535, lux, NULL) AS lux,
-        if(isfinite(air_quality) AND air_quality BETWEEN 0 AND 4095, air_quality, NULL) AS air_quality,
-        if(isfinite(water_level) AND water_level BETWEEN 0 AND 4095, water_level, NULL) AS water_level
+        if(isfinite(air_quality) AND air_quality BETWEEN 0 AND 4095, air_quality, NULL)
+            AS air_quality,
+        if(isfinite(water_level) AND water_level BETWEEN 0 AND 4095, water_level, NULL)
+            AS water_level
     FROM members
 )
 SELECT * FROM parsed

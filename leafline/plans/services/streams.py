@@ -7,6 +7,7 @@ keep a service running instead, build it from ``leafline.streaming`` and call ``
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.domain import N_CLASSES
+from leafline.functions.scores import is_class
 from leafline.models.softmax import SoftmaxClassifier
 from leafline.operators.control import setpoints_by_crop
 from leafline.operators.images import IS_WHOLE_IMAGE, leaf_features
@@ -53,7 +54,8 @@ def stream_packet_loss(
 ) -> DataFrame:
     """Track each node's packet loss live and flag the links that miss the 0.5% target."""
     readings = stream_table(spark, data_dir, "sensor_readings")
-    return sensors.track_packet_loss(readings, output_folder(spark, output_dir), lateness).catch_up()
+    output = output_folder(spark, output_dir)
+    return sensors.track_packet_loss(readings, output, lateness).catch_up()
 
 
 def control_loop_service(
@@ -87,7 +89,10 @@ def stream_setpoint_lookup(
 
 
 def crop_advice_service(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, samples_csv: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    samples_csv: str | None = None,
 ) -> DataFrame:
     """Publish suggested growing conditions to ``tray_states`` whenever a selection changes.
 
@@ -114,7 +119,7 @@ def crop_advice_service(
 def stream_diagnosis_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str | None = None
 ) -> DataFrame:
-    """Give every tray one diagnosis per 30-second cycle, from sensors alone if the camera is out."""
+    """Diagnose every tray once per 30-second cycle, from sensors alone if the camera is out."""
     results = stream_table(spark, data_dir, "vision_results")
     readings = stream_table(spark, data_dir, "sensor_readings")
     output = output_folder(spark, output_dir)
@@ -131,9 +136,8 @@ def live_diagnosis_service(
     output = output_folder(spark, output_dir)
 
     def train(folder: str) -> None:
-        labelled = read_table(spark, data_dir, "camera_frames").where(
-            f"health_class >= 0 AND health_class < {N_CLASSES} AND {IS_WHOLE_IMAGE}"
-        )
+        stored = read_table(spark, data_dir, "camera_frames")
+        labelled = stored.where(is_class("health_class")).where(IS_WHOLE_IMAGE)
         described = leaf_features(labelled, ["frame_id", "health_class"])
         examples = checkpoint(described.dropDuplicates(["frame_id"]))
         SoftmaxClassifier.fit(examples, "health_class", N_CLASSES, penalty=0.01).save(spark, folder)

@@ -25,9 +25,8 @@ def bootstrap_tray_states(
     """
     table = open_state_table(spark, data_dir, output_folder(spark, output_dir))
     stored = table.read()
-    known = tray_states.trays_in(
-        read_table(spark, data_dir, "sensor_readings"), read_table(spark, data_dir, "crop_selections")
-    )
+    feeds = (read_table(spark, data_dir, name) for name in ("sensor_readings", "crop_selections"))
+    known = tray_states.trays_in(*feeds)
     created = checkpoint(tray_states.missing_states(stored, known))
     table.upsert(created)
     document = "* EXCEPT (tray_id, updated_at)"
@@ -36,7 +35,9 @@ def bootstrap_tray_states(
     )
 
 
-def merge_tray_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_tray_states(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the newest readings and selections into the states; older data never wins.
 
     Upserts the changed documents into the table ``tray_states``.

@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 encoding, this one lets time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

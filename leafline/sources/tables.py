@@ -51,6 +51,15 @@ SCHEMAS = {
     ),
 }
 
+# The tray feeds, each with the column in which repeated deliveries of a row are equal.
+FEED_IDS = {
+    "sensor_readings": "reading_id",
+    "sensor_lines": "line_id",
+    "vision_results": "result_id",
+    "crop_selections": "poll_id",
+    "camera_frames": "frame_id",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""

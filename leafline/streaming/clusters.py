@@ -39,8 +39,8 @@ def learn_centres(points: Points, folder: str, k: int = N_CLASSES, seed: int = S
         if state:
             sketch = condense([(state["points"], state["weights"]), sketch], size, seed)
         centres = _updated(state["centres"] if state else None, sketch, k, seed)
-        state = {"batch_id": batch_id, "points": sketch[0], "weights": sketch[1], "centres": centres}
-        saved.write_arrays(f"batch-{batch_id:012d}.npz", state)
+        arrays = {"points": sketch[0], "weights": sketch[1], "centres": centres}
+        saved.write_arrays(f"batch-{batch_id:012d}.npz", {"batch_id": batch_id, **arrays})
 
     def result() -> DataFrame:
         state, rows = last_state(), []

@@ -46,11 +46,10 @@ def diagnose_cycles(
     )
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        sources = batch.selectExpr(
-            "tray_id", "window.start AS window_start", "result.result_id", "result.probs", "reading.*"
-        )
-        columns = ("tray_id", "window_start", "result_id", "reading_id", "mode", "scores", "class_id")
-        table.upsert(diagnose(sources).select(*columns), batch_id)
+        sources = batch.select("tray_id", "window", "result.result_id", "result.probs", "reading.*")
+        outcome = ("result_id", "reading_id", "mode", "scores", "class_id")
+        rows = diagnose(sources).selectExpr("tray_id", "window.start AS window_start", *outcome)
+        table.upsert(rows, batch_id)
 
     return Service(cycles, folder, handle_batch, table.read, "update")
 
@@ -72,7 +71,8 @@ def diagnose_frames(
             scored = model.predict(described.where("features IS NOT NULL")).unionByName(
                 described.where("features IS NULL").drop("features"), allowMissingColumns=True
             )
-            fused = diagnose(with_recent_reading(scored, "frame_id", _around(described, read_readings())))
+            readings = _around(described, read_readings())
+            fused = diagnose(with_recent_reading(scored, "frame_id", readings))
             columns = (*_FRAME, "reading_id", "mode", "probs AS neural_probs", "class_id")
             with cached(fused.selectExpr(*columns)) as diagnosed:
                 diagnoses.upsert(diagnosed, batch_id)

@@ -94,7 +94,8 @@ def publish_advice(
         rejected.upsert(entries.join(by_crop, "crop", "left_anti"), batch_id)
         accepted = latest(entries.where("holds").join(by_crop, "crop"), ["tray_id"], POLL_ORDER)
         advice.upsert(accepted.select("tray_id", "poll_id", "crop", *CONDITIONS), batch_id)
-        states.upsert(with_advice(states.read(), advice.read().join(touched, "tray_id", "left_semi")))
+        current = advice.read().join(touched, "tray_id", "left_semi")
+        states.upsert(with_advice(states.read(), current))
 
     return Service(chosen_crops(selections), folder, handle_batch, advice.read)
 

@@ -138,7 +138,9 @@ def run_controller(
         return f"struct(count({name}) AS n_steps, sum({name}) AS total, {last} AS last) AS {name}"
 
     def handle_batch(trays: DataFrame, batch_id: int) -> None:
-        loops = per_variable(CONDITIONS, lambda name: f"setpoints.{name} AS setpoint, {name} AS seen")
+        loops = per_variable(
+            CONDITIONS, lambda name: f"setpoints.{name} AS setpoint, {name} AS seen"
+        )
         responses = (
             trays.join(published_setpoints(states), "tray_id")
             .selectExpr("tray_id", loops)
@@ -153,7 +155,7 @@ def run_controller(
                 "setpoint * seen.n_steps - seen.total AS error_sum",
             )
         )
-        table.upsert(responses.selectExpr("*", response()), batch_id)
+        table.upsert(responses.selectExpr("*", f"{response('error')} AS response"), batch_id)
 
     steps = first_deliveries(valid, ["reading_id"], lateness)
     tallies = steps.groupBy("tray_id").agg(*exprs(*map(tally, CONDITIONS)))

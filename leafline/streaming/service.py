@@ -11,6 +11,7 @@ from leafline.session import overridden, runs_locally
 _RENAMING_CHECKPOINTS = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Service:
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         spark = self.stream.sparkSession
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with overridden(spark, _single_machine_settings(spark)):
+        with overridden(spark, _state_settings(spark)):
             return writer.foreachBatch(self.handle_batch).start(
                 checkpointLocation=f"{self.folder}/checkpoint"
             )
@@ -53,16 +54,21 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], lateness: str | Non
     return stream.dropDuplicates(list(keys))
 
 
-def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
-    """Keep checkpoints light in local mode, where Hadoop forks a process per file operation.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a stream keeps its state, as far as the session leaves that open.
 
-    The local file system has checksums of its own, and state needs no more partitions than cores.
+    On a cluster state goes to RocksDB, because it can outgrow the heap. In local mode Hadoop
+    forks a process per file operation, so checkpoints use few files and plain renames.
     """
-    if not runs_locally(spark):
-        return {}
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        "spark.sql.streaming.checkpointFileManagerClass": _RENAMING_CHECKPOINTS,
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        "spark.sql.shuffle.partitions": str(min(partitions, spark.sparkContext.defaultParallelism)),
-    }
+    if runs_locally(spark):
+        defaults = {
+            "spark.sql.streaming.checkpointFileManagerClass": _RENAMING_CHECKPOINTS,
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        }
+    else:
+        defaults = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -101,7 +101,10 @@ def nearest_crops(data_dir: str):
     crops = sorted({sample["label"] for sample in samples} - {None, ""})
     means = np.array(
         [
-            [fmean(finite(s[name] for s in samples if s["label"] == crop)) for name in GROWING_LIMITS]
+            [
+                fmean(finite(s[name] for s in samples if s["label"] == crop))
+                for name in GROWING_LIMITS
+            ]
             for crop in crops
         ]
     )
@@ -161,7 +164,9 @@ def encode_png(
         for number, (line, above) in enumerate(zip(lines, [bytes(len(lines[0])), *lines])):
             method = (number + width) % 5
             stream.append(method)
-            for value, left, up, corner in zip(line, bytes(back) + line, above, bytes(back) + above):
+            for value, left, up, corner in zip(
+                line, bytes(back) + line, above, bytes(back) + above
+            ):
                 paeth = min((left, up, corner), key=lambda near: abs(left + up - corner - near))
                 stream.append((value - (0, left, up, (left + up) // 2, paeth)[method]) % 256)
     packed = zlib.compress(stream)
@@ -172,7 +177,9 @@ def encode_png(
         b"IDAT" + packed[5:],
         b"IEND",
     ]
-    framed = ((len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks)
+    framed = (
+        (len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks
+    )
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 
 

@@ -23,9 +23,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
-            # Many short queries run best without call-site tracking and optimising compilation.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "4g",
+            # Many short queries run best without the optimising compiler.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
             ),

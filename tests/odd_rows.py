@@ -13,8 +13,12 @@ from leafline.domain import CONDITIONS, CROP_NUMBERS, GROWING_LIMITS, VALID_RANG
 from tests.support import at
 
 TRAYS = (1, 1, 1, 1, 2, 2, 3)
-SECONDS = (-3600, -90, -60, -0.000001, 0, 0, 29.999999, 30, 60, 60.000001, 150.000001, 241, 3599, 3600)
-CROP_TEXTS = ("rice", "rice", "rice", "maize", "maize", "Rice", "rice ", " ", "", None, "kale", "jute")
+SECONDS = (
+    -3600, -90, -60, -0.000001, 0, 0, 29.999999, 30, 60, 60.000001, 150.000001, 241, 3599, 3600
+)
+CROP_TEXTS = (
+    "rice", "rice", "rice", "maize", "maize", "Rice", "rice ", " ", "", None, "kale", "jute"
+)
 PAYLOADS = (
     '{"temperature":21.5,"ph":14,"N":0,"lux":0,"water_level":4096}',
     ' {"ph":"7","P":1.2e1,"K":[7],"n":5,"humidity":true,"relay":{"temperature":1}}\t',
@@ -38,7 +42,9 @@ def all_tables() -> dict[str, list[dict]]:
         "sensor_readings": _feed(rng, "reading_id", 120, _reading),
         "sensor_lines": _feed(rng, "line_id", 60, lambda rng: {"payload": rng.choice(PAYLOADS)}),
         "vision_results": _feed(rng, "result_id", 70, lambda rng: {"probs": _scores(rng, 0.25)}),
-        "crop_selections": _feed(rng, "poll_id", 70, lambda rng: {"selected_crop": rng.choice(CROP_TEXTS)}),
+        "crop_selections": _feed(
+            rng, "poll_id", 70, lambda rng: {"selected_crop": rng.choice(CROP_TEXTS)}
+        ),
         "camera_frames": _feed(rng, "frame_id", 30, _frame),
         "tray_states": _states(),
         "crop_samples": [_sample(rng, sample_id) for sample_id in range(60)],
@@ -52,20 +58,27 @@ def all_tables() -> dict[str, list[dict]]:
 
 def _feed(rng, id_column, count, fields) -> list[dict]:
     rows = [
-        {id_column: number, "tray_id": rng.choice(TRAYS), "ts": at(rng.choice(SECONDS)), **fields(rng)}
+        {
+            id_column: number,
+            "tray_id": rng.choice(TRAYS),
+            "ts": at(rng.choice(SECONDS)),
+            **fields(rng),
+        }
         for number in range(count)
     ]
     rows.append({id_column: count, "tray_id": 100 + len(id_column), "ts": at(5)})
     rows += rng.sample(rows, 6) + rows[:1] * 20
     rng.shuffle(rows)
-    return [{**row, "received_at": at(4000)} for row in rows]
+    return [{**row, "received_at": at(3629)} for row in rows]
 
 
 def _reading(rng) -> dict:
     def value(name):
         low, high = VALID_RANGES[name]
         odd = (None, nan, inf, -inf, -127, low - 0.1, high + 0.1)
-        return rng.choice((*odd, low, high, *GROWING_LIMITS.get(name, ()), *[rng.uniform(low, high)] * 6))
+        return rng.choice(
+            (*odd, low, high, *GROWING_LIMITS.get(name, ()), *[rng.uniform(low, high)] * 6)
+        )
 
     link = {
         "node_id": rng.choice((1, 2)),
@@ -77,7 +90,9 @@ def _reading(rng) -> dict:
 
 def _scores(rng, step) -> list | None:
     scores = [step * rng.randrange(4) for _ in range(7)]
-    broken = [None, [], scores[:6], [*scores, 0], *([bad, *scores[1:]] for bad in (None, nan, inf, -inf))]
+    broken = [
+        None, [], scores[:6], [*scores, 0], *([bad, *scores[1:]] for bad in (None, nan, inf, -inf))
+    ]
     return rng.choice(broken) if rng.random() < 0.25 else scores
 
 
@@ -87,7 +102,9 @@ def _frame(rng) -> dict:
     leaf = np.full((height, width, 3), (150, 60, 160))
     leaf[2:16, :15] = (50, 110, 70)
     leaf[8:9, 2:3] = leaf[:1, -1:] = (150, 60, 160)
-    picture = rng.choice((noise, noise * (1, 0, 1), noise * 0, noise * 0 + 255, leaf, leaf + noise // 16))
+    picture = rng.choice(
+        (noise, noise * (1, 0, 1), noise * 0, noise * 0 + 255, leaf, leaf + noise // 16)
+    )
     frame = {"height": height, "width": width, "pixels": picture.astype(np.uint8).tobytes()}
     faults = ({"pixels": None}, {"pixels": b"\0"}, {"height": None}, {"height": 0, "pixels": b""})
     fault = rng.choice(faults) if rng.random() < 0.2 else {}
@@ -120,7 +137,9 @@ def _sample(rng, sample_id) -> dict:
     return numbers | {
         "sample_id": sample_id,
         "label": label,
-        "soil_type": rng.choice(("loam", "loam ", "Loam", 'mix "b", wet', "lœss\r\n", "😀", "￮", "", None)),
+        "soil_type": rng.choice(
+            ("loam", "loam ", "Loam", 'mix "b", wet', "lœss\r\n", "😀", "￮", "", None)
+        ),
         "water_source_type": ("well", "rain", None)[sample_id % 3],
         "growth_stage": rng.choice(("", None)),
         "ph": nan if label == "jute" else numbers["ph"],

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from leafline.models.heads import EmbeddingClassifier
-from leafline.operators import cluster_quality, contrastive
+from leafline.operators import cluster_quality, contrastive, manifests
 from leafline.operators.clusters import Clusters
 from leafline.operators.kmeans import kmeans, sweep
 from leafline.operators.points import Points
@@ -18,6 +18,7 @@ from leafline.operators.small_tables import local_table
 from leafline.plans import defining_sql
 from leafline.plans.clusters import classifiers, clustering, embeddings, labelling, quality
 from leafline.plans.clusters.inputs import usable_embeddings
+from leafline.sources.file_trees import read_files
 from leafline.sources.tables import read_table
 from leafline.sources.versioned import VersionedTable
 from tests import brute_force
@@ -25,7 +26,9 @@ from tests.support import assert_matches_definition, by_key, rows_of, run_sql, s
 
 
 def points_of(spark, vectors, cluster_ids=None) -> Points:
-    rows = zip(range(len(vectors)), vectors, cluster_ids if cluster_ids is not None else [0] * len(vectors))
+    rows = zip(
+        range(len(vectors)), vectors, cluster_ids if cluster_ids is not None else [0] * len(vectors)
+    )
     table = local_table(spark, "id int, embedding array<double>, cluster_id int", rows)
     return Points(table if cluster_ids is not None else table.drop("cluster_id"))
 
@@ -83,7 +86,9 @@ def test_pseudo_labels_and_what_is_written_about_them(spark, small_farm, tmp_pat
 def test_pseudo_labels_in_the_reduced_space(spark, small_farm, tmp_path):
     paths, vectors = brute_force.standardised(small_farm)
     scores = principal_scores(vectors)
-    assert_good_clustering(clustering.pca_kmeans_pseudo_labels(spark, small_farm, str(tmp_path)), paths, scores)
+    assert_good_clustering(
+        clustering.pca_kmeans_pseudo_labels(spark, small_farm, str(tmp_path)), paths, scores
+    )
     kept = json.loads((tmp_path / "pca.json").read_text())["variance_kept"]
     assert kept == pytest.approx((scores**2).sum() / (vectors**2).sum())
 
@@ -108,9 +113,8 @@ def test_rare_vectors_among_a_flood_of_copies_get_their_clusters(spark):
 def test_refinement_takes_ten_literal_steps(spark, request, farm):
     farm = request.getfixturevalue(farm)
     paths, vectors = brute_force.standardised(farm)
-    start = dict(
-        map(dict.values, run_sql(farm, "SELECT image_path, min(cluster_id) FROM cluster_assignments GROUP BY 1").to_pylist())
-    )
+    smallest = "SELECT image_path, min(cluster_id) FROM cluster_assignments GROUP BY 1"
+    start = dict(map(dict.values, run_sql(farm, smallest).to_pylist()))
     members = np.array([start.get(path) for path in paths])
     for _ in range(10):
         ids = np.array(sorted(set(members) - {None}))
@@ -127,7 +131,9 @@ def test_the_quality_report_agrees_with_the_three_exact_scores(spark, odd_farm):
 
     (report,) = rows_of(quality.cluster_quality_report(spark, odd_farm))
     assert report["silhouette"] == pytest.approx(exact("silhouette_exact", "overall"))
-    assert report["davies_bouldin"] == pytest.approx(exact("davies_bouldin_by_cluster", "davies_bouldin"))
+    assert report["davies_bouldin"] == pytest.approx(
+        exact("davies_bouldin_by_cluster", "davies_bouldin")
+    )
     for column in ("n_images", "n_clusters", "calinski_harabasz"):
         assert report[column] == pytest.approx(exact("calinski_harabasz_index", column))
 
@@ -146,20 +152,26 @@ def test_oversized_contrastive_batches_are_tiled_without_changing_results(spark,
     images = read_table(spark, odd_farm, "leaf_embeddings")
     pairs = contrastive.view_similarities(images, tile_images=3)
     assert_matches_definition(pairs, "batch_view_similarity", odd_farm)
-    assert_matches_definition(contrastive.batch_losses(images, tile_images=3), "contrastive_loss", odd_farm)
+    assert_matches_definition(
+        contrastive.batch_losses(images, tile_images=3), "contrastive_loss", odd_farm
+    )
 
 
 def test_exported_folders_hold_the_winners_bytes(spark, odd_farm, tmp_path):
     contents = {row["path"]: row["content"] for row in stored_rows(odd_farm, "leaf_files")}
     result = rows_of(labelling.export_cluster_folders(spark, odd_farm, str(tmp_path)))
-    written = {str(file.relative_to(tmp_path)): file.read_bytes() for file in tmp_path.glob("cluster_*/*")}
+    written = {
+        str(file.relative_to(tmp_path)): file.read_bytes() for file in tmp_path.glob("cluster_*/*")
+    }
     assert written == {row["target_path"]: contents[row["source_path"]] for row in result}
     assert all((tmp_path / f"cluster_{number}").is_dir() for number in range(7))
     missing = {row.image_path for row in spark.read.parquet(f"{tmp_path}/missing_files").collect()}
     assert missing == {f"captures/{number}.png" for number in (1, *range(4, 45))}
 
 
-def test_the_dataset_is_balanced_and_a_second_run_replaces_it(spark, small_farm, odd_farm, tmp_path):
+def test_the_dataset_is_balanced_and_a_second_run_replaces_it(
+    spark, small_farm, odd_farm, tmp_path
+):
     labelling.build_labelled_dataset(spark, small_farm, str(tmp_path))
     result = by_key(labelling.build_labelled_dataset(spark, odd_farm, str(tmp_path)), "image_path")
     kept = {path: row for path, row in result.items() if row["split"] != "unused"}
@@ -176,6 +188,20 @@ def test_the_dataset_is_balanced_and_a_second_run_replaces_it(spark, small_farm,
     assert dict(unnamed.collect()) == {-1: 1, 7: 1}
 
 
+def test_the_exported_dataset_is_balanced_and_can_be_read_for_training(spark, large_farm, tmp_path):
+    result = by_key(
+        labelling.export_dataset_folders(spark, large_farm, str(tmp_path)), "target_path"
+    )
+    assert len(set(Counter(row["class_name"] for row in result.values()).values())) == 1
+    contents = {row["path"]: row["content"] for row in stored_rows(large_farm, "leaf_files")}
+    files = read_files(spark, f"{tmp_path}/dataset")
+    found = by_key(manifests.below(manifests.with_labels(files), "dataset"), "path")
+    assert found.keys() == result.keys()
+    for path, row in result.items():
+        assert found[path]["content"] == contents[row["image_path"]]
+        assert all(found[path][name] == row[name] for name in ("split", "class_name"))
+
+
 def test_fusion_uses_the_right_reading_and_is_accurate(spark, small_farm):
     result = by_key(classifiers.train_fusion_classifier(spark, small_farm), "image_path")
     readings = run_sql(
@@ -194,11 +220,16 @@ def test_fusion_uses_the_right_reading_and_is_accurate(spark, small_farm):
 
 
 def test_a_head_learns_from_noisy_pseudo_labels_and_reloads(spark, small_farm, tmp_path):
-    result = by_key(classifiers.train_on_pseudo_labels(spark, small_farm, str(tmp_path)), "image_path")
+    result = by_key(
+        classifiers.train_on_pseudo_labels(spark, small_farm, str(tmp_path)), "image_path"
+    )
     tested = [row for row in result.values() if row["split"] == "test"]
     accuracy = fmean(row["predicted_class"] == row["pseudo_label"] for row in tested)
     assert accuracy >= 0.6
-    assert json.loads((tmp_path / "accuracy.json").read_text())["test_accuracy"] == pytest.approx(accuracy)
+    reported = json.loads((tmp_path / "accuracy.json").read_text())
+    assert reported["test_accuracy"] == pytest.approx(accuracy)
     reloaded = EmbeddingClassifier.load(spark, f"{tmp_path}/model")
     again = by_key(reloaded.predict(usable_embeddings(spark, small_farm).rows), "image_path")
-    assert all(again[path]["predicted_class"] == row["predicted_class"] for path, row in result.items())
+    assert all(
+        again[path]["predicted_class"] == row["predicted_class"] for path, row in result.items()
+    )

@@ -39,10 +39,13 @@ def test_estimated_cardinalities_are_close(spark, farm):
 
 
 def test_approximate_knots_are_close_in_rank_and_exact_at_the_ends(spark, farm):
-    samples, result = stored_rows(farm, "crop_samples"), rows_of(preparation.approx_quantile_knots(spark, farm))
+    samples = stored_rows(farm, "crop_samples")
+    result = rows_of(preparation.approx_quantile_knots(spark, farm))
     for name in CROP_NUMBERS:
         values = sorted(finite(column(samples, name)))
-        rows = sorted((row for row in result if row["variable"] == name), key=lambda row: row["knot_no"])
+        rows = sorted(
+            (row for row in result if row["variable"] == name), key=lambda row: row["knot_no"]
+        )
         knots, last = column(rows, "knot"), len(values) - 1
         assert len(knots) == min(len(values), 1000) and knots == sorted(knots)
         assert knots[:1] + knots[-1:] == values[:1] + values[-1:]
@@ -68,12 +71,16 @@ def test_prepared_features_and_the_saved_preparation(spark, farm, tmp_path):
         knots = knots_of(filled)
         return [normal_score(value, knots) for value in filled]
 
-    features = zip(*(codes(name, fill=True) for name in CROP_CATEGORIES), *map(scores, CROP_NUMBERS))
+    features = zip(
+        *(codes(name, fill=True) for name in CROP_CATEGORIES), *map(scores, CROP_NUMBERS)
+    )
     expected = [
         {"sample_id": sample["sample_id"], "label_code": code, "features": list(values)}
         for sample, code, values in zip(samples, codes("label", fill=False), features)
     ]
-    assert_same_rows(rows_of(preparation.prepare_crop_features(spark, farm, str(tmp_path))), expected)
+    assert_same_rows(
+        rows_of(preparation.prepare_crop_features(spark, farm, str(tmp_path))), expected
+    )
     saved = Preparation.load(spark, f"{tmp_path}/preparation")
     again = saved.transform(saved.encode_target(read_table(spark, farm, "crop_samples")))
     assert_same_rows(rows_of(again.select(*expected[0])), expected)
@@ -87,7 +94,9 @@ def test_readings_get_the_scores_fitted_on_the_samples(spark, odd_farm):
         | {name: normal_score(row[name], knots[name]) for name in CONDITIONS}
         for row in stored_rows(odd_farm, "sensor_readings")
     }
-    assert_same_rows(rows_of(preparation.normalise_live_readings(spark, odd_farm)), list(expected.values()))
+    assert_same_rows(
+        rows_of(preparation.normalise_live_readings(spark, odd_farm)), list(expected.values())
+    )
 
 
 def test_mean_scores_map_back_to_real_units(spark, farm):
@@ -98,13 +107,17 @@ def test_mean_scores_map_back_to_real_units(spark, farm):
             if values := finite(sample[name] for sample in samples if sample["label"] == label):
                 mean = fmean(normal_score(value, knots) for value in values)
                 typical = float(np.quantile(knots, NormalDist().cdf(mean)))
-                expected.append({"label": label, "variable": name, "mean_score": mean, "typical": typical})
+                expected.append(
+                    {"label": label, "variable": name, "mean_score": mean, "typical": typical}
+                )
     assert_same_rows(rows_of(preparation.invert_crop_scores(spark, farm)), expected)
 
 
 def test_the_split_holds_out_a_fifth_of_each_crop(spark, odd_farm):
     split = by_key(modelling.stratified_crop_split(spark, odd_farm), "sample_id").values()
-    sizes = Counter(label for label in column(stored_rows(odd_farm, "crop_samples"), "label") if label)
+    sizes = Counter(
+        label for label in column(stored_rows(odd_farm, "crop_samples"), "label") if label
+    )
     assert Counter(row["label"] for row in split) == sizes
     tested = Counter(row["label"] for row in split if row["split"] == "test")
     assert tested == Counter({label: round(size / 5) for label, size in sizes.items()})
@@ -112,18 +125,26 @@ def test_the_split_holds_out_a_fifth_of_each_crop(spark, odd_farm):
 
 def test_held_out_accuracy(spark, small_farm, tmp_path):
     result = rows_of(modelling.train_crop_classifier(spark, small_farm, str(tmp_path)))
-    accuracy = fmean(row["label"] == row["predicted_label"] for row in result if row["split"] == "test")
+    accuracy = fmean(
+        row["label"] == row["predicted_label"] for row in result if row["split"] == "test"
+    )
     assert len(result) == sum(map(bool, column(stored_rows(small_farm, "crop_samples"), "label")))
     assert accuracy >= 0.9
-    assert json.loads((tmp_path / "accuracy.json").read_text()) == {"test_accuracy": pytest.approx(accuracy)}
+    reported = json.loads((tmp_path / "accuracy.json").read_text())
+    assert reported == {"test_accuracy": pytest.approx(accuracy)}
 
 
 def test_a_reloaded_model_agrees_and_drops_no_odd_row(spark, odd_farm, tmp_path):
     samples = read_table(spark, odd_farm, "crop_samples")
-    model = CropClassifier.fit(samples.where("label <> '' AND soil_type <> 'loam'"), Roles.of(samples))
+    model = CropClassifier.fit(
+        samples.where("label <> '' AND soil_type <> 'loam'"), Roles.of(samples)
+    )
     model.save(spark, str(tmp_path))
     before, after = (
-        by_key(fitted.predict(samples).select("sample_id", "predicted_label", "probability"), "sample_id")
+        by_key(
+            fitted.predict(samples).select("sample_id", "predicted_label", "probability"),
+            "sample_id",
+        )
         for fitted in (model, CropClassifier.load(spark, str(tmp_path)))
     )
     assert before == after and len(before) == 60
@@ -159,7 +180,8 @@ def test_suggested_conditions_are_typical_and_within_limits(spark, small_farm):
 def test_a_suggestion_has_the_probability_that_the_model_gives_it(spark, odd_farm):
     samples = read_table(spark, odd_farm, "crop_samples").where("label <> ''")
     model = CropClassifier.fit(samples, Roles("label", (), CONDITIONS))
-    suggested = model.suggest(modelling.first_sample(samples)).withColumnRenamed("probability", "claimed")
+    start = modelling.first_sample(samples)
+    suggested = model.suggest(start).withColumnRenamed("probability", "claimed")
     checked = rows_of(model.predict(suggested).where("predicted_label = crop"))
     assert checked and column(checked, "claimed") == pytest.approx(column(checked, "probability"))
 
@@ -168,6 +190,8 @@ def test_conditions_matter_more_than_noise_columns(spark, small_farm):
     result = by_key(modelling.crop_feature_importance(spark, small_farm), "feature")
     shares = {feature: row["importance"] for feature, row in result.items()}
     assert sum(shares.values()) == pytest.approx(1)
-    assert min(shares[name] for name in CONDITIONS) > max(shares["sunlight"], shares["growth_stage"])
+    assert min(shares[name] for name in CONDITIONS) > max(
+        shares["sunlight"], shares["growth_stage"]
+    )
     ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
     assert [result[feature]["place"] for feature in ranked] == list(range(1, 12))

@@ -75,7 +75,8 @@ def colour_features(frame):
     rgb = list(zip(*pixels))[::-1]
     bins = [brute_force.hsv(*pixel)[0] // 15 for pixel in pixels]
     histogram = [bins.count(number) / len(pixels) for number in range(12)]
-    return *map(fmean, rgb), *map(pstdev, rgb), fmean(brute_force.is_green(*p) for p in pixels), histogram
+    leaf_share = fmean(brute_force.is_green(*pixel) for pixel in pixels)
+    return *map(fmean, rgb), *map(pstdev, rgb), leaf_share, histogram
 
 
 @pytest.mark.parametrize(
@@ -94,7 +95,8 @@ def colour_features(frame):
 def test_job_equals_pixel_by_pixel_arithmetic(spark, odd_farm, frames, job, literal):
     result = job(spark, odd_farm)
     expected = [
-        dict(zip(result.columns, (frame["frame_id"], *literal(frame)), strict=True)) for frame in frames
+        dict(zip(result.columns, (frame["frame_id"], *literal(frame)), strict=True))
+        for frame in frames
     ]
     assert_same_rows(rows_of(result), expected)
 
@@ -104,7 +106,9 @@ def test_segmentation_accounts_for_every_frame(spark, odd_farm, frames, tmp_path
     masked = by_key(spark.read.parquet(f"{tmp_path}/masked_frames"), "frame_id")
     unusable = by_key(spark.read.parquet(f"{tmp_path}/unusable_frames"), "frame_id")
     assert masked.keys() == {frame["frame_id"] for frame in frames}
-    assert masked.keys() ^ unusable.keys() == {row["frame_id"] for row in stored_rows(odd_farm, "camera_frames")}
+    assert masked.keys() ^ unusable.keys() == {
+        row["frame_id"] for row in stored_rows(odd_farm, "camera_frames")
+    }
     assert any(0 < row["leaf_pixels"] < row["height"] * row["width"] for row in masked.values())
 
 

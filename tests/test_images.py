@@ -45,7 +45,9 @@ def channel_mean_network() -> bytes:
 
 
 def accuracy(rows, split: str) -> float:
-    return fmean(row["true_class"] == row["predicted_class"] for row in rows if row["split"] == split)
+    return fmean(
+        row["true_class"] == row["predicted_class"] for row in rows if row["split"] == split
+    )
 
 
 def test_decoding_writes_pixels_and_quarantines_the_rest(spark, tmp_path):
@@ -57,10 +59,15 @@ def test_decoding_writes_pixels_and_quarantines_the_rest(spark, tmp_path):
 
     digest = hashlib.md5(RGB[..., ::-1].tobytes()).hexdigest()
     assert list(result.pop("a/leaf.JPG").values()) == ["a/leaf.JPG", "ok", 3, 5, digest]
-    assert [list(result[path].values())[1:] for path in broken] == [["undecodable", None, None, None]] * 3
+    for path in broken:
+        assert list(result[path].values()) == [path, "undecodable", None, None, None]
     assert by_key(spark.read.parquet(f"{tmp_path}/undecodable"), "path").keys() == result.keys()
-    pixels = spark.read.parquet(f"{tmp_path}/pixels").select("row", "column", "red", "green", "blue")
-    assert sorted(map(tuple, pixels.collect())) == [(*place, *RGB[place]) for place in np.ndindex(3, 5)]
+    pixels = spark.read.parquet(f"{tmp_path}/pixels").select(
+        "row", "column", "red", "green", "blue"
+    )
+    assert sorted(map(tuple, pixels.collect())) == [
+        (*place, *RGB[place]) for place in np.ndindex(3, 5)
+    ]
 
 
 def test_jpeg_content_is_decoded_whatever_its_name(spark, tmp_path):
@@ -75,7 +82,9 @@ def test_jpeg_content_is_decoded_whatever_its_name(spark, tmp_path):
         "cut.jpg": coloured[:-4],
         "noise.jpg": b"\xff\xd8\xff\x00\xff\xd9",
     }
-    result = by_key(files.decode_jpeg_images(spark, farm_with(tmp_path, contents), str(tmp_path)), "path")
+    result = by_key(
+        files.decode_jpeg_images(spark, farm_with(tmp_path, contents), str(tmp_path)), "path"
+    )
     assert [result[path]["status"] for path in contents] == ["ok"] * 4 + ["undecodable"] * 2
     assert result["really_png.jpg"]["format"] == "png"
 
@@ -88,7 +97,10 @@ def test_jpeg_content_is_decoded_whatever_its_name(spark, tmp_path):
 
 def test_training_batches_are_full_gapless_and_mixed(spark, small_farm):
     rows = list(by_key(files.training_batches(spark, small_farm), "path").values())
-    placed = sorted((row for row in rows if row["slot"] is not None), key=lambda row: (row["batch_no"], row["slot"]))
+    placed = sorted(
+        (row for row in rows if row["slot"] is not None),
+        key=lambda row: (row["batch_no"], row["slot"]),
+    )
     assert [(row["batch_no"], row["slot"]) for row in placed] == list(np.ndindex(len(rows) // 8, 8))
     assert all(row["path"].startswith(f"dataset/train/{row['class_name']}/") for row in rows)
     assert fmean(a["class_name"] == b["class_name"] for a, b in zip(placed, placed[1:])) < 0.3
@@ -96,16 +108,21 @@ def test_training_batches_are_full_gapless_and_mixed(spark, small_farm):
 
 def test_every_image_gets_three_different_views_and_the_same_ones_again(spark, tmp_path):
     farm = farm_with(tmp_path, {"a.png": encode_png(RGB), "b.png": encode_png(RGB), "c.png": b""})
-    first, second = (by_key(files.augment_image_views(spark, farm, side=16), "pixels_md5") for _ in range(2))
+    first, second = (
+        by_key(files.augment_image_views(spark, farm, side=16), "pixels_md5") for _ in range(2)
+    )
     assert first == second
-    assert Counter((row["path"], row["height"]) for row in first.values()) == {("a.png", 16): 3, ("b.png", 16): 3}
+    sizes = Counter((row["path"], row["height"]) for row in first.values())
+    assert sizes == {("a.png", 16): 3, ("b.png", 16): 3}
 
 
 def test_an_epoch_in_several_lots_and_shards_learns_from_every_row_once(spark):
     def objective(weights, batch, rng):
         return batch["id"][0].as_py(), {name: np.ones(1, np.float32) for name in weights}
 
-    trainer = Trainer(spark.range(100), "id", 100, objective, 1, min_shard_rows=30, max_shard_rows=15)
+    trainer = Trainer(
+        spark.range(100), "id", 100, objective, 1, min_shard_rows=30, max_shard_rows=15
+    )
     start = {"free": np.zeros(1, np.float32), "fixed": np.ones(1, np.float32)}
     weights, mean_loss = trainer.epoch(start, 1, learning_rate=0.01, frozen=["fixed"])
     assert mean_loss == 49.5
@@ -123,7 +140,10 @@ def test_unlabelled_images_end_up_in_seven_folders(spark, small_farm, tmp_path):
     contents = {row["path"]: row["content"] for row in stored_rows(small_farm, "leaf_files")}
     contents |= {"unlabeled/_twin.png": encode_png(RGB), "unlabeled/twin.png": encode_png(RGB)}
     output = tmp_path / "output"
-    result = by_key(networks.pseudo_label_images(spark, farm_with(tmp_path, contents), str(output)), "image_path")
+    result = by_key(
+        networks.pseudo_label_images(spark, farm_with(tmp_path, contents), str(output)),
+        "image_path",
+    )
 
     vectors = np.array([row["embedding"] for row in result.values()])
     members = np.array([row["cluster_id"] for row in result.values()])
@@ -132,11 +152,12 @@ def test_unlabelled_images_end_up_in_seven_folders(spark, small_farm, tmp_path):
     assert np.mean(apart.argmin(axis=1) == members) >= 0.97
     assert result["unlabeled/_twin.png"]["embedding"] == result["unlabeled/twin.png"]["embedding"]
     for path, row in result.items():
-        assert (output / f"cluster_{row['cluster_id']}" / row["file_name"]).read_bytes() == contents[path]
+        copy = output / f"cluster_{row['cluster_id']}" / row["file_name"]
+        assert copy.read_bytes() == contents[path]
     assert spark.read.csv(f"{output}/cluster_assignments", header=True).count() == len(result)
 
 
-def test_the_health_classifier_keeps_its_best_epoch(spark, small_farm, tmp_path):
+def test_the_health_classifier_keeps_and_applies_its_best_epoch(spark, small_farm, tmp_path):
     result = rows_of(networks.train_health_classifier(spark, small_farm, str(tmp_path)))
 
     def written(name):
@@ -154,6 +175,14 @@ def test_the_health_classifier_keeps_its_best_epoch(spark, small_farm, tmp_path)
     assert report["accuracy"]["f1"] == pytest.approx(accuracy(result, "test"))
     assert len(written("confusion_matrix")) == len(written("class_accuracy")) == 7
 
+    contents = {row["path"]: row["content"] for row in stored_rows(small_farm, "leaf_files")}
+    (tmp_path / "new").mkdir()
+    (tmp_path / "new/leaf.png").write_bytes(contents[result[0]["path"]])
+    (tmp_path / "new/empty.png").touch()
+    new = by_key(networks.classify_folder(spark, f"{tmp_path}/new", f"{tmp_path}/model"), "path")
+    assert new["leaf.png"]["confidence"] == result[0]["confidence"]
+    assert new["empty.png"]["predicted_class"] is None
+
 
 def test_a_pretrained_encoder_embeds_and_is_fine_tuned_in_two_stages(spark, small_farm, tmp_path):
     embedded = rows_of(networks.extract_network_embeddings(spark, small_farm, f"{tmp_path}/first"))
@@ -165,12 +194,18 @@ def test_a_pretrained_encoder_embeds_and_is_fine_tuned_in_two_stages(spark, smal
     assert accuracy(rows_of(result), "test") >= 0.75
     pretrained = Encoder.load(spark, encoder_path).weights["patch"]
     assert np.allclose(np.load(tmp_path / "tuned/model/epoch-00001.npz")["patch"], pretrained)
-    assert not np.allclose(HealthNetwork.load(spark, f"{tmp_path}/tuned/model").weights["patch"], pretrained)
+    assert not np.allclose(
+        HealthNetwork.load(spark, f"{tmp_path}/tuned/model").weights["patch"], pretrained
+    )
 
 
 def test_an_onnx_network_gets_normalised_red_green_blue_input(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     (tmp_path / "network.onnx").write_bytes(channel_mean_network())
     farm = farm_with(tmp_path, {"unlabeled/red.png": encode_png(np.full((2, 2, 3), (255, 0, 0)))})
-    (row,) = rows_of(networks.extract_network_embeddings(spark, farm, encoder_path=f"{tmp_path}/network.onnx"))
-    assert row["embedding"] == pytest.approx([0.515 / 0.229, -0.456 / 0.224, -0.406 / 0.225], rel=1e-3)
+    (row,) = rows_of(
+        networks.extract_network_embeddings(spark, farm, encoder_path=f"{tmp_path}/network.onnx")
+    )
+    assert row["embedding"] == pytest.approx(
+        [0.515 / 0.229, -0.456 / 0.224, -0.406 / 0.225], rel=1e-3
+    )

@@ -85,7 +85,9 @@ def test_normal_scores_follow_the_tie_rules(values):
 def test_normal_scores_map_back_to_their_values():
     values = np.random.default_rng(0).lognormal(size=3000)
     knots = brute_force.knots_of(values)
-    assert np.allclose(normal.from_scores(normal.to_scores(values, knots), knots), values, rtol=1e-3)
+    assert np.allclose(
+        normal.from_scores(normal.to_scores(values, knots), knots), values, rtol=1e-3
+    )
 
 
 @pytest.mark.parametrize("recipe", [augment.CONTRASTIVE, augment.SUPERVISED])
@@ -118,8 +120,14 @@ def test_a_sketch_keeps_weight_mean_and_rare_points():
 @pytest.mark.parametrize(
     ("heads", "objective"),
     [
-        (network.PROJECTION, lambda weights, batch: network.contrastive_gradients(weights, batch, 0.5)),
-        (network.health_heads(3), lambda weights, batch: network.health_gradients(weights, batch, np.arange(6) % 3)),
+        (
+            network.PROJECTION,
+            lambda weights, batch: network.contrastive_gradients(weights, batch, 0.5),
+        ),
+        (
+            network.health_heads(3),
+            lambda weights, batch: network.health_gradients(weights, batch, np.arange(6) % 3),
+        ),
     ],
 )
 def test_network_gradients_match_finite_differences(heads, objective):
@@ -130,5 +138,7 @@ def test_network_gradients_match_finite_differences(heads, objective):
     _, gradients = objective(weights, batch)
     for name, matrix in weights.items():
         nudge = 1e-8 * rng.normal(size=matrix.shape)
-        up, down = (objective(weights | {name: matrix + step}, batch)[0] for step in (nudge, -nudge))
+        up, down = (
+            objective(weights | {name: matrix + step}, batch)[0] for step in (nudge, -nudge)
+        )
         assert (up - down) / 2 == pytest.approx((gradients[name] * nudge).sum(), rel=1e-3, abs=0)

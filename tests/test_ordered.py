@@ -28,7 +28,9 @@ def skewed(spark):
     rng = random.Random(1)
     keys, values = ("hot", "hot", "hot", None, None, "warm"), (None, None, None, -4, 1, 9)
     rows = [(rng.choice(keys), rng.choice((None, 1, 2)), i, rng.choice(values)) for i in range(300)]
-    return local_table(spark, "key string, time int, id int, value int", [*rows, ("cold", 1, -1, 5)])
+    return local_table(
+        spark, "key string, time int, id int, value int", [*rows, ("cold", 1, -1, 5)]
+    )
 
 
 @pytest.mark.parametrize("slice_rows", [1, 20])
@@ -42,7 +44,9 @@ def test_sliced_scans_equal_plain_windows(spark, skewed, slice_rows):
 
 @pytest.mark.parametrize("n_copies", [1, 200], ids=["a few copies", "a flood of copies"])
 def test_copies_count_once(spark, skewed, n_copies):
-    copied = skewed.where("value = 9 AND id < 40").selectExpr("*", f"explode(sequence(1, {n_copies}))")
+    copied = skewed.where("value = 9 AND id < 40").selectExpr(
+        "*", f"explode(sequence(1, {n_copies}))"
+    )
     rows = skewed.union(copied.select(*skewed.columns))
     plain = ordered.OrderedGroups(skewed, ["key"], ["time", "id"]).scan(skewed, **SCANS)
     with overridden(spark, {ordered.SLICE_ROWS_SETTING: "20"}):
@@ -68,7 +72,9 @@ def test_hold_out_is_exact_random_and_blind_to_row_order(spark):
     sizes = {"a": 1, "b": 2, "c": 3, "d": 7, "e": 8, "f": 500}
     labels = [label for label, size in sizes.items() for _ in range(size)]
     forwards, backwards = (
-        by_key(splits.hold_out(local_table(spark, "id int, label string", rows), "label", "id"), "id")
+        by_key(
+            splits.hold_out(local_table(spark, "id int, label string", rows), "label", "id"), "id"
+        )
         for rows in (list(enumerate(labels)), list(enumerate(labels))[::-1])
     )
     tested = [row for row in forwards.values() if row["split"] == "test"]
@@ -109,7 +115,9 @@ def test_codes_decode_to_their_categories(spark):
     rows = local_table(spark, "soil string", [("loam",), ("Loam",), ("loam",), ("é",)])
     dictionaries = lookup_table(build_dictionaries(rows, ["soil"]))
     codes = encode(rows, dictionaries, "soil", "soil", "code").select("code")
-    assert_same_rows(rows_of(decode(codes, dictionaries, "soil", "code", "soil").drop("code")), rows_of(rows))
+    assert_same_rows(
+        rows_of(decode(codes, dictionaries, "soil", "code", "soil").drop("code")), rows_of(rows)
+    )
 
 
 @pytest.mark.parametrize(

@@ -35,21 +35,33 @@ REPORT = {
 
 
 def test_report_and_written_matrix_of_a_worked_example(spark, tmp_path):
-    pairs = [(t, p) for t, row in enumerate(MATRIX) for p, count in enumerate(row) for _ in range(count)]
+    pairs = [
+        (t, p) for t, row in enumerate(MATRIX) for p, count in enumerate(row) for _ in range(count)
+    ]
     scores = [
-        {"score_id": i, "run_id": 1, "split": "test", "label": t, "fused_logits": [float(c == p) for c in range(7)]}
+        {
+            "score_id": i,
+            "run_id": 1,
+            "split": "test",
+            "label": t,
+            "fused_logits": [float(c == p) for c in range(7)],
+        }
         for i, (t, p) in enumerate(pairs)
     ]
     farm = write_tables(tmp_path / "farm", eval_scores=scores)
     report = by_key(evaluate_test_set(spark, farm, str(tmp_path)), "item")
     measures = ("precision", "recall", "f1")
-    assert {item: tuple(round(row[name], 4) for name in measures) for item, row in report.items()} == REPORT
+    assert {
+        item: tuple(round(row[name], 4) for name in measures) for item, row in report.items()
+    } == REPORT
 
     sheet = by_key(spark.read.csv(f"{tmp_path}/confusion_matrices", header=True), "true_class")
     assert [[int(sheet[t][p]) for p in HEALTH_CLASSES] for t in HEALTH_CLASSES] == MATRIX
 
 
-def test_the_command_line_passes_options_and_stores_the_result(spark, odd_farm, tmp_path, monkeypatch):
+def test_the_command_line_passes_options_and_stores_the_result(
+    spark, odd_farm, tmp_path, monkeypatch
+):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["run_leaderboard", odd_farm, "--places", "2", "--result", f"{tmp_path}/top"])
     assert sorted(pq.read_table(tmp_path / "top")["place"].to_pylist()) == [1, 1, 2]

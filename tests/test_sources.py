@@ -18,7 +18,9 @@ from tests.support import arrow_table, at, by_key
 
 
 def test_csv_gives_back_awkward_text_and_exact_numbers(spark, tmp_path):
-    texts = [" x ", "a,b", '"', '""', "\\", '\\"', "a\r\nb", "a\nb", "\r", "#", "null", "\0", "lœss"]
+    texts = [
+        " x ", "a,b", '"', '""', "\\", '\\"', "a\r\nb", "a\nb", "\r", "#", "null", "\0", "lœss"
+    ]
     rows = [(text, number, 0.1 * 3**-number) for number, text in enumerate(texts)]
     schema = "text string, id int, number double"
     write_csv(local_table(spark, schema, rows), f"{tmp_path}/csv")
@@ -50,13 +52,24 @@ def test_lines_are_parsed_as_strict_json(spark):
         '{"ph":7}]}': ("malformed", None),
         '{"ph":7},{"marker":true}]}': ("malformed", None),
     }
-    lines = [{"line_id": i, "tray_id": 1, "ts": at(0), "payload": text} for i, text in enumerate(cases)]
-    parsed = by_key(parse_lines(spark.createDataFrame(arrow_table("sensor_lines", lines))), "line_id")
-    assert [(parsed[i]["status"], parsed[i]["ph"]) for i in range(len(cases))] == list(cases.values())
+    lines = [
+        {"line_id": i, "tray_id": 1, "ts": at(0), "payload": text} for i, text in enumerate(cases)
+    ]
+    parsed = by_key(
+        parse_lines(spark.createDataFrame(arrow_table("sensor_lines", lines))), "line_id"
+    )
+    assert [
+        (parsed[i]["status"], parsed[i]["ph"]) for i in range(len(cases))
+    ] == list(cases.values())
 
 
 def test_a_file_tree_comes_back_whole(spark, tmp_path):
-    files = {"_DSC1.JPG": b"1", ".hidden": b"2", "a/empty.png": b"", 'a/b/c/d/50%+ "é":[1].gz': b"3"}
+    files = {
+        "_DSC1.JPG": b"1",
+        ".hidden": b"2",
+        "a/empty.png": b"",
+        'a/b/c/d/50%+ "é":[1].gz': b"3",
+    }
     write_files(local_table(spark, "path string, content binary", files.items()), str(tmp_path))
     assert {name: (tmp_path / name).read_bytes() for name in files} == files
     assert dict(read_files(spark, f"file://{tmp_path}").collect()) == files

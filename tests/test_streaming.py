@@ -76,7 +76,9 @@ def test_late_rows_restarts_and_a_replayed_batch_change_nothing(spark, odd_farm,
     farm.crash_before_last_commit()
     assert_matches_definition(JOBS[job](spark, farm.data_dir, farm.output), job, odd_farm)
     if job == "stream_sensor_ingest":
-        tables = (VersionedTable(spark, f"{farm.output}/{name}") for name in ("readings", "quarantine"))
+        tables = (
+            VersionedTable(spark, f"{farm.output}/{name}") for name in ("readings", "quarantine")
+        )
         kept = sorted(row.line_id for table in tables for row in table.read().collect())
         assert kept == sorted({row["line_id"] for row in stored_rows(odd_farm, "sensor_lines")})
 
@@ -85,7 +87,10 @@ def test_a_late_poll_cancels_a_change_and_another_restores_it(spark, odd_farm, t
     farm = LiveFarm(tmp_path, odd_farm, ["crop_selections"])
 
     def changes_after(*polls):
-        rows = [{"poll_id": time, "tray_id": 1, "ts": at(time), "selected_crop": crop} for time, crop in polls]
+        rows = [
+            {"poll_id": time, "tray_id": 1, "ts": at(time), "selected_crop": crop}
+            for time, crop in polls
+        ]
         farm.deliver("crop_selections", rows)
         result = streams.stream_selection_changes(spark, farm.data_dir, farm.output)
         return dict(result.select("poll_id", "previous_crop").collect())
@@ -123,11 +128,17 @@ def test_advice_follows_the_last_accepted_change(spark, small_farm, tmp_path):
     advice = by_key(farm.run_in_parts(spark, streams.crop_advice_service), "tray_id")
 
     crops = {sample["label"] for sample in stored_rows(small_farm, "crop_samples")}
-    changes = run_sql(small_farm, defining_sql()["selection_changes"] + "ORDER BY ts, poll_id").to_pylist()
-    accepted = {row["tray_id"]: (row["poll_id"], row["crop"]) for row in changes if row["crop"] in crops}
+    changes = run_sql(
+        small_farm, defining_sql()["selection_changes"] + "ORDER BY ts, poll_id"
+    ).to_pylist()
+    accepted = {
+        row["tray_id"]: (row["poll_id"], row["crop"]) for row in changes if row["crop"] in crops
+    }
     assert {tray: (row["poll_id"], row["crop"]) for tray, row in advice.items()} == accepted
     rejected = KeyedTable(spark, f"{farm.output}/rejected", ["poll_id"]).read().where("holds")
-    assert by_key(rejected, "poll_id").keys() == {row["poll_id"] for row in changes if row["crop"] not in crops}
+    assert by_key(rejected, "poll_id").keys() == {
+        row["poll_id"] for row in changes if row["crop"] not in crops
+    }
     ranking = brute_force.nearest_crops(small_farm)
     assert fmean(row["crop"] in ranking(row)[:3] for row in advice.values()) >= 0.9
 
@@ -136,8 +147,12 @@ def test_advice_follows_the_last_accepted_change(spark, small_farm, tmp_path):
     for tray, row in advice.items():
         conditions = {name: row[name] for name in CONDITIONS}
         assert all(low <= row[name] <= high for name, (low, high) in GROWING_LIMITS.items())
-        assert after[tray]["ai_output"] == {"predicted_crop": row["crop"], "suggested_conditions": conditions}
-        assert after[tray]["selected_crop"] == before.get(tray, {"selected_crop": "rice"})["selected_crop"]
+        assert after[tray]["ai_output"] == {
+            "predicted_crop": row["crop"],
+            "suggested_conditions": conditions,
+        }
+        stored = before.get(tray, {"selected_crop": "rice"})
+        assert after[tray]["selected_crop"] == stored["selected_crop"]
 
 
 def test_live_frames_are_diagnosed_like_stored_results(spark, small_farm, tmp_path):
@@ -145,15 +160,22 @@ def test_live_frames_are_diagnosed_like_stored_results(spark, small_farm, tmp_pa
     result = by_key(farm.run_in_parts(spark, streams.live_diagnosis_service), "frame_id")
     frames = {row["frame_id"]: row for row in stored_rows(small_farm, "camera_frames")}
 
-    as_results = [{**frames[key], "result_id": key, "probs": row["neural_probs"]} for key, row in result.items()]
+    as_results = [
+        {**frames[key], "result_id": key, "probs": row["neural_probs"]}
+        for key, row in result.items()
+    ]
     readings = stored_rows(small_farm, "sensor_readings")
     stored = write_tables(tmp_path / "stored", vision_results=as_results, sensor_readings=readings)
     for fused in run_sql(stored, defining_sql()["fuse_diagnoses"]).to_pylist():
-        assert all(result[fused["result_id"]][name] == fused[name] for name in ("reading_id", "mode", "class_id"))
+        assert all(
+            result[fused["result_id"]][name] == fused[name]
+            for name in ("reading_id", "mode", "class_id")
+        )
 
     hits = []
     for key, frame in frames.items():
-        probs, size = result[key]["neural_probs"], 3 * (frame["height"] or 0) * (frame["width"] or 0)
+        probs = result[key]["neural_probs"]
+        size = 3 * (frame["height"] or 0) * (frame["width"] or 0)
         assert (probs is not None) == (0 < size == len(frame["pixels"] or b""))
         if probs and frame["health_class"] is not None:
             hits.append(np.argmax(probs) == frame["health_class"])
@@ -161,14 +183,17 @@ def test_live_frames_are_diagnosed_like_stored_results(spark, small_farm, tmp_pa
 
     in_order = sorted(frames.values(), key=lambda frame: (frame["ts"], frame["frame_id"]))
     newest = KeyedTable(spark, f"{farm.output}/latest", ["tray_id"], ["ts", "frame_id"]).read()
-    assert dict(newest.select("tray_id", "frame_id").collect()) == {f["tray_id"]: f["frame_id"] for f in in_order}
+    expected = {frame["tray_id"]: frame["frame_id"] for frame in in_order}
+    assert dict(newest.select("tray_id", "frame_id").collect()) == expected
 
 
 def test_centres_learn_from_every_embedding_once(spark, small_farm):
     _, vectors = brute_force.standardised(small_farm)
     result = rows_of(streams.stream_minibatch_clusters(spark, small_farm))
-    assert [(row["cluster_id"], row["n_images"]) for row in result] == [(k, len(vectors)) for k in range(7)]
-    cost = (brute_force.distances(vectors, [row["centre"] for row in result]).min(axis=1) ** 2).sum()
+    assert [row["cluster_id"] for row in result] == list(range(7))
+    assert {row["n_images"] for row in result} == {len(vectors)}
+    apart = brute_force.distances(vectors, [row["centre"] for row in result])
+    cost = (apart.min(axis=1) ** 2).sum()
     assert cost <= 1.05 * brute_force.best_kmeans_cost(vectors, 7)
 
 
