@@ -28,6 +28,11 @@ class Encoder:
 
     weights: Weights
 
+    @staticmethod
+    def prepare(image: np.ndarray) -> np.ndarray:
+        """Shrink a large image to a size at which even the smallest crop fills the input."""
+        return _at_most(image, 2 * network.SIDE)
+
     @classmethod
     def pretrain(
         cls,
@@ -90,6 +95,11 @@ class OnnxEncoder:
 
     model: bytes
 
+    @staticmethod
+    def prepare(image: np.ndarray) -> np.ndarray:
+        """Shrink a large image to the size of the input."""
+        return _at_most(image, tensors.INPUT_SIDE)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OnnxEncoder":
         """Load a model file."""
@@ -115,6 +125,10 @@ def load_encoder(spark: SparkSession, path: str) -> Encoder | OnnxEncoder:
     return (OnnxEncoder if path.endswith(".onnx") else Encoder).load(spark, path)
 
 
+def _at_most(image: np.ndarray, side: int) -> np.ndarray:
+    return tensors.to_bytes(tensors.resize(image, side)) if image.size > 3 * side**2 else image
+
+
 def _start_runtime(model: bytes):
     try:
         import onnxruntime

@@ -8,13 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.domain import BATCH_SIZE, SEED
-from leafline.functions import tensors
+from leafline.functions import colour, masks, tensors
 from leafline.models import network
 from leafline.models.encoder import Encoder
 from leafline.models.network import Weights
 from leafline.models.training import Trainer
 from leafline.operators.batches import in_slices, tree_aggregate
-from leafline.operators.images import map_images, segment, unpack
+from leafline.operators.images import map_images, unpack
 from leafline.operators.small_tables import local_table
 from leafline.sources.folders import Folder
 from leafline.workspace import checkpoint
@@ -26,15 +26,10 @@ _LEARNING_RATE = 3e-3
 _SCORING_BATCH = 256
 
 
-def leaf_thumbnails(images: DataFrame) -> DataFrame:
-    """Each ``path`` with its background blacked out and then shrunk to the network's input."""
-
-    def describe(image: np.ndarray) -> tuple:
-        thumbnail = tensors.to_bytes(tensors.resize(image, network.SIDE))
-        return network.SIDE, network.SIDE, thumbnail.tobytes()
-
-    leaves = segment(images, ["path"])
-    return map_images(leaves, ["path"], "height int, width int, pixels binary", describe)
+def leaf_thumbnail(image: np.ndarray) -> np.ndarray:
+    """What the network sees of an image: its background blacked out, then shrunk."""
+    leaves = image * masks.leaf_mask(colour.grey_world(image))[..., None]
+    return tensors.to_bytes(tensors.resize(leaves, network.SIDE))
 
 
 def class_sizes(labelled: DataFrame) -> dict[str, int]:
@@ -68,7 +63,7 @@ class HealthNetwork:
         Folder.at(spark, path).write_arrays(f"epoch-{epoch:05d}.npz", arrays)
 
     def predict(self, thumbnails: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``predicted_class``, by name, and its ``confidence`` for ``leaf_thumbnails``."""
+        """The ``predicted_class``, by name, and its ``confidence`` for each ``leaf_thumbnail``."""
         names, weights = self.class_names, self.weights
 
         def describe(image: np.ndarray) -> tuple:
@@ -105,7 +100,7 @@ def train_network(
     frozen_epochs: int = 0,
     seed: int = SEED,
 ) -> DataFrame:
-    """Train on checkpointed ``leaf_thumbnails`` that have a ``split`` and a ``class_name``.
+    """Train on checkpointed leaf thumbnails that have a ``split`` and a ``class_name``.
 
     The first epoch, and every one that strictly beats the best 'val' accuracy so far, is saved to
     ``model_path``. A pre-trained ``backbone`` stays as it is for the first ``frozen_epochs``.

@@ -23,6 +23,12 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan of only a few splits out to all cores, ahead of heavy work on every row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into non-empty slices of at most ``size`` rows, to bound a task's memory."""
     for batch in batches:

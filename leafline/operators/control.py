@@ -79,14 +79,12 @@ def _errors(readings: DataFrame, states: DataFrame) -> DataFrame:
 
     The six sums share one ordering of the readings; rows multiply only afterwards.
     """
-    errors = readings.join(published_setpoints(states), "tray_id").selectExpr(
-        "tray_id",
-        *READING_ORDER,
-        *(f"setpoints.{name} - {valid_or_null(name)} AS {name}" for name in CONDITIONS),
-    )
-    sums = {f"{name}_sum": running_sum(name) for name in CONDITIONS}
+    errors = {name: f"setpoints.{name} - {valid_or_null(name)}" for name in CONDITIONS}
+    sums = {f"{name}_sum": running_sum(error) for name, error in errors.items()}
     trays = OrderedGroups(readings, ["tray_id"], READING_ORDER)
-    return trays.scan(errors, drop_copies=True, **sums)
+    summed = trays.scan(readings, drop_copies=True, per_key=published_setpoints(states), **sums)
+    named = (f"{error} AS {name}" for name, error in errors.items())
+    return summed.selectExpr("tray_id", *READING_ORDER, *named, *sums)
 
 
 def typical_setpoints(samples: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from leafline.functions.augment import Augmentation
 from leafline.functions.scalars import random_key
 from leafline.operators.batches import in_slices
 
+ImageStep = Callable[[np.ndarray], np.ndarray]
+
 IS_WHOLE_IMAGE = (
     "coalesce(height > 0 AND width > 0 AND length(pixels) = 3D * height * width, false)"
 )
@@ -62,6 +64,16 @@ def unpack(images: pa.Array | pa.RecordBatch) -> list[np.ndarray | None]:
     ]
 
 
+def transform(images: DataFrame, keep: Sequence[str], step: ImageStep) -> DataFrame:
+    """Replace every image by what ``step`` makes of it."""
+
+    def describe(image: np.ndarray) -> tuple:
+        changed = step(image)
+        return *changed.shape[:2], changed.tobytes()
+
+    return map_images(images, keep, "height int, width int, pixels binary", describe)
+
+
 def channel_gains(images: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each image's channel means and the gains that would make it grey."""
 

@@ -109,25 +109,33 @@ class OrderedGroups:
         """Whether any group was large enough to be cut."""
         return self._cuts is not None
 
-    def scan(self, rows: DataFrame, drop_copies: bool = False, **scans: Scan) -> DataFrame:
+    def scan(
+        self,
+        rows: DataFrame,
+        drop_copies: bool = False,
+        per_key: DataFrame | None = None,
+        **scans: Scan,
+    ) -> DataFrame:
         """Add one column per scan, named by its keyword.
 
-        With ``drop_copies``, rows at the same position count once. They are neighbours in the
-        window's own ordering, so that normally costs no further shuffle.
+        With ``drop_copies``, rows at the same position count once. ``per_key``, a table of one row
+        per key, is inner-joined first. Both normally share the window's shuffle.
         """
+        joined = rows if per_key is None else rows.join(per_key, self._keys)
         if self._cuts is None:
-            return self._over_rows(rows, self._keys, drop_copies, scans)
+            return self._over_rows(joined, self._keys, drop_copies, scans)
 
-        identity = [*self._keys, *self._order]
+        identity, slice_key = [*self._keys, *self._order], [*self._keys, "_slice"]
         if drop_copies and self._cuts.has_flood:
             rows, drop_copies = rows.dropDuplicates(identity), False
         sliced = self._with_slices(rows, self._cuts)
+        if per_key is not None:
+            sliced = sliced.join(self._for_every_slice(per_key, self._cuts), slice_key)
         hot = sliced.where("_is_cut")
         if drop_copies and any(scan.counts_copies for scan in scans.values()):
             hot = hot.dropDuplicates(identity)
 
         # Left alone, Spark would reuse an earlier shuffle by key, with a hot key in one task.
-        slice_key = [*self._keys, "_slice"]
         within = self._over_rows(sliced.repartition(*slice_key), slice_key, drop_copies, scans)
         combined = (
             f"{scan.combine.format(rows=name, slices=f'_slices_{name}')} AS {name}"
@@ -136,7 +144,7 @@ class OrderedGroups:
         return (
             within.selectExpr("*", f"{self._group} AS _group")
             .join(_over_slices(hot, scans), ["_group", "_slice"], "left")
-            .selectExpr(*rows.columns, *combined)
+            .selectExpr(*joined.columns, *combined)
         )
 
     def _over_rows(
@@ -188,6 +196,12 @@ class OrderedGroups:
             sliced = sliced.withColumn("_slice", F.expr(step))
         return sliced.withColumn("_is_cut", F.expr("_cuts IS NOT NULL")).drop("_cuts")
 
+    def _for_every_slice(self, per_key: DataFrame, cuts: _Cuts) -> DataFrame:
+        """Repeat each key's row for all its slices, which salts a join on the key."""
+        grouped = per_key.selectExpr("*", f"{self._group} AS _group")
+        slices = "explode(sequence(0, coalesce(array_size(_cuts), 0))) AS _slice"
+        return grouped.join(cuts.by_group, "_group", "left").selectExpr(*per_key.columns, slices)
+
 
 def _over_slices(hot: DataFrame, scans: dict[str, Scan]) -> DataFrame:
     """What each slice takes over from the other slices of its group."""

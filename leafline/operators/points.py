@@ -71,11 +71,16 @@ class Points:
         """Add the columns ``added``, which ``compute(vectors, *using)`` returns as arrays."""
         fields, transform = list(arrow_schema(added)), self.transform
 
-        def run(vectors: pa.Array, *others: pa.Array) -> pa.Array:
+        def of_block(vectors: pa.Array, *others: pa.Array) -> pa.Array:
             values = compute(transform(to_matrix(vectors)), *(other.to_numpy() for other in others))
             columns = [to_column(array, field.type) for array, field in zip(values, fields)]
             return pa.StructArray.from_arrays(columns, fields=fields)
 
+        def run(*columns: pa.Array) -> pa.Array:
+            starts = range(0, len(columns[0]), _BLOCK_ROWS)
+            blocks = ([column.slice(start, _BLOCK_ROWS) for column in columns] for start in starts)
+            return pa.concat_arrays([of_block(*block) for block in blocks])
+
         computed = F.arrow_udf(run, f"struct<{added}>")(self.column, *using)
         return self.rows.withColumn("_added", computed).selectExpr("* EXCEPT (_added)", "_added.*")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from leafline.operators.latest import latest
 from leafline.operators.ordered import OrderedGroups, following, previous
+from leafline.workspace import checkpoint
 
 POLL_ORDER = ("ts", "poll_id")
 
@@ -20,11 +21,20 @@ def latest_choices(selections: DataFrame) -> DataFrame:
 
 
 def crop_changes(polls: DataFrame) -> DataFrame:
-    """The ``chosen_crops`` that differ from the tray's poll before.
+    """The ``chosen_crops`` that differ from the tray's poll before, with that ``previous_crop``."""
+    return _changes(polls, OrderedGroups(polls, ["tray_id"], POLL_ORDER))
 
-    Each has ``previous_crop`` and ``valid_until``, the time of the tray's next change.
-    """
+
+def crop_periods(polls: DataFrame) -> DataFrame:
+    """``crop_changes`` with ``valid_until``, the time of the tray's next change."""
     trays = OrderedGroups(polls, ["tray_id"], POLL_ORDER)
-    compared = trays.scan(polls, drop_copies=True, previous_crop=previous("crop"))
-    changes = compared.where("crop IS DISTINCT FROM previous_crop")
+    changes = _changes(polls, trays)
+    if trays.is_split:
+        # A sliced scan reads its input twice, and changes are far fewer than polls.
+        changes = checkpoint(changes)
     return trays.scan(changes, valid_until=following("ts"))
+
+
+def _changes(polls: DataFrame, trays: OrderedGroups) -> DataFrame:
+    compared = trays.scan(polls, drop_copies=True, previous_crop=previous("crop"))
+    return compared.where("crop IS DISTINCT FROM previous_crop")

@@ -15,12 +15,12 @@ from leafline.sources.versioned import VersionedTable
 from leafline.workspace import checkpoint, output_folder
 
 
-def write_cluster_folders(files: DataFrame, output: str, n_clusters: int) -> None:
-    """Write files with paths in ``cluster_<id>/``. Every cluster gets a folder, even if empty."""
+def write_cluster_folders(files: DataFrame, output: str, n_clusters: int) -> DataFrame:
+    """``write_files`` into ``cluster_<id>/``. Every cluster gets a folder, even if empty."""
     folder = Folder.at(files.sparkSession, output)
     for cluster_id in range(n_clusters):
         folder.create(f"cluster_{cluster_id}")
-    write_files(files, output)
+    return write_files(files, output)
 
 
 def summarise_assignments_csv(
@@ -60,9 +60,10 @@ def export_cluster_folders(
 
     targets = assignments.cluster_targets(assigned.join(files, "image_path", "left_semi"))
     sources = files.withColumnRenamed("image_path", "source_path")
-    copies = checkpoint(targets.join(sources, "source_path"))
-    write_cluster_folders(copies.selectExpr("target_path AS path", "content"), output, N_CLASSES)
-    return copies.selectExpr(*targets.columns, "md5(content) AS content_md5")
+    copies = targets.join(sources, "source_path").selectExpr(
+        *targets.columns, "md5(content) AS content_md5", "target_path AS path", "content"
+    )
+    return write_cluster_folders(copies, output, N_CLASSES).drop("path")
 
 
 def build_labelled_dataset(
@@ -102,6 +103,6 @@ def export_dataset_folders(
     )
     kept = assignments.balanced_splits(named).where("split <> 'unused'")
     target = "concat_ws('/', 'dataset', split, class_name, image_path) AS path"
-    copies = checkpoint(kept.join(files, "image_path").selectExpr("*", target))
-    write_files(copies, output_folder(spark, output_dir))
-    return copies.selectExpr("image_path", "class_name", "split", "path AS target_path")
+    copies = kept.join(files, "image_path").selectExpr("*", target)
+    written = write_files(copies, output_folder(spark, output_dir))
+    return written.selectExpr("image_path", "class_name", "split", "path AS target_path")

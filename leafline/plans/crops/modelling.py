@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leafline.domain import CONDITIONS, CROP_TARGET
 from leafline.functions.sensors import valid_or_null
 from leafline.models.crop import CropClassifier
+from leafline.operators.batches import spread
 from leafline.operators.columns import Roles
 from leafline.operators.evaluation import accuracy_by_split
 from leafline.operators.readings import distinct_readings
@@ -91,7 +92,7 @@ def suggest_crop_conditions(
 def crop_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the columns by how much worse the crop model does when each is hidden from it."""
     samples = _labelled(read_table(spark, data_dir, "crop_samples"))
-    shares = CropClassifier.fit(samples, Roles.of(samples)).importances(samples)
+    shares = CropClassifier.fit(samples, Roles.of(samples)).importances(spread(samples))
     ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
     rows = ((feature, shares[feature], place) for place, feature in enumerate(ranked, start=1))
     return local_table(spark, "feature string, importance double, place int", rows)

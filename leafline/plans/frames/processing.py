@@ -12,6 +12,8 @@ from leafline.operators import images
 from leafline.sources.tables import read_table, write_table
 from leafline.workspace import output_folder
 
+_Operator = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 _WHERE_AND_WHEN = ("tray_id", "ts")
 _SIZE = ("height", "width")
 
@@ -41,17 +43,17 @@ def fixed_gain_balance(
 
 def excess_green_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the green pixels of every balanced frame by the excess-green index."""
-    return _digested(_per_frame(spark, data_dir, images.mask_green), "mask")
+    return _mask_figures(spark, data_dir, images.mask_green)
 
 
 def hsv_leaf_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark green, yellow and purple tissue in every balanced frame by hue, saturation and value."""
-    return _digested(_per_frame(spark, data_dir, images.mask_tissue), "mask")
+    return _mask_figures(spark, data_dir, images.mask_tissue)
 
 
 def clean_leaf_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove specks from the green masks, close their holes, and show what each pass changes."""
-    return _digested(_per_frame(spark, data_dir, images.clean_green_masks), "mask")
+    return _mask_figures(spark, data_dir, images.clean_green_masks)
 
 
 def segment_leaves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,15 +88,15 @@ def _usable_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "camera_frames").where(images.IS_WHOLE_IMAGE)
 
 
-def _per_frame(
-    spark: SparkSession,
-    data_dir: str,
-    operator: Callable[[DataFrame, Sequence[str]], DataFrame],
-    *keep: str,
-) -> DataFrame:
+def _per_frame(spark: SparkSession, data_dir: str, operator: _Operator, *keep: str) -> DataFrame:
     results = operator(_usable_frames(spark, data_dir), ["frame_id", *keep])
     return results.dropDuplicates(["frame_id"])
 
 
+def _mask_figures(spark: SparkSession, data_dir: str, operator: _Operator) -> DataFrame:
+    masks = operator(_usable_frames(spark, data_dir), ["frame_id"])
+    return _digested(masks, "mask").distinct()
+
+
 def _digested(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({column})", f"md5({column}) AS {column}_md5")

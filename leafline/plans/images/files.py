@@ -10,6 +10,7 @@ from leafline.functions.augment import CONTRASTIVE, SUPERVISED
 from leafline.functions.paths import JPEG_EXTENSIONS, extension, file_name, has_extension
 from leafline.models import network
 from leafline.operators import images, manifests
+from leafline.operators.batches import spread
 from leafline.operators.splits import full_batches
 from leafline.sources.images import decode_files, set_undecodable_aside
 from leafline.sources.tables import read_table, write_table
@@ -60,7 +61,7 @@ def decode_images(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writes ``pixels``, with one row per pixel, and ``undecodable`` for files that can't be read.
     """
     output = output_folder(spark, output_dir)
-    decoded = decode_files(read_table(spark, data_dir, "leaf_files").where(has_extension("path")))
+    decoded = _decode_all(spark, data_dir)
     whole = set_undecodable_aside(decoded, f"{output}/undecodable")
     images.pixel_rows(whole, ["path"]).write.parquet(f"{output}/pixels")
     return _outcomes(decoded).drop("format")
@@ -89,7 +90,7 @@ def augment_image_views(
     cropped gently, flipped both ways, jittered and tilted. All are ``side`` pixels square.
     """
     output = output_folder(spark, output_dir)
-    decoded = decode_files(read_table(spark, data_dir, "leaf_files").where(has_extension("path")))
+    decoded = _decode_all(spark, data_dir)
     whole = set_undecodable_aside(decoded, f"{output}/undecodable")
     pairs = whole.selectExpr("*", "explode(array('contrastive_a', 'contrastive_b')) AS view")
     singles = whole.selectExpr("*", "'supervised' AS view")
@@ -100,6 +101,11 @@ def augment_image_views(
     return stored.selectExpr("* EXCEPT (pixels)", "md5(pixels) AS pixels_md5")
 
 
+def _decode_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_table(spark, data_dir, "leaf_files").where(has_extension("path"))
+    return decode_files(spread(files))
+
+
 def _outcomes(decoded: DataFrame) -> DataFrame:
     status = "if(problem IS NULL, 'ok', 'undecodable') AS status"
     digest = "md5(pixels) AS pixels_md5"

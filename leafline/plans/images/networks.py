@@ -16,18 +16,20 @@ from leafline.models.health import (
     HEALTH_EPOCHS,
     HealthNetwork,
     class_sizes,
-    leaf_thumbnails,
+    leaf_thumbnail,
     train_network,
 )
 from leafline.operators import evaluation, manifests
+from leafline.operators.batches import spread
 from leafline.operators.cluster_quality import quality_scores
+from leafline.operators.images import ImageStep
 from leafline.operators.kmeans import kmeans
 from leafline.operators.points import Points
 from leafline.operators.scaling import standardised
 from leafline.plans.clusters.labelling import write_cluster_folders
 from leafline.plans.images.files import DATASET, UNLABELLED, labelled_files, unlabelled_files
 from leafline.sources.csv_files import write_csv
-from leafline.sources.file_trees import read_files, write_files
+from leafline.sources.file_trees import read_files, with_content, write_files
 from leafline.sources.folders import write_report
 from leafline.sources.images import decode_files, set_undecodable_aside
 from leafline.sources.tables import write_table
@@ -50,22 +52,20 @@ def pseudo_label_folder(
     the input folder's own name.
     """
     output = output_folder(spark, output_dir)
-    files = checkpoint(read_files(spark, input_dir, manifests.IS_UNLABELLED_IMAGE, recursive=False))
-    images = set_undecodable_aside(decode_files(files), f"{output}/undecodable")
+    files = read_files(spark, input_dir, manifests.IS_UNLABELLED_IMAGE, recursive=False)
+    images = _decoded(files, Encoder.prepare, output)
     encoder, _ = _pretrain(images, output, epochs, batch_size)
 
-    embedded = encoder.embed(images).selectExpr(
-        "path AS image_path", "path AS file_name", "embedding"
-    )
-    embedded = manifests.below(embedded, PurePosixPath(input_dir).name, "image_path")
+    named = encoder.embed(images).selectExpr("path AS image_path", "path AS file_name", "embedding")
+    embedded = manifests.below(named, PurePosixPath(input_dir).name, "image_path")
     points = standardised(Points(checkpoint(embedded)))
     members = points.over(checkpoint(kmeans(points, n_clusters).assign(points)))
 
     write_report(spark, output, "cluster_quality", quality_scores(members, "image_path"))
     write_csv(members.rows.select("image_path", "cluster_id"), f"{output}/cluster_assignments")
-    copies = files.withColumnRenamed("path", "file_name").join(members.rows, "file_name")
     target = "concat('cluster_', cluster_id, '/', file_name) AS path"
-    write_cluster_folders(copies.selectExpr(target, "content"), output, n_clusters)
+    copies = with_content(members.rows.selectExpr("file_name", target), input_dir, "file_name")
+    write_cluster_folders(copies, output, n_clusters)
     return members.transformed("embedding").select(*embedded.columns, "cluster_id")
 
 
@@ -85,7 +85,8 @@ def train_health_from_folders(
     """
     output = output_folder(spark, output_dir)
     model_path = model_path or f"{output}/model"
-    examples = _examples(read_files(spark, dataset_dir, manifests.IS_LABELLED_IMAGE), output)
+    files = read_files(spark, dataset_dir, manifests.IS_LABELLED_IMAGE)
+    examples = manifests.with_labels(_decoded(files, leaf_thumbnail, output))
     curve = train_network(examples, model_path, epochs, batch_size)
     return _evaluate(HealthNetwork.load(spark, model_path), curve, examples, output)
 
@@ -96,7 +97,7 @@ def classify_folder(spark: SparkSession, input_dir: str, model_path: str) -> Dat
     A file that can't be read keeps its row, without a class.
     """
     files = read_files(spark, input_dir, has_extension("path"))
-    thumbnails = leaf_thumbnails(decode_files(files))
+    thumbnails = decode_files(files, leaf_thumbnail)
     return HealthNetwork.load(spark, model_path).predict(thumbnails, ["path"])
 
 
@@ -128,7 +129,8 @@ def contrastive_pretraining(
     Returns the mean loss per epoch.
     """
     output = output_folder(spark, output_dir)
-    _, curve = _pretrain(_unlabelled_images(spark, data_dir, output), output, epochs, batch_size)
+    images = _decoded(unlabelled_files(spark, data_dir), Encoder.prepare, output)
+    _, curve = _pretrain(images, output, epochs, batch_size)
     return curve
 
 
@@ -143,8 +145,10 @@ def extract_network_embeddings(
     ``encoder_path`` names a saved encoder or an ``.onnx`` file; without it one is pre-trained.
     """
     output = output_folder(spark, output_dir)
-    images = _unlabelled_images(spark, data_dir, output)
-    encoder = load_encoder(spark, encoder_path) if encoder_path else _pretrain(images, output)[0]
+    encoder = load_encoder(spark, encoder_path) if encoder_path else None
+    images = _decoded(unlabelled_files(spark, data_dir), (encoder or Encoder).prepare, output)
+    if encoder is None:
+        encoder, _ = _pretrain(images, output)
     embedded = manifests.below(encoder.embed(images), UNLABELLED)
     return write_table(embedded.withColumnRenamed("path", "image_path"), f"{output}/embeddings")
 
@@ -167,8 +171,10 @@ def finetune_image_network(
         encoder = Encoder.load(spark, encoder_path)
     else:
         pretraining = f"{output}/pretraining"
-        encoder, _ = _pretrain(_unlabelled_images(spark, data_dir, pretraining), pretraining)
-    examples = _examples(labelled_files(spark, data_dir), output)
+        unlabelled = _decoded(unlabelled_files(spark, data_dir), Encoder.prepare, pretraining)
+        encoder, _ = _pretrain(unlabelled, pretraining)
+    files = spread(labelled_files(spark, data_dir))
+    examples = manifests.with_labels(_decoded(files, leaf_thumbnail, output))
     epochs = frozen_epochs + full_epochs
     curve = train_network(examples, f"{output}/model", epochs, BATCH_SIZE, encoder, frozen_epochs)
     predicted = _evaluate(HealthNetwork.load(spark, f"{output}/model"), curve, examples, output)
@@ -181,9 +187,8 @@ def _unpacked(files: DataFrame, name: str) -> str:
     return folder
 
 
-def _unlabelled_images(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    decoded = decode_files(unlabelled_files(spark, data_dir))
-    return set_undecodable_aside(decoded, f"{output}/undecodable")
+def _decoded(files: DataFrame, prepare: ImageStep, output: str) -> DataFrame:
+    return set_undecodable_aside(decode_files(files, prepare), f"{output}/undecodable")
 
 
 def _pretrain(
@@ -194,11 +199,6 @@ def _pretrain(
     return encoder, curve
 
 
-def _examples(files: DataFrame, output: str) -> DataFrame:
-    images = set_undecodable_aside(decode_files(files), f"{output}/undecodable")
-    return checkpoint(manifests.with_labels(leaf_thumbnails(images)))
-
-
 def _evaluate(
     model: HealthNetwork, curve: DataFrame, examples: DataFrame, output: str
 ) -> DataFrame:

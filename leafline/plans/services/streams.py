@@ -158,7 +158,7 @@ def stream_minibatch_clusters(
     """
     output = output_folder(spark, output_dir)
     folder = Folder.at(spark, output)
-    if not folder.has("scaler.npz"):
+    if not folder.exists("scaler.npz"):
         folder.write_arrays("scaler.npz", vars(Scaler.fit(usable_embeddings(spark, data_dir))))
     scaler = Scaler(**folder.read_arrays("scaler.npz"))
     arriving = stream_table(spark, data_dir, "leaf_embeddings").select("embedding").where(IS_USABLE)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafline.functions.scalars import exprs
 from leafline.operators.dictionaries import build_dictionaries, encode
-from leafline.operators.selections import chosen_crops, crop_changes
+from leafline.operators.selections import chosen_crops, crop_periods
 from leafline.operators.small_tables import lookup_table
 from leafline.sources.tables import read_table
 from leafline.workspace import output_folder
@@ -12,7 +12,7 @@ from leafline.workspace import output_folder
 
 def selection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract from the polls the moments at which a tray's crop really changed."""
-    return crop_changes(chosen_crops(read_table(spark, data_dir, "crop_selections")))
+    return crop_periods(chosen_crops(read_table(spark, data_dir, "crop_selections")))
 
 
 def encode_crop_selections(

@@ -10,12 +10,15 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from leafline.operators.batches import arrow_schema, in_slices
 from leafline.sources.folders import Folder
+from leafline.workspace import checkpoint
 
 # Listing fans out over this many levels (split and class); a task lists all that lies deeper.
 _SPREAD_LEVELS = 2
-_FILES_PER_BATCH = 64
+_ENTRIES_PER_BATCH, _FILES_PER_BATCH = 10_000, 16
 _ENTRIES = "path string, is_folder boolean"
 
 
@@ -23,54 +26,53 @@ def read_files(
     spark: SparkSession, root: str, wanted: str = "true", recursive: bool = True
 ) -> DataFrame:
     """Read the files under ``root``. Only those whose ``path`` meets ``wanted`` are opened."""
-    folder = Folder.at(spark, root)
-    tasks = spark.sparkContext.defaultParallelism
+    folder, schema = Folder.at(spark, root), arrow_schema(_ENTRIES)
+    if not folder.exists():
+        raise FileNotFoundError(root)
     entries = spark.sql("SELECT '' AS path, true AS is_folder")
     for level in range(_SPREAD_LEVELS + 1 if recursive else 1):
-        expand = partial(_expand, folder, level == _SPREAD_LEVELS)
+        expand = partial(_expand, folder, schema, level == _SPREAD_LEVELS)
         entries = entries.mapInArrow(expand, _ENTRIES).where(f"is_folder OR ({wanted})")
-        entries = entries.repartition(tasks, "path")
-    files = entries.where("NOT is_folder")
-    return files.mapInArrow(partial(_read, folder), "path string, content binary")
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+    return with_content(entries.where("NOT is_folder").select("path"), root)
 
 
-def write_files(files: DataFrame, root: str) -> None:
-    """Write every row's ``content`` to its ``path`` under ``root``. Retries are harmless."""
-    write = partial(_write, Folder.at(files.sparkSession, root))
-    written = files.select("path", "content").mapInArrow(write, "path string")
-    written.write.format("noop").mode("append").save()
+def with_content(rows: DataFrame, root: str, column: str = "path") -> DataFrame:
+    """Add the ``content`` of the file under ``root`` that ``column`` names."""
+    folder = Folder.at(rows.sparkSession, root)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, _FILES_PER_BATCH):
+            contents = pa.array(map(folder.read, batch[column].to_pylist()), pa.binary())
+            yield batch.append_column("content", contents)
 
-def _expand(
-    folder: Folder, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by its entries; after a recursive listing only files are left."""
-    for batch in batches:
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder).cast(_entry_schema())
-        for name in batch["path"].filter(is_folder).to_pylist():
-            found = [
-                {"path": path, "is_folder": nested}
-                for path, nested in folder.entries(name, recursive)
-                if not (recursive and nested)
-            ]
-            yield from pa.Table.from_pylist(found, _entry_schema()).to_batches(10_000)
+    return rows.mapInArrow(read, StructType(list(rows.schema)).add("content", "binary"))
 
 
-def _entry_schema() -> pa.Schema:
-    return pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
+def write_files(files: DataFrame, root: str) -> DataFrame:
+    """Write every row's ``content`` to its ``path`` under ``root``; return the rows without it.
 
+    A task that is run again finds its files in place and leaves them.
+    """
+    folder = Folder.at(files.sparkSession, root)
+    folder.create()
 
-def _read(folder: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-            paths = batch["path"].slice(start, _FILES_PER_BATCH)
-            contents = pa.array(map(folder.read, paths.to_pylist()), pa.binary())
-            yield pa.record_batch({"path": paths, "content": contents})
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                folder.write(path.as_py(), content.as_py())
+            yield batch.drop_columns(["content"])
 
+    return checkpoint(files.mapInArrow(write, files.drop("content").schema))
 
-def _write(folder: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _expand(
+    folder: Folder, schema: pa.Schema, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its entries."""
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            folder.write(path.as_py(), content.as_py())
-        yield batch.select(["path"])
+        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+        yield batch.filter(~is_folder).cast(schema)
+        for name in batch["path"].filter(is_folder).to_pylist():
+            found = [dict(zip(schema.names, entry)) for entry in folder.entries(name, recursive)]
+            yield from pa.Table.from_pylist(found, schema).to_batches(_ENTRIES_PER_BATCH)

@@ -44,19 +44,18 @@ class Folder:
 
     def entries(self, name: str = "", recursive: bool = False) -> list[tuple[str, bool]]:
         """List a subfolder as (name, is_folder) pairs. A missing folder is empty."""
-        base = self._locate(name) if name else self.root
-        selector = fs.FileSelector(base, allow_not_found=True, recursive=recursive)
+        selector = fs.FileSelector(self._locate(name), allow_not_found=True, recursive=recursive)
         return [
             (entry.path[len(self.root) :].lstrip("/"), entry.type == fs.FileType.Directory)
             for entry in self.storage.get_file_info(selector)
         ]
 
-    def has(self, name: str) -> bool:
-        """Tell whether a file or subfolder exists."""
+    def exists(self, name: str = "") -> bool:
+        """Tell whether a file, a subfolder or the folder itself exists."""
         return self.storage.get_file_info(self._locate(name)).type != fs.FileType.NotFound
 
-    def create(self, name: str) -> None:
-        """Create a subfolder."""
+    def create(self, name: str = "") -> None:
+        """Create a subfolder or the folder itself."""
         self.storage.create_dir(self._locate(name))
 
     def read(self, name: str) -> bytes:
@@ -70,7 +69,7 @@ class Folder:
         A retried task finds its own bytes and carries on. Other content is never replaced.
         """
         target = self._locate(name)
-        if self.has(name):
+        if self.exists(name):
             if self.read(name) != content:
                 raise FileExistsError(target)
             return
@@ -101,6 +100,8 @@ class Folder:
         self.write(name, buffer.getvalue())
 
     def _locate(self, name: str) -> str:
+        if not name:
+            return self.root
         # Names often come from the data, so none may lead out of the folder.
         if {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"not a name inside the folder: {name!r}")
@@ -119,7 +120,7 @@ def build_once(spark: SparkSession, path: str, build: Callable[[str], None]) ->
     Every attempt gets a folder of its own, so one that was cut short is never in the way.
     """
     folder = Folder.at(spark, path)
-    if not folder.has("complete.json"):
+    if not folder.exists("complete.json"):
         attempt = uuid.uuid4().hex
         build(f"{path}/{attempt}")
         folder.write_json("complete.json", attempt)

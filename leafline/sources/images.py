@@ -10,35 +10,40 @@ from pyspark.sql import functions as F
 
 from leafline.functions.png import SIGNATURE, decode_png
 from leafline.operators.batches import arrow_schema, in_slices
+from leafline.operators.images import ImageStep, transform
 from leafline.sources.folders import Folder
 from leafline.workspace import checkpoint, new_folder
 
 _JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8\xff", b"\xff\xda", b"\xff\xd9"
-_FILES_PER_BATCH = 64
+_FILES_PER_BATCH = 16
 _DECODED = (
     "path string, format string, height int, width int, pixels binary, problem string, "
     "handed_over string"
 )
 
 
-def decode_files(files: DataFrame) -> DataFrame:
+def decode_files(files: DataFrame, prepare: ImageStep | None = None) -> DataFrame:
     """Decode ``content`` once, into the shared folder, and return one row per ``path``.
 
     A whole image has ``height``, ``width`` and ``pixels`` (row by row; blue, green, red). Any
     other file has a ``problem`` instead. PNG is decoded in place. JPEG goes to Spark's image
     source, which reads only files, so the same pass hands that content over through storage.
+
+    ``prepare`` changes each image before it is stored; a thumbnail is far cheaper than a photo.
     """
     spark = files.sparkSession
     handover_dir = new_folder(spark, "jpeg")
     handover = Folder.at(spark, handover_dir)
-    decode = partial(_decode_batches, handover, arrow_schema(_DECODED))
+    decode = partial(_decode_batches, handover, prepare, arrow_schema(_DECODED))
     decoded = checkpoint(files.select("path", "content").mapInArrow(decode, _DECODED))
     finished = decoded.where("handed_over IS NULL").drop("handed_over")
     if not handover.entries():
         return finished
-    waiting = decoded.select("path", "format", "handed_over")
-    jpegs = waiting.join(_read_jpegs(spark, handover_dir), "handed_over").drop("handed_over")
-    return finished.unionByName(checkpoint(jpegs))
+    jpegs = _read_jpegs(spark, handover_dir)
+    if prepare:
+        jpegs = transform(jpegs, ["handed_over", "problem"], prepare)
+    named = decoded.select("path", "format", "handed_over").join(jpegs, "handed_over")
+    return finished.unionByName(checkpoint(named.drop("handed_over")))
 
 
 def set_undecodable_aside(decoded: DataFrame, path: str) -> DataFrame:
@@ -48,17 +53,20 @@ def set_undecodable_aside(decoded: DataFrame, path: str) -> DataFrame:
 
 
 def _decode_batches(
-    handover: Folder, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    handover: Folder,
+    prepare: ImageStep | None,
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, _FILES_PER_BATCH):
         rows = [
-            {"path": file["path"], **_decode(file["content"] or b"", handover)}
+            {"path": file["path"], **_decode(file["content"] or b"", handover, prepare)}
             for file in batch.to_pylist()
         ]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _decode(content: bytes, handover: Folder) -> dict:
+def _decode(content: bytes, handover: Folder, prepare: ImageStep | None) -> dict:
     if content.startswith(_JPEG_START):
         # The JVM would fill in the missing part of a cut-off JPEG without complaint.
         if content.rfind(_JPEG_END) <= content.rfind(_JPEG_SCAN):
@@ -70,6 +78,7 @@ def _decode(content: bytes, handover: Folder) -> dict:
         image = decode_png(content)
     except ValueError as problem:
         return {"format": "png" if content.startswith(SIGNATURE) else None, "problem": str(problem)}
+    image = prepare(image) if prepare else image
     height, width, _ = image.shape
     return {"format": "png", "height": height, "width": width, "pixels": image.tobytes()}
 

@@ -1,6 +1,6 @@
 """The farm's Parquet tables, read in batch or as streams under declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,11 +76,10 @@ def stream_table(
     return reader.parquet(pattern)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored, so nothing is computed twice.
 
     An existing table is never overwritten; the write fails instead.
     """
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partition_by else stored
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,6 +11,8 @@ from leafline.models.encoder import Encoder
 from leafline.models.health import HealthNetwork
 from leafline.models.training import Trainer
 from leafline.plans.images import files, networks
+from leafline.sources.images import decode_files
+from leafline.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import encode_png
 from tests.support import by_key, rows_of, stored_rows, write_tables
@@ -94,6 +96,10 @@ def test_jpeg_content_is_decoded_whatever_its_name(spark, tmp_path):
     assert np.allclose(list(images["a.jpg"]["pixels"]), [30, 120, 200] * 108, atol=3)
     assert np.allclose(list(images["grey.jpeg"]["pixels"]), [90] * 48, atol=2)
 
+    stored = read_table(spark, f"{tmp_path}/farm", "leaf_files")
+    corners = by_key(decode_files(stored, lambda image: image[:1, :2]), "path")
+    assert [corners[path]["width"] for path in contents] == [2] * 4 + [None] * 2
+
 
 def test_training_batches_are_full_gapless_and_mixed(spark, small_farm):
     rows = list(by_key(files.training_batches(spark, small_farm), "path").values())
