@@ -17,11 +17,9 @@ from leafline.operators.batches import to_matrix
 from leafline.operators.small_tables import lookup_table
 from leafline.operators.tiles import map_tiles
 
-_TILE_IMAGES = 256
-
 
 def view_similarities(
-    images: DataFrame, temperature: float = CONTRASTIVE_TEMPERATURE, tile_images: int = _TILE_IMAGES
+    images: DataFrame, temperature: float = CONTRASTIVE_TEMPERATURE, tile_images: int = 256
 ) -> DataFrame:
     """Each batch's similarity matrix without its diagonal, one row per cell."""
 
@@ -48,7 +46,7 @@ def view_similarities(
 
 
 def batch_losses(
-    images: DataFrame, temperature: float = CONTRASTIVE_TEMPERATURE, tile_images: int = _TILE_IMAGES
+    images: DataFrame, temperature: float = CONTRASTIVE_TEMPERATURE, tile_images: int = 1024
 ) -> DataFrame:
     """Per batch, the mean cross-entropy of picking each view's partner among the other views."""
     ceiling = 1 / temperature
@@ -89,11 +87,11 @@ def _over_tiles(
             yield describe(left, right)
             yield describe(right, left)
 
-    views = images.select("batch_id", "image_path", "view_a", "view_b")
-    batched = views.where("batch_id IS NOT NULL")
     usable = " AND ".join(has_finite_values(view, PROJECTION_SIZE) for view in ("view_a", "view_b"))
+    views = images.select("batch_id", "image_path", "view_a", "view_b")
+    batched = views.where(f"batch_id IS NOT NULL AND {usable}")
     oversized = lookup_table(batched.groupBy("batch_id").count().where(f"count > {tile_images}"))
-    sized = batched.where(usable).join(oversized, "batch_id", "left")
+    sized = batched.join(oversized, "batch_id", "left")
     n_blocks = f"ceil(coalesce(count, 1) / {tile_images})"
     return map_tiles(sized, ["batch_id"], "image_path", n_blocks, compare, schema)
 

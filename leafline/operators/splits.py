@@ -13,8 +13,9 @@ _BUCKET_BITS = 12
 def shuffled(rows: DataFrame, keys: Sequence[str], identity: str, seed: int = SEED) -> DataFrame:
     """Number each key's rows in random order: add ``place``, from 0, and ``group_size``.
 
-    ``identity`` must be unique. The leading bits of its hash spread every key over thousands of
-    buckets; rows are numbered within their bucket and offset by the sizes of the earlier ones.
+    ``identity`` must be unique and no key null. The leading bits of the identity's hash spread
+    every key over 4,096 buckets. Rows are numbered within their bucket and offset by the sizes of
+    the earlier ones, so the only window over a whole key sees one row per bucket.
     """
     bucket_key = [*keys, "_bucket"]
     by_key = f"PARTITION BY {', '.join(keys)}" if keys else ""

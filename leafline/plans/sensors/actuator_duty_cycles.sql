@@ -43,7 +43,7 @@ relays AS (
     FROM responses JOIN effects USING (variable)
     GROUP BY ALL
 )
-SELECT tray_id, to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS hour_start, actuator,
+SELECT tray_id, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, actuator,
     count(*) AS n_steps,
     count(*) FILTER (is_on) AS n_on,
     avg(is_on::INTEGER) AS duty

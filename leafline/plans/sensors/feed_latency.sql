@@ -9,7 +9,7 @@ WITH arrivals AS (
 delays AS (
     SELECT feed, ts, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay FROM arrivals
 )
-SELECT feed, to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS hour_start,
+SELECT feed, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start,
     count(*) AS n_rows,
     count(*) FILTER (delay > 30) AS n_late,
     avg(delay) AS mean_delay_seconds,

@@ -21,7 +21,7 @@ limits (variable, lo, hi) AS (
            ('p', 10::DOUBLE, 120::DOUBLE),
            ('k', 20::DOUBLE, 180::DOUBLE)
 )
-SELECT tray_id, to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS hour_start, variable, lo, hi,
+SELECT tray_id, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, variable, lo, hi,
     count(*) AS n_values,
     count(*) FILTER (measured < lo) AS n_below,
     count(*) FILTER (measured > hi) AS n_above,

@@ -1,6 +1,6 @@
 -- Per node and hour: the packets that the counters imply and those that arrived.
 WITH boots AS (
-    SELECT node_id, to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS hour_start, boot_no,
+    SELECT node_id, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, boot_no,
         max(seq)::BIGINT - min(seq) + 1 AS sent,
         count(DISTINCT seq) AS arrived
     FROM sensor_readings

@@ -1,6 +1,6 @@
 -- Per tray and 30-second window, the newest reading of the ten minutes before the window's end.
 WITH served AS (
-    SELECT *, (epoch_us(ts) // 30000000 + unnest(range(22))) * 30 AS start_second
+    SELECT *, (floor(epoch_us(ts) / 30e6)::BIGINT + unnest(range(22))) * 30 AS start_second
     FROM sensor_readings
 )
 SELECT tray_id, to_timestamp(start_second) AS window_start, reading_id,
