@@ -206,22 +206,28 @@ def _evaluate(
     held_out = examples.where("split <> 'train'")
     scored = model.predict(held_out, ["path", "split", "class_name"])
     predicted = checkpoint(scored.withColumnRenamed("class_name", "true_class"))
-    write_csv(curve.coalesce(1), f"{output}/training_curve")
+    sheets = {"training_curve": curve}
+    if model.class_names:
+        # A class folder that only the test split has still belongs in the reports.
+        names = sorted({*model.class_names, *class_sizes(held_out)})
+        sheets |= _test_reports(predicted.where("split = 'test'"), names)
+    for name, sheet in sheets.items():
+        # Each has a row per epoch or class, so it makes one small file.
+        write_csv(sheet.coalesce(1), f"{output}/{name}")
+    return predicted
+
 
-    # A class folder that only the test split has still belongs in the reports.
-    names = sorted({*model.class_names, *class_sizes(held_out)})
-    if not model.class_names:
-        return predicted
+def _test_reports(tested: DataFrame, names: list[str]) -> dict[str, DataFrame]:
     positions = {
         column: F.array_position(F.lit(names), F.col(column)).cast("int") - 1
         for column in ("true_class", "predicted_class")
     }
-    tested = predicted.where("split = 'test'").withColumns(positions)
-    matrix = checkpoint(evaluation.confusion_matrices(tested, [], len(names)))
+    numbered = tested.withColumns(positions)
+    matrix = checkpoint(evaluation.confusion_matrices(numbered, [], len(names)))
     report = evaluation.class_report(matrix, names)
     per_class = report.where(F.col("item").isin(names))
-    write_csv(evaluation.confusion_sheet(matrix, names), f"{output}/confusion_matrix")
-    write_csv(report, f"{output}/class_report")
-    accuracies = per_class.selectExpr("item AS class_name", "recall AS accuracy")
-    write_csv(accuracies, f"{output}/class_accuracy")
-    return predicted
+    return {
+        "confusion_matrix": evaluation.confusion_sheet(matrix, names),
+        "class_report": report,
+        "class_accuracy": per_class.selectExpr("item AS class_name", "recall AS accuracy"),
+    }

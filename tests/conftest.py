@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from leafline.operators.ordered import SLICE_ROWS_SETTING
 from leafline.session import build_session, overridden
-from tests import odd_rows
+from tests import learnable_rows, odd_rows
 from tests.support import write_tables
 
 
@@ -47,6 +47,17 @@ def odd_farm(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd_farm"), **odd_rows.all_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_farm(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("learnable_farm"), **learnable_rows.all_tables())
+
+
+@pytest.fixture(params=["learnable_farm", "small_farm"])
+def training_farm(request) -> str:
+    """Models must succeed both on rows that the tests build and on the sample tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Make a few dozen rows count as a hot key, so that the code for those runs."""

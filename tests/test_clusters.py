@@ -72,30 +72,31 @@ def test_principal_components_agree_with_a_singular_value_decomposition(spark, o
     assert np.allclose(vectors @ np.load(tmp_path / "components.npz")["axes"], scores)
 
 
-def test_pseudo_labels_and_what_is_written_about_them(spark, small_farm, tmp_path):
-    paths, vectors = brute_force.standardised(small_farm)
-    result = clustering.pseudo_label_embeddings(spark, small_farm, str(tmp_path))
+def test_pseudo_labels_and_what_is_written_about_them(spark, training_farm, tmp_path):
+    paths, vectors = brute_force.standardised(training_farm)
+    result = clustering.pseudo_label_embeddings(spark, training_farm, str(tmp_path))
     assert_good_clustering(result, paths, vectors)
     written = spark.read.csv(f"{tmp_path}/cluster_assignments", header=True)
     assert (written.columns, written.count()) == (["image_path", "cluster_id"], len(paths))
     assert len(list(tmp_path.glob("clusters/cluster_id=*"))) == 7
-    assert spark.read.parquet(f"{tmp_path}/unusable_embeddings").count() == 500 - len(paths)
+    n_unusable = len(stored_rows(training_farm, "leaf_embeddings")) - len(paths)
+    assert spark.read.parquet(f"{tmp_path}/unusable_embeddings").count() == n_unusable > 0
     assert json.loads((tmp_path / "cluster_quality.json").read_text())["silhouette"] > 0
 
 
-def test_pseudo_labels_in_the_reduced_space(spark, small_farm, tmp_path):
-    paths, vectors = brute_force.standardised(small_farm)
+def test_pseudo_labels_in_the_reduced_space(spark, training_farm, tmp_path):
+    paths, vectors = brute_force.standardised(training_farm)
     scores = principal_scores(vectors)
     assert_good_clustering(
-        clustering.pca_kmeans_pseudo_labels(spark, small_farm, str(tmp_path)), paths, scores
+        clustering.pca_kmeans_pseudo_labels(spark, training_farm, str(tmp_path)), paths, scores
     )
     kept = json.loads((tmp_path / "pca.json").read_text())["variance_kept"]
     assert kept == pytest.approx((scores**2).sum() / (vectors**2).sum())
 
 
-def test_the_sweep_is_near_the_best_for_every_count(spark, small_farm):
-    _, vectors = brute_force.standardised(small_farm)
-    result = by_key(clustering.cluster_count_sweep(spark, small_farm), "n_clusters")
+def test_the_sweep_is_near_the_best_for_every_count(spark, training_farm):
+    _, vectors = brute_force.standardised(training_farm)
+    result = by_key(clustering.cluster_count_sweep(spark, training_farm), "n_clusters")
     assert sorted(result) == list(range(2, 11))
     for k, row in result.items():
         assert row["total_ss"] == pytest.approx((vectors**2).sum())
@@ -143,7 +144,7 @@ def test_the_estimated_silhouette_holds_its_margin_on_mixed_up_clusters(spark):
     sides = rng.integers(0, 2, 9000)
     vectors = 10.0 * sides[:, None] + rng.normal(size=(9000, 2))
     members = points_of(spark, vectors, np.where(rng.random(9000) < 0.1, 1 - sides, sides))
-    exact = cluster_quality.exact_silhouettes(members, "id", tile_rows=1500).first().overall
+    exact = cluster_quality.exact_silhouettes(members, tile_rows=1500).first().overall
     estimate = cluster_quality.estimated_silhouette(members, Clusters.of(members), "id")
     assert estimate == pytest.approx(exact, abs=0.02)
 
@@ -188,12 +189,15 @@ def test_the_dataset_is_balanced_and_a_second_run_replaces_it(
     assert dict(unnamed.collect()) == {-1: 1, 7: 1}
 
 
-def test_the_exported_dataset_is_balanced_and_can_be_read_for_training(spark, large_farm, tmp_path):
+def test_the_exported_dataset_is_balanced_and_can_be_read_for_training(
+    spark, learnable_farm, tmp_path
+):
     result = by_key(
-        labelling.export_dataset_folders(spark, large_farm, str(tmp_path)), "target_path"
+        labelling.export_dataset_folders(spark, learnable_farm, str(tmp_path)), "target_path"
     )
-    assert len(set(Counter(row["class_name"] for row in result.values()).values())) == 1
-    contents = {row["path"]: row["content"] for row in stored_rows(large_farm, "leaf_files")}
+    sizes = Counter(row["class_name"] for row in result.values())
+    assert len(sizes) == 7 and len(set(sizes.values())) == 1
+    contents = {row["path"]: row["content"] for row in stored_rows(learnable_farm, "leaf_files")}
     files = read_files(spark, f"{tmp_path}/dataset")
     found = by_key(manifests.below(manifests.with_labels(files), "dataset"), "path")
     assert found.keys() == result.keys()
@@ -202,10 +206,10 @@ def test_the_exported_dataset_is_balanced_and_can_be_read_for_training(spark, la
         assert all(found[path][name] == row[name] for name in ("split", "class_name"))
 
 
-def test_fusion_uses_the_right_reading_and_is_accurate(spark, small_farm):
-    result = by_key(classifiers.train_fusion_classifier(spark, small_farm), "image_path")
+def test_fusion_uses_the_right_reading_and_is_accurate(spark, training_farm):
+    result = by_key(classifiers.train_fusion_classifier(spark, training_farm), "image_path")
     readings = run_sql(
-        small_farm,
+        training_farm,
         """SELECT image_path, arg_max(reading_id, (r.ts, reading_id)) AS reading_id
         FROM leaf_embeddings e LEFT JOIN sensor_readings r
             ON r.tray_id = e.tray_id AND r.ts BETWEEN e.ts - INTERVAL 60 SECONDS AND e.ts
@@ -219,9 +223,9 @@ def test_fusion_uses_the_right_reading_and_is_accurate(spark, small_farm):
     assert fmean(row["predicted_class"] == row["health_class"] for row in tested) >= 0.8
 
 
-def test_a_head_learns_from_noisy_pseudo_labels_and_reloads(spark, small_farm, tmp_path):
+def test_a_head_learns_from_noisy_pseudo_labels_and_reloads(spark, training_farm, tmp_path):
     result = by_key(
-        classifiers.train_on_pseudo_labels(spark, small_farm, str(tmp_path)), "image_path"
+        classifiers.train_on_pseudo_labels(spark, training_farm, str(tmp_path)), "image_path"
     )
     tested = [row for row in result.values() if row["split"] == "test"]
     accuracy = fmean(row["predicted_class"] == row["pseudo_label"] for row in tested)
@@ -229,7 +233,7 @@ def test_a_head_learns_from_noisy_pseudo_labels_and_reloads(spark, small_farm, t
     reported = json.loads((tmp_path / "accuracy.json").read_text())
     assert reported["test_accuracy"] == pytest.approx(accuracy)
     reloaded = EmbeddingClassifier.load(spark, f"{tmp_path}/model")
-    again = by_key(reloaded.predict(usable_embeddings(spark, small_farm).rows), "image_path")
+    again = by_key(reloaded.predict(usable_embeddings(spark, training_farm).rows), "image_path")
     assert all(
         again[path]["predicted_class"] == row["predicted_class"] for path, row in result.items()
     )

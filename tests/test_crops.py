@@ -123,12 +123,14 @@ def test_the_split_holds_out_a_fifth_of_each_crop(spark, odd_farm):
     assert tested == Counter({label: round(size / 5) for label, size in sizes.items()})
 
 
-def test_held_out_accuracy(spark, small_farm, tmp_path):
-    result = rows_of(modelling.train_crop_classifier(spark, small_farm, str(tmp_path)))
+def test_held_out_accuracy(spark, training_farm, tmp_path):
+    result = rows_of(modelling.train_crop_classifier(spark, training_farm, str(tmp_path)))
     accuracy = fmean(
         row["label"] == row["predicted_label"] for row in result if row["split"] == "test"
     )
-    assert len(result) == sum(map(bool, column(stored_rows(small_farm, "crop_samples"), "label")))
+    assert len(result) == sum(
+        map(bool, column(stored_rows(training_farm, "crop_samples"), "label"))
+    )
     assert accuracy >= 0.9
     reported = json.loads((tmp_path / "accuracy.json").read_text())
     assert reported == {"test_accuracy": pytest.approx(accuracy)}
@@ -151,10 +153,10 @@ def test_a_reloaded_model_agrees_and_drops_no_odd_row(spark, odd_farm, tmp_path)
     assert all(row["predicted_label"] and 0 < row["probability"] <= 1 for row in before.values())
 
 
-def test_readings_match_the_crop_with_the_nearest_mean(spark, small_farm):
-    result = by_key(modelling.match_crop_to_readings(spark, small_farm), "reading_id")
-    ranking, agrees = nearest_crops(small_farm), []
-    for reading in stored_rows(small_farm, "sensor_readings"):
+def test_readings_match_the_crop_with_the_nearest_mean(spark, training_farm):
+    result = by_key(modelling.match_crop_to_readings(spark, training_farm), "reading_id")
+    ranking, agrees = nearest_crops(training_farm), []
+    for reading in stored_rows(training_farm, "sensor_readings"):
         n_valid = sum(
             VALID_RANGES[name][0] <= value <= VALID_RANGES[name][1]
             for name in CONDITIONS
@@ -166,10 +168,11 @@ def test_readings_match_the_crop_with_the_nearest_mean(spark, small_farm):
     assert fmean(agrees) >= 0.8
 
 
-def test_suggested_conditions_are_typical_and_within_limits(spark, small_farm):
-    result = by_key(modelling.suggest_crop_conditions(spark, small_farm), "crop")
-    ranking = nearest_crops(small_farm)
-    assert len(result) == 22
+def test_suggested_conditions_are_typical_and_within_limits(spark, training_farm):
+    result = by_key(modelling.suggest_crop_conditions(spark, training_farm), "crop")
+    ranking = nearest_crops(training_farm)
+    labels = column(stored_rows(training_farm, "crop_samples"), "label")
+    assert result.keys() == set(labels) - {None, ""}
     assert fmean(crop in ranking(row)[:3] for crop, row in result.items()) >= 0.9
     assert sum(column(result.values(), "start_probability")) == pytest.approx(1)
     for row in result.values():
@@ -186,8 +189,8 @@ def test_a_suggestion_has_the_probability_that_the_model_gives_it(spark, odd_far
     assert checked and column(checked, "claimed") == pytest.approx(column(checked, "probability"))
 
 
-def test_conditions_matter_more_than_noise_columns(spark, small_farm):
-    result = by_key(modelling.crop_feature_importance(spark, small_farm), "feature")
+def test_conditions_matter_more_than_noise_columns(spark, training_farm):
+    result = by_key(modelling.crop_feature_importance(spark, training_farm), "feature")
     shares = {feature: row["importance"] for feature, row in result.items()}
     assert sum(shares.values()) == pytest.approx(1)
     assert min(shares[name] for name in CONDITIONS) > max(

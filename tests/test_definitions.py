@@ -1,11 +1,14 @@
 """Every job that SQL can state gives what its statement gives."""
 
+from inspect import signature
+
 import pytest
 
 from leafline.plans import defining_sql
 from leafline.plans.catalogue import JOBS
-from tests.support import assert_matches_definition, physical_plan
+from tests.support import assert_matches_definition, physical_plan, write_tables
 
+ON_TABLES = [job for job in JOBS if "data_dir" in signature(JOBS[job]).parameters]
 DEFINED = sorted(defining_sql())
 # The streaming tests feed the odd rows to the services, in several deliveries.
 BATCH = [job for job in DEFINED if "services" not in JOBS[job].__module__]
@@ -22,3 +25,15 @@ def test_on_odd_rows_with_hot_keys_split(spark, odd_farm, job):
     result = JOBS[job](spark, odd_farm)
     assert_matches_definition(result, job, odd_farm)
     assert not any(join in physical_plan(result) for join in ("Cartesian", "NestedLoop"))
+
+
+@pytest.mark.parametrize("job", [job for job in ON_TABLES if job not in DEFINED])
+def test_jobs_without_a_statement_accept_empty_tables(spark, tmp_path, job):
+    # These describe columns or epochs, or always give a single row.
+    fixed = {
+        "approx_column_cardinality": 12,
+        "crop_feature_importance": 11,
+        "contrastive_pretraining": 5,
+        "cluster_quality_report": 1,
+    }
+    assert len(JOBS[job](spark, write_tables(tmp_path)).collect()) == fixed.get(job, 0)

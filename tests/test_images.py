@@ -101,8 +101,8 @@ def test_jpeg_content_is_decoded_whatever_its_name(spark, tmp_path):
     assert [corners[path]["width"] for path in contents] == [2] * 4 + [None] * 2
 
 
-def test_training_batches_are_full_gapless_and_mixed(spark, small_farm):
-    rows = list(by_key(files.training_batches(spark, small_farm), "path").values())
+def test_training_batches_are_full_gapless_and_mixed(spark, training_farm):
+    rows = list(by_key(files.training_batches(spark, training_farm), "path").values())
     placed = sorted(
         (row for row in rows if row["slot"] is not None),
         key=lambda row: (row["batch_no"], row["slot"]),
@@ -142,8 +142,18 @@ def test_pretraining_beats_guessing(spark, large_farm, tmp_path):
     assert Encoder.load(spark, f"{tmp_path}/encoder").weights.keys() == {"patch", "mix", "embed"}
 
 
-def test_unlabelled_images_end_up_in_seven_folders(spark, small_farm, tmp_path):
-    contents = {row["path"]: row["content"] for row in stored_rows(small_farm, "leaf_files")}
+def test_pretraining_sets_broken_files_aside_and_improves(spark, learnable_farm, tmp_path):
+    curve = rows_of(
+        networks.contrastive_pretraining(spark, learnable_farm, str(tmp_path), epochs=10)
+    )
+    assert {row["n_images"] for row in curve} == {85}
+    assert curve[-1]["mean_loss"] < curve[0]["mean_loss"]
+    undecodable = by_key(spark.read.parquet(f"{tmp_path}/undecodable"), "path")
+    assert undecodable.keys() == {"empty.png", "cut.png"}
+
+
+def test_unlabelled_images_end_up_in_seven_folders(spark, training_farm, tmp_path):
+    contents = {row["path"]: row["content"] for row in stored_rows(training_farm, "leaf_files")}
     contents |= {"unlabeled/_twin.png": encode_png(RGB), "unlabeled/twin.png": encode_png(RGB)}
     output = tmp_path / "output"
     result = by_key(
@@ -163,8 +173,8 @@ def test_unlabelled_images_end_up_in_seven_folders(spark, small_farm, tmp_path):
     assert spark.read.csv(f"{output}/cluster_assignments", header=True).count() == len(result)
 
 
-def test_the_health_classifier_keeps_and_applies_its_best_epoch(spark, small_farm, tmp_path):
-    result = rows_of(networks.train_health_classifier(spark, small_farm, str(tmp_path)))
+def test_the_health_classifier_keeps_and_applies_its_best_epoch(spark, training_farm, tmp_path):
+    result = rows_of(networks.train_health_classifier(spark, training_farm, str(tmp_path)))
 
     def written(name):
         return rows_of(spark.read.csv(f"{tmp_path}/{name}", header=True, inferSchema=True))
@@ -181,7 +191,7 @@ def test_the_health_classifier_keeps_and_applies_its_best_epoch(spark, small_far
     assert report["accuracy"]["f1"] == pytest.approx(accuracy(result, "test"))
     assert len(written("confusion_matrix")) == len(written("class_accuracy")) == 7
 
-    contents = {row["path"]: row["content"] for row in stored_rows(small_farm, "leaf_files")}
+    contents = {row["path"]: row["content"] for row in stored_rows(training_farm, "leaf_files")}
     (tmp_path / "new").mkdir()
     (tmp_path / "new/leaf.png").write_bytes(contents[result[0]["path"]])
     (tmp_path / "new/empty.png").touch()
@@ -190,13 +200,19 @@ def test_the_health_classifier_keeps_and_applies_its_best_epoch(spark, small_far
     assert new["empty.png"]["predicted_class"] is None
 
 
-def test_a_pretrained_encoder_embeds_and_is_fine_tuned_in_two_stages(spark, small_farm, tmp_path):
-    embedded = rows_of(networks.extract_network_embeddings(spark, small_farm, f"{tmp_path}/first"))
+def test_a_pretrained_encoder_embeds_and_is_fine_tuned_in_two_stages(
+    spark, training_farm, tmp_path
+):
+    embedded = rows_of(
+        networks.extract_network_embeddings(spark, training_farm, f"{tmp_path}/first")
+    )
     vectors = np.array([row["embedding"] for row in embedded])
     assert vectors.shape[1] == 576 and np.isfinite(vectors).all()
 
     encoder_path = f"{tmp_path}/first/encoder"
-    result = networks.finetune_image_network(spark, small_farm, f"{tmp_path}/tuned", encoder_path)
+    result = networks.finetune_image_network(
+        spark, training_farm, f"{tmp_path}/tuned", encoder_path
+    )
     assert accuracy(rows_of(result), "test") >= 0.75
     pretrained = Encoder.load(spark, encoder_path).weights["patch"]
     assert np.allclose(np.load(tmp_path / "tuned/model/epoch-00001.npz")["patch"], pretrained)

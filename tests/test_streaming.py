@@ -1,5 +1,7 @@
 """The services, fed in several deliveries with a stop, and once a crash, in between."""
 
+from functools import partial
+from inspect import signature
 from pathlib import Path
 from statistics import fmean
 
@@ -14,6 +16,7 @@ from leafline.plans.catalogue import JOBS
 from leafline.plans.services import streams
 from leafline.sources.tables import SCHEMAS, stream_table
 from leafline.sources.versioned import KeyedTable, VersionedTable
+from leafline.streaming import service
 from leafline.streaming.clusters import learn_centres
 from leafline.streaming.sensors import keep_latest_readings
 from tests import brute_force
@@ -109,27 +112,44 @@ def test_with_a_lateness_only_rows_later_than_that_are_dropped(spark, odd_farm,
     assert result.select("expected", "received").first() == (10, 3)
 
 
+@pytest.mark.parametrize(
+    "job", [job for job in FEEDS if "lateness" in signature(JOBS[job]).parameters]
+)
+def test_a_lateness_that_no_row_exceeds_changes_nothing(spark, odd_farm, tmp_path, job):
+    farm = LiveFarm(tmp_path, odd_farm, FEEDS[job])
+    result = farm.run_in_parts(spark, partial(JOBS[job], lateness="3 hours"))
+    assert_matches_definition(result, job, odd_farm)
+
+
+def test_on_a_cluster_state_is_kept_in_rocksdb(spark, odd_farm, tmp_path, monkeypatch):
+    monkeypatch.setattr(service, "runs_locally", lambda spark: False)
+    farm = LiveFarm(tmp_path, odd_farm, ["sensor_readings"])
+    result = farm.run_in_parts(spark, streams.control_loop_service)
+    assert_matches_definition(result, "control_loop_service", odd_farm)
+    assert any(tmp_path.rglob("*.changelog"))
+
+
 def test_a_started_service_keeps_up_with_new_files(spark, odd_farm, tmp_path):
     farm = LiveFarm(tmp_path, odd_farm, ["sensor_readings"])
     for number in (2, 1):
         farm.deliver("sensor_readings", [{"reading_id": number, "tray_id": 1, "ts": at(number)}])
     readings = stream_table(spark, farm.data_dir, "sensor_readings", files_per_batch=1)
-    service = keep_latest_readings(readings, farm.output)
-    query = service.start("100 milliseconds")
+    keeper = keep_latest_readings(readings, farm.output)
+    query = keeper.start("100 milliseconds")
     try:
         query.processAllAvailable()
-        assert query.isActive and service.result().first().reading_id == 2
+        assert query.isActive and keeper.result().first().reading_id == 2
     finally:
         query.stop()
 
 
-def test_advice_follows_the_last_accepted_change(spark, small_farm, tmp_path):
-    farm = LiveFarm(tmp_path, small_farm, ["crop_selections"])
+def test_advice_follows_the_last_accepted_change(spark, training_farm, tmp_path):
+    farm = LiveFarm(tmp_path, training_farm, ["crop_selections"])
     advice = by_key(farm.run_in_parts(spark, streams.crop_advice_service), "tray_id")
 
-    crops = {sample["label"] for sample in stored_rows(small_farm, "crop_samples")}
+    crops = {sample["label"] for sample in stored_rows(training_farm, "crop_samples")}
     changes = run_sql(
-        small_farm, defining_sql()["selection_changes"] + "ORDER BY ts, poll_id"
+        training_farm, defining_sql()["selection_changes"] + "ORDER BY ts, poll_id"
     ).to_pylist()
     accepted = {
         row["tray_id"]: (row["poll_id"], row["crop"]) for row in changes if row["crop"] in crops
@@ -139,10 +159,10 @@ def test_advice_follows_the_last_accepted_change(spark, small_farm, tmp_path):
     assert by_key(rejected, "poll_id").keys() == {
         row["poll_id"] for row in changes if row["crop"] not in crops
     }
-    ranking = brute_force.nearest_crops(small_farm)
+    ranking = brute_force.nearest_crops(training_farm)
     assert fmean(row["crop"] in ranking(row)[:3] for row in advice.values()) >= 0.9
 
-    before = {row["tray_id"]: row for row in stored_rows(small_farm, "tray_states")}
+    before = {row["tray_id"]: row for row in stored_rows(training_farm, "tray_states")}
     after = by_key(KeyedTable(spark, f"{farm.output}/tray_states", ["tray_id"]).read(), "tray_id")
     for tray, row in advice.items():
         conditions = {name: row[name] for name in CONDITIONS}
@@ -155,16 +175,16 @@ def test_advice_follows_the_last_accepted_change(spark, small_farm, tmp_path):
         assert after[tray]["selected_crop"] == stored["selected_crop"]
 
 
-def test_live_frames_are_diagnosed_like_stored_results(spark, small_farm, tmp_path):
-    farm = LiveFarm(tmp_path, small_farm, ["camera_frames"])
+def test_live_frames_are_diagnosed_like_stored_results(spark, training_farm, tmp_path):
+    farm = LiveFarm(tmp_path, training_farm, ["camera_frames"])
     result = by_key(farm.run_in_parts(spark, streams.live_diagnosis_service), "frame_id")
-    frames = {row["frame_id"]: row for row in stored_rows(small_farm, "camera_frames")}
+    frames = {row["frame_id"]: row for row in stored_rows(training_farm, "camera_frames")}
 
     as_results = [
         {**frames[key], "result_id": key, "probs": row["neural_probs"]}
         for key, row in result.items()
     ]
-    readings = stored_rows(small_farm, "sensor_readings")
+    readings = stored_rows(training_farm, "sensor_readings")
     stored = write_tables(tmp_path / "stored", vision_results=as_results, sensor_readings=readings)
     for fused in run_sql(stored, defining_sql()["fuse_diagnoses"]).to_pylist():
         assert all(
@@ -187,9 +207,9 @@ def test_live_frames_are_diagnosed_like_stored_results(spark, small_farm, tmp_pa
     assert dict(newest.select("tray_id", "frame_id").collect()) == expected
 
 
-def test_centres_learn_from_every_embedding_once(spark, small_farm):
-    _, vectors = brute_force.standardised(small_farm)
-    result = rows_of(streams.stream_minibatch_clusters(spark, small_farm))
+def test_centres_learn_from_every_embedding_once(spark, training_farm):
+    _, vectors = brute_force.standardised(training_farm)
+    result = rows_of(streams.stream_minibatch_clusters(spark, training_farm))
     assert [row["cluster_id"] for row in result] == list(range(7))
     assert {row["n_images"] for row in result} == {len(vectors)}
     apart = brute_force.distances(vectors, [row["centre"] for row in result])
