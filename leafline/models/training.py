@@ -17,6 +17,7 @@ from leafline.domain import BATCH_SIZE, SEED
 from leafline.functions.scalars import random_key
 from leafline.models.network import Weights
 from leafline.operators.batches import in_slices, tree_aggregate
+from leafline.session import parallelism
 
 # The loss and gradients of one mini-batch.
 Objective = Callable[[Weights, pa.RecordBatch, np.random.Generator], tuple[float, Weights]]
@@ -43,8 +44,8 @@ class Trainer:
         self, weights: Weights, number: int, learning_rate: float, frozen: Collection[str] = ()
     ) -> tuple[Weights, float]:
         """Learn from every row once. Returns the new weights and the mean of the batch losses."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(1, min(cores, self.n_rows // self.min_shard_rows))
+        tasks = parallelism(self.rows.sparkSession)
+        n_shards = max(1, min(tasks, self.n_rows // self.min_shard_rows))
         n_lots = math.ceil(self.n_rows / (n_shards * self.max_shard_rows))
         draw = random_key(f"{number}, {self.identity}", self.seed)
         drawn = self.rows.selectExpr("*", f"{draw} AS _draw")

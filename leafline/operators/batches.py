@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leafline.session import parallelism
+
 T = TypeVar("T")
 
 # No process merges more than about this many partial results.
@@ -25,8 +27,8 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of only a few splits out to all cores, ahead of heavy work on every row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    tasks = parallelism(rows.sparkSession)
+    return rows.repartition(tasks) if 2 * rows.rdd.getNumPartitions() <= tasks else rows
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

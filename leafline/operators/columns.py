@@ -14,6 +14,7 @@ from leafline.functions.scalars import exprs, finite_or_null, per_variable, text
 
 # 2^14 registers estimate a count to within about 1%.
 _SKETCH_BITS = 14
+_SKETCHES_PER_MERGE = 512
 
 Fills = Mapping[str, float | str | None]
 
@@ -87,19 +88,30 @@ def exact_profile(rows: DataFrame, roles: Roles) -> DataFrame:
 
 
 def sketched_profile(rows: DataFrame, roles: Roles) -> DataFrame:
-    """Per column: the exact number of values and an estimate of the distinct ones, in one pass."""
+    """Per column: the exact number of values and an estimate of the distinct ones, in one pass.
+
+    Sketches merge in two levels, so that no task receives those of all partitions.
+    """
 
     def sketch(name: str) -> str:
         value = roles.present(name)
         registers = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS})"
-        return f"array(count({value}), hll_sketch_estimate({registers})) AS {name}"
+        return f"struct(count({value}) AS n_values, {registers} AS registers) AS {name}"
+
+    def estimate(name: str) -> str:
+        return (
+            f"struct(coalesce(sum({name}.n_values), 0) AS n_values, "
+            f"hll_sketch_estimate(hll_union_agg({name}.registers)) AS approx_distinct) AS {name}"
+        )
 
     names = [roles.target, *roles.features]
-    counts = per_variable(
-        names, lambda name: f"{name}[0] AS n_values, {name}[1] AS approx_distinct"
+    return (
+        rows.groupBy(F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+        .agg(*exprs(*map(sketch, names)))
+        .agg(*exprs(*map(estimate, names)))
+        .selectExpr(per_variable(names, lambda name: f"{name} AS counts"))
+        .selectExpr("variable AS column_name", "counts.*")
     )
-    sketched = rows.agg(*exprs(*map(sketch, names)))
-    return sketched.selectExpr(counts).withColumnRenamed("variable", "column_name")
 
 
 def fit_fills(rows: DataFrame, roles: Roles, category_counts: DataFrame) -> Fills:

@@ -194,7 +194,11 @@ class OrderedGroups:
             ahead = f"_slice + {1 << power}"
             step = f"if(get(_cuts, {ahead} - 1) < _position, {ahead}, _slice)"
             sliced = sliced.withColumn("_slice", F.expr(step))
-        return sliced.withColumn("_is_cut", F.expr("_cuts IS NOT NULL")).drop("_cuts")
+        # The optimiser traces join keys back through projections, which would multiply out all
+        # the steps. A generator of one row stops it.
+        found = "_cuts IS NOT NULL AS _is_cut", "explode(array(_slice)) AS _found"
+        marked = sliced.selectExpr("* EXCEPT (_cuts, _slice)", *found)
+        return marked.withColumnRenamed("_found", "_slice")
 
     def _for_every_slice(self, per_key: DataFrame, cuts: _Cuts) -> DataFrame:
         """Repeat each key's row for all its slices, which salts a join on the key."""

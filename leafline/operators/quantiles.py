@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.normal import from_scores, to_scores
-from leafline.functions.scalars import exprs, finite_or_null, is_finite, per_variable
+from leafline.functions.scalars import exprs, is_finite, per_variable
 from leafline.operators.ordered import OrderedGroups, previous, running_sum, whole_group
 from leafline.workspace import checkpoint
 
 MAX_KNOTS = 1000
+# An approximate knot is off by at most one in this many of its column's values.
+_SKETCH_ACCURACY = 2000
 
 Knots = Mapping[str, np.ndarray]
 
@@ -87,22 +89,19 @@ def approximate_knots(
     # One text constant plans much faster than a thousand numeric ones per column.
     listed = ",".join(map(str, np.linspace(0, 1, max_knots).tolist()))
     levels = f"CAST(split('{listed}', ',') AS array<double>)"
-
-    def sketch(name: str) -> str:
-        value = finite_or_null(name)
-        return (
-            f"struct(count({value}) AS n_values, min({value}) AS lowest, max({value}) AS highest, "
-            f"approx_percentile({value}, {levels}) AS estimates) AS {name}"
-        )
-
+    sketches = exprs(
+        f"int(least(count(*), {max_knots})) - 1 AS steps",
+        "min(value) AS lowest",
+        "max(value) AS highest",
+        f"approx_percentile(value, {levels}, {_SKETCH_ACCURACY}) AS estimates",
+    )
     knot = f"""
-        CASE knot_no WHEN 0 THEN sketch.lowest WHEN steps THEN sketch.highest
-        ELSE sketch.estimates[int(round(level * {max_knots - 1}))] END AS knot"""
+        CASE knot_no WHEN 0 THEN lowest WHEN steps THEN highest
+        ELSE estimates[int(round(level * {max_knots - 1}))] END AS knot"""
     return (
-        rows.agg(*exprs(*map(sketch, columns)))
-        .selectExpr(per_variable(columns, lambda name: f"{name} AS sketch"))
-        .where("sketch.n_values > 0")
-        .selectExpr("*", f"int(least(sketch.n_values, {max_knots})) - 1 AS steps")
+        finite_values(rows, columns)
+        .groupBy("variable")
+        .agg(*sketches)
         .selectExpr("*", "explode(sequence(0, steps)) AS knot_no")
         .selectExpr("*", "knot_no / greatest(steps, 1) AS level")
         .selectExpr("variable", "knot_no", "level", knot)

@@ -4,6 +4,8 @@ Run again with the same ``output_dir``, a job takes in only the files that have
 keep a service running instead, build it from ``leafline.streaming`` and call ``start``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.domain import N_CLASSES
@@ -63,9 +65,9 @@ def control_loop_service(
 ) -> DataFrame:
     """Run the controller on the live readings against each tray's published set-points."""
     readings = stream_table(spark, data_dir, "sensor_readings")
-    states = read_table(spark, data_dir, "tray_states")
+    read_states = partial(read_table, spark, data_dir, "tray_states")
     output = output_folder(spark, output_dir)
-    return sensors.run_controller(readings, states, output, lateness).catch_up()
+    return sensors.run_controller(readings, read_states, output, lateness).catch_up()
 
 
 def stream_selection_changes(
@@ -144,9 +146,8 @@ def live_diagnosis_service(
 
     model = SoftmaxClassifier.load(spark, build_once(spark, f"{output}/classifier", train))
     frames = stream_table(spark, data_dir, "camera_frames")
-    return diagnosis.diagnose_frames(
-        frames, lambda: read_table(spark, data_dir, "sensor_readings"), model, output
-    ).catch_up()
+    read_readings = partial(read_table, spark, data_dir, "sensor_readings")
+    return diagnosis.diagnose_frames(frames, read_readings, model, output).catch_up()
 
 
 def stream_minibatch_clusters(

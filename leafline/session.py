@@ -30,6 +30,17 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the application busy.
+
+    A cluster that allocates executors on demand has few cores until it is given more tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if runs_locally(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then restore the caller's."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leafline.operators.batches import arrow_schema, in_slices
+from leafline.session import parallelism
 from leafline.sources.folders import Folder
 from leafline.workspace import checkpoint
 
@@ -33,7 +34,7 @@ def read_files(
     for level in range(_SPREAD_LEVELS + 1 if recursive else 1):
         expand = partial(_expand, folder, schema, level == _SPREAD_LEVELS)
         entries = entries.mapInArrow(expand, _ENTRIES).where(f"is_folder OR ({wanted})")
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = entries.repartition(parallelism(spark), "path")
     return with_content(entries.where("NOT is_folder").select("path"), root)
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.functions.png import SIGNATURE, decode_png
-from leafline.operators.batches import arrow_schema, in_slices
+from leafline.operators.batches import arrow_schema
 from leafline.operators.images import ImageStep, transform
 from leafline.sources.folders import Folder
 from leafline.workspace import checkpoint, new_folder
 
 _JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8\xff", b"\xff\xda", b"\xff\xd9"
-_FILES_PER_BATCH = 16
+# Small files can decode to large images, so batches are cut by the size of their output.
+_BYTES_PER_BATCH = 8 << 20
 _DECODED = (
     "path string, format string, height int, width int, pixels binary, problem string, "
     "handed_over string"
@@ -58,11 +59,15 @@ def _decode_batches(
     schema: pa.Schema,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, _FILES_PER_BATCH):
-        rows = [
-            {"path": file["path"], **_decode(file["content"] or b"", handover, prepare)}
-            for file in batch.to_pylist()
-        ]
+    for batch in batches:
+        rows, held = [], 0
+        for path, content in zip(batch["path"], batch["content"]):
+            decoded = _decode(content.as_py() or b"", handover, prepare)
+            rows.append({"path": path.as_py(), **decoded})
+            held += len(decoded.get("pixels", b""))
+            if held >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 

@@ -108,10 +108,16 @@ class KeyedTable(VersionedTable):
         self._order = [*newest_by, "_version"]
         self._max_pending = max_pending
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Read the row in force for every key, now or before the given version."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """Read the row in force for every key, now or before the given version.
+
+        ``matching``, a table of some key columns, picks the keys before any row is shuffled.
+        """
         commits = self._current(before)
         rows = self._scan(commits)
+        if matching is not None:
+            picked = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = picked.selectExpr(*rows.columns)
         if len(commits) > 1:
             rows = latest(rows, self._keys, self._order)
         return rows.drop("_version")

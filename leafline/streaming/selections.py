@@ -25,11 +25,11 @@ class ChangeLog:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._polls = VersionedTable(spark, f"{folder}/polls")
-        self._changes = KeyedTable(spark, f"{folder}/changes", ["poll_id"])
+        self._changes = KeyedTable(spark, f"{folder}/changes", ["tray_id", "poll_id"])
 
-    def entries(self) -> DataFrame:
-        """Every change that was ever recorded, and whether it still ``holds``."""
-        return self._changes.read()
+    def entries(self, trays: DataFrame | None = None) -> DataFrame:
+        """Every change ever recorded for these trays, or for all, and whether it ``holds``."""
+        return self._changes.read(matching=trays)
 
     def changes(self) -> DataFrame:
         """The changes that hold."""
@@ -43,7 +43,8 @@ class ChangeLog:
             return
 
         since = batch.groupBy("tray_id").agg(F.min("ts").alias("since"))
-        known = self._changes.read(before=batch_id).where("holds").join(since, "tray_id")
+        recorded = self._changes.read(before=batch_id, matching=since.select("tray_id"))
+        known = recorded.where("holds").join(since, "tray_id")
         in_force = latest(known.where("ts < since").select(*_POLL), ["tray_id"], POLL_ORDER)
         recent = self._polls.read().where(F.col("ts") >= batch.agg(F.min("ts")).scalar())
         reopened = recent.join(since, "tray_id").where("ts >= since").select(*_POLL)
@@ -89,13 +90,12 @@ def publish_advice(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         log.record(batch, batch_id)
-        touched = batch.select("tray_id").distinct()
-        entries = log.entries().join(touched, "tray_id", "left_semi")
+        touched = batch.select("tray_id")
+        entries = log.entries(touched)
         rejected.upsert(entries.join(by_crop, "crop", "left_anti"), batch_id)
         accepted = latest(entries.where("holds").join(by_crop, "crop"), ["tray_id"], POLL_ORDER)
         advice.upsert(accepted.select("tray_id", "poll_id", "crop", *CONDITIONS), batch_id)
-        current = advice.read().join(touched, "tray_id", "left_semi")
-        states.upsert(with_advice(states.read(), current))
+        states.upsert(with_advice(states.read(matching=touched), advice.read(matching=touched)))
 
     return Service(chosen_crops(selections), folder, handle_batch, advice.read)
 

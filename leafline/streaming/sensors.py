@@ -1,5 +1,7 @@
 """Services on the sensor feeds: ingest, current state, stale feeds, packet loss and control."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from leafline.domain import CONDITIONS, CYCLE_SECONDS, MEASUREMENTS
@@ -41,8 +43,7 @@ def ingest_lines(lines: DataFrame, folder: str, lateness: str | None = None) ->
                 f"{line} AS line",
             )
             if current.exists(before=batch_id):
-                touched = parsed.select("tray_id").distinct()
-                stored = current.read(before=batch_id).join(touched, "tray_id", "left_semi")
+                stored = current.read(before=batch_id, matching=parsed.select("tray_id"))
                 tallies = tallies.union(stored.selectExpr("tray_id", "n_ok", "n_malformed", line))
             totals = tallies.groupBy("tray_id").agg(
                 *exprs(
@@ -121,12 +122,16 @@ def track_packet_loss(readings: DataFrame, folder: str, lateness: str | None = N
 
 
 def run_controller(
-    readings: DataFrame, states: DataFrame, folder: str, lateness: str | None = None
+    readings: DataFrame,
+    read_states: Callable[[], DataFrame],
+    folder: str,
+    lateness: str | None = None,
 ) -> Service:
     """Keep the controller's response per tray and condition in the table ``responses``.
 
     The stream's state is the count, sum and last of each tray's valid values. Set-points join
-    only that one row per tray, so a hot tray never meets them reading by reading.
+    only that one row per tray, so a hot tray never meets them reading by reading. ``read_states``
+    is called for every batch, so new advice counts from then on, for the tray's whole error sum.
     """
     table = KeyedTable(readings.sparkSession, f"{folder}/responses", ["tray_id", "variable"])
     valid = readings.selectExpr(
@@ -137,26 +142,28 @@ def run_controller(
         last = f"max(if({name} IS NULL, NULL, struct(ts, reading_id, {name} AS value)))"
         return f"struct(count({name}) AS n_steps, sum({name}) AS total, {last} AS last) AS {name}"
 
-    def handle_batch(trays: DataFrame, batch_id: int) -> None:
-        loops = per_variable(
-            CONDITIONS, lambda name: f"setpoints.{name} AS setpoint, {name} AS seen"
-        )
-        responses = (
-            trays.join(published_setpoints(states), "tray_id")
-            .selectExpr("tray_id", loops)
-            .where("setpoint IS NOT NULL AND seen.n_steps > 0")
-            .selectExpr(
-                "tray_id",
-                "variable",
-                "setpoint",
-                "seen.n_steps",
-                "seen.last.ts",
-                "setpoint - seen.last.value AS error",
-                "setpoint * seen.n_steps - seen.total AS error_sum",
-            )
-        )
-        table.upsert(responses.selectExpr("*", f"{response('error')} AS response"), batch_id)
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(_responses(batch, read_states()), batch_id)
 
     steps = first_deliveries(valid, ["reading_id"], lateness)
     tallies = steps.groupBy("tray_id").agg(*exprs(*map(tally, CONDITIONS)))
     return Service(tallies, folder, handle_batch, table.read, "update")
+
+
+def _responses(tallies: DataFrame, states: DataFrame) -> DataFrame:
+    loops = per_variable(CONDITIONS, lambda name: f"setpoints.{name} AS setpoint, {name} AS seen")
+    return (
+        tallies.join(published_setpoints(states), "tray_id")
+        .selectExpr("tray_id", loops)
+        .where("setpoint IS NOT NULL AND seen.n_steps > 0")
+        .selectExpr(
+            "tray_id",
+            "variable",
+            "setpoint",
+            "seen.n_steps",
+            "seen.last.ts",
+            "setpoint - seen.last.value AS error",
+            "setpoint * seen.n_steps - seen.total AS error_sum",
+        )
+        .selectExpr("*", f"{response('error')} AS response")
+    )

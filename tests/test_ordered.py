@@ -1,6 +1,7 @@
 """Sliced windows, random splits and the other generic operators."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -68,6 +69,17 @@ def test_a_hot_key_is_spread_over_tasks_even_if_all_its_times_tie(spark):
     assert max(Counter(row["task"] for row in found).values()) < len(found) / 4
 
 
+def test_thousands_of_cuts_are_planned_in_reasonable_time(spark):
+    rows = spark.range(30_000).selectExpr("id DIV 30000 AS key", "id")
+    with overridden(spark, {ordered.SLICE_ROWS_SETTING: "1"}):
+        groups = ordered.OrderedGroups(rows, ["key"], ["id"])
+    numbered = groups.scan(rows, place=ordered.running_sum("1"))
+    start = time.monotonic()
+    physical_plan(numbered)
+    assert time.monotonic() - start < 30
+    assert all(row["place"] == row["id"] + 1 for row in rows_of(numbered))
+
+
 def test_hold_out_is_exact_random_and_blind_to_row_order(spark):
     sizes = {"a": 1, "b": 2, "c": 3, "d": 7, "e": 8, "f": 500}
     labels = [label for label, size in sizes.items() for _ in range(size)]
@@ -120,6 +132,12 @@ def test_codes_decode_to_their_categories(spark):
     )
 
 
+def test_a_dictionary_too_large_to_broadcast_or_to_number_in_one_task(spark):
+    rows = spark.range(110_000).selectExpr("id", "format_string('%06d', id) AS soil")
+    dictionaries = lookup_table(build_dictionaries(rows, ["soil"]))
+    assert encode(rows, dictionaries, "soil", "soil", "code").where("code = id").count() == 110_000
+
+
 @pytest.mark.parametrize(
     ("job", "pushed", "unread"),
     [

@@ -14,6 +14,7 @@ from leafline.operators.points import Points
 from leafline.plans import defining_sql
 from leafline.plans.catalogue import JOBS
 from leafline.plans.services import streams
+from leafline.session import overridden
 from leafline.sources.tables import SCHEMAS, stream_table
 from leafline.sources.versioned import KeyedTable, VersionedTable
 from leafline.streaming import service
@@ -129,6 +130,18 @@ def test_on_a_cluster_state_is_kept_in_rocksdb(spark, odd_farm, tmp_path, monkey
     assert any(tmp_path.rglob("*.changelog"))
 
 
+def test_the_controller_keeps_all_state_when_its_join_ends_early(spark, odd_farm, tmp_path):
+    farm = LiveFarm(tmp_path, odd_farm, ["sensor_readings"])
+    # A merge join stops reading at the last tray with set-points, and most trays come after it.
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for first in (0, 100):
+            numbers = range(first, first + 100)
+            rows = [{"reading_id": n, "tray_id": n % 100, "ts": at(n), "p": 20} for n in numbers]
+            farm.deliver("sensor_readings", rows)
+            result = streams.control_loop_service(spark, farm.data_dir, farm.output)
+    assert dict(result.select("tray_id", "error_sum").collect()) == {1: 1.0, 2: 1.0}
+
+
 def test_a_started_service_keeps_up_with_new_files(spark, odd_farm, tmp_path):
     farm = LiveFarm(tmp_path, odd_farm, ["sensor_readings"])
     for number in (2, 1):
