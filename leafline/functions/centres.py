@@ -12,8 +12,8 @@ from leafline.functions.geometry import (
 # Points and the weight that each stands for.
 Sketch = tuple[np.ndarray, np.ndarray]
 
-SKETCH_SIZE = 128
-
+# A sketch holds this many points, or this many per cluster if that is more.
+_SKETCH_SIZE, _POINTS_PER_CLUSTER = 128, 4
 _SEED_TRIALS = 8
 
 
@@ -61,8 +61,9 @@ def cost(sketch: Sketch, centres: np.ndarray) -> float:
     return float(weights @ squared_distances(points, centres).min(axis=1))
 
 
-def condense(sketches: list[Sketch], size: int, seed: int) -> Sketch:
-    """Merge sketches into one of at most ``size`` different points with the same total weight."""
+def condense(sketches: list[Sketch], k: int, seed: int) -> Sketch:
+    """Merge sketches into one that is fine enough for ``k`` clusters and has their total weight."""
+    size = max(_SKETCH_SIZE, _POINTS_PER_CLUSTER * k)
     points, weights = map(np.concatenate, zip(*sketches))
     seeds = spread_seeds((points, weights), size, np.random.default_rng(seed))
     return settle((points, weights), seeds, max_steps=1)

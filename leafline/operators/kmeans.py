@@ -5,17 +5,20 @@ pass condenses all points into a small weighted sketch, on which every start is
 further pass is one Lloyd step of all starts that are still moving and can still win.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from leafline.domain import SEED
-from leafline.functions.centres import SKETCH_SIZE, Sketch, condense, starting_centres
+from leafline.functions.centres import Sketch, condense, starting_centres
 from leafline.functions.geometry import group_sums, squared_distances, squared_lengths
 from leafline.operators.points import Points
 
+T = TypeVar("T")
+
 N_STARTS = 10
 
 _MAX_PASSES = 100
@@ -50,43 +53,46 @@ class Clustering:
         return points.with_columns("cluster_id int, distance double", compute)
 
 
-def sketch_of(points: Points, size: int = SKETCH_SIZE, seed: int = SEED) -> Sketch | None:
-    """Condense all points, in one pass, into at most ``size`` weighted ones; None without any."""
+def from_sketch(points: Points, k: int, seed: int, finish: Callable[[Sketch], T]) -> T | None:
+    """What ``finish`` makes of a sketch of all points that suits ``k`` clusters; None without any.
+
+    This takes one pass, and ``finish`` runs in its last task.
+    """
     return points.aggregate(
-        lambda vectors: condense([(vectors, np.ones(len(vectors)))], size, seed),
-        lambda left, right: condense([left, right], size, seed),
+        lambda vectors: condense([(vectors, np.ones(len(vectors)))], k, seed),
+        lambda left, right: condense([left, right], k, seed),
+        finish=finish,
     )
 
 
 def kmeans(points: Points, k: int, n_starts: int = N_STARTS, seed: int = SEED) -> Clustering:
     """The best of several starts. With fewer than ``k`` different points, each is a cluster."""
-    sketch = sketch_of(points, max(SKETCH_SIZE, 4 * k), seed)
-    if sketch is None:
+    starts = from_sketch(
+        points, k, seed, lambda sketch: starting_centres(sketch, k, n_starts, seed)
+    )
+    if starts is None:
         return Clustering(np.empty((0, 0)), np.empty(0, int), np.empty((0, 0)), 0.0)
-    return _best_clusterings(points, sketch, [k], n_starts, seed, tolerance=1e-4)[k]
+    return _best_clusterings(points, {k: starts}, tolerance=1e-4)[k]
 
 
 def sweep(
-    points: Points, counts: Iterable[int], n_starts: int = N_STARTS, seed: int = SEED
+    points: Points, counts: Sequence[int], n_starts: int = N_STARTS, seed: int = SEED
 ) -> dict[int, Clustering]:
     """The best clustering for each of the counts that is below the number of different points."""
-    counts = list(counts)
-    sketch = sketch_of(points, max(SKETCH_SIZE, 4 * max(counts)), seed)
-    if sketch is None:
-        return {}
-    supported = [k for k in counts if k < len(sketch[0])]
-    return _best_clusterings(points, sketch, supported, n_starts, seed, tolerance=1e-3)
+
+    def all_starts(sketch: Sketch) -> dict[int, list[np.ndarray]]:
+        supported = (k for k in counts if k < len(sketch[0]))
+        return {k: starting_centres(sketch, k, n_starts, seed) for k in supported}
+
+    starts = from_sketch(points, max(counts), seed, all_starts)
+    return _best_clusterings(points, starts or {}, tolerance=1e-3)
 
 
 def _best_clusterings(
-    points: Points,
-    sketch: Sketch,
-    counts: Sequence[int],
-    n_starts: int,
-    seed: int,
-    tolerance: float,
+    points: Points, starts_by_count: dict[int, list[np.ndarray]], tolerance: float
 ) -> dict[int, Clustering]:
-    moving = [(k, start) for k in counts for start in starting_centres(sketch, k, n_starts, seed)]
+    """Step every start until it gains less than ``tolerance`` of its cost or can't win any more."""
+    moving = [(k, start) for k, starts in starts_by_count.items() for start in starts]
     best: dict[int, Clustering] = {}
     for _ in range(_MAX_PASSES):
         if not moving:

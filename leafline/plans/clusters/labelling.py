@@ -98,9 +98,8 @@ def export_dataset_folders(
     """
     files = read_table(spark, data_dir, "leaf_files").selectExpr("path AS image_path", "content")
     images = assignments.name_clusters(read_table(spark, data_dir, "cluster_assignments"))
-    named = checkpoint(
-        images.where("class_name IS NOT NULL").join(files, "image_path", "left_semi")
-    )
+    present = images.join(files, "image_path", "left_semi")
+    named = checkpoint(present.where("class_name IS NOT NULL"))
     kept = assignments.balanced_splits(named).where("split <> 'unused'")
     target = "concat_ws('/', 'dataset', split, class_name, image_path) AS path"
     copies = kept.join(files, "image_path").selectExpr("*", target)

@@ -3,27 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.domain import CONDITIONS, CROP_CATEGORIES, CROP_NUMBERS, CROP_TARGET
-from leafline.functions.scalars import exprs, per_variable, text_or_null
+from leafline.functions.scalars import exprs, per_variable
 from leafline.models.preparation import Preparation
 from leafline.operators import columns, quantiles
 from leafline.operators.columns import Roles
 from leafline.operators.control import typical_setpoints
 from leafline.operators.dictionaries import build_dictionaries, category_counts
 from leafline.operators.readings import distinct_readings
-from leafline.sources.csv_files import read_csv, write_csv
-from leafline.sources.tables import SCHEMAS, read_table, write_table
+from leafline.sources.crop_samples import read_samples_csv
+from leafline.sources.csv_files import write_csv
+from leafline.sources.tables import read_table, write_table
 from leafline.workspace import output_folder
 
 
-def read_samples_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a crop conditions CSV. Empty text and NaN load as null; a wrong header fails."""
-    return read_csv(spark, path, SCHEMAS["crop_samples"]).selectExpr(
-        "sample_id",
-        *(f"{text_or_null(name)} AS {name}" for name in (CROP_TARGET, *CROP_CATEGORIES)),
-        *(f"nanvl({name}, NULL) AS {name}" for name in CROP_NUMBERS),
-    )
-
-
 def load_crop_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the samples to ``crop_samples_csv`` and load them back without changing a value."""
     path = f"{output_folder(spark, output_dir)}/crop_samples_csv"

@@ -18,8 +18,9 @@ from leafline.operators.scaling import Scaler
 from leafline.operators.tray_states import missing_states
 from leafline.plans.clusters.inputs import IS_USABLE, usable_embeddings
 from leafline.plans.crops.modelling import first_sample, train_and_test
-from leafline.plans.crops.preparation import load_crop_csv, read_samples_csv
+from leafline.plans.crops.preparation import load_crop_csv
 from leafline.plans.trays.states import open_state_table
+from leafline.sources.crop_samples import import_samples_csv
 from leafline.sources.folders import Folder, build_once
 from leafline.sources.tables import read_table, stream_table
 from leafline.sources.versioned import VersionedTable
@@ -107,13 +108,14 @@ def crop_advice_service(
 
     def train(folder: str) -> None:
         if samples_csv:
-            samples = read_samples_csv(spark, samples_csv)
+            samples = import_samples_csv(spark, samples_csv)
         else:
             samples = load_crop_csv(spark, data_dir, folder)
         model, _ = train_and_test(samples, folder)
         model.suggest(first_sample(samples)).write.parquet(f"{folder}/conditions")
 
-    conditions = spark.read.parquet(f"{build_once(spark, f'{output}/training', train)}/conditions")
+    trained = build_once(spark, f"{output}/training", train)
+    conditions = spark.read.parquet(f"{trained}/conditions")
     polls = stream_table(spark, data_dir, "crop_selections")
     return selections.publish_advice(polls, conditions, states, output).catch_up()
 
@@ -155,12 +157,15 @@ def stream_minibatch_clusters(
 ) -> DataFrame:
     """Learn the cluster centres batch by batch as embeddings arrive, without holding them all.
 
-    The first run fixes the standardisation and saves it as ``scaler.npz``.
+    The first run that finds embeddings fixes the standardisation and saves it as ``scaler.npz``.
     """
     output = output_folder(spark, output_dir)
     folder = Folder.at(spark, output)
-    if not folder.exists("scaler.npz"):
-        folder.write_arrays("scaler.npz", vars(Scaler.fit(usable_embeddings(spark, data_dir))))
-    scaler = Scaler(**folder.read_arrays("scaler.npz"))
+    if folder.exists("scaler.npz"):
+        scaler = Scaler(**folder.read_arrays("scaler.npz"))
+    else:
+        scaler = Scaler.fit(usable_embeddings(spark, data_dir))
+        if scaler.count:
+            folder.write_arrays("scaler.npz", vars(scaler))
     arriving = stream_table(spark, data_dir, "leaf_embeddings").select("embedding").where(IS_USABLE)
     return clusters.learn_centres(Points(arriving).mapped(scaler), output, n_clusters).catch_up()

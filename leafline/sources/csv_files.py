@@ -18,13 +18,15 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str, line_breaks_in_values: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV file or folder. A wrong header or an unparsable value fails the read.
 
-    Line breaks inside values keep Spark from splitting a file between tasks; rule them out to
-    read one huge file in parallel.
+    Values may hold line breaks, so each file is read by one task; keep large data in many files.
     """
     reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=line_breaks_in_values, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column titles of a CSV file or folder."""
+    return spark.read.options(**_DIALECT).csv(path).columns

@@ -43,7 +43,8 @@ def decode_files(files: DataFrame, prepare: ImageStep | None = None) -> DataFram
     jpegs = _read_jpegs(spark, handover_dir)
     if prepare:
         jpegs = transform(jpegs, ["handed_over", "problem"], prepare)
-    named = decoded.select("path", "format", "handed_over").join(jpegs, "handed_over")
+    # Spark can't see how many files a listing found, and would broadcast it as if it were tiny.
+    named = decoded.select("path", "format", "handed_over").hint("merge").join(jpegs, "handed_over")
     return finished.unionByName(checkpoint(named.drop("handed_over")))
 
 
@@ -62,7 +63,7 @@ def _decode_batches(
     for batch in batches:
         rows, held = [], 0
         for path, content in zip(batch["path"], batch["content"]):
-            decoded = _decode(content.as_py() or b"", handover, prepare)
+            decoded = _decode(path.as_py(), content.as_py() or b"", handover, prepare)
             rows.append({"path": path.as_py(), **decoded})
             held += len(decoded.get("pixels", b""))
             if held >= _BYTES_PER_BATCH:
@@ -71,12 +72,12 @@ def _decode_batches(
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _decode(content: bytes, handover: Folder, prepare: ImageStep | None) -> dict:
+def _decode(path: str, content: bytes, handover: Folder, prepare: ImageStep | None) -> dict:
     if content.startswith(_JPEG_START):
         # The JVM would fill in the missing part of a cut-off JPEG without complaint.
         if content.rfind(_JPEG_END) <= content.rfind(_JPEG_SCAN):
             return {"format": "jpeg", "problem": "cut off"}
-        digest = hashlib.sha256(content).hexdigest()
+        digest = hashlib.sha256(path.encode()).hexdigest()
         handover.write(f"{digest[:2]}/{digest}", content)
         return {"format": "jpeg", "handed_over": digest}
     try:

@@ -1,16 +1,21 @@
 """Cluster centres learned batch by batch as embeddings arrive."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from leafline.domain import N_CLASSES, SEED
-from leafline.functions.centres import SKETCH_SIZE, Sketch, condense, cost, settle, starting_centres
-from leafline.operators.kmeans import N_STARTS, sketch_of
+from leafline.functions.centres import Sketch, condense, cost, settle, starting_centres
+from leafline.operators.kmeans import N_STARTS, from_sketch
 from leafline.operators.points import Points
 from leafline.operators.small_tables import local_table
 from leafline.sources.folders import Folder
 from leafline.streaming.service import Service
 
+# The sketch's points and weights, and the centres.
+_State = dict[str, np.ndarray]
+
 # A fresh start replaces the centres in use, and their numbering, only if it is this much better.
 _WORTH_RENUMBERING = 0.99
 
@@ -23,9 +28,8 @@ def learn_centres(points: Points, folder: str, k: int = N_CLASSES, seed: int = S
     """
     spark = points.rows.sparkSession
     saved = Folder.at(spark, f"{folder}/centres")
-    size = max(SKETCH_SIZE, 4 * k)
 
-    def last_state() -> dict[str, np.ndarray] | None:
+    def last_state() -> _State | None:
         names = [name for name, _ in saved.entries() if name.endswith(".npz")]
         return saved.read_arrays(max(names)) if names else None
 
@@ -33,14 +37,8 @@ def learn_centres(points: Points, folder: str, k: int = N_CLASSES, seed: int = S
         state = last_state()
         if state and state["batch_id"] >= batch_id:
             return
-        sketch = sketch_of(points.over(batch), size, seed)
-        if sketch is None:
-            return
-        if state:
-            sketch = condense([(state["points"], state["weights"]), sketch], size, seed)
-        centres = _updated(state["centres"] if state else None, sketch, k, seed)
-        arrays = {"points": sketch[0], "weights": sketch[1], "centres": centres}
-        saved.write_arrays(f"batch-{batch_id:012d}.npz", {"batch_id": batch_id, **arrays})
+        if learned := from_sketch(points.over(batch), k, seed, partial(_learn, state, k, seed)):
+            saved.write_arrays(f"batch-{batch_id:012d}.npz", {"batch_id": batch_id, **learned})
 
     def result() -> DataFrame:
         state, rows = last_state(), []
@@ -52,10 +50,14 @@ def learn_centres(points: Points, folder: str, k: int = N_CLASSES, seed: int = S
     return Service(points.rows, folder, handle_batch, result)
 
 
-def _updated(centres: np.ndarray | None, sketch: Sketch, k: int, seed: int) -> np.ndarray:
-    fresh = min(starting_centres(sketch, k, N_STARTS, seed), key=lambda start: cost(sketch, start))
-    if centres is None:
-        return fresh
-    moved, _ = settle(sketch, centres)
-    is_worse = cost(sketch, fresh) < _WORTH_RENUMBERING * cost(sketch, moved)
-    return fresh if is_worse or len(moved) < len(fresh) else moved
+def _learn(state: _State | None, k: int, seed: int, sketch: Sketch) -> _State:
+    """The state after a batch, given that batch's sketch."""
+    if state:
+        sketch = condense([(state["points"], state["weights"]), sketch], k, seed)
+    centres = min(starting_centres(sketch, k, N_STARTS, seed), key=partial(cost, sketch))
+    if state:
+        moved, _ = settle(sketch, state["centres"])
+        is_as_good = _WORTH_RENUMBERING * cost(sketch, moved) <= cost(sketch, centres)
+        if is_as_good and len(moved) >= len(centres):
+            centres = moved
+    return {"points": sketch[0], "weights": sketch[1], "centres": centres}

@@ -1,8 +1,9 @@
 """Starting, resuming and draining a streaming service."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,11 +48,21 @@ def watermarked(stream: DataFrame, lateness: str | None) -> DataFrame:
     return stream.withWatermark("ts", lateness) if lateness else stream
 
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str], lateness: str | None) -> DataFrame:
-    """The stream without rows whose ``keys`` it has delivered before."""
+def first_deliveries(stream: DataFrame, keys: list[str], lateness: str | None) -> DataFrame:
+    """The stream without rows whose ``keys`` it has delivered before.
+
+    On a stream, Spark shuffles every copy of a row to the one task that holds its key. So copies
+    are thinned out where they are read, and a node that repeats itself can't swamp that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    thinned = stream.mapInArrow(thin_out, stream.schema)
     if lateness:
-        return watermarked(stream, lateness).dropDuplicatesWithinWatermark(list(keys))
-    return stream.dropDuplicates(list(keys))
+        return watermarked(thinned, lateness).dropDuplicatesWithinWatermark(keys)
+    return thinned.dropDuplicates(keys)
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

@@ -113,7 +113,7 @@ def test_equal_vectors_are_at_distance_zero_and_near_ties_go_to_the_first():
 
 def test_a_sketch_keeps_weight_mean_and_rare_points():
     points = np.vstack([np.ones((999, 4)), np.full((1, 4), 50.0)])
-    kept, weights = centres.condense([(points, np.ones(1000))], size=8, seed=0)
+    kept, weights = centres.condense([(points, np.ones(1000))], k=7, seed=0)
     assert sorted(zip(kept[:, 0], weights)) == [(1, 999), (50, 1)]
 
 

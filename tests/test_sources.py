@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from leafline import workspace
 from leafline.operators.small_tables import local_table
-from leafline.plans.crops.preparation import read_samples_csv
+from leafline.sources.crop_samples import import_samples_csv, read_samples_csv
 from leafline.sources.csv_files import read_csv, write_csv
 from leafline.sources.file_trees import read_files, write_files
 from leafline.sources.folders import Folder, build_once
@@ -34,6 +34,12 @@ def test_csv_with_a_wrong_header_is_refused(spark, tmp_path):
         read_samples_csv(spark, f"{tmp_path}/swapped.csv").collect()
 
 
+def test_an_imported_csv_must_have_the_columns_that_advice_needs(spark, tmp_path):
+    (tmp_path / "few.csv").write_text("label,soil_type,N\nrice,loam,7\n")
+    with pytest.raises(ValueError, match="growth_stage"):
+        import_samples_csv(spark, f"{tmp_path}/few.csv")
+
+
 def test_lines_are_parsed_as_strict_json(spark):
     # These lines are made up for the test; the later ones try to break out of the parser's frame.
     cases = {

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from leafline.domain import CONDITIONS, GROWING_LIMITS
+from leafline.domain import CONDITIONS, CROP_CATEGORIES, GROWING_LIMITS
 from leafline.operators.points import Points
 from leafline.plans import defining_sql
 from leafline.plans.catalogue import JOBS
@@ -19,7 +19,7 @@ from leafline.sources.tables import SCHEMAS, stream_table
 from leafline.sources.versioned import KeyedTable, VersionedTable
 from leafline.streaming import service
 from leafline.streaming.clusters import learn_centres
-from leafline.streaming.sensors import keep_latest_readings
+from leafline.streaming.sensors import keep_latest_readings, track_packet_loss
 from tests import brute_force
 from tests.support import (
     arrow_table,
@@ -142,6 +142,21 @@ def test_the_controller_keeps_all_state_when_its_join_ends_early(spark, odd_farm
     assert dict(result.select("tray_id", "error_sum").collect()) == {1: 1.0, 2: 1.0}
 
 
+def test_a_flood_of_copies_never_reaches_the_state(spark, odd_farm, tmp_path):
+    farm = LiveFarm(tmp_path, odd_farm, ["sensor_readings"])
+    farm.deliver("sensor_readings", [{"node_id": 1, "boot_no": 0, "seq": 7, "ts": at(0)}] * 25_000)
+    tracker = track_packet_loss(stream_table(spark, farm.data_dir, "sensor_readings"), farm.output)
+    query = tracker.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        operators = query.recentProgress[0].stateOperators
+    finally:
+        query.stop()
+    dropped = [operator.customMetrics.get("numDroppedDuplicateRows", 0) for operator in operators]
+    assert 0 < sum(dropped) < 5
+    assert tracker.result().first().received == 1
+
+
 def test_a_started_service_keeps_up_with_new_files(spark, odd_farm, tmp_path):
     farm = LiveFarm(tmp_path, odd_farm, ["sensor_readings"])
     for number in (2, 1):
@@ -188,6 +203,19 @@ def test_advice_follows_the_last_accepted_change(spark, training_farm, tmp_path)
         assert after[tray]["selected_crop"] == stored["selected_crop"]
 
 
+def test_advice_from_a_csv_with_other_columns_and_no_ids(spark, odd_farm, tmp_path):
+    header = "N,P,K,temperature,humidity,ph,Wind (km/h),label," + ",".join(CROP_CATEGORIES)
+    lines = [
+        f"{n + i},50,60,25,70,6.5,{i % 5 or ''},{crop},{i % 3},1,2"
+        for crop, n in (("rice", 30), ("maize", 140))
+        for i in range(20)
+    ]
+    (tmp_path / "samples.csv").write_text("\r\n".join([header, *lines]))
+    advice = streams.crop_advice_service(spark, odd_farm, samples_csv=f"{tmp_path}/samples.csv")
+    nitrogen = dict(advice.select("crop", "n").collect())
+    assert nitrogen["rice"] < 60 and nitrogen["maize"] > 130
+
+
 def test_live_frames_are_diagnosed_like_stored_results(spark, training_farm, tmp_path):
     farm = LiveFarm(tmp_path, training_farm, ["camera_frames"])
     result = by_key(farm.run_in_parts(spark, streams.live_diagnosis_service), "frame_id")
