@@ -7,9 +7,11 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from leafline.operators.batches import spread
 from leafline.sources.folders import Folder
 
 _MAX_ITERATIONS = 25
+_ROWS_WORTH_A_TASK = 8000
 
 
 @dataclass(frozen=True)
@@ -23,8 +25,9 @@ class SoftmaxClassifier:
     def fit(
         cls, rows: DataFrame, label: str, n_classes: int, penalty: float
     ) -> "SoftmaxClassifier":
-        """Learn ``label`` from the array ``features``, under an L2 ``penalty``."""
-        if rows.isEmpty():
+        """Learn ``label`` from the ``features`` of checkpointed rows, under an L2 ``penalty``."""
+        n_rows = rows.count()
+        if not n_rows:
             return cls(n_classes, None)
         regression = LogisticRegression(
             family="multinomial",
@@ -38,7 +41,8 @@ class SoftmaxClassifier:
             tol=1e-4,
             aggregationDepth=3,
         )
-        examples = rows.select(label, array_to_vector("features").alias("_vector"))
+        dealt = spread(rows, max_tasks=1 + n_rows // _ROWS_WORTH_A_TASK)
+        examples = dealt.select(label, array_to_vector("features").alias("_vector"))
         return cls(n_classes, regression.fit(examples))
 
     @classmethod

@@ -25,9 +25,9 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of only a few splits out to all cores, ahead of heavy work on every row."""
-    tasks = parallelism(rows.sparkSession)
+def spread(rows: DataFrame, max_tasks: float = math.inf) -> DataFrame:
+    """Deal a scan of only a few splits out to more tasks, ahead of heavy work on every row."""
+    tasks = min(parallelism(rows.sparkSession), max_tasks)
     return rows.repartition(tasks) if 2 * rows.rdd.getNumPartitions() <= tasks else rows
 
 

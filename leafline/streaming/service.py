@@ -37,7 +37,7 @@ class Service:
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         spark = self.stream.sparkSession
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with overridden(spark, _state_settings(spark)):
+        with overridden(spark, _stream_settings(spark)):
             return writer.foreachBatch(self.handle_batch).start(
                 checkpointLocation=f"{self.folder}/checkpoint"
             )
@@ -65,20 +65,20 @@ def first_deliveries(stream: DataFrame, keys: list[str], lateness: str | None) -
     return thinned.dropDuplicates(keys)
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """How a stream keeps its state, as far as the session leaves that open.
-
-    On a cluster state goes to RocksDB, because it can outgrow the heap. In local mode Hadoop
-    forks a process per file operation, so checkpoints use few files and plain renames.
-    """
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """A stream's settings, as far as the session leaves them open."""
+    # Batches join stored tables by tray, and a hot tray must be split even at a further shuffle.
+    defaults = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
     if runs_locally(spark):
-        defaults = {
+        # Hadoop forks a process per local file operation, so use few files and plain renames.
+        defaults |= {
             "spark.sql.streaming.checkpointFileManagerClass": _RENAMING_CHECKPOINTS,
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         }
     else:
-        defaults = {
+        # State can outgrow the heap.
+        defaults |= {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
