@@ -75,7 +75,7 @@ def _decode_batches(
 def _decode(path: str, content: bytes, handover: Folder, prepare: ImageStep | None) -> dict:
     if content.startswith(_JPEG_START):
         # The JVM would fill in the missing part of a cut-off JPEG without complaint.
-        if content.rfind(_JPEG_END) <= content.rfind(_JPEG_SCAN):
+        if not _reaches_its_end(content):
             return {"format": "jpeg", "problem": "cut off"}
         digest = hashlib.sha256(path.encode()).hexdigest()
         handover.write(f"{digest[:2]}/{digest}", content)
@@ -89,6 +89,15 @@ def _decode(path: str, content: bytes, handover: Folder, prepare: ImageStep | No
     return {"format": "png", "height": height, "width": width, "pixels": image.tobytes()}
 
 
+def _reaches_its_end(jpeg: bytes) -> bool:
+    """Whether the end marker follows the pixel data. Headers may hold thumbnails with their own."""
+    segment = 2
+    while segment < len(jpeg) and not jpeg.startswith(_JPEG_SCAN, segment):
+        is_padding = jpeg.startswith(b"\xff\xff", segment)
+        segment += 1 if is_padding else 2 + int.from_bytes(jpeg[segment + 2 : segment + 4])
+    return jpeg.find(_JPEG_END, segment) >= 0
+
+
 def _read_jpegs(spark: SparkSession, folder: str) -> DataFrame:
     images = spark.read.format("image").option("recursiveFileLookup", True).load(folder)
     grey_repeated = "unhex(regexp_replace(hex(data), '..', '$0$0$0'))"

@@ -52,7 +52,7 @@ class VersionedTable:
         self._commit(rows, _WHOLE, None, partition_by)
 
     def current_folders(self) -> list[str]:
-        """The folders that readers need. A retention policy may drop those of older versions."""
+        """The folders that make up the table now, for tools that read Parquet directly."""
         return [f"{self._path}/{commit.name}" for commit in self._current()]
 
     def _next_version(self) -> int:

@@ -36,8 +36,8 @@ PAYLOADS = (
 )
 
 
-def all_tables() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+def all_tables(seed: int = 7) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     return {
         "sensor_readings": _feed(rng, "reading_id", 120, _reading),
         "sensor_lines": _feed(rng, "line_id", 60, lambda rng: {"payload": rng.choice(PAYLOADS)}),

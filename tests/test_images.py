@@ -75,14 +75,16 @@ def test_decoding_writes_pixels_and_quarantines_the_rest(spark, tmp_path):
 def test_jpeg_content_is_decoded_whatever_its_name(spark, tmp_path):
     coloured = to_jpeg(spark, encode_png(np.full((9, 12, 3), (200, 120, 30))))
     grey = to_jpeg(spark, encode_png(np.full((4, 4, 1), 90), kind=0))
+    thumbnail = b"\xff\xe1" + (len(grey) + 2).to_bytes(2) + grey
+    from_camera = coloured[:20] + thumbnail + coloured[20:]
     # The last two are damaged on purpose.
     contents = {
         "a.jpg": coloured,
-        "copy.png": coloured,
+        "copy.png": from_camera + b"video \xff\xda trailer",
         "grey.jpeg": grey,
         "really_png.jpg": encode_png(RGB),
-        "cut.jpg": coloured[:-4],
-        "noise.jpg": b"\xff\xd8\xff\x00\xff\xd9",
+        "cut.jpg": from_camera[:-4],
+        "noise.jpg": b"\xff\xd8\xff\xda\x00\xff\xd9",
     }
     result = by_key(
         files.decode_jpeg_images(spark, farm_with(tmp_path, contents), str(tmp_path)), "path"
