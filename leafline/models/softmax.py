@@ -11,7 +11,7 @@ from leafline.operators.batches import spread
 from leafline.sources.folders import Folder
 
 _MAX_ITERATIONS = 25
-_ROWS_WORTH_A_TASK = 8000
+_ROWS_WORTH_A_TASK = 30_000
 
 
 @dataclass(frozen=True)
