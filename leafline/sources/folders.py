@@ -7,12 +7,13 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 # URI schemes that Hadoop and Arrow spell differently.
@@ -58,9 +59,24 @@ class Folder:
         """Create a subfolder or the folder itself."""
         self.storage.create_dir(self._locate(name))
 
+    def reading(self, name: str) -> NativeFile:
+        """Open a file as a stream."""
+        return self.storage.open_input_stream(self._locate(name), compression=None)
+
+    @contextmanager
+    def writing(self, name: str) -> Iterator[NativeFile]:
+        """Stream into a file of a new name, which appears once the block has ended well."""
+        target = self._locate(name)
+        parent = posixpath.dirname(target)
+        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+        self.storage.create_dir(parent)
+        with self.storage.open_output_stream(draft, compression=None) as sink:
+            yield sink
+        self.storage.move(draft, target)
+
     def read(self, name: str) -> bytes:
         """Read a whole file."""
-        with self.storage.open_input_stream(self._locate(name), compression=None) as source:
+        with self.reading(name) as source:
             return source.read()
 
     def write(self, name: str, content: bytes) -> None:
@@ -68,17 +84,11 @@ class Folder:
 
         A retried task finds its own bytes and carries on. Other content is never replaced.
         """
-        target = self._locate(name)
-        if self.exists(name):
-            if self.read(name) != content:
-                raise FileExistsError(target)
-            return
-        parent = posixpath.dirname(target)
-        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-        self.storage.create_dir(parent)
-        with self.storage.open_output_stream(draft, compression=None) as sink:
-            sink.write(content)
-        self.storage.move(draft, target)
+        if not self.exists(name):
+            with self.writing(name) as sink:
+                sink.write(content)
+        elif self.read(name) != content:
+            raise FileExistsError(self._locate(name))
 
     def read_json(self, name: str) -> Any:
         """Read one JSON document."""
