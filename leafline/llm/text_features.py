@@ -31,7 +31,9 @@ def text_features(text: bytes) -> np.ndarray:
     """The ``FEATURES`` of a whole UTF-8 text, each from 0 to 1.
 
     They are square roots of shares, so that a text which is junk only in part still stands out.
+    White space around the text doesn't count.
     """
+    text = text.strip()
     words = text.lower().split()
     lines = [line for line in text.splitlines() if line]
     n_words = max(len(words), 1)
