@@ -1,7 +1,6 @@
 """The mapping between measured values and normal scores that a column's quantile knots define."""
 
-from collections.abc import Callable
-from statistics import NormalDist
+import math
 
 import numpy as np
 
@@ -10,6 +9,11 @@ _DECIMALS = 9
 # Levels stay this far from 0 and 1, where the normal quantile is infinite.
 _LEVEL_MARGIN = 1e-7
 
+# The lower half of the standard normal distribution on a grid. Four Taylor terms from the nearest
+# point give the distribution function and its inverse to about 1e-12.
+_GRID = np.linspace(-9, 0, 9 * 1024 + 1)
+_LEVELS = np.array([math.erfc(-score / math.sqrt(2)) / 2 for score in _GRID])
+
 
 def to_scores(values: np.ndarray, knots: np.ndarray) -> np.ndarray:
     """Map finite values to the standard normal quantile of their level among the knots.
@@ -22,12 +26,12 @@ def to_scores(values: np.ndarray, knots: np.ndarray) -> np.ndarray:
     between = np.interp(values, knots, np.arange(len(knots)))
     levels = np.where(beyond > first, (first + beyond - 1) / 2, between) / max(len(knots) - 1, 1)
     levels = np.select([values <= knots[0], values >= knots[-1]], [0.0, 1.0], levels)
-    return _per_distinct(NormalDist().inv_cdf, np.clip(levels, _LEVEL_MARGIN, 1 - _LEVEL_MARGIN))
+    return _quantile(np.clip(levels, _LEVEL_MARGIN, 1 - _LEVEL_MARGIN))
 
 
 def from_scores(scores: np.ndarray, knots: np.ndarray) -> np.ndarray:
     """Map finite normal scores back to the units of the knots."""
-    return np.interp(_per_distinct(NormalDist().cdf, scores), np.linspace(0, 1, len(knots)), knots)
+    return np.interp(_level(scores), np.linspace(0, 1, len(knots)), knots)
 
 
 def _rounded(values: np.ndarray) -> np.ndarray:
@@ -36,7 +40,24 @@ def _rounded(values: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(rounded), rounded, values)
 
 
-def _per_distinct(function: Callable[[float], float], values: np.ndarray) -> np.ndarray:
-    """Apply a scalar function once per different value; sensor values repeat a lot."""
-    distinct, positions = np.unique(values, return_inverse=True)
-    return np.fromiter(map(function, distinct.tolist()), float, len(distinct))[positions]
+def _quantile(levels: np.ndarray) -> np.ndarray:
+    lower = np.minimum(levels, 1 - levels)
+    nearest = np.searchsorted(_LEVELS, lower)
+    z = _GRID[nearest]
+    t = (lower - _LEVELS[nearest]) / _density(z)
+    scores = z + t * (1 + t * (z / 2 + t * ((1 + 2 * z**2) / 6 + t * (7 + 6 * z**2) * z / 24)))
+    return np.where(levels > 0.5, -scores, scores)
+
+
+def _level(scores: np.ndarray) -> np.ndarray:
+    lower = np.maximum(-np.abs(scores), _GRID[0])
+    nearest = np.searchsorted(_GRID, lower)
+    z = _GRID[nearest]
+    h = lower - z
+    series = h * (1 + h * (-z / 2 + h * ((z**2 - 1) / 6 + h * (3 - z**2) * z / 24)))
+    levels = _LEVELS[nearest] + _density(z) * series
+    return np.where(scores > 0, 1 - levels, levels)
+
+
+def _density(scores: np.ndarray) -> np.ndarray:
+    return np.exp(-(scores**2) / 2) / math.sqrt(2 * math.pi)

@@ -21,3 +21,8 @@ def extension(path: str) -> str:
 def has_extension(path: str, extensions: Iterable[str] = IMAGE_EXTENSIONS) -> str:
     """True if the file name ends in one of the extensions, in any case; never null."""
     return f"coalesce(array_contains({text_array(extensions)}, {extension(path)}), false)"
+
+
+def stays_inside(path: str) -> str:
+    """True for a relative path without an empty, ``.`` or ``..`` segment."""
+    return f"NOT arrays_overlap(split({path}, '/'), array('', '.', '..'))"

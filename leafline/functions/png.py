@@ -10,7 +10,9 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 _GREY, _COLOUR, _PALETTE, _GREY_ALPHA, _COLOUR_ALPHA = 0, 2, 3, 4, 6
 _SAMPLES_PER_PIXEL = {_GREY: 1, _COLOUR: 3, _PALETTE: 1, _GREY_ALPHA: 2, _COLOUR_ALPHA: 4}
-_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+# The halves of the left and of the upper pixel that the filters None, Sub, Up and Average predict.
+_HALVES = np.array([(0, 0), (2, 0), (0, 2), (1, 1), (0, 0)], np.int16)
+_PAETH = 4
 
 # Scan passes as (first row, first column, row step, column step): plain and Adam7-interlaced.
 _PLAIN = ((0, 0, 1, 1),)
@@ -19,10 +21,11 @@ _ADAM7 = (
 )
 
 # A header that claims more would let a tiny file exhaust an executor's memory.
-_MAX_PIXELS = 1 << 28
+MAX_PIXELS = 1 << 28
+TOO_LARGE = "too large"
 
 
-def decode_png(content: bytes) -> np.ndarray:
+def decode_png(content: bytes, max_pixels: int = MAX_PIXELS) -> np.ndarray:
     """Decode to height x width x (blue, green, red); raise ValueError unless it is a whole PNG.
 
     Grey is repeated, a palette is looked up, alpha is dropped and colour profiles are ignored.
@@ -33,8 +36,10 @@ def decode_png(content: bytes) -> np.ndarray:
     width, height, depth, kind, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     if kind not in _SAMPLES_PER_PIXEL or depth not in (1, 2, 4, 8, 16):
         raise ValueError("unknown pixel format")
-    if not 0 < width * height <= _MAX_PIXELS:
+    if not width * height:
         raise ValueError("impossible image size")
+    if width * height > max_pixels:
+        raise ValueError(TOO_LARGE)
 
     samples = np.empty((height, width, _SAMPLES_PER_PIXEL[kind]), dtype=np.uint8)
     scanlines = _inflate(chunks[b"IDAT"], at_most=2 * samples.size + len(_ADAM7) * height)
@@ -88,37 +93,41 @@ def _fill(part: np.ndarray, scanlines: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _unfilter(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
-    """Undo the prediction that each line's first byte names."""
-    values = lines[:, 1:].copy()
-    above = np.zeros_like(values[0])
-    for method, line in zip(lines[:, 0].tolist(), values):
-        if method == _SUB:
-            line[:] = np.cumsum(line.reshape(-1, pixel_bytes), axis=0, dtype=np.uint8).ravel()
-        elif method == _UP:
-            line += above
-        elif method in (_AVERAGE, _PAETH):
-            line[:] = _unfilter_serially(method, line.tolist(), above.tolist(), pixel_bytes)
-        elif method != _NONE:
-            raise ValueError("unknown filter")
-        above = line
-    return values
-
-
-def _unfilter_serially(method: int, line: list, above: list, pixel_bytes: int) -> list:
-    done = [0] * pixel_bytes
-    for rest, up, corner in zip(line, above, done + above):
-        left = done[-pixel_bytes]
-        if method == _AVERAGE:
-            guess = (left + up) >> 1
-        else:
-            off_left, off_up = abs(up - corner), abs(left - corner)
-            off_corner = abs(left + up - 2 * corner)
-            if off_left <= off_up and off_left <= off_corner:
-                guess = left
-            else:
-                guess = up if off_up <= off_corner else corner
-        done.append((rest + guess) & 255)
-    return done[pixel_bytes:]
+    """Undo the prediction that each line's first byte names.
+
+    A pixel depends only on those to its left and above, so a whole anti-diagonal is done at once.
+    """
+    methods = lines[:, 0]
+    if methods.max() > _PAETH:
+        raise ValueError("unknown filter")
+    if not methods.any():
+        return lines[:, 1:]
+    planes = lines[:, 1:].reshape(-1, pixel_bytes).T.copy()
+    height, width = len(lines), planes.shape[1] // len(lines)
+    of_left, of_up = _HALVES[methods].T
+    is_paeth = methods == _PAETH
+    any_paeth, all_paeth = is_paeth.any(), is_paeth.all()
+    # The last two diagonals by row, below one row of zeros.
+    last, before = np.zeros((2, pixel_bytes, height + 1), np.int16)
+    for diagonal in range(height + width - 1):
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        rows, own = slice(top, bottom), slice(top + 1, bottom + 1)
+        left, up = last[:, own], last[:, rows]
+        guess = 0 if all_paeth else (of_left[rows] * left + of_up[rows] * up) >> 1
+        if any_paeth:
+            guess = guess + is_paeth[rows] * _paeth(left, up, before[:, rows])
+        pixels = planes[:, diagonal + top * (width - 1) :: max(width - 1, 1)][:, : bottom - top]
+        pixels[...] = before[:, own] = (pixels + guess) & 255
+        last, before = before, last
+    return planes.T.reshape(height, -1)
+
+
+def _paeth(left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    """The neighbour nearest to ``left + up - corner``."""
+    across, down = left - corner, up - corner
+    off_left, off_up, off_corner = np.abs(down), np.abs(across), np.abs(across + down)
+    step = down * (off_up <= off_corner)
+    return corner + step + (across - step) * (off_left <= np.minimum(off_up, off_corner))
 
 
 def _to_bgr(samples: np.ndarray, kind: int, depth: int, palette: bytearray) -> np.ndarray:

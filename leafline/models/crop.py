@@ -9,12 +9,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.domain import CONDITIONS, GROWING_LIMITS
 from leafline.functions.normal import from_scores, to_scores
-from leafline.functions.scalars import clip, double, text_array
+from leafline.functions.scalars import clip, double, exprs, text_array
 from leafline.functions.scores import argmax
 from leafline.models.preparation import Preparation
 from leafline.models.softmax import SoftmaxClassifier
@@ -28,8 +30,6 @@ from leafline.workspace import checkpoint
 _PENALTY = 1e-3
 # Numbers are capped at this normal score, so that an outlier can't outweigh all other evidence.
 _MAX_SCORE = 2.5
-# Categories beyond this many share one-hot slots, which bounds the size of the model.
-_MAX_SLOTS = 64
 _GRID_POINTS, _MAX_SWEEPS = 201, 50
 
 
@@ -143,23 +143,36 @@ class CropClassifier:
             terms = np.column_stack([np.clip(values, *usual), scores, scores**2])
             candidates.append(values)
             effects.append(terms @ own_weights)
-        fixed = intercepts + np.array(sample.features[: len(categorical)]) @ categorical
+        fixed = intercepts + sample.features.toArray()[: len(categorical)] @ categorical
         return np.array(candidates), np.array(effects), fixed
 
 
 def _design(preparation: Preparation, sizes: dict[str, int], rows: DataFrame) -> DataFrame:
-    """Prepare rows and widen their ``features`` to the regression's inputs."""
-    roles = preparation.roles
-    inputs = [
-        f"if(features[{position}] % {_MAX_SLOTS} = {slot}, 1D, 0D)"
-        for position, name in enumerate(roles.categories)
-        for slot in range(min(sizes.get(name, 0), _MAX_SLOTS))
-    ]
+    """Prepare rows and widen their ``features`` to the regression's input vector.
+
+    Every category has a slot of its own in a sparse one-hot part; an unseen one sets none.
+    """
+    roles, terms = preparation.roles, []
     for position, name in enumerate(roles.numbers, start=len(roles.categories)):
         _, usual = _knots_and_usual_range(preparation, name)
         score = clip(f"coalesce(features[{position}], 0)", double(-_MAX_SCORE), double(_MAX_SCORE))
-        inputs += [clip(f"coalesce({name}, 0)", *map(double, usual)), score, f"pow({score}, 2)"]
-    return preparation.transform(rows).withColumn("features", F.expr(f"array({', '.join(inputs)})"))
+        terms += [clip(f"coalesce({name}, 0)", *map(double, usual)), score, f"pow({score}, 2)"]
+    # With the sizes stated as metadata, Spark ML needs no pass over the rows to find them.
+    numeric = array_to_vector(F.array(*exprs(*terms)))
+    columns = {"_numeric": (numeric, {"num_attrs": len(terms)})}
+    for position, name in enumerate(roles.categories):
+        if size := sizes.get(name):
+            code = F.expr(f"coalesce(features[{position}], {size})")
+            columns[f"_code_{position}"] = code, {"type": "nominal", "num_vals": size + 1}
+    inputs = [value.alias(name, metadata={"ml_attr": of}) for name, (value, of) in columns.items()]
+    designed = preparation.transform(rows).select(*rows.columns, *inputs)
+    codes = list(columns)[1:]
+    slots = [f"{code}_slots" for code in codes]
+    if codes:
+        encoder = OneHotEncoder(inputCols=codes, outputCols=slots, dropLast=True)
+        designed = encoder.fit(designed).transform(designed)
+    assembler = VectorAssembler(inputCols=[*slots, "_numeric"], outputCol="features")
+    return assembler.transform(designed).select(*rows.columns, "features")
 
 
 def _knots_and_usual_range(preparation: Preparation, name: str) -> tuple[np.ndarray, np.ndarray]:

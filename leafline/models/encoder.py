@@ -11,7 +11,7 @@ from leafline.functions import tensors
 from leafline.functions.augment import CONTRASTIVE
 from leafline.models import network
 from leafline.models.network import Weights
-from leafline.models.training import Trainer
+from leafline.models.training import Trainer, starting_from, weights_of
 from leafline.operators.images import map_images, unpack
 from leafline.operators.small_tables import local_table
 from leafline.sources.folders import Folder
@@ -30,8 +30,8 @@ class Encoder:
 
     @staticmethod
     def prepare(image: np.ndarray) -> np.ndarray:
-        """Shrink a large image to a size at which even the smallest crop fills the input."""
-        return _at_most(image, 2 * network.SIDE)
+        """Bring an image to a size at which even the smallest crop fills the input."""
+        return tensors.to_bytes(tensors.resize(image, 2 * network.SIDE))
 
     @classmethod
     def pretrain(
@@ -56,13 +56,14 @@ class Encoder:
             return network.contrastive_gradients(weights, views, temperature)
 
         trainer = Trainer(images, "path", images.count(), objective, batch_size, seed)
-        weights = network.initial_weights(network.BACKBONE | network.PROJECTION, seed)
+        layers = network.BACKBONE | network.PROJECTION
+        progress = starting_from(network.initial_weights(layers, seed))
         curve = []
         for epoch in range(1, epochs + 1):
-            weights, mean_loss = trainer.epoch(weights, epoch, _LEARNING_RATE)
+            progress, mean_loss = trainer.epoch(progress, epoch, _LEARNING_RATE)
             curve.append((epoch, trainer.n_rows, mean_loss))
         log = local_table(images.sparkSession, "epoch int, n_images long, mean_loss double", curve)
-        return cls({name: weights[name] for name in network.BACKBONE}), log
+        return cls({name: weights_of(progress)[name] for name in network.BACKBONE}), log
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoder":
@@ -97,8 +98,8 @@ class OnnxEncoder:
 
     @staticmethod
     def prepare(image: np.ndarray) -> np.ndarray:
-        """Shrink a large image to the size of the input."""
-        return _at_most(image, tensors.INPUT_SIDE)
+        """Bring an image to the size of the input."""
+        return tensors.to_bytes(tensors.resize(image, tensors.INPUT_SIDE))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OnnxEncoder":
@@ -125,10 +126,6 @@ def load_encoder(spark: SparkSession, path: str) -> Encoder | OnnxEncoder:
     return (OnnxEncoder if path.endswith(".onnx") else Encoder).load(spark, path)
 
 
-def _at_most(image: np.ndarray, side: int) -> np.ndarray:
-    return tensors.to_bytes(tensors.resize(image, side)) if image.size > 3 * side**2 else image
-
-
 def _start_runtime(model: bytes):
     try:
         import onnxruntime

@@ -1,4 +1,4 @@
-"""Health classifiers on top of frozen image embeddings, with or without the tray's sensors."""
+"""Health classifiers on fixed features: frozen embeddings with or without sensors, or colours."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from leafline.domain import CONDITIONS, N_CLASSES
 from leafline.functions.scalars import double, exprs
-from leafline.functions.scores import argmax
+from leafline.functions.scores import argmax, is_class
 from leafline.functions.sensors import breach, valid_or_null
 from leafline.models.softmax import SoftmaxClassifier
 from leafline.operators.evaluation import accuracy_by_split
+from leafline.operators.images import IS_WHOLE_IMAGE, leaf_features
 from leafline.operators.points import Points
 from leafline.operators.scaling import PrincipalComponents
 from leafline.sources.folders import Folder
@@ -20,6 +21,7 @@ from leafline.workspace import checkpoint
 FUSED_SENSORS = (*CONDITIONS, "moisture")
 
 _N_COMPONENTS = 32
+_COLOUR_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -89,3 +91,37 @@ class EmbeddingClassifier:
         reduced = Points(rows).mapped(self.components).transformed("features")
         widened = F.expr(f"concat(features, array({', '.join(extras)}))")
         return reduced.withColumn("features", widened)
+
+
+@dataclass(frozen=True)
+class LeafColourClassifier:
+    """Softmax regression on the colours of a frame's leaves."""
+
+    classifier: SoftmaxClassifier
+
+    @classmethod
+    def fit(cls, frames: DataFrame) -> "LeafColourClassifier":
+        """Fit on the usable frames that have a ``health_class``."""
+        labelled = frames.where(is_class("health_class")).where(IS_WHOLE_IMAGE)
+        described = leaf_features(labelled, ["frame_id", "health_class"])
+        examples = checkpoint(described.dropDuplicates(["frame_id"]))
+        return cls(SoftmaxClassifier.fit(examples, "health_class", N_CLASSES, _COLOUR_PENALTY))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LeafColourClassifier":
+        """Load what ``save`` wrote."""
+        return cls(SoftmaxClassifier.load(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save into a folder."""
+        self.classifier.save(spark, path)
+
+    def score_frames(self, frames: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The seven ``probs`` of every frame, null for an unusable one."""
+        model = self.classifier.model
+        blank = f"array_repeat(0D, {model.numFeatures if model else 0})"
+        described = leaf_features(frames, keep).selectExpr(
+            *keep, "features IS NOT NULL AS is_usable", f"coalesce(features, {blank}) AS features"
+        )
+        scored = self.classifier.predict(described)
+        return scored.selectExpr(*keep, "if(is_usable, probs, NULL) AS probs")

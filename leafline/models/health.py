@@ -7,12 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from leafline.domain import BATCH_SIZE, SEED
+from leafline.domain import BATCH_SIZE, CLASS_FOLDERS, SEED
 from leafline.functions import colour, masks, tensors
 from leafline.models import network
 from leafline.models.encoder import Encoder
 from leafline.models.network import Weights
-from leafline.models.training import Trainer
+from leafline.models.training import Trainer, starting_from, weights_of
 from leafline.operators.batches import in_slices, tree_aggregate
 from leafline.operators.images import map_images, unpack
 from leafline.operators.small_tables import local_table
@@ -20,9 +20,11 @@ from leafline.sources.folders import Folder
 from leafline.workspace import checkpoint
 
 HEALTH_EPOCHS = 20
-MAX_CLASSES = 1000
+FROZEN_EPOCHS = 2
+MAX_CLASSES_SETTING = "spark.leafline.maxClasses"
 
-_LEARNING_RATE = 3e-3
+_MAX_CLASSES = 1000
+_LEARNING_RATE = 6e-3
 _SCORING_BATCH = 256
 
 
@@ -34,9 +36,10 @@ def leaf_thumbnail(image: np.ndarray) -> np.ndarray:
 
 def class_sizes(labelled: DataFrame) -> dict[str, int]:
     """The number of images per ``class_name``. Each class is an output of the network."""
-    sizes = dict(labelled.groupBy("class_name").count().limit(MAX_CLASSES + 1).collect())
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} class folders")
+    most = int(labelled.sparkSession.conf.get(MAX_CLASSES_SETTING, str(_MAX_CLASSES)))
+    sizes = dict(labelled.groupBy("class_name").count().limit(most + 1).collect())
+    if len(sizes) > most:
+        raise ValueError(f"more than {most} class folders; see {MAX_CLASSES_SETTING}")
     return sizes
 
 
@@ -63,16 +66,33 @@ class HealthNetwork:
         Folder.at(spark, path).write_arrays(f"epoch-{epoch:05d}.npz", arrays)
 
     def predict(self, thumbnails: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``predicted_class``, by name, and its ``confidence`` for each ``leaf_thumbnail``."""
+        """``probs``, ``predicted_class`` by name and ``confidence`` for each ``leaf_thumbnail``."""
         names, weights = self.class_names, self.weights
 
         def describe(image: np.ndarray) -> tuple:
             if not names:
-                return None, None
+                return [], None, None
             (probs,) = network.class_probabilities(weights, image[None])
-            return names[probs.argmax()], probs.max()
+            return probs, names[probs.argmax()], probs.max()
 
-        return map_images(thumbnails, keep, "predicted_class string, confidence double", describe)
+        added = "probs array<double>, predicted_class string, confidence double"
+        return map_images(thumbnails, keep, added, describe)
+
+    def score_frames(self, frames: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``probs`` of the seven health classes for every raw frame, null for an unusable one.
+
+        Classes are matched by name, and one that the network never saw gets 0.
+        """
+        names, weights = list(self.class_names), self.weights
+        if not names or set(names) - set(CLASS_FOLDERS):
+            raise ValueError(f"the network's classes aren't health classes: {names}")
+
+        def describe(image: np.ndarray) -> tuple:
+            (probs,) = network.class_probabilities(weights, leaf_thumbnail(image)[None])
+            by_name = dict(zip(names, probs))
+            return ([by_name.get(name, 0.0) for name in CLASS_FOLDERS],)
+
+        return map_images(frames, keep, "probs array<double>", describe)
 
     def accuracy(self, labelled: DataFrame) -> float:
         """The share of thumbnails whose ``class_name`` is predicted; 0 without any."""
@@ -107,7 +127,7 @@ def train_network(
     Returns a table of ``epoch``, ``mean_loss``, ``val_accuracy`` and ``saved``.
     """
     spark = examples.sparkSession
-    if Folder.at(spark, model_path).entries():
+    if any(Folder.at(spark, model_path).entries()):
         raise FileExistsError(f"the model folder isn't empty: {model_path}")
     train, val = examples.where("split = 'train'"), checkpoint(examples.where("split = 'val'"))
     sizes = class_sizes(train)
@@ -125,12 +145,12 @@ def train_network(
     trainer = Trainer(train, "path", sum(sizes.values()), objective, batch_size, seed)
     weights = network.initial_weights(network.BACKBONE | network.health_heads(len(codes)), seed)
     weights |= backbone.weights if backbone else {}
-    curve, best = [], -1.0
+    progress, curve, best = starting_from(weights), [], -1.0
     for epoch in range(1, epochs + 1):
         frozen = network.BACKBONE if epoch <= frozen_epochs else ()
         rate = _LEARNING_RATE * (epochs + 1 - epoch) / epochs
-        weights, mean_loss = trainer.epoch(weights, epoch, rate, frozen)
-        candidate = HealthNetwork(list(codes), weights)
+        progress, mean_loss = trainer.epoch(progress, epoch, rate, frozen)
+        candidate = HealthNetwork(list(codes), weights_of(progress))
         accuracy = candidate.accuracy(val)
         curve.append((epoch, mean_loss, accuracy, accuracy > best))
         if accuracy > best:

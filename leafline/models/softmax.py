@@ -1,29 +1,40 @@
-"""Spark ML's multinomial logistic regression over an array column."""
+"""Spark ML's multinomial logistic regression over a column of arrays or vectors."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import ArrayType
 
 from leafline.operators.batches import spread
 from leafline.sources.folders import Folder
 
-_MAX_ITERATIONS = 25
+MAX_ITERATIONS = 1000
 _ROWS_WORTH_A_TASK = 30_000
 
 
 @dataclass(frozen=True)
 class SoftmaxClassifier:
-    """Gives ``n_classes`` probabilities, also if training saw only some classes or no rows."""
+    """Gives ``n_classes`` probabilities, also if training saw only some classes or no rows.
+
+    ``converged`` is false if the fit ran out of iterations before it met its tolerance.
+    """
 
     n_classes: int
     model: LogisticRegressionModel | None
+    converged: bool = True
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, label: str, n_classes: int, penalty: float
+        cls,
+        rows: DataFrame,
+        label: str,
+        n_classes: int,
+        penalty: float,
+        max_iterations: int = MAX_ITERATIONS,
     ) -> "SoftmaxClassifier":
         """Learn ``label`` from the ``features`` of checkpointed rows, under an L2 ``penalty``."""
         n_rows = rows.count()
@@ -37,35 +48,38 @@ class SoftmaxClassifier:
             predictionCol="",
             rawPredictionCol="",
             regParam=penalty,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=max_iterations,
             tol=1e-4,
             aggregationDepth=3,
         )
         dealt = spread(rows, max_tasks=1 + n_rows // _ROWS_WORTH_A_TASK)
-        examples = dealt.select(label, array_to_vector("features").alias("_vector"))
-        return cls(n_classes, regression.fit(examples))
+        model = regression.fit(dealt.select(label, _vector(dealt).alias("_vector")))
+        converged = model.summary.totalIterations < max_iterations
+        if not converged:
+            logging.getLogger(__name__).warning("no convergence in %d iterations", max_iterations)
+        return cls(n_classes, model, converged)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SoftmaxClassifier":
         """Load what ``save`` wrote."""
         facts = Folder.at(spark, path).read_json("classifier.json")
         model = LogisticRegressionModel.load(f"{path}/regression") if facts["fitted"] else None
-        return cls(facts["n_classes"], model)
+        return cls(facts["n_classes"], model, facts["converged"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save into a folder."""
         if self.model is not None:
             self.model.save(f"{path}/regression")
         facts = {"n_classes": self.n_classes, "fitted": self.model is not None}
-        Folder.at(spark, path).write_json("classifier.json", facts)
+        Folder.at(spark, path).write_json("classifier.json", facts | {"converged": self.converged})
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace the array ``features``, which must not be null, by the array ``probs``."""
+        """Replace ``features``, which must not be null, by the array ``probs``."""
         others = rows.drop("features").columns
         if self.model is None:
             uniform = f"array_repeat(1D / {max(self.n_classes, 1)}, {self.n_classes})"
             return rows.selectExpr(*others, f"{uniform} AS probs")
-        scored = self.model.transform(rows.withColumn("_vector", array_to_vector("features")))
+        scored = self.model.transform(rows.withColumn("_vector", _vector(rows)))
         padding = f"array_repeat(0D, {self.n_classes - self.model.numClasses})"
         return scored.withColumn("probs", vector_to_array("_probabilities")).selectExpr(
             *others, f"concat(probs, {padding}) AS probs"
@@ -75,3 +89,8 @@ class SoftmaxClassifier:
         """A fitted model's weights, as features x classes, and its intercepts."""
         intercepts = np.nan_to_num(self.model.interceptVector.toArray())
         return self.model.coefficientMatrix.toArray().T, intercepts
+
+
+def _vector(rows: DataFrame) -> Column:
+    is_array = isinstance(rows.schema["features"].dataType, ArrayType)
+    return array_to_vector("features") if is_array else rows["features"]

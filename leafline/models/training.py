@@ -1,8 +1,9 @@
-"""Data-parallel training by local steps and model averaging.
+"""Data-parallel training by local steps and averaging.
 
-An epoch shuffles all rows into shards. Each shard's task takes the current weights through its
-own mini-batches, and the results are averaged. The shuffle and all random draws follow from row
-identities and the epoch, so a task that is lost and run again learns exactly the same.
+An epoch deals the rows into a stated number of shards by a hash of their identity. Each shard's
+task takes the optimiser through its own mini-batches, and Spark averages the results. Nothing
+depends on the cores, the partitioning or the size of the input, and a task that is lost and run
+again learns exactly the same.
 """
 
 import math
@@ -17,18 +18,35 @@ from leafline.domain import BATCH_SIZE, SEED
 from leafline.functions.scalars import random_key
 from leafline.models.network import Weights
 from leafline.operators.batches import in_slices, tree_aggregate
-from leafline.session import parallelism
+
+SHARDS_SETTING = "spark.leafline.trainingShards"
+_SHARDS = 4
+_FAST, _SLOW = 0.9, 0.999
 
 # The loss and gradients of one mini-batch.
 Objective = Callable[[Weights, pa.RecordBatch, np.random.Generator], tuple[float, Weights]]
+# Per layer, a stack of its weights and Adam's running means of the gradient and its square,
+# together with the number of steps that the layer has taken.
+Progress = dict[str, tuple[np.ndarray, float]]
+
+
+def starting_from(weights: Weights) -> Progress:
+    """The state of a training that has taken no step yet."""
+    return {name: (np.stack([w, 0 * w, 0 * w]), 0.0) for name, w in weights.items()}
+
+
+def weights_of(progress: Progress) -> Weights:
+    """The weights that a training has reached."""
+    return {name: stack[0] for name, (stack, _) in progress.items()}
 
 
 @dataclass(frozen=True)
 class Trainer:
     """Trains on ``rows``, which are read once per epoch or more and should be checkpointed.
 
-    Shards below ``min_shard_rows`` would take too few steps. Shards above ``max_shard_rows`` would
-    drift too far apart to be averaged, so a larger epoch is taken in several lots.
+    Like the batch size, the number of shards is part of the recipe; ``SHARDS_SETTING`` states it.
+    Shards above ``max_shard_rows`` would drift too far apart to be averaged, so a larger epoch is
+    taken in several lots.
     """
 
     rows: DataFrame
@@ -37,77 +55,64 @@ class Trainer:
     objective: Objective
     batch_size: int = BATCH_SIZE
     seed: int = SEED
-    min_shard_rows: int = 256
     max_shard_rows: int = 16_384
 
     def epoch(
-        self, weights: Weights, number: int, learning_rate: float, frozen: Collection[str] = ()
-    ) -> tuple[Weights, float]:
-        """Learn from every row once. Returns the new weights and the mean of the batch losses."""
-        tasks = parallelism(self.rows.sparkSession)
-        n_shards = max(1, min(tasks, self.n_rows // self.min_shard_rows))
+        self, progress: Progress, number: int, learning_rate: float, frozen: Collection[str] = ()
+    ) -> tuple[Progress, float]:
+        """Learn from every row once. Also returns the mean of the batch losses."""
+        n_shards = int(self.rows.sparkSession.conf.get(SHARDS_SETTING, str(_SHARDS)))
         n_lots = math.ceil(self.n_rows / (n_shards * self.max_shard_rows))
+        # Averaging acts like a larger batch, which calls for longer steps.
+        rate = learning_rate * math.sqrt(n_shards)
         draw = random_key(f"{number}, {self.identity}", self.seed)
-        drawn = self.rows.selectExpr("*", f"{draw} AS _draw")
+        shard = f"int(pmod(xxhash64({draw}), {n_shards})) AS _shard"
+        drawn = self.rows.selectExpr("*", f"{draw} AS _draw", shard)
 
         total_batches, total_loss = 0, 0.0
         for lot in range(n_lots):
             shards = (
                 drawn.where(f"pmod(_draw, {n_lots}) = {lot}")
-                .repartition(n_shards, "_draw")
+                .repartitionById(n_shards, "_shard")
                 .sortWithinPartitions("_draw")
             )
-            learn = _local_steps(self.objective, weights, self.batch_size, learning_rate, frozen)
+            learn = _local_steps(self.objective, progress, self.batch_size, rate, frozen)
             if outcome := tree_aggregate(shards, n_shards, learn):
                 n_batches, loss, weighted = outcome
-                weights = {name: total / n_batches for name, total in weighted.items()}
+                progress = _scaled(weighted, 1 / n_batches)
                 total_batches, total_loss = total_batches + n_batches, total_loss + loss
-        return weights, total_loss / max(total_batches, 1)
+        return progress, total_loss / max(total_batches, 1)
 
 
-class Adam:
-    """The Adam optimiser (Kingma and Ba, 2015), with gradients clipped to a total length of 1."""
+def _local_steps(
+    objective: Objective, start: Progress, batch_size: int, rate: float, frozen: Collection[str]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, float, Progress]]]:
+    """A shard's task. It reports its batches, their summed loss, and its progress times batches."""
 
-    _DECAYS = (0.9, 0.999)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, float, Progress]]:
+        progress, losses = _scaled(start, 1), []
+        for batch in in_slices(batches, batch_size):
+            rng = np.random.default_rng(batch["_draw"][0].as_py() % 2**64)
+            loss, gradients = objective(weights_of(progress), batch, rng)
+            _adam_step(progress, {n: g for n, g in gradients.items() if n not in frozen}, rate)
+            losses.append(loss)
+        if losses:
+            yield len(losses), sum(losses), _scaled(progress, len(losses))
 
-    def __init__(self, weights: Weights, learning_rate: float) -> None:
-        self.weights = {name: matrix.copy() for name, matrix in weights.items()}
-        self.steps = 0
-        self._learning_rate = learning_rate
-        self._means = {name: np.zeros_like(matrix) for name, matrix in weights.items()}
-        self._squares = {name: np.zeros_like(matrix) for name, matrix in weights.items()}
+    return learn
 
-    def step(self, gradients: Weights) -> None:
-        """Move the layers that have a gradient."""
-        self.steps += 1
-        fast, slow = self._DECAYS
-        rate = self._learning_rate * math.sqrt(1 - slow**self.steps) / (1 - fast**self.steps)
-        length = math.sqrt(sum(float(np.vdot(slope, slope)) for slope in gradients.values()))
-        for name, slope in gradients.items():
-            slope = slope / max(length, 1)
-            mean, square = self._means[name], self._squares[name]
-            mean += (1 - fast) * (slope - mean)
-            square += (1 - slow) * (slope * slope - square)
-            self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
 
+def _adam_step(progress: Progress, gradients: Weights, rate: float) -> None:
+    """A step of Adam (Kingma and Ba, 2015), with gradients clipped to a total length of 1."""
+    length = math.sqrt(sum(float(np.vdot(slope, slope)) for slope in gradients.values()))
+    for name, slope in gradients.items():
+        stack, steps = progress[name] = progress[name][0], progress[name][1] + 1
+        (weights, mean, square), slope = stack, slope / max(length, 1)
+        mean += (1 - _FAST) * (slope - mean)
+        square += (1 - _SLOW) * (slope * slope - square)
+        unbiased = math.sqrt(1 - _SLOW**steps) / (1 - _FAST**steps)
+        weights -= rate * unbiased * mean / (np.sqrt(square) + 1e-8)
 
-def _local_steps(
-    objective: Objective,
-    weights: Weights,
-    batch_size: int,
-    learning_rate: float,
-    frozen: Collection[str],
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, float, Weights]]]:
-    """A shard's task. It reports its batches, their summed loss, and its weights times batches."""
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, float, Weights]]:
-        optimiser, total_loss = Adam(weights, learning_rate), 0.0
-        for batch in in_slices(batches, batch_size):
-            rng = np.random.default_rng(batch["_draw"][0].as_py() % 2**64)
-            loss, gradients = objective(optimiser.weights, batch, rng)
-            optimiser.step({name: gradients[name] for name in gradients if name not in frozen})
-            total_loss += loss
-        if steps := optimiser.steps:
-            yield steps, total_loss, {name: steps * w for name, w in optimiser.weights.items()}
 
-    return learn
+def _scaled(progress: Progress, factor: float) -> Progress:
+    return {name: (stack * factor, steps * factor) for name, (stack, steps) in progress.items()}

@@ -1,5 +1,6 @@
 """The centres of given clusters, and the assignment of points to them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,8 @@ from leafline.operators.batches import add
 from leafline.operators.points import Points
 
 # Centres are sent to every task. People name clusters by hand, so more means a wrong column.
-MAX_CLUSTERS = 10_000
+MAX_CLUSTERS_SETTING = "spark.leafline.maxClusters"
+_MAX_CLUSTERS = 10_000
 
 # Size, sum and sum of squared lengths by cluster id.
 _Totals = dict[int, tuple[int, np.ndarray, float]]
@@ -34,7 +36,7 @@ class Clusters:
     @classmethod
     def of(cls, members: Points, cluster: str = "cluster_id") -> "Clusters":
         """Summarise, in one pass, points whose ``cluster`` column is never null."""
-        return cls._from_totals(members.aggregate(_totals, _merge_totals, [cluster]))
+        return cls._from_totals(members.aggregate(_totals, _merger(members), [cluster]))
 
     @classmethod
     def _from_totals(cls, totals: _Totals | None) -> "Clusters":
@@ -88,7 +90,7 @@ class Clusters:
         def summarise(vectors: np.ndarray) -> _Totals:
             return _totals(vectors, self.nearest_to(vectors)[0])
 
-        return self._from_totals(points.aggregate(summarise, _merge_totals))
+        return self._from_totals(points.aggregate(summarise, _merger(points)))
 
 
 def most_typical(members: Points, identity: str, places: int) -> DataFrame:
@@ -115,8 +117,13 @@ def _totals(vectors: np.ndarray, cluster_ids: np.ndarray) -> _Totals:
     return dict(zip(ids.tolist(), zip(sizes, sums, np.bincount(members, squared_lengths(vectors)))))
 
 
-def _merge_totals(left: _Totals, right: _Totals) -> _Totals:
-    totals = add(left, right)
-    if len(totals) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} different cluster ids")
-    return totals
+def _merger(points: Points) -> Callable[[_Totals, _Totals], _Totals]:
+    most = int(points.rows.sparkSession.conf.get(MAX_CLUSTERS_SETTING, str(_MAX_CLUSTERS)))
+
+    def merge(left: _Totals, right: _Totals) -> _Totals:
+        totals = add(left, right)
+        if len(totals) > most:
+            raise ValueError(f"more than {most} different cluster ids; see {MAX_CLUSTERS_SETTING}")
+        return totals
+
+    return merge

@@ -9,14 +9,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from leafline.domain import CONDITIONS, N_CLASSES
-from leafline.functions.scalars import double
+from leafline.domain import CONDITIONS, HEALTH_CLASSES, N_CLASSES
+from leafline.functions.scalars import double, exprs, ratio, seconds_between, text_array
 from leafline.functions.scores import has_finite_values, leading_class, per_class
 from leafline.functions.sensors import breach, valid_or_null
 from leafline.operators.asof import asof_join
+from leafline.operators.small_tables import local_table
+from leafline.workspace import checkpoint
 
 VISION_WEIGHT, SENSOR_WEIGHT = 0.7, 0.3
 MAX_READING_AGE_SECONDS = 60
+SOURCES = ("vision", "sensor", "fused")
 
 
 def usable_results(results: DataFrame) -> DataFrame:
@@ -88,3 +91,65 @@ def diagnose(rows: DataFrame, probs: str = "probs") -> DataFrame:
         .selectExpr("* EXCEPT (n_breaches, gate)", f"{scores} AS scores")
         .selectExpr("*", f"{leading_class('scores')} AS class_id")
     )
+
+
+def diagnosis_documents(evidence: DataFrame) -> DataFrame:
+    """Each tray's ``document``, a struct of its ``current`` and its ``camera`` diagnosis.
+
+    ``evidence`` has the tray's last ``result``, the reading to be ``fused`` with it, and its last
+    ``reading``. That reading alone gives the current diagnosis while the camera is out.
+    """
+
+    def judged(rows: DataFrame, probs: str, reading: str, ts: str, name: str) -> DataFrame:
+        members = (
+            f"unix_micros({ts}) AS ts, mode, scores, "
+            f"get({text_array(HEALTH_CLASSES)}, class_id) AS class_name, "
+            "get(scores, class_id) AS confidence"
+        )
+        diagnosed = diagnose(rows.selectExpr("*", f"{probs} AS probs", f"{reading}.*"))
+        return diagnosed.selectExpr(*rows.columns, f"nvl2({ts}, struct({members}), NULL) AS {name}")
+
+    seen = judged(evidence, "result.probs", "fused", "result.ts", "camera")
+    both = judged(seen, "CAST(NULL AS array<double>)", "reading", "reading.ts", "sensors")
+    is_out = f"{seconds_between('result.ts', 'reading.ts')} > {MAX_READING_AGE_SECONDS}"
+    current = f"if(result IS NULL OR {is_out}, sensors, camera) AS current"
+    return both.selectExpr("tray_id", f"struct({current}, camera) AS document")
+
+
+def compare_sources(inspections: DataFrame, results: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per source and class, how well the diagnoses agree with an inspector's ``health_class``.
+
+    An inspection, identified by its ``image_path``, counts if its tray has a usable result in the
+    minute before it, and that result a reading.
+    """
+    lookup, usable = {"result": "struct(result_id, ts, probs)"}, usable_results(results)
+    matched = asof_join(
+        inspections, "image_path", usable, "result_id", lookup, MAX_READING_AGE_SECONDS
+    ).where("result IS NOT NULL")
+    seen = checkpoint(matched.select("image_path", "tray_id", "health_class", "result.*"))
+    paired = with_recent_reading(seen, "image_path", readings).where("reading_id IS NOT NULL")
+    views = paired.selectExpr("*", f"explode({text_array(SOURCES)}) AS source").selectExpr(
+        "source",
+        "health_class",
+        "if(source = 'sensor', NULL, probs) AS probs",
+        *(f"if(source = 'vision', NULL, {name}) AS {name}" for name in ("reading_id", *CONDITIONS)),
+    )
+    counts = ("support", "n_predicted", "hits")
+    votes = diagnose(views).selectExpr(
+        "source", "stack(2, health_class, 1, 0, int(class_id = health_class), class_id, 0, 1, 0)"
+    )
+    nothing = [(source, class_id, 0, 0, 0) for source in SOURCES for class_id in range(N_CLASSES)]
+    schema = "source string, class_id int, support int, n_predicted int, hits int"
+    overall = (f"sum({name}) OVER (PARTITION BY source)" for name in ("hits", "support"))
+    return (
+        local_table(inspections.sparkSession, schema, nothing)
+        .union(votes)
+        .groupBy("source", "class_id")
+        .agg(*exprs(*(f"sum({name}) AS {name}" for name in counts)))
+        .selectExpr(
+            "*",
+            f"{ratio('hits', 'n_predicted')} AS precision",
+            f"{ratio('hits', 'support')} AS recall",
+            f"{ratio(*overall)} AS accuracy",
+        )
+    )

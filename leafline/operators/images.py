@@ -168,12 +168,11 @@ def colour_features(images: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def leaf_features(images: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``features`` for a classifier: the colours of the leaf pixels alone, after balancing."""
+    """``features`` for a classifier: the colours of the pixels that ``segment`` keeps."""
 
     def describe(image: np.ndarray) -> tuple:
-        balanced = colour.grey_world(image)
-        mask = masks.leaf_mask(balanced)
-        leaf = balanced[mask] if mask.any() else np.zeros((1, 3), np.uint8)
+        mask = masks.leaf_mask(colour.grey_world(image)) & image.any(axis=2)
+        leaf = image[mask] if mask.any() else np.zeros((1, 3), np.uint8)
         hue, saturation, value = colour.to_hsv(leaf)
         parts = (
             [mask.mean()],

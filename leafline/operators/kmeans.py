@@ -2,11 +2,12 @@
 
 Spark ML fits one start at a time, so the best of ten costs ten times the passes. Here a first
 pass condenses all points into a small weighted sketch, on which every start is warmed up. Each
-further pass is one Lloyd step of all starts that are still moving and can still win.
+further pass is one Lloyd step of all starts that are still moving, until every one rests.
 """
 
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 import numpy as np
@@ -21,19 +22,21 @@ T = TypeVar("T")
 
 N_STARTS = 10
 
-_MAX_PASSES = 100
-# A start is given up once this many more steps like its last couldn't catch up with the best.
-_HOPELESS_STEPS = 10
+MAX_PASSES = 300
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """A partition of points by the nearest of ``centres``, with its clusters' sizes and means."""
+    """A partition of points by the nearest of ``centres``, with its clusters' sizes and means.
+
+    ``converged`` is false if the passes ran out while any start was still moving.
+    """
 
     centres: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
     within_ss: float
+    converged: bool = True
 
     @property
     def gain(self) -> float:
@@ -65,18 +68,24 @@ def from_sketch(points: Points, k: int, seed: int, finish: Callable[[Sketch], T]
     )
 
 
-def kmeans(points: Points, k: int, n_starts: int = N_STARTS, seed: int = SEED) -> Clustering:
+def kmeans(
+    points: Points, k: int, n_starts: int = N_STARTS, seed: int = SEED, max_passes: int = MAX_PASSES
+) -> Clustering:
     """The best of several starts. With fewer than ``k`` different points, each is a cluster."""
     starts = from_sketch(
         points, k, seed, lambda sketch: starting_centres(sketch, k, n_starts, seed)
     )
     if starts is None:
         return Clustering(np.empty((0, 0)), np.empty(0, int), np.empty((0, 0)), 0.0)
-    return _best_clusterings(points, {k: starts}, tolerance=1e-4)[k]
+    return _best_clusterings(points, {k: starts}, 1e-4, max_passes)[k]
 
 
 def sweep(
-    points: Points, counts: Sequence[int], n_starts: int = N_STARTS, seed: int = SEED
+    points: Points,
+    counts: Sequence[int],
+    n_starts: int = N_STARTS,
+    seed: int = SEED,
+    max_passes: int = MAX_PASSES,
 ) -> dict[int, Clustering]:
     """The best clustering for each of the counts that is below the number of different points."""
 
@@ -85,16 +94,16 @@ def sweep(
         return {k: starting_centres(sketch, k, n_starts, seed) for k in supported}
 
     starts = from_sketch(points, max(counts), seed, all_starts)
-    return _best_clusterings(points, starts or {}, tolerance=1e-3)
+    return _best_clusterings(points, starts or {}, 1e-3, max_passes)
 
 
 def _best_clusterings(
-    points: Points, starts_by_count: dict[int, list[np.ndarray]], tolerance: float
+    points: Points, starts_by_count: dict[int, list[np.ndarray]], tolerance: float, max_passes: int
 ) -> dict[int, Clustering]:
-    """Step every start until it gains less than ``tolerance`` of its cost or can't win any more."""
+    """Step every start until it gains less than ``tolerance`` of its cost."""
     moving = [(k, start) for k, starts in starts_by_count.items() for start in starts]
     best: dict[int, Clustering] = {}
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         if not moving:
             break
         wanted, starts = zip(*moving)
@@ -106,8 +115,10 @@ def _best_clusterings(
             (k, clustering.means)
             for k, clustering in stepped
             if clustering.gain > tolerance * clustering.within_ss > 0
-            and clustering.within_ss - _HOPELESS_STEPS * clustering.gain < best[k].within_ss
         ]
+    for k in dict(moving):
+        logging.getLogger(__name__).warning("%d clusters still move after %d passes", k, max_passes)
+        best[k] = replace(best[k], converged=False)
     return best
 
 

@@ -109,6 +109,12 @@ class OrderedGroups:
         """Whether any group was large enough to be cut."""
         return self._cuts is not None
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_slice`` within its group, and whether that group ``_is_cut``."""
+        if self._cuts is None:
+            return rows.selectExpr("*", "false AS _is_cut", "0 AS _slice")
+        return self._with_slices(rows, self._cuts).drop("_group", "_position")
+
     def scan(
         self,
         rows: DataFrame,

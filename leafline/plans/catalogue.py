@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from leafline.plans.clusters import classifiers, clustering, embeddings, labelling, quality
 from leafline.plans.crops import modelling, preparation
 from leafline.plans.frames import processing
-from leafline.plans.images import files, networks
+from leafline.plans.images import files, networks, self_supervised
 from leafline.plans.runs import logs, scores
 from leafline.plans.sensors import control, feeds, fusion
 from leafline.plans.services import streams
@@ -23,7 +23,9 @@ _JOBS = (
     fusion.sensor_gate_scores,
     fusion.asof_sensor_state,
     fusion.fuse_diagnoses,
+    fusion.evaluate_sensor_fusion,
     control.pi_control_history,
+    control.relay_commands,
     control.actuator_duty_cycles,
     control.crop_tracking_error,
     states.bootstrap_tray_states,
@@ -65,12 +67,15 @@ _JOBS = (
     files.augment_image_views,
     networks.pseudo_label_folder,
     networks.train_health_from_folders,
+    networks.diagnose_images,
     networks.classify_folder,
     networks.pseudo_label_images,
     networks.train_health_classifier,
     networks.contrastive_pretraining,
     networks.extract_network_embeddings,
     networks.finetune_image_network,
+    self_supervised.self_supervised_health_model,
+    self_supervised.health_model_from_folder,
     embeddings.embedding_scaler_stats,
     embeddings.standardise_embeddings,
     embeddings.pca_explained_variance,
@@ -91,6 +96,8 @@ _JOBS = (
     labelling.cluster_distribution_report,
     labelling.cluster_review_sheet,
     labelling.export_cluster_folders,
+    labelling.name_clusters,
+    labelling.apply_cluster_names,
     labelling.build_labelled_dataset,
     labelling.export_dataset_folders,
     classifiers.train_fusion_classifier,
@@ -113,8 +120,10 @@ _JOBS = (
     streams.stream_selection_changes,
     streams.stream_setpoint_lookup,
     streams.crop_advice_service,
+    streams.closed_loop_control,
     streams.stream_diagnosis_windows,
     streams.live_diagnosis_service,
+    streams.publish_diagnosis_documents,
     streams.stream_minibatch_clusters,
 )
 

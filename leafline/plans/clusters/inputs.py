@@ -24,11 +24,13 @@ def reviewed_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_cluster_per_image(read_table(spark, data_dir, "cluster_assignments"))
 
 
-def reviewed_members(spark: SparkSession, data_dir: str, how: str = "inner") -> Points:
-    """The embeddings with their ``cluster_id``, standardised over all usable ones.
-
-    The join is checkpointed, because every job passes over it more than once.
-    """
+def joined_members(spark: SparkSession, data_dir: str, how: str = "inner") -> Points:
+    """The embeddings with their ``cluster_id``, standardised over all usable ones."""
     points = standardised(usable_embeddings(spark, data_dir))
-    joined = points.rows.join(reviewed_clusters(spark, data_dir), "image_path", how)
-    return points.over(checkpoint(joined))
+    return points.over(points.rows.join(reviewed_clusters(spark, data_dir), "image_path", how))
+
+
+def reviewed_members(spark: SparkSession, data_dir: str, how: str = "inner") -> Points:
+    """``joined_members``, checkpointed for jobs that pass over them more than once."""
+    members = joined_members(spark, data_dir, how)
+    return members.over(checkpoint(members.rows))

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.domain import N_CLASSES
+from leafline.domain import CLASS_FOLDERS, N_CLASSES
+from leafline.functions.paths import stays_inside
+from leafline.functions.scalars import exprs, text_array
 from leafline.operators import assignments
 from leafline.operators.clusters import most_typical
-from leafline.plans.clusters.inputs import reviewed_members
+from leafline.operators.kmeans import kmeans
+from leafline.operators.points import Points
+from leafline.operators.scaling import standardised
+from leafline.plans.clusters.inputs import IS_USABLE, reviewed_members
 from leafline.sources.csv_files import read_csv, write_csv
 from leafline.sources.file_trees import write_files
 from leafline.sources.folders import Folder
-from leafline.sources.tables import SCHEMAS, read_table, write_table
-from leafline.sources.versioned import VersionedTable
+from leafline.sources.tables import SCHEMAS, publish_table, read_table, write_table
 from leafline.workspace import checkpoint, output_folder
 
 
@@ -24,10 +28,13 @@ def write_cluster_folders(files: DataFrame, output: str, n_clusters: int) -> Dat
 
 
 def summarise_assignments_csv(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, line_breaks: bool = True
 ) -> DataFrame:
-    """Count the images per cluster in an assignments CSV; writes ``cluster_distribution``."""
-    rows = read_csv(spark, csv_path, SCHEMAS["cluster_assignments"])
+    """Count the images per cluster in an assignments CSV; writes ``cluster_distribution``.
+
+    Without ``line_breaks`` inside values, a single large file is read by many tasks.
+    """
+    rows = read_csv(spark, csv_path, SCHEMAS["cluster_assignments"], line_breaks)
     summary = assignments.distribution(rows).orderBy("cluster_id")
     return write_table(summary, f"{output_folder(spark, output_dir)}/cluster_distribution")
 
@@ -66,42 +73,93 @@ def export_cluster_folders(
     return write_cluster_folders(copies, output, N_CLASSES).drop("path")
 
 
+def name_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cluster the embeddings and name each cluster after what inspectors saw in it most often.
+
+    Writes ``cluster_assignments`` and the drafted ``cluster_names`` as CSV, and then what
+    ``apply_cluster_names`` writes. A reviewer who disagrees gives that job a table of their own.
+    """
+    output = output_folder(spark, output_dir)
+    embeddings = read_table(spark, data_dir, "leaf_embeddings").where(IS_USABLE)
+    usable = checkpoint(embeddings.select("image_path", "embedding", "health_class"))
+    points = standardised(Points(usable))
+    members = checkpoint(kmeans(points, N_CLASSES).assign(points).drop("embedding"))
+    assigned, names = f"{output}/cluster_assignments", f"{output}/cluster_names"
+    write_csv(members.select("image_path", "cluster_id"), assigned)
+    write_csv(assignments.draft_names(members).coalesce(1), names)
+
+    named = apply_cluster_names(spark, assigned, names, output)
+    seen = f"get({text_array(CLASS_FOLDERS)}, health_class)"
+    support = (
+        named.join(members.select("image_path", "health_class"), "image_path")
+        .groupBy("cluster_id")
+        .agg(*exprs(f"count({seen}) AS n_inspected", f"avg(int({seen} = class_name)) AS agreement"))
+    )
+    described = named.join(F.broadcast(support), "cluster_id")
+    return described.select(*named.columns, "n_inspected", "agreement")
+
+
+def apply_cluster_names(
+    spark: SparkSession, assignments_csv: str, naming_csv: str, output_dir: str | None = None
+) -> DataFrame:
+    """Label assigned images from a CSV of ``cluster_id,class_name``, without clustering again.
+
+    Writes ``unnamed_clusters``, and ``named_images`` for ``build_labelled_dataset``.
+    """
+    output = output_folder(spark, output_dir)
+    assigned = read_csv(spark, assignments_csv, SCHEMAS["cluster_assignments"])
+    naming = read_csv(spark, naming_csv, assignments.NAMING_SCHEMA)
+    named = write_table(assignments.with_names(assigned, naming), f"{output}/named_images")
+    assignments.unnamed_clusters(named).write.parquet(f"{output}/unnamed_clusters")
+    return named
+
+
 def build_labelled_dataset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    named_images: str | None = None,
 ) -> DataFrame:
     """Name the reviewed clusters, balance the classes and split them into train, val and test.
 
     The kept images become the table ``dataset``, in one folder per split and class. Clusters
-    without a name are counted in ``unnamed_clusters``. A second run replaces both.
+    without a name are counted in ``unnamed_clusters``. A second run replaces both, and keeps the
+    earlier ones under ``replaced``. ``named_images``, from ``apply_cluster_names``, takes the place
+    of the reviewed clusters.
     """
     output = output_folder(spark, output_dir)
-    reviewed = read_table(spark, data_dir, "cluster_assignments")
-    images = checkpoint(assignments.name_clusters(reviewed))
-    unnamed = images.where("class_name IS NULL").groupBy("cluster_id")
-    report = unnamed.agg(F.expr("count(*) AS n_images"))
-    VersionedTable(spark, f"{output}/unnamed_clusters").replace(report)
-
+    images = checkpoint(_named_images(spark, data_dir, named_images))
+    publish_table(assignments.unnamed_clusters(images), output, "unnamed_clusters")
     named = images.where("class_name IS NOT NULL").drop("cluster_id")
     dataset = checkpoint(assignments.balanced_splits(named))
-    kept = dataset.where("split <> 'unused'")
-    VersionedTable(spark, f"{output}/dataset").replace(kept, partition_by=["split", "class_name"])
+    publish_table(dataset.where("split <> 'unused'"), output, "dataset", ["split", "class_name"])
     return dataset
 
 
 def export_dataset_folders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    named_images: str | None = None,
 ) -> DataFrame:
     """Copy a balanced choice of the named images to ``dataset/<split>/<class>/`` to train on.
 
     Only images that have a file take part. Each keeps its whole path below its class folder, so
-    equal file names can't clash.
+    equal file names can't clash. Paths that wouldn't stay there are listed in ``unsafe_paths``.
     """
+    output = output_folder(spark, output_dir)
     files = read_table(spark, data_dir, "leaf_files").selectExpr("path AS image_path", "content")
-    images = assignments.name_clusters(read_table(spark, data_dir, "cluster_assignments"))
-    present = images.join(files, "image_path", "left_semi")
-    named = checkpoint(present.where("class_name IS NOT NULL"))
-    kept = assignments.balanced_splits(named).where("split <> 'unused'")
+    present = _named_images(spark, data_dir, named_images).join(files, "image_path", "left_semi")
+    named, is_safe = checkpoint(present.where("class_name IS NOT NULL")), stays_inside("image_path")
+    named.where(f"NOT ({is_safe})").write.parquet(f"{output}/unsafe_paths")
+    kept = assignments.balanced_splits(named.where(is_safe)).where("split <> 'unused'")
     target = "concat_ws('/', 'dataset', split, class_name, image_path) AS path"
-    copies = kept.join(files, "image_path").selectExpr("*", target)
-    written = write_files(copies, output_folder(spark, output_dir))
+    written = write_files(kept.join(files, "image_path").selectExpr("*", target), output)
     return written.selectExpr("image_path", "class_name", "split", "path AS target_path")
+
+
+def _named_images(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+    if path:
+        return spark.read.parquet(path)
+    reviewed = read_table(spark, data_dir, "cluster_assignments")
+    return assignments.with_names(reviewed, assignments.default_names(spark))

@@ -1,7 +1,6 @@
 """From raw frames under purple grow light to balanced, segmented and normalised ones.
 
-Frames are worked on before repeated deliveries are dropped. That wastes a little work on copies,
-but only results are shuffled, and for most jobs those are a few numbers instead of the pixels.
+Repeated deliveries are found from the ids alone, so only their pixels are ever shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.operators import images
+from leafline.operators.repeats import without_repeats
 from leafline.sources.tables import read_table, write_table
 from leafline.workspace import output_folder
 
@@ -79,23 +79,20 @@ def model_input_tensors(spark: SparkSession, data_dir: str, whole: bool = False)
 
     Gives each channel's statistics and, with ``whole``, its 50,176 ``values`` as well.
     """
-    # Tensors are larger than their frames, so here the copies go first.
-    frames = _usable_frames(spark, data_dir).dropDuplicates(["frame_id"])
-    return images.input_tensors(frames, ["frame_id"], whole=whole)
+    return images.input_tensors(_usable_frames(spark, data_dir), ["frame_id"], whole=whole)
 
 
 def _usable_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "camera_frames").where(images.IS_WHOLE_IMAGE)
+    frames = without_repeats(read_table(spark, data_dir, "camera_frames"), "frame_id")
+    return frames.where(images.IS_WHOLE_IMAGE)
 
 
 def _per_frame(spark: SparkSession, data_dir: str, operator: _Operator, *keep: str) -> DataFrame:
-    results = operator(_usable_frames(spark, data_dir), ["frame_id", *keep])
-    return results.dropDuplicates(["frame_id"])
+    return operator(_usable_frames(spark, data_dir), ["frame_id", *keep])
 
 
 def _mask_figures(spark: SparkSession, data_dir: str, operator: _Operator) -> DataFrame:
-    masks = operator(_usable_frames(spark, data_dir), ["frame_id"])
-    return _digested(masks, "mask").distinct()
+    return _digested(_per_frame(spark, data_dir, operator), "mask")
 
 
 def _digested(rows: DataFrame, column: str) -> DataFrame:

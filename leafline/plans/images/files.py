@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leafline.domain import BATCH_SIZE
 from leafline.functions.augment import CONTRASTIVE, SUPERVISED
 from leafline.functions.paths import JPEG_EXTENSIONS, extension, file_name, has_extension
+from leafline.functions.png import MAX_PIXELS, TOO_LARGE
 from leafline.models import network
 from leafline.operators import images, manifests
 from leafline.operators.batches import spread
@@ -55,13 +56,16 @@ def training_batches(spark: SparkSession, data_dir: str, batch_size: int = BATCH
     return full_batches(train, "path", batch_size)
 
 
-def decode_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def decode_images(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_pixels: int = MAX_PIXELS
+) -> DataFrame:
     """Decode every image file into three-channel pixels.
 
     Writes ``pixels``, with one row per pixel, and ``undecodable`` for files that can't be read.
+    A PNG above ``max_pixels`` is not decoded and has the status 'too large'.
     """
     output = output_folder(spark, output_dir)
-    decoded = _decode_all(spark, data_dir)
+    decoded = _decode_all(spark, data_dir, max_pixels)
     whole = set_undecodable_aside(decoded, f"{output}/undecodable")
     images.pixel_rows(whole, ["path"]).write.parquet(f"{output}/pixels")
     return _outcomes(decoded).drop("format")
@@ -101,12 +105,12 @@ def augment_image_views(
     return stored.selectExpr("* EXCEPT (pixels)", "md5(pixels) AS pixels_md5")
 
 
-def _decode_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def _decode_all(spark: SparkSession, data_dir: str, max_pixels: int = MAX_PIXELS) -> DataFrame:
     files = read_table(spark, data_dir, "leaf_files").where(has_extension("path"))
-    return decode_files(spread(files))
+    return decode_files(spread(files), max_pixels=max_pixels)
 
 
 def _outcomes(decoded: DataFrame) -> DataFrame:
-    status = "if(problem IS NULL, 'ok', 'undecodable') AS status"
+    status = f"nvl2(problem, if(problem = '{TOO_LARGE}', problem, 'undecodable'), 'ok') AS status"
     digest = "md5(pixels) AS pixels_md5"
     return decoded.selectExpr("path", "format", status, "height", "width", digest)

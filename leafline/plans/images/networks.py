@@ -7,33 +7,31 @@ its tree for them, or read its rows directly.
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leafline.domain import BATCH_SIZE, N_CLASSES
 from leafline.functions.paths import has_extension
 from leafline.models.encoder import PRETRAINING_EPOCHS, Encoder, load_encoder
 from leafline.models.health import (
+    FROZEN_EPOCHS,
     HEALTH_EPOCHS,
     HealthNetwork,
-    class_sizes,
     leaf_thumbnail,
     train_network,
 )
-from leafline.operators import evaluation, manifests
+from leafline.operators import manifests
 from leafline.operators.batches import spread
 from leafline.operators.cluster_quality import quality_scores
-from leafline.operators.images import ImageStep
 from leafline.operators.kmeans import kmeans
 from leafline.operators.points import Points
 from leafline.operators.scaling import standardised
-from leafline.plans.clusters.labelling import write_cluster_folders
+from leafline.plans.images import steps
 from leafline.plans.images.files import DATASET, UNLABELLED, labelled_files, unlabelled_files
 from leafline.sources.csv_files import write_csv
-from leafline.sources.file_trees import read_files, with_content, write_files
+from leafline.sources.file_trees import read_files
 from leafline.sources.folders import write_report
 from leafline.sources.images import decode_files, set_undecodable_aside
 from leafline.sources.tables import write_table
-from leafline.workspace import checkpoint, new_folder, output_folder
+from leafline.workspace import checkpoint, output_folder
 
 
 def pseudo_label_folder(
@@ -53,8 +51,8 @@ def pseudo_label_folder(
     """
     output = output_folder(spark, output_dir)
     files = read_files(spark, input_dir, manifests.IS_UNLABELLED_IMAGE, recursive=False)
-    images = _decoded(files, Encoder.prepare, output)
-    encoder, _ = _pretrain(images, output, epochs, batch_size)
+    images = steps.decoded(files, Encoder.prepare, output, input_dir)
+    encoder, _ = steps.pretrain(images, output, epochs, batch_size)
 
     named = encoder.embed(images).selectExpr("path AS image_path", "path AS file_name", "embedding")
     embedded = manifests.below(named, PurePosixPath(input_dir).name, "image_path")
@@ -63,9 +61,7 @@ def pseudo_label_folder(
 
     write_report(spark, output, "cluster_quality", quality_scores(members, "image_path"))
     write_csv(members.rows.select("image_path", "cluster_id"), f"{output}/cluster_assignments")
-    target = "concat('cluster_', cluster_id, '/', file_name) AS path"
-    copies = with_content(members.rows.selectExpr("file_name", target), input_dir, "file_name")
-    write_cluster_folders(copies, output, n_clusters)
+    steps.file_for_review(members.rows, input_dir, output, n_clusters)
     return members.transformed("embedding").select(*embedded.columns, "cluster_id")
 
 
@@ -86,26 +82,46 @@ def train_health_from_folders(
     output = output_folder(spark, output_dir)
     model_path = model_path or f"{output}/model"
     files = read_files(spark, dataset_dir, manifests.IS_LABELLED_IMAGE)
-    examples = manifests.with_labels(_decoded(files, leaf_thumbnail, output))
+    examples = manifests.with_labels(steps.decoded(files, leaf_thumbnail, output, dataset_dir))
     curve = train_network(examples, model_path, epochs, batch_size)
-    return _evaluate(HealthNetwork.load(spark, model_path), curve, examples, output)
+    return steps.evaluate(HealthNetwork.load(spark, model_path), curve, examples, output)
 
 
-def classify_folder(spark: SparkSession, input_dir: str, model_path: str) -> DataFrame:
-    """Diagnose every image under a folder with a trained health network.
+def diagnose_images(
+    spark: SparkSession, model_path: str, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Diagnose every image under a folder with a saved health network; writes ``diagnoses``.
 
-    A file that can't be read keeps its row, without a class.
+    A file that can't be read keeps its row, without a class, and is listed in ``undecodable``.
     """
+    output, model = output_folder(spark, output_dir), HealthNetwork.load(spark, model_path)
     files = read_files(spark, input_dir, has_extension("path"))
-    thumbnails = decode_files(files, leaf_thumbnail)
-    return HealthNetwork.load(spark, model_path).predict(thumbnails, ["path"])
+    thumbnails = decode_files(files, leaf_thumbnail, input_dir)
+    set_undecodable_aside(thumbnails, f"{output}/undecodable")
+    marked = thumbnails.selectExpr("*", "if(problem IS NULL, 'ok', 'undecodable') AS status")
+    return write_table(model.predict(marked, ["path", "status"]), f"{output}/diagnoses")
+
+
+def classify_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Unpack the unlabelled leaves and diagnose them by ``diagnose_images``.
+
+    Without a ``model_path``, ``train_health_classifier`` first saves a network under ``training``.
+    """
+    output = output_folder(spark, output_dir)
+    if model_path is None:
+        train_health_classifier(spark, data_dir, f"{output}/training")
+        model_path = f"{output}/training/model"
+    input_dir = steps.unpacked(unlabelled_files(spark, data_dir), UNLABELLED)
+    return manifests.below(diagnose_images(spark, model_path, input_dir, output), UNLABELLED)
 
 
 def pseudo_label_images(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Unpack the unlabelled leaves and sort them into seven clusters by ``pseudo_label_folder``."""
-    input_dir = _unpacked(unlabelled_files(spark, data_dir), UNLABELLED)
+    input_dir = steps.unpacked(unlabelled_files(spark, data_dir), UNLABELLED)
     return pseudo_label_folder(spark, input_dir, output_dir)
 
 
@@ -113,7 +129,7 @@ def train_health_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Unpack the labelled dataset, then train and test on it by ``train_health_from_folders``."""
-    dataset_dir = _unpacked(labelled_files(spark, data_dir), DATASET)
+    dataset_dir = steps.unpacked(labelled_files(spark, data_dir), DATASET)
     return manifests.below(train_health_from_folders(spark, dataset_dir, output_dir), DATASET)
 
 
@@ -129,8 +145,8 @@ def contrastive_pretraining(
     Returns the mean loss per epoch.
     """
     output = output_folder(spark, output_dir)
-    images = _decoded(unlabelled_files(spark, data_dir), Encoder.prepare, output)
-    _, curve = _pretrain(images, output, epochs, batch_size)
+    images = steps.decoded(unlabelled_files(spark, data_dir), Encoder.prepare, output)
+    _, curve = steps.pretrain(images, output, epochs, batch_size)
     return curve
 
 
@@ -146,9 +162,9 @@ def extract_network_embeddings(
     """
     output = output_folder(spark, output_dir)
     encoder = load_encoder(spark, encoder_path) if encoder_path else None
-    images = _decoded(unlabelled_files(spark, data_dir), (encoder or Encoder).prepare, output)
+    images = steps.decoded(unlabelled_files(spark, data_dir), (encoder or Encoder).prepare, output)
     if encoder is None:
-        encoder, _ = _pretrain(images, output)
+        encoder, _ = steps.pretrain(images, output)
     embedded = manifests.below(encoder.embed(images), UNLABELLED)
     return write_table(embedded.withColumnRenamed("path", "image_path"), f"{output}/embeddings")
 
@@ -158,7 +174,7 @@ def finetune_image_network(
     data_dir: str,
     output_dir: str | None = None,
     encoder_path: str | None = None,
-    frozen_epochs: int = 2,
+    frozen_epochs: int = FROZEN_EPOCHS,
     full_epochs: int = 8,
 ) -> DataFrame:
     """Fine-tune a pre-trained encoder with the health heads: first frozen, then in full.
@@ -171,63 +187,11 @@ def finetune_image_network(
         encoder = Encoder.load(spark, encoder_path)
     else:
         pretraining = f"{output}/pretraining"
-        unlabelled = _decoded(unlabelled_files(spark, data_dir), Encoder.prepare, pretraining)
-        encoder, _ = _pretrain(unlabelled, pretraining)
+        unlabelled = steps.decoded(unlabelled_files(spark, data_dir), Encoder.prepare, pretraining)
+        encoder, _ = steps.pretrain(unlabelled, pretraining)
     files = spread(labelled_files(spark, data_dir))
-    examples = manifests.with_labels(_decoded(files, leaf_thumbnail, output))
+    examples = manifests.with_labels(steps.decoded(files, leaf_thumbnail, output))
     epochs = frozen_epochs + full_epochs
     curve = train_network(examples, f"{output}/model", epochs, BATCH_SIZE, encoder, frozen_epochs)
-    predicted = _evaluate(HealthNetwork.load(spark, f"{output}/model"), curve, examples, output)
-    return manifests.below(predicted, DATASET)
-
-
-def _unpacked(files: DataFrame, name: str) -> str:
-    folder = f"{new_folder(files.sparkSession, 'files')}/{name}"
-    write_files(files, folder)
-    return folder
-
-
-def _decoded(files: DataFrame, prepare: ImageStep, output: str) -> DataFrame:
-    return set_undecodable_aside(decode_files(files, prepare), f"{output}/undecodable")
-
-
-def _pretrain(
-    images: DataFrame, output: str, epochs: int = PRETRAINING_EPOCHS, batch_size: int = BATCH_SIZE
-) -> tuple[Encoder, DataFrame]:
-    encoder, curve = Encoder.pretrain(images, epochs, batch_size)
-    encoder.save(images.sparkSession, f"{output}/encoder")
-    return encoder, curve
-
-
-def _evaluate(
-    model: HealthNetwork, curve: DataFrame, examples: DataFrame, output: str
-) -> DataFrame:
-    """Score the held-out images, and write the training curve and the reports on the test split."""
-    held_out = examples.where("split <> 'train'")
-    scored = model.predict(held_out, ["path", "split", "class_name"])
-    predicted = checkpoint(scored.withColumnRenamed("class_name", "true_class"))
-    sheets = {"training_curve": curve}
-    if model.class_names:
-        # A class folder that only the test split has still belongs in the reports.
-        names = sorted({*model.class_names, *class_sizes(held_out)})
-        sheets |= _test_reports(predicted.where("split = 'test'"), names)
-    for name, sheet in sheets.items():
-        # Each has a row per epoch or class, so it makes one small file.
-        write_csv(sheet.coalesce(1), f"{output}/{name}")
-    return predicted
-
-
-def _test_reports(tested: DataFrame, names: list[str]) -> dict[str, DataFrame]:
-    positions = {
-        column: F.array_position(F.lit(names), F.col(column)).cast("int") - 1
-        for column in ("true_class", "predicted_class")
-    }
-    numbered = tested.withColumns(positions)
-    matrix = checkpoint(evaluation.confusion_matrices(numbered, [], len(names)))
-    report = evaluation.class_report(matrix, names)
-    per_class = report.where(F.col("item").isin(names))
-    return {
-        "confusion_matrix": evaluation.confusion_sheet(matrix, names),
-        "class_report": report,
-        "class_accuracy": per_class.selectExpr("item AS class_name", "recall AS accuracy"),
-    }
+    model = HealthNetwork.load(spark, f"{output}/model")
+    return manifests.below(steps.evaluate(model, curve, examples, output), DATASET)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafline.operators import control
-from leafline.sources.tables import read_table
+from leafline.operators import control, relays
+from leafline.sources.tables import read_table, write_table
+from leafline.workspace import output_folder
 
 
 def pi_control_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,24 @@ def crop_tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def actuator_duty_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell per tray and hour how much the controller keeps the heater, fan and pump running."""
+def relay_commands(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lux_setpoint: float = relays.LUX_SETPOINT,
+) -> DataFrame:
+    """Turn the stored readings into on and off ``commands`` for heater, fan, pump and grow light.
+
+    The error sum is clipped to the size of the set-point, and all relays start off.
+    """
+    readings = read_table(spark, data_dir, "sensor_readings")
+    commands = relays.switches(readings, read_table(spark, data_dir, "tray_states"), lux_setpoint)
+    return write_table(commands, f"{output_folder(spark, output_dir)}/commands")
+
+
+def actuator_duty_cycles(
+    spark: SparkSession, data_dir: str, lux_setpoint: float = relays.LUX_SETPOINT
+) -> DataFrame:
+    """Tell per tray and hour for how much of the time ``relay_commands`` keeps each relay on."""
     readings = read_table(spark, data_dir, "sensor_readings")
-    return control.duty_cycles(readings, read_table(spark, data_dir, "tray_states"))
+    return relays.duty_cycles(readings, read_table(spark, data_dir, "tray_states"), lux_setpoint)

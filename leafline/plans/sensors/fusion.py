@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafline.functions.scores import argmax
+from leafline.functions.scores import argmax, is_class
 from leafline.operators import diagnosis
 from leafline.operators.readings import distinct_readings
 from leafline.sources.tables import read_table
@@ -29,3 +29,13 @@ def fuse_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "sensor_readings")
     fused = diagnosis.diagnose(diagnosis.with_recent_reading(results, "result_id", readings))
     return fused.select("result_id", "tray_id", "reading_id", "mode", "scores", "class_id")
+
+
+def evaluate_sensor_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per class whether the blend beats camera or sensors alone, by the inspectors' labels."""
+    images = read_table(spark, data_dir, "leaf_embeddings").where(is_class("health_class"))
+    return diagnosis.compare_sources(
+        images.select("image_path", "tray_id", "ts", "health_class").dropna(),
+        read_table(spark, data_dir, "vision_results"),
+        read_table(spark, data_dir, "sensor_readings"),
+    )

@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.domain import N_CLASSES
-from leafline.functions.scores import is_class
-from leafline.models.softmax import SoftmaxClassifier
+from leafline.functions.scores import leading_class
+from leafline.models.heads import LeafColourClassifier
+from leafline.models.health import HealthNetwork
 from leafline.operators.control import setpoints_by_crop
-from leafline.operators.images import IS_WHOLE_IMAGE, leaf_features
 from leafline.operators.points import Points
 from leafline.operators.scaling import Scaler
 from leafline.operators.tray_states import missing_states
@@ -24,8 +24,8 @@ from leafline.sources.crop_samples import import_samples_csv
 from leafline.sources.folders import Folder, build_once
 from leafline.sources.tables import read_table, stream_table
 from leafline.sources.versioned import VersionedTable
-from leafline.streaming import clusters, diagnosis, selections, sensors
-from leafline.workspace import checkpoint, output_folder
+from leafline.streaming import clusters, control, diagnosis, selections, sensors
+from leafline.workspace import output_folder
 
 
 def stream_sensor_ingest(
@@ -62,13 +62,23 @@ def stream_packet_loss(
 
 
 def control_loop_service(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness: str | None = None,
+    advice_dir: str | None = None,
 ) -> DataFrame:
-    """Run the controller on the live readings against each tray's published set-points."""
+    """Run the controller on the live readings against each tray's published set-points.
+
+    With ``advice_dir``, the output folder of ``crop_advice_service``, it follows that service's
+    state documents instead of the stored ones.
+    """
     readings = stream_table(spark, data_dir, "sensor_readings")
     read_states = partial(read_table, spark, data_dir, "tray_states")
+    if advice_dir:
+        read_states = open_state_table(spark, data_dir, advice_dir).read
     output = output_folder(spark, output_dir)
-    return sensors.run_controller(readings, read_states, output, lateness).catch_up()
+    return control.run_controller(readings, read_states, output, lateness).catch_up()
 
 
 def stream_selection_changes(
@@ -103,21 +113,29 @@ def crop_advice_service(
     of the stored samples, and searches every crop's conditions once.
     """
     output = output_folder(spark, output_dir)
-    states = open_state_table(spark, data_dir, output)
-    states.upsert(missing_states(states.read(), read_table(spark, data_dir, "crop_selections")))
+    adviser = _adviser(spark, data_dir, output, samples_csv)
+    polls = stream_table(spark, data_dir, "crop_selections")
+    return selections.publish_advice(polls, adviser, output).catch_up()
 
-    def train(folder: str) -> None:
-        if samples_csv:
-            samples = import_samples_csv(spark, samples_csv)
-        else:
-            samples = load_crop_csv(spark, data_dir, folder)
-        model, _ = train_and_test(samples, folder)
-        model.suggest(first_sample(samples)).write.parquet(f"{folder}/conditions")
 
-    trained = build_once(spark, f"{output}/training", train)
-    conditions = spark.read.parquet(f"{trained}/conditions")
-    polls = stream_table(spark, data_dir, "crop_selections")
-    return selections.publish_advice(polls, conditions, states, output).catch_up()
+def closed_loop_control(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    samples_csv: str | None = None,
+) -> DataFrame:
+    """Publish advice as ``crop_advice_service`` does, and steer by it from each change onwards.
+
+    Gives the controller's state per tray, condition and period between two changes.
+    """
+    output = output_folder(spark, output_dir)
+    return control.close_the_loop(
+        stream_table(spark, data_dir, "crop_selections"),
+        stream_table(spark, data_dir, "sensor_readings"),
+        _adviser(spark, data_dir, output, samples_csv),
+        read_table(spark, data_dir, "tray_states"),
+        output,
+    ).catch_up()
 
 
 def stream_diagnosis_windows(
@@ -131,25 +149,37 @@ def stream_diagnosis_windows(
 
 
 def live_diagnosis_service(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
     """Diagnose live frames: correct colour, segment, classify and fuse with the tray's sensors.
 
-    The first run trains and saves the ``classifier`` on the frames that inspectors have labelled.
+    ``model_path`` names a saved health network. Without it, the first run trains and saves a
+    ``classifier`` on the frames that inspectors have labelled.
     """
     output = output_folder(spark, output_dir)
 
     def train(folder: str) -> None:
-        stored = read_table(spark, data_dir, "camera_frames")
-        labelled = stored.where(is_class("health_class")).where(IS_WHOLE_IMAGE)
-        described = leaf_features(labelled, ["frame_id", "health_class"])
-        examples = checkpoint(described.dropDuplicates(["frame_id"]))
-        SoftmaxClassifier.fit(examples, "health_class", N_CLASSES, penalty=0.01).save(spark, folder)
+        LeafColourClassifier.fit(read_table(spark, data_dir, "camera_frames")).save(spark, folder)
 
-    model = SoftmaxClassifier.load(spark, build_once(spark, f"{output}/classifier", train))
+    if model_path:
+        model = HealthNetwork.load(spark, model_path)
+    else:
+        model = LeafColourClassifier.load(spark, build_once(spark, f"{output}/classifier", train))
     frames = stream_table(spark, data_dir, "camera_frames")
-    read_readings = partial(read_table, spark, data_dir, "sensor_readings")
-    return diagnosis.diagnose_frames(frames, read_readings, model, output).catch_up()
+    readings = stream_table(spark, data_dir, "sensor_readings")
+    return diagnosis.diagnose_frames(frames, readings, model.score_frames, output).catch_up()
+
+
+def publish_diagnosis_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep each tray's diagnosis published as JSON, from sensors alone while the camera is out."""
+    results = stream_table(spark, data_dir, "vision_results")
+    readings = stream_table(spark, data_dir, "sensor_readings")
+    service = diagnosis.publish_diagnoses(results, readings, output_folder(spark, output_dir))
+    class_id = f"{leading_class('scores')} AS class_id"
+    columns = ("tray_id", "ts", "mode", class_id, "camera_scores", "document")
+    return service.catch_up().selectExpr(*columns)
 
 
 def stream_minibatch_clusters(
@@ -169,3 +199,21 @@ def stream_minibatch_clusters(
             folder.write_arrays("scaler.npz", vars(scaler))
     arriving = stream_table(spark, data_dir, "leaf_embeddings").select("embedding").where(IS_USABLE)
     return clusters.learn_centres(Points(arriving).mapped(scaler), output, n_clusters).catch_up()
+
+
+def _adviser(
+    spark: SparkSession, data_dir: str, output: str, samples_csv: str | None
+) -> selections.Adviser:
+    states = open_state_table(spark, data_dir, output)
+    states.upsert(missing_states(states.read(), read_table(spark, data_dir, "crop_selections")))
+
+    def train(folder: str) -> None:
+        if samples_csv:
+            samples = import_samples_csv(spark, samples_csv)
+        else:
+            samples = load_crop_csv(spark, data_dir, folder)
+        model, _ = train_and_test(samples, folder)
+        model.suggest(first_sample(samples)).write.parquet(f"{folder}/conditions")
+
+    trained = build_once(spark, f"{output}/training", train)
+    return selections.Adviser(spark.read.parquet(f"{trained}/conditions"), states, output)

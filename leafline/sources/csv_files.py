@@ -18,13 +18,13 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
     """Read a CSV file or folder. A wrong header or an unparsable value fails the read.
 
-    Values may hold line breaks, so each file is read by one task; keep large data in many files.
+    If values may hold ``line_breaks``, each file is read by one task; otherwise Spark splits it.
     """
     reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

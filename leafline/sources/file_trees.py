@@ -7,6 +7,7 @@ tasks do the listing as well as the reading, and every file becomes a row.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -75,5 +76,5 @@ def _expand(
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_folder).cast(schema)
         for name in batch["path"].filter(is_folder).to_pylist():
-            found = [dict(zip(schema.names, entry)) for entry in folder.entries(name, recursive)]
-            yield from pa.Table.from_pylist(found, schema).to_batches(_ENTRIES_PER_BATCH)
+            for found in batched(folder.entries(name, recursive), _ENTRIES_PER_BATCH):
+                yield pa.record_batch(list(zip(*found)), schema)

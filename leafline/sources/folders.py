@@ -43,13 +43,16 @@ class Folder:
         storage, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
         return cls(storage, root.rstrip("/"))
 
-    def entries(self, name: str = "", recursive: bool = False) -> list[tuple[str, bool]]:
-        """List a subfolder as (name, is_folder) pairs. A missing folder is empty."""
-        selector = fs.FileSelector(self._locate(name), allow_not_found=True, recursive=recursive)
-        return [
-            (entry.path[len(self.root) :].lstrip("/"), entry.type == fs.FileType.Directory)
-            for entry in self.storage.get_file_info(selector)
-        ]
+    def entries(self, name: str = "", recursive: bool = False) -> Iterator[tuple[str, bool]]:
+        """List a subfolder as (name, is_folder) pairs. A missing folder is empty.
+
+        Mounted storage is listed as a stream. Arrow gives other storage a folder at a time.
+        """
+        for path, is_folder in self._children(self._locate(name)) if self.exists(name) else ():
+            child = path[len(self.root) :].lstrip("/")
+            yield child, is_folder
+            if is_folder and recursive:
+                yield from self.entries(child, recursive)
 
     def exists(self, name: str = "") -> bool:
         """Tell whether a file, a subfolder or the folder itself exists."""
@@ -59,6 +62,12 @@ class Folder:
         """Create a subfolder or the folder itself."""
         self.storage.create_dir(self._locate(name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is still free."""
+        if self.exists(new_name):
+            raise FileExistsError(self._locate(new_name))
+        self.storage.move(self._locate(name), self._locate(new_name))
+
     def reading(self, name: str) -> NativeFile:
         """Open a file as a stream."""
         return self.storage.open_input_stream(self._locate(name), compression=None)
@@ -109,6 +118,14 @@ class Folder:
         np.savez(buffer, **arrays)
         self.write(name, buffer.getvalue())
 
+    def _children(self, path: str) -> Iterator[tuple[str, bool]]:
+        if isinstance(self.storage, fs.LocalFileSystem):
+            with os.scandir(path) as found:
+                yield from ((entry.path, entry.is_dir()) for entry in found)
+        else:
+            found = self.storage.get_file_info(fs.FileSelector(path))
+            yield from ((entry.path, entry.type == fs.FileType.Directory) for entry in found)
+
     def _locate(self, name: str) -> str:
         if not name:
             return self.root

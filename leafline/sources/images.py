@@ -1,14 +1,15 @@
 """Image files to pixels. The content decides the format, whatever the name says."""
 
 import hashlib
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.functions.png import SIGNATURE, decode_png
+from leafline.functions.png import MAX_PIXELS, SIGNATURE, decode_png
 from leafline.operators.batches import arrow_schema
 from leafline.operators.images import ImageStep, transform
 from leafline.sources.folders import Folder
@@ -19,33 +20,45 @@ _JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8\xff", b"\xff\xda", b"\xff\xd9"
 _BYTES_PER_BATCH = 8 << 20
 _DECODED = (
     "path string, format string, height int, width int, pixels binary, problem string, "
-    "handed_over string"
+    "jpeg_file string, in_place boolean"
 )
+_JPEG_NAMES = "*.[jJ][pP]{,[eE]}[gG]"
+# Spark's file sources skip names that begin with an underscore or a dot, and reject colons.
+_READABLE_IN_PLACE = re.compile(r"(?![._]|.*/[._]|.*:).*\.jpe?g", re.IGNORECASE)
 
 
-def decode_files(files: DataFrame, prepare: ImageStep | None = None) -> DataFrame:
+def decode_files(
+    files: DataFrame,
+    prepare: ImageStep | None = None,
+    root: str | None = None,
+    max_pixels: int = MAX_PIXELS,
+) -> DataFrame:
     """Decode ``content`` once, into the shared folder, and return one row per ``path``.
 
     A whole image has ``height``, ``width`` and ``pixels`` (row by row; blue, green, red). Any
-    other file has a ``problem`` instead. PNG is decoded in place. JPEG goes to Spark's image
-    source, which reads only files, so the same pass hands that content over through storage.
+    other file has a ``problem`` instead, which is 'too large' for a PNG above ``max_pixels``.
+
+    JPEG goes to Spark's image source, which reads only files. If the paths lie under the folder
+    ``root``, it reads them there. Content from a column, and files whose names that source skips,
+    are handed over through storage.
 
     ``prepare`` changes each image before it is stored; a thumbnail is far cheaper than a photo.
     """
     spark = files.sparkSession
     handover_dir = new_folder(spark, "jpeg")
-    handover = Folder.at(spark, handover_dir)
-    decode = partial(_decode_batches, handover, prepare, arrow_schema(_DECODED))
-    decoded = checkpoint(files.select("path", "content").mapInArrow(decode, _DECODED))
-    finished = decoded.where("handed_over IS NULL").drop("handed_over")
-    if not handover.entries():
-        return finished
-    jpegs = _read_jpegs(spark, handover_dir)
-    if prepare:
-        jpegs = transform(jpegs, ["handed_over", "problem"], prepare)
-    # Spark can't see how many files a listing found, and would broadcast it as if it were tiny.
-    named = decoded.select("path", "format", "handed_over").hint("merge").join(jpegs, "handed_over")
-    return finished.unionByName(checkpoint(named.drop("handed_over")))
+    decode = partial(_decode, Folder.at(spark, handover_dir), bool(root), prepare, max_pixels)
+    in_batches = partial(_decode_batches, decode, arrow_schema(_DECODED))
+    decoded = checkpoint(files.select("path", "content").mapInArrow(in_batches, _DECODED))
+    result = decoded.where("jpeg_file IS NULL").drop("jpeg_file", "in_place")
+    for (in_place,) in decoded.select("in_place").dropna().distinct().collect():
+        jpegs = _read_jpegs(spark, root if in_place else handover_dir)
+        if prepare:
+            jpegs = transform(jpegs, ["jpeg_file", "problem"], prepare)
+        waiting = decoded.where(F.col("in_place") == in_place).select("path", "format", "jpeg_file")
+        # Spark can't see how many files a listing found, and would broadcast it as if it were tiny.
+        named = waiting.hint("merge").join(jpegs, "jpeg_file")
+        result = result.unionByName(checkpoint(named.drop("jpeg_file")))
+    return result
 
 
 def set_undecodable_aside(decoded: DataFrame, path: str) -> DataFrame:
@@ -55,15 +68,12 @@ def set_undecodable_aside(decoded: DataFrame, path: str) -> DataFrame:
 
 
 def _decode_batches(
-    handover: Folder,
-    prepare: ImageStep | None,
-    schema: pa.Schema,
-    batches: Iterator[pa.RecordBatch],
+    decode: Callable[[str, bytes], dict], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, held = [], 0
         for path, content in zip(batch["path"], batch["content"]):
-            decoded = _decode(path.as_py(), content.as_py() or b"", handover, prepare)
+            decoded = decode(path.as_py(), content.as_py() or b"")
             rows.append({"path": path.as_py(), **decoded})
             held += len(decoded.get("pixels", b""))
             if held >= _BYTES_PER_BATCH:
@@ -72,16 +82,26 @@ def _decode_batches(
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _decode(path: str, content: bytes, handover: Folder, prepare: ImageStep | None) -> dict:
+def _decode(
+    handover: Folder,
+    is_file: bool,
+    prepare: ImageStep | None,
+    max_pixels: int,
+    path: str,
+    content: bytes,
+) -> dict:
     if content.startswith(_JPEG_START):
         # The JVM would fill in the missing part of a cut-off JPEG without complaint.
         if not _reaches_its_end(content):
             return {"format": "jpeg", "problem": "cut off"}
+        if is_file and _READABLE_IN_PLACE.fullmatch(path):
+            return {"format": "jpeg", "jpeg_file": path, "in_place": True}
         digest = hashlib.sha256(path.encode()).hexdigest()
-        handover.write(f"{digest[:2]}/{digest}", content)
-        return {"format": "jpeg", "handed_over": digest}
+        name = f"{digest[:2]}/{digest}.jpg"
+        handover.write(name, content)
+        return {"format": "jpeg", "jpeg_file": name, "in_place": False}
     try:
-        image = decode_png(content)
+        image = decode_png(content, max_pixels)
     except ValueError as problem:
         return {"format": "png" if content.startswith(SIGNATURE) else None, "problem": str(problem)}
     image = prepare(image) if prepare else image
@@ -99,10 +119,12 @@ def _reaches_its_end(jpeg: bytes) -> bool:
 
 
 def _read_jpegs(spark: SparkSession, folder: str) -> DataFrame:
-    images = spark.read.format("image").option("recursiveFileLookup", True).load(folder)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=_JPEG_NAMES)
+    images = reader.format("image").load(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", folder))
+    path = "url_decode(replace(parse_url(origin, 'PATH'), '+', '%2B'))"
     grey_repeated = "unhex(regexp_replace(hex(data), '..', '$0$0$0'))"
     return images.select(F.col("image.*")).selectExpr(
-        "substring_index(origin, '/', -1) AS handed_over",
+        f"substr({path}, {len(Folder.at(spark, folder).root) + 2}) AS jpeg_file",
         "if(nChannels IN (1, 3), height, NULL) AS height",
         "if(nChannels IN (1, 3), width, NULL) AS width",
         f"CASE nChannels WHEN 3 THEN data WHEN 1 THEN {grey_repeated} END AS pixels",

@@ -1,10 +1,14 @@
 """The farm's Parquet tables, read in batch or as streams under declared schemas."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.domain import CONDITIONS, CROP_CATEGORIES, CROP_NUMBERS, MEASUREMENTS
+from leafline.sources.folders import Folder
+
+_PUBLISHED = "_PUBLISHED"
 
 
 def typed(names: Iterable[str], data_type: str) -> str:
@@ -83,3 +87,22 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def publish_table(
+    rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Make ``rows`` the plain Parquet table ``<output>/<name>``, once they are written in full.
+
+    An earlier table published there is kept under ``<output>/replaced``. Anything else of that
+    name is left where it is, and the call fails.
+    """
+    folder, run = Folder.at(rows.sparkSession, output), f"{name}-{uuid.uuid4().hex}"
+    if folder.exists(name) and not folder.exists(f"{name}/{_PUBLISHED}"):
+        raise FileExistsError(f"{output}/{name}")
+    rows.write.partitionBy(*partition_by).parquet(f"{output}/{run}")
+    folder.write(f"{run}/{_PUBLISHED}", b"")
+    if folder.exists(name):
+        folder.create("replaced")
+        folder.rename(name, f"replaced/{run}")
+    folder.rename(run, name)

@@ -1,13 +1,13 @@
-"""Parquet tables that a job or a stream changes again and again.
+"""Tables that a job or a stream changes again and again.
 
 Spark can't overwrite a table that it is reading, and a failure in mid-write would lose it. So
 each change goes to a folder of its own and counts only once a small marker file names it. Readers
 never see half a change, a replayed micro-batch counts once, and nothing is ever deleted. A table
-has one writer at a time.
+has one writer at a time, and what a change costs doesn't depend on how many came before it.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,74 +17,113 @@ from pyspark.sql.types import StructType
 from leafline.operators.latest import latest
 from leafline.sources.folders import Folder
 
+MAX_PENDING = 16
 _MARKERS = "_commits"
-_WHOLE, _CHANGE = "whole", "change"
 
 
 class _Commit(NamedTuple):
+    """A folder of rows, to be read together with those of the commit numbered ``extends``."""
+
+    number: int
     version: int
-    kind: str
-    name: str
+    folder: str
+    extends: int | None
+    schema: dict
 
 
-class VersionedTable:
-    """A table that is appended to or replaced, one numbered version at a time."""
+class _Log:
+    """Markers with consecutive numbers, so the last is found without listing them."""
+
+    def __init__(self, folder: Folder, name: str) -> None:
+        self._folder, self._name, self._length = folder, name, 0
+
+    def last(self, before: int | None = None) -> _Commit | None:
+        for number in reversed(range(self._measure())):
+            commit = self._read(number)
+            if before is None or commit.version < before:
+                return commit
+        return None
+
+    def in_force(self, before: int | None = None) -> list[_Commit]:
+        """The commits that make up the table, newest first."""
+        commits = [last] if (last := self.last(before)) else []
+        while commits and commits[-1].extends is not None:
+            commits.append(self._read(commits[-1].extends))
+        return commits
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
+    def add(self, version: int, folder: str, schema: StructType, is_whole: bool) -> None:
+        earlier = None if is_whole else self.last(before=version)
+        number = self._measure()
+        commit = _Commit(number, version, folder, earlier and earlier.number, schema.jsonValue())
+        self._folder.write_json(f"{self._name}/{number}", commit._asdict())
+
+    def _read(self, number: int) -> _Commit:
+        return _Commit(**self._folder.read_json(f"{self._name}/{number}"))
+
+    def _measure(self) -> int:
+        step = 1
+        while step:
+            found = self._folder.exists(f"{self._name}/{self._length + step - 1}")
+            self._length += step * found
+            step = 2 * step if found else step // 2
+        return self._length
+
+
+class _Table:
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+        self._spark, self._path, self._format = spark, path, file_format
         self._folder = Folder.at(spark, path)
 
+    def _write(self, rows: DataFrame, version: int, *partition_by: str) -> str:
+        name = f"{version:012d}-{uuid.uuid4().hex}"
+        rows.write.format(self._format).partitionBy(*partition_by).save(f"{self._path}/{name}")
+        return name
+
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [f"{self._path}/{name}" for name in folders]
+        return self._spark.read.load(paths, self._format, schema).selectExpr(*schema.names)
+
+
+class VersionedTable(_Table):
+    """A table that is appended to or replaced, one numbered version at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+        super().__init__(spark, path, file_format)
+        self._log = _Log(self._folder, _MARKERS)
+
     def exists(self, before: int | None = None) -> bool:
         """Tell whether any version, or any below ``before``, has been committed."""
-        return bool(self._current(before))
+        return self._log.last(before) is not None
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table as it is now, or as it was before the given version."""
-        return self._scan(self._current(before))
+        return self._rows(self._log.in_force(before))
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows. A stream passes its batch id as ``version``, so a replay adds nothing."""
-        self._commit(rows, _CHANGE, version)
+        self._commit(rows, self._or_next(version), is_whole=False)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._commit(rows, _WHOLE, None, partition_by)
+        self._commit(rows, self._or_next(None), is_whole=True)
 
     def current_folders(self) -> list[str]:
-        """The folders that make up the table now, for tools that read Parquet directly."""
-        return [f"{self._path}/{commit.name}" for commit in self._current()]
+        """The folders that make up the table now, for tools that read the files directly."""
+        return [f"{self._path}/{commit.folder}" for commit in self._log.in_force()]
 
-    def _next_version(self) -> int:
-        return max((commit.version + 1 for commit in self._current()), default=0)
+    def _or_next(self, version: int | None) -> int:
+        if version is not None:
+            return version
+        return last.version + 1 if (last := self._log.last()) else 0
 
-    def _commit(
-        self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()
-    ) -> None:
-        version = self._next_version() if version is None else version
-        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{name}", partitionBy=list(partition_by) or None)
-        self._folder.write_json(f"{_MARKERS}/{name}", rows.schema.jsonValue())
-
-    def _current(self, before: int | None = None) -> list[_Commit]:
-        """One commit per version, newest first, back to the last that holds the whole table."""
-        names = (path.removeprefix(f"{_MARKERS}/") for path, _ in self._folder.entries(_MARKERS))
-        commits: list[_Commit] = []
-        for name in sorted((name for name in names if name[0].isdigit()), reverse=True):
-            version, kind, _ = name.split("-")
-            if before is None or int(version) < before:
-                commits.append(_Commit(int(version), kind, name))
-                if kind == _WHOLE:
-                    break
-                before = int(version)
-        return commits
+    def _commit(self, rows: DataFrame, version: int, is_whole: bool) -> None:
+        self._log.add(version, self._write(rows, version), rows.schema, is_whole)
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _rows(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self._path}")
-        schema = StructType.fromJson(self._folder.read_json(f"{_MARKERS}/{commits[0].name}"))
-        folders = [f"{self._path}/{commit.name}" for commit in commits]
-        return self._spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names)
+        schema = StructType.fromJson(commits[0].schema)
+        return self._scan((commit.folder for commit in commits), schema)
 
 
 class KeyedTable(VersionedTable):
@@ -93,6 +132,7 @@ class KeyedTable(VersionedTable):
     Of two rows with the same key, the one that is greater in the ``newest_by`` columns stays,
     and without such columns the one upserted last. Reading resolves pending upserts; after
     ``max_pending`` of them the next folds them into a whole version, which keeps reads cheap.
+    For keys that keep coming as time passes, use an ``HourlyTable``.
     """
 
     def __init__(
@@ -101,9 +141,10 @@ class KeyedTable(VersionedTable):
         path: str,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
-        max_pending: int = 16,
+        max_pending: int = MAX_PENDING,
+        file_format: str = "parquet",
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, file_format)
         self._keys = list(keys)
         self._order = [*newest_by, "_version"]
         self._max_pending = max_pending
@@ -113,22 +154,108 @@ class KeyedTable(VersionedTable):
 
         ``matching``, a table of some key columns, picks the keys before any row is shuffled.
         """
-        commits = self._current(before)
-        rows = self._scan(commits)
-        if matching is not None:
-            picked = rows.join(matching.distinct(), matching.columns, "left_semi")
-            rows = picked.selectExpr(*rows.columns)
+        commits = self._log.in_force(before)
+        rows = _picked(self._rows(commits), matching)
         if len(commits) > 1:
             rows = latest(rows, self._keys, self._order)
         return rows.drop("_version")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or update ``rows``, which hold each key at most once."""
-        version = self._next_version() if version is None else version
+        version = self._or_next(version)
+        rows = rows.withColumn("_version", F.expr(f"{version}L"))
+        pending = self._log.in_force(before=version)
+        is_due = len(pending) >= self._max_pending
+        if is_due:
+            rows = latest(self._rows(pending).unionByName(rows), self._keys, self._order)
+        self._commit(rows, version, is_whole=is_due)
+
+
+class Written(NamedTuple):
+    """Rows as they were stored, and the hours that they fall in."""
+
+    rows: DataFrame
+    hours: set[int]
+
+
+class HourlyTable(_Table):
+    """A ``KeyedTable`` for each hour of the column ``time``, which never changes for a key.
+
+    A change reads and folds only the hours that it touches. Hours are numbered from 1970. Without
+    ``keys``, rows are only appended.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        newest_by: Sequence[str] = (),
+        time: str = "ts",
+    ) -> None:
+        super().__init__(spark, path)
+        self._keys, self._order, self._time = list(keys), [*newest_by, "_version"], time
+
+    def exists(self) -> bool:
+        """Tell whether anything, even an empty change, has been written."""
+        return self._folder.exists("_schema.json")
+
+    def hours_of(self, rows: DataFrame) -> set[int]:
+        """The hours that ``rows`` fall in."""
+        return {row[0] for row in rows.selectExpr(self._hour).distinct().collect()}
+
+    def read(
+        self,
+        hours: Container[int] | None = None,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """Like ``KeyedTable.read``, for the given hours or for all."""
+        stored = (int(name.split("/")[-1]) for name, _ in self._folder.entries(_MARKERS))
+        parts = [self._log(h).in_force(before) for h in stored if hours is None or h in hours]
+        schema = StructType.fromJson(self._folder.read_json("_schema.json"))
+        rows = self._scan((commit.folder for commits in parts for commit in commits), schema)
+        rows = _picked(rows, matching)
+        is_settled = all(len(commits) <= 1 for commits in parts)
+        return (rows if is_settled else self._resolved(rows)).drop("_version")
+
+    def upsert(self, rows: DataFrame, version: int) -> Written:
+        """Insert or update ``rows``, which hold each key at most once."""
         rows = rows.withColumn("_version", F.expr(f"{version}L"))
-        pending = self._current(before=version)
-        if len(pending) < self._max_pending:
-            self._commit(rows, _CHANGE, version)
-        else:
-            merged = latest(self._scan(pending).unionByName(rows), self._keys, self._order)
-            self._commit(merged, _WHOLE, version)
+        if not self.exists():
+            self._folder.write_json("_schema.json", rows.schema.jsonValue())
+        name = self._write(rows.selectExpr("*", f"{self._hour} AS _hour"), version, "_hour")
+        folders = {
+            int(path.split("=")[1]): path for path, _ in self._folder.entries(name) if "=" in path
+        }
+        for hour, folder in folders.items():
+            log = self._log(hour)
+            pending = [commit.folder for commit in log.in_force(before=version)]
+            is_due = len(pending) >= MAX_PENDING
+            if is_due:
+                folded = self._resolved(self._scan([folder, *pending], rows.schema))
+                folder = self._write(folded.hint("rebalance"), version)
+            log.add(version, folder, rows.schema, is_whole=is_due)
+        return Written(self._scan(folders.values(), rows.schema).drop("_version"), set(folders))
+
+    @property
+    def _hour(self) -> str:
+        return f"floor(unix_seconds({self._time}) / 3600)"
+
+    def _log(self, hour: int) -> _Log:
+        return _Log(self._folder, f"{_MARKERS}/{hour}")
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self._keys, self._order) if self._keys else rows
+
+
+def onwards(hours: Iterable[int]) -> range:
+    """All hours from the earliest of these."""
+    never = 1 << 62
+    return range(min(hours, default=never), never)
+
+
+def _picked(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    if matching is None:
+        return rows
+    return rows.join(matching.distinct(), matching.columns, "left_semi").selectExpr(*rows.columns)

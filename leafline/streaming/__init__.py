@@ -4,6 +4,7 @@ Each takes its streams and a folder, in which it keeps its checkpoint and its ta
 again on the same folder, it resumes without losing or repeating anything. Results don't depend on
 how a stream is cut into batches or on how late a row arrives.
 
-Services that keep Spark state accept a ``lateness``, such as "1 hour". With it a watermark bounds
-that state and rows that arrive even later are dropped; without it every row counts.
+Tables that grow with time are kept by the hour, so a batch costs the same after a year as after a
+day. Some services accept a ``lateness``, such as "1 hour". With it they work from Spark state under
+a watermark, which is cheaper, and drop rows that arrive even later; without it every row counts.
 """

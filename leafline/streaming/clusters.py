@@ -28,20 +28,18 @@ def learn_centres(points: Points, folder: str, k: int = N_CLASSES, seed: int = S
     """
     spark = points.rows.sparkSession
     saved = Folder.at(spark, f"{folder}/centres")
-
-    def last_state() -> _State | None:
-        names = [name for name, _ in saved.entries() if name.endswith(".npz")]
-        return saved.read_arrays(max(names)) if names else None
+    newest = max((name for name, _ in saved.entries() if name.endswith(".npz")), default=None)
+    state: _State = saved.read_arrays(newest) if newest else {}
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        state = last_state()
         if state and state["batch_id"] >= batch_id:
             return
         if learned := from_sketch(points.over(batch), k, seed, partial(_learn, state, k, seed)):
             saved.write_arrays(f"batch-{batch_id:012d}.npz", {"batch_id": batch_id, **learned})
+            state.update(learned, batch_id=batch_id)
 
     def result() -> DataFrame:
-        state, rows = last_state(), []
+        rows = []
         if state and len(state["centres"]) == k:
             n_images = int(state["weights"].sum())
             rows = [(number, centre, n_images) for number, centre in enumerate(state["centres"])]
@@ -50,7 +48,7 @@ def learn_centres(points: Points, folder: str, k: int = N_CLASSES, seed: int = S
     return Service(points.rows, folder, handle_batch, result)
 
 
-def _learn(state: _State | None, k: int, seed: int, sketch: Sketch) -> _State:
+def _learn(state: _State, k: int, seed: int, sketch: Sketch) -> _State:
     """The state after a batch, given that batch's sketch."""
     if state:
         sketch = condense([(state["points"], state["weights"]), sketch], k, seed)

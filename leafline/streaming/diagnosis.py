@@ -1,27 +1,37 @@
-"""Services that diagnose trays as camera output and readings arrive."""
+"""Services that diagnose trays as camera output and readings arrive.
 
-from collections.abc import Callable
+Each reads both feeds as one stream. Unlike a join of streams, that needn't wait for a camera that
+is out, and a late row of either feed corrects the diagnosis that it belongs to.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.domain import CONDITIONS, CYCLE_SECONDS
-from leafline.functions.scalars import exprs
-from leafline.models.softmax import SoftmaxClassifier
+from leafline.functions.scalars import exprs, seconds_between
 from leafline.operators.diagnosis import (
     MAX_READING_AGE_SECONDS,
     diagnose,
+    diagnosis_documents,
     usable_results,
     with_recent_reading,
 )
-from leafline.operators.images import leaf_features
 from leafline.operators.latest import latest
-from leafline.sources.versioned import KeyedTable
-from leafline.streaming.service import Service, watermarked
+from leafline.operators.skew import salted_join
+from leafline.sources.versioned import HourlyTable, KeyedTable
+from leafline.streaming.service import Service, reopened
 from leafline.workspace import cached
 
+# From frames and the columns to keep to those columns and ``probs``, null for an unusable frame.
+FrameScorer = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 _FRAME = ("frame_id", "tray_id", "ts")
 _FRAME_ORDER = ("ts", "frame_id")
+_READING = ("ts", "reading_id", *CONDITIONS)
+_AS_READING = f"struct({', '.join(_READING)}) AS reading"
+_LAST_OF_EACH = ("max(result) AS result", "max(reading) AS reading")
 
 
 def diagnose_cycles(
@@ -29,61 +39,117 @@ def diagnose_cycles(
 ) -> Service:
     """Keep, in the table ``diagnoses``, one diagnosis per tray and 30-second cycle.
 
-    Both streams feed one windowed aggregate, which keeps the last result and the last reading of
-    each cycle. Unlike a join of the streams, that needn't wait for a camera that is out.
+    It rests on the cycle's last result and last reading. With a ``lateness`` they are the state of
+    a windowed aggregate; without one, each batch is merged with the stored cycles that it touches.
     """
-    table = KeyedTable(results.sparkSession, f"{folder}/diagnoses", ["tray_id", "window_start"])
-    camera = usable_results(results).selectExpr(
-        "tray_id", "ts", "struct(ts, result_id, probs) AS result"
-    )
-    sensors = readings.selectExpr(
-        "tray_id", "ts", f"struct(ts, reading_id, {', '.join(CONDITIONS)}) AS reading"
-    )
-    cycles = (
-        watermarked(camera.unionByName(sensors, allowMissingColumns=True), lateness)
-        .groupBy("tray_id", F.window("ts", f"{CYCLE_SECONDS} seconds"))
-        .agg(*exprs("max(result) AS result", "max(reading) AS reading"))
-    )
+    keys = ["tray_id", "window_start"]
+    table = HourlyTable(results.sparkSession, f"{folder}/diagnoses", keys, time="window_start")
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        sources = batch.select("tray_id", "window", "result.result_id", "result.probs", "reading.*")
-        outcome = ("result_id", "reading_id", "mode", "scores", "class_id")
-        rows = diagnose(sources).selectExpr("tray_id", "window.start AS window_start", *outcome)
-        table.upsert(rows, batch_id)
+    def by_cycle(rows: DataFrame) -> DataFrame:
+        cycles = rows.groupBy("tray_id", F.window("ts", f"{CYCLE_SECONDS} seconds"))
+        lasts = cycles.agg(*exprs(*_LAST_OF_EACH))
+        return lasts.selectExpr("tray_id", "window.start AS window_start", "result", "reading")
+
+    def store(cycles: DataFrame, batch_id: int) -> None:
+        diagnosed = diagnose(cycles.select("*", "result.result_id", "result.probs", "reading.*"))
+        table.upsert(diagnosed.drop("probs", "ts", *CONDITIONS), batch_id)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with cached(by_cycle(batch)) as cycles:
+            if table.exists():
+                stored = table.read(table.hours_of(cycles), batch_id, cycles.select(*keys))
+                both = cycles.union(stored.select(*cycles.columns))
+                cycles = both.groupBy(*keys).agg(*exprs(*_LAST_OF_EACH))
+            store(cycles, batch_id)
 
-    return Service(cycles, folder, handle_batch, table.read, "update")
+    def result() -> DataFrame:
+        return table.read().drop("result", "reading")
+
+    feeds = _both_feeds(usable_results(results), readings)
+    if not lateness:
+        return Service(feeds, folder, merge, result)
+    return Service(by_cycle(feeds.withWatermark("ts", lateness)), folder, store, result, "update")
 
 
 def diagnose_frames(
-    frames: DataFrame, read_readings: Callable[[], DataFrame], model: SoftmaxClassifier, folder: str
+    frames: DataFrame, readings: DataFrame, score: FrameScorer, folder: str
 ) -> Service:
     """Score each frame's leaves, fuse with the tray's sensors and keep the outcome.
 
     The result is the table ``diagnoses``, with one row per frame; the table ``latest`` has each
-    tray's newest. ``read_readings`` is called for every batch, to see readings that came since.
+    tray's newest. Stored frames that a late reading may belong to are fused again, not rescored.
     """
     spark = frames.sparkSession
-    diagnoses = KeyedTable(spark, f"{folder}/diagnoses", ["frame_id"])
+    history = HourlyTable(spark, f"{folder}/readings")
+    diagnoses = HourlyTable(spark, f"{folder}/diagnoses", ["frame_id"])
     newest = KeyedTable(spark, f"{folder}/latest", ["tray_id"], _FRAME_ORDER)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(leaf_features(batch, _FRAME)) as described:
-            scored = model.predict(described.where("features IS NOT NULL")).unionByName(
-                described.where("features IS NULL").drop("features"), allowMissingColumns=True
-            )
-            readings = _around(described, read_readings())
-            fused = diagnose(with_recent_reading(scored, "frame_id", readings))
+        arrived = batch.where("frame_id IS NULL").select("tray_id", *_READING)
+        measured, hours = history.upsert(arrived, batch_id)
+        scored = score(batch.where("frame_id IS NOT NULL"), _FRAME)
+        if diagnoses.exists():
+            since = measured.groupBy("tray_id").agg(F.min("ts").alias("since"))
+            stored = reopened(diagnoses.read(_and_adjacent(hours, 1), batch_id), since)
+            scored = scored.unionByName(stored.selectExpr(*_FRAME, "neural_probs AS probs"))
+        with cached(scored) as due:
+            around = history.read(_and_adjacent(history.hours_of(due), -1))
+            fused = diagnose(with_recent_reading(due, "frame_id", around))
             columns = (*_FRAME, "reading_id", "mode", "probs AS neural_probs", "class_id")
-            with cached(fused.selectExpr(*columns)) as diagnosed:
-                diagnoses.upsert(diagnosed, batch_id)
-                newest.upsert(latest(diagnosed, ["tray_id"], _FRAME_ORDER), batch_id)
+            diagnosed, _ = diagnoses.upsert(fused.selectExpr(*columns), batch_id)
+        newest.upsert(latest(diagnosed, ["tray_id"], _FRAME_ORDER), batch_id)
+
+    pictures = frames.select(*_FRAME, "height", "width", "pixels")
+    both = pictures.unionByName(readings.select("tray_id", *_READING), allowMissingColumns=True)
+    return Service(both, folder, handle_batch, lambda: diagnoses.read().drop("ts"))
 
-    return Service(frames, folder, handle_batch, lambda: diagnoses.read().drop("ts"))
 
+def publish_diagnoses(results: DataFrame, readings: DataFrame, folder: str) -> Service:
+    """Keep each tray's diagnosis published for the dashboard, in the JSON table ``documents``.
 
-def _around(frames: DataFrame, readings: DataFrame) -> DataFrame:
-    """The readings from the frames' span of time, by a filter that reaches the scan."""
-    bounds = (f"coalesce(unix_micros({end}(ts)), 0)" for end in ("min", "max"))
-    first, last = frames.agg(*exprs(*bounds)).first()
-    first -= MAX_READING_AGE_SECONDS * 1_000_000
-    return readings.where(f"ts >= timestamp_micros({first}) AND ts <= timestamp_micros({last})")
+    The table ``evidence`` has a tray's last result, its last reading, and the reading that is
+    fused with that result.
+    """
+    spark = results.sparkSession
+    history = HourlyTable(spark, f"{folder}/readings")
+    evidence = KeyedTable(spark, f"{folder}/evidence", ["tray_id"])
+    documents = KeyedTable(spark, f"{folder}/documents", ["tray_id"], file_format="json")
+    fits = f"{seconds_between('reading.ts', 'result_ts')} BETWEEN 0 AND {MAX_READING_AGE_SECONDS}"
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        history.upsert(batch.where("result IS NULL").drop("result"), batch_id)
+        trays, known = batch.select("tray_id"), batch.drop("ts")
+        around = history.read(_and_adjacent(history.hours_of(batch), -1)).drop("ts")
+        if evidence.exists(before=batch_id):
+            stored = evidence.read(batch_id, trays)
+            known = known.unionByName(stored.drop("fused"))
+            around = around.union(stored.select("tray_id", "fused"))
+        with cached(known.groupBy("tray_id").agg(*exprs(*_LAST_OF_EACH))) as lasts:
+            moments = lasts.selectExpr("tray_id", "result.ts AS result_ts")
+            fitting = salted_join(around, moments, ["tray_id"], "reading", "inner").where(fits)
+            fused = fitting.groupBy("tray_id").agg(F.max("reading").alias("fused"))
+            evidence.upsert(lasts.join(fused, "tray_id", "left"), batch_id)
+        published = diagnosis_documents(evidence.read(matching=trays))
+        documents.upsert(published.select("tray_id", "document"), batch_id)
+
+    def result() -> DataFrame:
+        return documents.read().selectExpr(
+            "tray_id",
+            "timestamp_micros(document.current.ts) AS ts",
+            "document.current.mode",
+            "document.current.scores",
+            "document.camera.scores AS camera_scores",
+            "to_json(document, map('ignoreNullFields', 'true')) AS document",
+        )
+
+    return Service(_both_feeds(results, readings), folder, handle_batch, result)
+
+
+def _both_feeds(results: DataFrame, readings: DataFrame) -> DataFrame:
+    camera = results.selectExpr("tray_id", "ts", "struct(ts, result_id, probs) AS result")
+    sensors = readings.selectExpr("tray_id", "ts", _AS_READING)
+    return camera.unionByName(sensors, allowMissingColumns=True)
+
+
+def _and_adjacent(hours: Iterable[int], step: int) -> set[int]:
+    return {hour + shift for hour in hours for shift in (0, step)}

@@ -8,51 +8,85 @@ from leafline.operators.latest import latest
 from leafline.operators.selections import POLL_ORDER, chosen_crops, crop_changes
 from leafline.operators.small_tables import lookup_table
 from leafline.operators.tray_states import with_advice
-from leafline.sources.versioned import KeyedTable, VersionedTable
-from leafline.streaming.service import Service, first_deliveries
+from leafline.sources.versioned import HourlyTable, KeyedTable, VersionedTable, onwards
+from leafline.streaming.service import FirstDeliveries, Service, reopened
 from leafline.workspace import cached
 
-_POLL = ("poll_id", "tray_id", "ts", "crop")
+POLL = ("poll_id", "tray_id", "ts", "crop")
 
 
 class ChangeLog:
-    """The crop changes among all polls so far, in the tables ``polls`` and ``changes``.
+    """The crop changes among all polls so far, in the tables ``polls``, ``changes`` and ``crops``.
 
     A late poll can add a change, alter one or cancel one, but only from its own time onwards. So
-    each batch works a tray's changes out again from its earliest new poll. A cancelled change
-    keeps its row, with ``holds`` false.
+    each batch works a tray's changes out again from its earliest new poll, and opens no earlier
+    hour. A cancelled change keeps its row, with ``holds`` false.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._polls = VersionedTable(spark, f"{folder}/polls")
-        self._changes = KeyedTable(spark, f"{folder}/changes", ["tray_id", "poll_id"])
-
-    def entries(self, trays: DataFrame | None = None) -> DataFrame:
-        """Every change ever recorded for these trays, or for all, and whether it ``holds``."""
-        return self._changes.read(matching=trays)
+        self._polls = HourlyTable(spark, f"{folder}/polls")
+        self._changes = HourlyTable(spark, f"{folder}/changes", ["tray_id", "poll_id"])
+        self._crops = KeyedTable(spark, f"{folder}/crops", ["tray_id"], POLL_ORDER)
 
     def changes(self) -> DataFrame:
         """The changes that hold."""
-        return self.entries().where("holds").drop("holds")
-
-    def record(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch of ``chosen_crops``."""
-        self._polls.append(batch, batch_id)
-        if not self._changes.exists(before=batch_id):
-            self._changes.upsert(_holding(crop_changes(self._polls.read())), batch_id)
-            return
-
-        since = batch.groupBy("tray_id").agg(F.min("ts").alias("since"))
-        recorded = self._changes.read(before=batch_id, matching=since.select("tray_id"))
-        known = recorded.where("holds").join(since, "tray_id")
-        in_force = latest(known.where("ts < since").select(*_POLL), ["tray_id"], POLL_ORDER)
-        recent = self._polls.read().where(F.col("ts") >= batch.agg(F.min("ts")).scalar())
-        reopened = recent.join(since, "tray_id").where("ts >= since").select(*_POLL)
-        with cached(in_force.union(reopened)) as timeline:
-            found = _holding(crop_changes(timeline)).join(in_force, "poll_id", "left_anti")
-            doubted = known.where("ts >= since").drop("since").withColumn("holds", F.lit(False))
-            revised = latest(found.unionByName(doubted), ["poll_id"], ["holds"])
-            self._changes.upsert(revised, batch_id)
+        return self._changes.read().where("holds").drop("holds")
+
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Take in one batch of ``chosen_crops`` and return the changes that it worked out again."""
+        polls, hours = self._polls.upsert(batch, batch_id)
+        self._crops.upsert(latest(polls, ["tray_id"], POLL_ORDER), batch_id)
+        if not self._crops.exists(before=batch_id):
+            return self._changes.upsert(_holding(crop_changes(polls)), batch_id).rows
+
+        since = polls.groupBy("tray_id").agg(F.min("ts").alias("since"))
+        trays, span = since.select("tray_id"), onwards(hours)
+        doubted = reopened(self._changes.read(span, batch_id, trays).where("holds"), since)
+        opening = _crops_before(doubted, self._crops.read(batch_id, trays))
+        recent = reopened(self._polls.read(span), since)
+        with cached(recent.unionByName(opening, allowMissingColumns=True)) as timeline:
+            found = _holding(crop_changes(timeline)).where("poll_id IS NOT NULL")
+            both = found.unionByName(doubted.withColumn("holds", F.lit(False)))
+            return self._changes.upsert(latest(both, ["poll_id"], ["holds"]), batch_id).rows
+
+
+class Adviser:
+    """On each change of crop, puts that crop's ``conditions`` into the tray's state document.
+
+    The table ``advice`` has each tray's last accepted change. Changes to a crop without conditions
+    go to the table ``rejected``. Like polls that change nothing, they leave the document alone, so
+    set-points that were entered by hand stay.
+    """
+
+    def __init__(self, conditions: DataFrame, states: KeyedTable, folder: str) -> None:
+        spark = conditions.sparkSession
+        self.advice = KeyedTable(spark, f"{folder}/advice", ["tray_id"])
+        self._rejected = HourlyTable(spark, f"{folder}/rejected", ["poll_id"])
+        self._log = ChangeLog(spark, folder)
+        self._by_crop = lookup_table(conditions.select("crop", *CONDITIONS))
+        self._states = states
+
+    def publish(self, polls: DataFrame, batch_id: int) -> DataFrame:
+        """Take in a batch of ``chosen_crops``; return the accepted changes that it worked out."""
+        revised = self._log.record(polls, batch_id)
+        rejected = revised.join(self._by_crop, "crop", "left_anti").select(*revised.columns)
+        if self._rejected.exists():
+            known = self._rejected.read(self._rejected.hours_of(rejected), batch_id)
+            rejected = rejected.subtract(known)
+        self._rejected.upsert(rejected, batch_id)
+
+        # A cancelled change always has a successor with its crop, so no older one comes back.
+        accepted = revised.join(self._by_crop, "crop")
+        news = latest(accepted.where("holds"), ["tray_id"], POLL_ORDER)
+        if self.advice.exists(before=batch_id):
+            given = self.advice.read(batch_id, revised.select("tray_id"))
+            news = news.join(given, ["tray_id", "poll_id"], "left_anti")
+        with cached(news.select("tray_id", "poll_id", "crop", *CONDITIONS)) as advice:
+            self.advice.upsert(advice, batch_id)
+            if not advice.isEmpty():
+                documents = self._states.read(matching=advice.select("tray_id"))
+                self._states.upsert(with_advice(documents, advice))
+        return accepted
 
 
 def track_changes(selections: DataFrame, folder: str) -> Service:
@@ -66,39 +100,29 @@ def answer_with_setpoints(
 ) -> Service:
     """Append every poll, with its crop's struct of ``setpoints``, to the table ``answers``."""
     table = VersionedTable(selections.sparkSession, f"{folder}/answers")
-    answers = (
-        first_deliveries(chosen_crops(selections), ["poll_id"], lateness)
-        .join(lookup_table(setpoints), "crop", "left")
-        .selectExpr("poll_id", "tray_id", "crop", "setpoints IS NOT NULL AS known", "setpoints.*")
-    )
-    return Service(answers, folder, table.append, table.read)
+    polls = FirstDeliveries(chosen_crops(selections), "poll_id", folder, lateness)
+    by_crop = lookup_table(setpoints)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        answered = polls.among(batch, batch_id).join(by_crop, "crop", "left")
+        answer = ("poll_id", "tray_id", "crop", "setpoints IS NOT NULL AS known", "setpoints.*")
+        table.append(answered.selectExpr(*answer), batch_id)
 
+    return Service(polls.stream, folder, handle_batch, table.read)
 
-def publish_advice(
-    selections: DataFrame, conditions: DataFrame, states: KeyedTable, folder: str
-) -> Service:
-    """On each change of crop, put that crop's ``conditions`` into the tray's state document.
 
-    The result is the table ``advice``, with each tray's last accepted change. Changes to a crop
-    without conditions go to the table ``rejected`` and leave the advice as it is.
-    """
-    spark = selections.sparkSession
-    log = ChangeLog(spark, folder)
-    advice = KeyedTable(spark, f"{folder}/advice", ["tray_id"])
-    rejected = KeyedTable(spark, f"{folder}/rejected", ["poll_id"])
-    by_crop = lookup_table(conditions.select("crop", *CONDITIONS))
+def publish_advice(selections: DataFrame, adviser: Adviser, folder: str) -> Service:
+    """Run an ``Adviser`` on the polls. The result is its table ``advice``."""
+    return Service(chosen_crops(selections), folder, adviser.publish, adviser.advice.read)
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        log.record(batch, batch_id)
-        touched = batch.select("tray_id")
-        entries = log.entries(touched)
-        rejected.upsert(entries.join(by_crop, "crop", "left_anti"), batch_id)
-        accepted = latest(entries.where("holds").join(by_crop, "crop"), ["tray_id"], POLL_ORDER)
-        advice.upsert(accepted.select("tray_id", "poll_id", "crop", *CONDITIONS), batch_id)
-        states.upsert(with_advice(states.read(matching=touched), advice.read(matching=touched)))
 
-    return Service(chosen_crops(selections), folder, handle_batch, advice.read)
+def _crops_before(doubted: DataFrame, newest: DataFrame) -> DataFrame:
+    """Each tray's crop before its first doubted change, or without one its newest."""
+    first = F.expr(f"min(struct({', '.join(POLL_ORDER)}, previous_crop)) AS first")
+    crops = newest.join(doubted.groupBy("tray_id").agg(first), "tray_id", "left")
+    before = crops.selectExpr("tray_id", "if(first IS NULL, crop, first.previous_crop) AS crop")
+    return before.where("crop IS NOT NULL")
 
 
 def _holding(changes: DataFrame) -> DataFrame:
-    return changes.selectExpr(*_POLL, "previous_crop", "true AS holds")
+    return changes.selectExpr(*POLL, "previous_crop", "true AS holds")

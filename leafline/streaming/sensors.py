@@ -1,19 +1,15 @@
-"""Services on the sensor feeds: ingest, current state, stale feeds, packet loss and control."""
-
-from collections.abc import Callable
+"""Services on the sensor feeds: ingest, current state, stale feeds and packet loss."""
 
 from pyspark.sql import DataFrame
 
 from leafline.domain import CONDITIONS, CYCLE_SECONDS, MEASUREMENTS
-from leafline.functions.scalars import exprs, floor_time, per_variable, seconds_between
-from leafline.functions.sensors import valid_or_null
-from leafline.operators.control import published_setpoints, response
+from leafline.functions.scalars import exprs, floor_time, seconds_between
 from leafline.operators.diagnosis import MAX_READING_AGE_SECONDS
 from leafline.operators.latest import latest
 from leafline.operators.readings import READING_ORDER, latest_readings, numbered_packets
 from leafline.sources.serial_lines import accepted_readings, malformed_lines, parse_lines
-from leafline.sources.versioned import KeyedTable, VersionedTable
-from leafline.streaming.service import Service, first_deliveries
+from leafline.sources.versioned import HourlyTable, KeyedTable, VersionedTable
+from leafline.streaming.service import FirstDeliveries, Service, within_lateness
 from leafline.workspace import cached
 
 CACHE_SECONDS = 600
@@ -30,10 +26,11 @@ def ingest_lines(lines: DataFrame, folder: str, lateness: str | None = None) ->
     readings = VersionedTable(spark, f"{folder}/readings")
     quarantine = VersionedTable(spark, f"{folder}/quarantine")
     current = KeyedTable(spark, f"{folder}/current", ["tray_id"])
+    fresh = FirstDeliveries(lines, "line_id", folder, lateness)
     line = f"struct(line_id, ts, {', '.join(MEASUREMENTS)})"
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
+        with cached(parse_lines(fresh.among(batch, batch_id))) as parsed:
             readings.append(accepted_readings(parsed), batch_id)
             quarantine.append(malformed_lines(parsed), batch_id)
             tallies = parsed.selectExpr(
@@ -54,8 +51,7 @@ def ingest_lines(lines: DataFrame, folder: str, lateness: str | None = None) ->
             )
             current.upsert(totals.selectExpr("* EXCEPT (line)", "line.*"), batch_id)
 
-    fresh = first_deliveries(parse_lines(lines), ["line_id"], lateness)
-    return Service(fresh, folder, handle_batch, current.read)
+    return Service(fresh.stream, folder, handle_batch, current.read)
 
 
 def keep_latest_readings(readings: DataFrame, folder: str) -> Service:
@@ -74,8 +70,8 @@ def serve_cached_readings(readings: DataFrame, folder: str) -> Service:
     A reading is served for ten minutes unless a newer one displaces it, and it is flagged
     ``stale`` after the first. The table is the cache, so it outlives a restart.
     """
-    keys = ["tray_id", "window_start"]
-    table = KeyedTable(readings.sparkSession, f"{folder}/windows", keys, READING_ORDER)
+    spark, keys = readings.sparkSession, ["tray_id", "window_start"]
+    table = HourlyTable(spark, f"{folder}/windows", keys, READING_ORDER, time="window_start")
     cycle = f"INTERVAL {CYCLE_SECONDS} SECONDS"
     # Stopping at the next reading only saves work; across hours the newest one wins further down.
     in_hour = f"PARTITION BY tray_id, {floor_time('cycle', 3600)} ORDER BY cycle"
@@ -104,66 +100,32 @@ def serve_cached_readings(readings: DataFrame, folder: str) -> Service:
 
 
 def track_packet_loss(readings: DataFrame, folder: str, lateness: str | None = None) -> Service:
-    """Keep the packet loss of every boot of every node in the table ``links``."""
-    keys = ["node_id", "boot_no"]
-    table = KeyedTable(readings.sparkSession, f"{folder}/links", keys)
-    packets = numbered_packets(readings).select(*keys, "seq", "ts")
-    links = (
-        first_deliveries(packets, [*keys, "seq"], lateness)
-        .groupBy(*keys)
-        .agg(*exprs("bigint(max(seq)) - min(seq) + 1 AS expected", "count(*) AS received"))
-        .selectExpr(
-            "*",
-            "(expected - received) / expected AS loss_rate",
-            f"{LOSS_TARGET} * (expected - received) >= expected AS over_target",
-        )
-    )
-    return Service(links, folder, table.upsert, table.read, "update")
-
-
-def run_controller(
-    readings: DataFrame,
-    read_states: Callable[[], DataFrame],
-    folder: str,
-    lateness: str | None = None,
-) -> Service:
-    """Keep the controller's response per tray and condition in the table ``responses``.
+    """Keep the packet loss of every boot of every node in the table ``links``.
 
-    The stream's state is the count, sum and last of each tray's valid values. Set-points join
-    only that one row per tray, so a hot tray never meets them reading by reading. ``read_states``
-    is called for every batch, so new advice counts from then on, for the tray's whole error sum.
+    The stream's state is one bit per packet, in a bitmap for each span of 32,768 counters. That
+    also drops resent packets in the task that reads them.
     """
-    table = KeyedTable(readings.sparkSession, f"{folder}/responses", ["tray_id", "variable"])
-    valid = readings.selectExpr(
-        "tray_id", *READING_ORDER, *(f"{valid_or_null(name)} AS {name}" for name in CONDITIONS)
-    )
-
-    def tally(name: str) -> str:
-        last = f"max(if({name} IS NULL, NULL, struct(ts, reading_id, {name} AS value)))"
-        return f"struct(count({name}) AS n_steps, sum({name}) AS total, {last} AS last) AS {name}"
+    spark, keys = readings.sparkSession, ["node_id", "boot_no"]
+    spans = KeyedTable(spark, f"{folder}/spans", [*keys, "span"])
+    links = KeyedTable(spark, f"{folder}/links", keys)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_responses(batch, read_states()), batch_id)
-
-    steps = first_deliveries(valid, ["reading_id"], lateness)
-    tallies = steps.groupBy("tray_id").agg(*exprs(*map(tally, CONDITIONS)))
-    return Service(tallies, folder, handle_batch, table.read, "update")
-
-
-def _responses(tallies: DataFrame, states: DataFrame) -> DataFrame:
-    loops = per_variable(CONDITIONS, lambda name: f"setpoints.{name} AS setpoint, {name} AS seen")
-    return (
-        tallies.join(published_setpoints(states), "tray_id")
-        .selectExpr("tray_id", loops)
-        .where("setpoint IS NOT NULL AND seen.n_steps > 0")
-        .selectExpr(
-            "tray_id",
-            "variable",
-            "setpoint",
-            "seen.n_steps",
-            "seen.last.ts",
-            "setpoint - seen.last.value AS error",
-            "setpoint * seen.n_steps - seen.total AS error_sum",
-        )
-        .selectExpr("*", f"{response('error')} AS response")
+        with cached(batch) as changed:
+            spans.upsert(changed, batch_id)
+            expected = "bigint(max(highest)) - min(lowest) + 1 AS expected"
+            touched = spans.read(matching=changed.select(*keys)).groupBy(*keys)
+            totals = touched.agg(*exprs(expected, "sum(received) AS received")).selectExpr(
+                "*",
+                "(expected - received) / expected AS loss_rate",
+                f"{LOSS_TARGET} * (expected - received) >= expected AS over_target",
+            )
+            links.upsert(totals, batch_id)
+
+    packets = numbered_packets(readings).select(*keys, "seq", "ts")
+    received = "bitmap_count(bitmap_construct_agg(bigint(seq & 32767))) AS received"
+    counted = (
+        within_lateness(packets, [*keys, "seq"], lateness)
+        .groupBy(*exprs(*keys, "shiftright(seq, 15) AS span"))
+        .agg(*exprs(received, "min(seq) AS lowest", "max(seq) AS highest"))
     )
+    return Service(counted, folder, handle_batch, links.read, "update")

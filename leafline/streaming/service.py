@@ -1,13 +1,14 @@
 """Starting, resuming and draining a streaming service."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from leafline.operators.skew import salted_join
 from leafline.session import overridden, runs_locally
+from leafline.sources.versioned import HourlyTable
 
 _RENAMING_CHECKPOINTS = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -21,7 +22,7 @@ class Service:
 
     stream: DataFrame
     folder: str
-    handle_batch: Callable[[DataFrame, int], None]
+    handle_batch: Callable[[DataFrame, int], object]
     result: Callable[[], DataFrame]
     output_mode: str = "append"
 
@@ -43,26 +44,39 @@ class Service:
             )
 
 
-def watermarked(stream: DataFrame, lateness: str | None) -> DataFrame:
-    """The stream with a watermark on ``ts``, if there is a limit to how late rows count."""
-    return stream.withWatermark("ts", lateness) if lateness else stream
+class FirstDeliveries:
+    """Tells a feed's new rows from repeated deliveries, which have the same ``key`` and ``ts``.
 
+    With a ``lateness``, Spark keeps the keys until its watermark passes them. Without one, no row
+    may be forgotten, so the keys go to the table ``delivered`` instead of a state that would grow
+    for ever, and a batch is compared only with the hours that it touches.
+    """
 
-def first_deliveries(stream: DataFrame, keys: list[str], lateness: str | None) -> DataFrame:
-    """The stream without rows whose ``keys`` it has delivered before.
+    def __init__(self, feed: DataFrame, key: str, folder: str, lateness: str | None) -> None:
+        self.stream = within_lateness(feed, [key], lateness)
+        self._key = key
+        self._table = None if lateness else HourlyTable(feed.sparkSession, f"{folder}/delivered")
 
-    On a stream, Spark shuffles every copy of a row to the one task that holds its key. So copies
-    are thinned out where they are read, and a node that repeats itself can't swamp that task.
-    """
+    def among(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows in a batch of ``stream`` that were never delivered before, once each."""
+        if self._table is None:
+            return batch
+        fresh, keys = batch.dropDuplicates([self._key]), batch.select(self._key, "ts")
+        _, hours = self._table.upsert(keys, batch_id)
+        return fresh.join(self._table.read(hours, before=batch_id), self._key, "left_anti")
+
+
+def within_lateness(feed: DataFrame, keys: list[str], lateness: str | None) -> DataFrame:
+    """With a ``lateness``, the feed without repeated ``keys`` and rows that are later than that."""
+    if not lateness:
+        return feed
+    return feed.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(keys)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if lateness:
-        return watermarked(thinned, lateness).dropDuplicatesWithinWatermark(keys)
-    return thinned.dropDuplicates(keys)
+def reopened(rows: DataFrame, since: DataFrame, time: str = "ts") -> DataFrame:
+    """The rows at or after their tray's moment in ``since``. A hot tray is joined in parts."""
+    joined = salted_join(rows, since, ["tray_id"], time, "inner")
+    return joined.where(f"{time} >= since").select(*rows.columns)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

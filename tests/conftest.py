@@ -33,13 +33,20 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_farm() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder of sample tables")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_farm() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def small_farm(sample_tables) -> str:
+    return os.path.join(sample_tables, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_farm(sample_tables) -> str:
+    return os.path.join(sample_tables, "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -20,7 +19,6 @@ from leafline.plans.clusters import classifiers, clustering, embeddings, labelli
 from leafline.plans.clusters.inputs import usable_embeddings
 from leafline.sources.file_trees import read_files
 from leafline.sources.tables import read_table
-from leafline.sources.versioned import VersionedTable
 from tests import brute_force
 from tests.support import assert_matches_definition, by_key, rows_of, run_sql, stored_rows
 
@@ -81,7 +79,10 @@ def test_pseudo_labels_and_what_is_written_about_them(spark, training_farm, tmp_
     assert len(list(tmp_path.glob("clusters/cluster_id=*"))) == 7
     n_unusable = len(stored_rows(training_farm, "leaf_embeddings")) - len(paths)
     assert spark.read.parquet(f"{tmp_path}/unusable_embeddings").count() == n_unusable > 0
-    assert json.loads((tmp_path / "cluster_quality.json").read_text())["silhouette"] > 0
+    report = json.loads((tmp_path / "cluster_quality.json").read_text())
+    assert report["estimated_silhouette"] > 0 and report["converged"]
+    assert report["silhouette_sample_size"] == len(paths)
+    assert report["silhouette_standard_error"] == 0
 
 
 def test_pseudo_labels_in_the_reduced_space(spark, training_farm, tmp_path):
@@ -146,7 +147,8 @@ def test_the_estimated_silhouette_holds_its_margin_on_mixed_up_clusters(spark):
     members = points_of(spark, vectors, np.where(rng.random(9000) < 0.1, 1 - sides, sides))
     exact = cluster_quality.exact_silhouettes(members, tile_rows=1500).first().overall
     estimate = cluster_quality.estimated_silhouette(members, Clusters.of(members), "id")
-    assert estimate == pytest.approx(exact, abs=0.02)
+    assert estimate.mean == pytest.approx(exact, abs=0.02)
+    assert estimate.n_measured < 9000 and 0 < estimate.standard_error <= 0.005
 
 
 def test_oversized_contrastive_batches_are_tiled_without_changing_results(spark, odd_farm):
@@ -182,10 +184,10 @@ def test_the_dataset_is_balanced_and_a_second_run_replaces_it(
         for name in ("Healthy", "Water_Stress", "Nitrogen_Deficiency")
         for split, size in (("train", 10), ("val", 1), ("test", 2))
     }
-    dataset = VersionedTable(spark, f"{tmp_path}/dataset")
-    assert by_key(dataset.read(), "image_path") == kept
-    assert len(list(Path(*dataset.current_folders()).glob("split=*/class_name=*"))) == 9
-    unnamed = VersionedTable(spark, f"{tmp_path}/unnamed_clusters").read()
+    assert by_key(spark.read.parquet(f"{tmp_path}/dataset"), "image_path") == kept
+    assert len(list(tmp_path.glob("dataset/split=*/class_name=*"))) == 9
+    assert len(list(tmp_path.glob("replaced/dataset-*/split=train"))) == 1
+    unnamed = spark.read.parquet(f"{tmp_path}/unnamed_clusters")
     assert dict(unnamed.collect()) == {-1: 1, 7: 1}
 
 

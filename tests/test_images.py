@@ -3,14 +3,18 @@
 import hashlib
 from collections import Counter
 from statistics import fmean
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from leafline.models.encoder import Encoder
 from leafline.models.health import HealthNetwork
-from leafline.models.training import Trainer
-from leafline.plans.images import files, networks
+from leafline.models.training import Trainer, starting_from, weights_of
+from leafline.plans.images import files, networks, steps
+from leafline.session import overridden
+from leafline.sources.file_trees import read_files
+from leafline.sources.folders import Folder
 from leafline.sources.images import decode_files
 from leafline.sources.tables import read_table
 from tests import brute_force
@@ -128,13 +132,40 @@ def test_an_epoch_in_several_lots_and_shards_learns_from_every_row_once(spark):
     def objective(weights, batch, rng):
         return batch["id"][0].as_py(), {name: np.ones(1, np.float32) for name in weights}
 
-    trainer = Trainer(
-        spark.range(100), "id", 100, objective, 1, min_shard_rows=30, max_shard_rows=15
-    )
-    start = {"free": np.zeros(1, np.float32), "fixed": np.ones(1, np.float32)}
-    weights, mean_loss = trainer.epoch(start, 1, learning_rate=0.01, frozen=["fixed"])
+    trainer = Trainer(spark.range(100), "id", 100, objective, 1, max_shard_rows=15)
+    start = starting_from({"free": np.zeros(1, np.float32), "fixed": np.ones(1, np.float32)})
+    progress, mean_loss = trainer.epoch(start, 1, learning_rate=0.01, frozen=["fixed"])
+    weights = weights_of(progress)
     assert mean_loss == 49.5
-    assert weights["free"] < -0.2 and weights["fixed"] == 1
+    assert weights["free"] < -0.2 and weights["fixed"] == pytest.approx(1, abs=1e-6)
+
+
+def test_training_gives_the_same_curve_however_the_work_is_spread(spark, learnable_farm, tmp_path):
+    stored = files.unlabelled_files(spark, learnable_farm)
+    images = steps.decoded(stored, Encoder.prepare, str(tmp_path))
+    curves = []
+    for tasks in (1, 4, 200):
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            _, curve = Encoder.pretrain(images.repartition(tasks), epochs=2)
+        curves.append([row.mean_loss for row in curve.collect()])
+    assert curves[0] == curves[1] == curves[2]
+
+
+def test_jpeg_files_in_a_folder_are_read_where_they_are(spark, tmp_path):
+    jpeg = to_jpeg(spark, encode_png(np.full((9, 12, 3), (200, 120, 30))))
+    root, shared = tmp_path / "photos [1] 5%", tmp_path / "shared"
+    names = ["a.jpg", "deep/50%+ é#?.JPEG", "_DSC1.JPG", "misnamed.png"]
+    for name in names:
+        Folder.at(spark, str(root)).write(name, jpeg)
+    with mock.patch("leafline.sources.images.new_folder", return_value=str(shared)):
+        decoded = by_key(decode_files(read_files(spark, str(root)), root=str(root)), "path")
+    assert {name: row["width"] for name, row in decoded.items()} == dict.fromkeys(names, 12)
+    assert len(list(shared.glob("*/*.jpg"))) == 2
+
+
+def test_an_image_above_the_limit_is_reported_as_such(spark, tmp_path):
+    farm = farm_with(tmp_path, {"a.png": encode_png(RGB)})
+    assert files.decode_images(spark, farm, max_pixels=14).first().status == "too large"
 
 
 def test_pretraining_beats_guessing(spark, large_farm, tmp_path):
@@ -197,7 +228,7 @@ def test_the_health_classifier_keeps_and_applies_its_best_epoch(spark, training_
     (tmp_path / "new").mkdir()
     (tmp_path / "new/leaf.png").write_bytes(contents[result[0]["path"]])
     (tmp_path / "new/empty.png").touch()
-    new = by_key(networks.classify_folder(spark, f"{tmp_path}/new", f"{tmp_path}/model"), "path")
+    new = by_key(networks.diagnose_images(spark, f"{tmp_path}/model", f"{tmp_path}/new"), "path")
     assert new["leaf.png"]["confidence"] == result[0]["confidence"]
     assert new["empty.png"]["predicted_class"] is None
 

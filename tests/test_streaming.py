@@ -2,11 +2,9 @@
 
 from functools import partial
 from inspect import signature
-from pathlib import Path
 from statistics import fmean
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from leafline.domain import CONDITIONS, CROP_CATEGORIES, GROWING_LIMITS
@@ -15,14 +13,14 @@ from leafline.plans import defining_sql
 from leafline.plans.catalogue import JOBS
 from leafline.plans.services import streams
 from leafline.session import overridden
-from leafline.sources.tables import SCHEMAS, stream_table
-from leafline.sources.versioned import KeyedTable, VersionedTable
+from leafline.sources.tables import stream_table
+from leafline.sources.versioned import HourlyTable, KeyedTable, VersionedTable
 from leafline.streaming import service
 from leafline.streaming.clusters import learn_centres
 from leafline.streaming.sensors import keep_latest_readings, track_packet_loss
 from tests import brute_force
+from tests.live_farm import LiveFarm
 from tests.support import (
-    arrow_table,
     assert_matches_definition,
     at,
     by_key,
@@ -44,35 +42,6 @@ FEEDS = {
 }
 
 
-class LiveFarm:
-    """A data folder whose feeds grow by deliveries while its other tables stand still."""
-
-    def __init__(self, folder: Path, source: str, feeds: list[str]) -> None:
-        self.data_dir, self.output = str(folder), str(folder / "output")
-        self._feeds = {name: stored_rows(source, name) for name in feeds}
-        for name in SCHEMAS.keys() - feeds:
-            (folder / f"{name}.parquet").symlink_to(f"{source}/{name}.parquet")
-
-    def deliver(self, name: str, rows: list[dict]) -> None:
-        folder = Path(self.data_dir, f"{name}.parquet")
-        folder.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
-
-    def run_in_parts(self, spark, job, n_parts: int = 2):
-        """Deal each feed's rows out to deliveries, so that many are late, and run after each."""
-        for part in range(n_parts):
-            for name, rows in self._feeds.items():
-                self.deliver(name, rows[part::n_parts])
-            result = job(spark, self.data_dir, self.output)
-        return result
-
-    def crash_before_last_commit(self) -> None:
-        """Leave the checkpoint as a crash would: the batch is in the tables but not recorded."""
-        last = max(Path(self.output, "checkpoint/commits").glob("[0-9]*"))
-        last.unlink()
-        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("job", FEEDS)
 def test_late_rows_restarts_and_a_replayed_batch_change_nothing(spark, odd_farm, tmp_path, job):
     farm = LiveFarm(tmp_path, odd_farm, FEEDS[job])
@@ -125,8 +94,8 @@ def test_a_lateness_that_no_row_exceeds_changes_nothing(spark, odd_farm, tmp_pat
 def test_on_a_cluster_state_is_kept_in_rocksdb(spark, odd_farm, tmp_path, monkeypatch):
     monkeypatch.setattr(service, "runs_locally", lambda spark: False)
     farm = LiveFarm(tmp_path, odd_farm, ["sensor_readings"])
-    result = farm.run_in_parts(spark, streams.control_loop_service)
-    assert_matches_definition(result, "control_loop_service", odd_farm)
+    result = farm.run_in_parts(spark, streams.stream_packet_loss)
+    assert_matches_definition(result, "stream_packet_loss", odd_farm)
     assert any(tmp_path.rglob("*.changelog"))
 
 
@@ -142,9 +111,10 @@ def test_the_controller_keeps_all_state_when_its_join_ends_early(spark, odd_farm
     assert dict(result.select("tray_id", "error_sum").collect()) == {1: 1.0, 2: 1.0}
 
 
-def test_a_flood_of_copies_never_reaches_the_state(spark, odd_farm, tmp_path):
+def test_thousands_of_packets_and_their_copies_take_one_row_of_state(spark, odd_farm, tmp_path):
     farm = LiveFarm(tmp_path, odd_farm, ["sensor_readings"])
-    farm.deliver("sensor_readings", [{"node_id": 1, "boot_no": 0, "seq": 7, "ts": at(0)}] * 25_000)
+    packets = [{"node_id": 1, "boot_no": 0, "seq": seq, "ts": at(0)} for seq in range(5000)]
+    farm.deliver("sensor_readings", packets + packets[:1] * 20_000)
     tracker = track_packet_loss(stream_table(spark, farm.data_dir, "sensor_readings"), farm.output)
     query = tracker.start("100 milliseconds")
     try:
@@ -152,9 +122,8 @@ def test_a_flood_of_copies_never_reaches_the_state(spark, odd_farm, tmp_path):
         operators = query.recentProgress[0].stateOperators
     finally:
         query.stop()
-    dropped = [operator.customMetrics.get("numDroppedDuplicateRows", 0) for operator in operators]
-    assert 0 < sum(dropped) < 5
-    assert tracker.result().first().received == 1
+    assert [operator.numRowsTotal for operator in operators] == [1]
+    assert tracker.result().first().received == 5000
 
 
 def test_a_started_service_keeps_up_with_new_files(spark, odd_farm, tmp_path):
@@ -183,7 +152,7 @@ def test_advice_follows_the_last_accepted_change(spark, training_farm, tmp_path)
         row["tray_id"]: (row["poll_id"], row["crop"]) for row in changes if row["crop"] in crops
     }
     assert {tray: (row["poll_id"], row["crop"]) for tray, row in advice.items()} == accepted
-    rejected = KeyedTable(spark, f"{farm.output}/rejected", ["poll_id"]).read().where("holds")
+    rejected = HourlyTable(spark, f"{farm.output}/rejected", ["poll_id"]).read().where("holds")
     assert by_key(rejected, "poll_id").keys() == {
         row["poll_id"] for row in changes if row["crop"] not in crops
     }
