@@ -4,16 +4,17 @@ The risk is the non-negative estimator of Kiryo et al., "Positive-Unlabeled Lear
 Non-Negative Risk Estimator" (2017), under the sigmoid loss. The class prior is the best-bin
 estimate of Garg et al., "Mixture Proportion Estimation and PU Learning" (2021).
 
-Weights hold one value per feature and then the intercept.
+Weights hold one value per feature and then the intercept. ``decay`` is the L2 penalty, either
+one for all features or one for each.
 """
 
 from collections.abc import Callable
 
 import numpy as np
+from numpy.typing import ArrayLike
 
-_STEPS = 600
-_LEARNING_RATE = 0.1
-_WEIGHT_DECAY = 1e-3
+_STEPS, _BATCH_ROWS = 600, 512
+_LEARNING_RATE = 0.05
 # A feature that hardly varies is not blown up to unit spread.
 _MIN_SPREAD = 0.03
 _PRIOR_RANGE = (0.01, 0.99)
@@ -24,12 +25,12 @@ Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 def probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The score of each row, from 0 to 1."""
-    return _sigmoid(features @ weights[:-1] + weights[-1])
+    return _sigmoid(_margins(features, weights))
 
 
-def fit_ranker(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def fit_ranker(positive: np.ndarray, unlabelled: np.ndarray, decay: ArrayLike) -> np.ndarray:
     """Logistic regression of positive against unlabelled. It ranks well and needs no prior."""
-    return _descend(positive, unlabelled, lambda p, u: (-_sigmoid(-p), _sigmoid(u)))
+    return _descend(positive, unlabelled, decay, lambda p, u: (-_sigmoid(-p), _sigmoid(u)))
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -51,7 +52,9 @@ def non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float
     return float(prior * (1 - positive.mean()) + max(0, on_negatives))
 
 
-def fit_classifier(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def fit_classifier(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, decay: ArrayLike
+) -> np.ndarray:
     """Minimise ``non_negative_risk``."""
 
     def slopes(margin_p: np.ndarray, margin_u: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,23 +64,41 @@ def fit_classifier(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -
         # The estimated risk on negatives is below zero, which only overfitting explains.
         return -prior * p * (1 - p), np.zeros_like(u)
 
-    return _descend(positive, unlabelled, slopes)
+    return _descend(positive, unlabelled, decay, slopes)
 
 
-def _descend(positive: np.ndarray, unlabelled: np.ndarray, slopes: Slopes) -> np.ndarray:
-    """Full-batch Adam on standardised features; the weights come back in the original units."""
+def _descend(
+    positive: np.ndarray, unlabelled: np.ndarray, decay: ArrayLike, slopes: Slopes
+) -> np.ndarray:
+    """Adam on mini-batches of standardised features; the weights are for the original ones."""
     centre, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), _MIN_SPREAD)
-    p, u = (np.c_[(rows - centre) / spread, np.ones(len(rows))] for rows in (positive, unlabelled))
-    weights, mean, square = np.zeros((3, p.shape[1]))
+    random = np.random.default_rng(0)
+    # A heavily penalised weight ends up small, and Adam's uniform steps would only shake it.
+    decay = np.broadcast_to(decay, len(centre))
+    reach = _LEARNING_RATE * np.append(np.sqrt(decay.min() / decay), 1)
+
+    def drawn(rows: np.ndarray) -> np.ndarray:
+        is_small = len(rows) <= _BATCH_ROWS
+        return rows if is_small else rows[random.integers(len(rows), size=_BATCH_ROWS)]
+
+    standard, weights, mean, square = np.zeros((4, len(centre) + 1))
     for step in range(1, _STEPS + 1):
-        slope_p, slope_u = slopes(p @ weights, u @ weights)
-        gradient = slope_p @ p / len(p) + slope_u @ u / len(u)
-        gradient[:-1] += _WEIGHT_DECAY * weights[:-1]
+        lots = drawn(positive), drawn(unlabelled)
+        margins = (_margins(lot, weights) for lot in lots)
+        gradient = np.append(decay * standard[:-1], 0)
+        for lot, slope in zip(lots, slopes(*margins), strict=True):
+            pull = slope.astype(lot.dtype) @ lot / len(lot) - slope.mean() * centre
+            gradient += np.append(pull / spread, slope.mean())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction
-    scaled = weights[:-1] / spread
-    return np.append(scaled, weights[-1] - scaled @ centre)
+        standard = standard - reach * (1 - step / _STEPS) * direction
+        scaled = standard[:-1] / spread
+        weights = np.append(scaled, standard[-1] - scaled @ centre)
+    return weights
+
+
+def _margins(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return features @ weights[:-1].astype(features.dtype) + weights[-1]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

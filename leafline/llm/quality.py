@@ -1,7 +1,7 @@
 """A quality classifier that needs only trusted good documents and the unlabelled corpus.
 
-One pass measures every whole text. The weights are fitted on a bounded sample, while the class
-prior comes from score histograms over all documents. Scoring needs no shuffle.
+The weights are fitted on a bounded sample, while the class prior comes from a histogram of scores
+over all documents. Every text is measured whole, where it is read; none is shuffled or stored.
 """
 
 from collections.abc import Iterator
@@ -13,17 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.llm import pu_learning
-from leafline.llm.text_features import FEATURES, text_features
-from leafline.operators.batches import to_column, to_matrix
+from leafline.llm.text_features import FORM, N_FEATURES, WORD_BUCKETS, text_features
+from leafline.operators.repeats import without_repeats
 from leafline.sources.folders import Folder
-from leafline.workspace import checkpoint
 
 _SCORE_BINS = 1000
+# The L2 penalties. A few trusted texts can be told apart by their words alone, so the penalty on
+# words rises as those get fewer.
+_FORM_DECAY, _WORD_DECAY, _WORD_DECAY_OF_ONE_TEXT = 1e-3, 0.02, 2000
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Linear ``weights`` over ``FEATURES``, the estimated share of good texts, and the risk."""
+    """Linear ``weights`` on ``text_features``, the estimated share of good texts, and the risk."""
 
     weights: list[float]
     prior: float | None
@@ -31,32 +33,37 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, trusted: DataFrame, max_training_rows: int = 20_000
+        cls, documents: DataFrame, trusted: DataFrame, max_training_rows: int = 10_000
     ) -> "QualityModel":
         """Learn from ``documents`` (doc_id, text), of which those in ``trusted`` (doc_id) are good.
 
-        The weights see at most ``max_training_rows`` trusted and as many unlabelled rows, drawn by
-        hash. Repeated rows each count, a row without an id is unlabelled, and other columns are
-        ignored. Without any trusted document nothing can be learnt, and every text scores 0.5.
+        The weights see at most ``max_training_rows`` trusted and as many unlabelled documents,
+        drawn by hash. Rows without an id teach nothing, rows with one id count once, and other
+        columns are ignored. With fewer than two trusted documents nothing can be learnt, and every
+        text scores 0.5.
         """
-        marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-        rows = documents.select("doc_id", _features(F.col("text")).alias("features"))
-        rows = checkpoint(rows.join(marks, "doc_id", "left"))
-        n_rows, n_trusted = rows.agg(F.count("*"), F.count("trusted")).first()
-        if not n_trusted:
-            return cls([0.0] * (len(FEATURES) + 1), None, None)
-
-        positive = _sample(rows.where("trusted"), n_trusted, max_training_rows)
-        unlabelled = _sample(rows, n_rows, max_training_rows)
-        ranker = pu_learning.fit_ranker(positive, unlabelled)
-        prior = pu_learning.estimate_prior(*_histograms(rows, ranker))
-        weights = pu_learning.fit_classifier(positive, unlabelled, prior)
+        texts = without_repeats(documents.select("doc_id", "text"), "doc_id")
+        ids = texts.select("doc_id")
+        good = ids.join(trusted.select("doc_id").distinct(), "doc_id", "semi")
+        positive = _sample(texts, good, max_training_rows, seed=1)
+        if len(positive) < 2:
+            return cls([0.0] * (N_FEATURES + 1), None, None)
+
+        unlabelled = _sample(texts, ids, max_training_rows, seed=2)
+        on_words = _WORD_DECAY + _WORD_DECAY_OF_ONE_TEXT / len(positive)
+        decay = np.repeat([_FORM_DECAY, on_words], [len(FORM), WORD_BUCKETS])
+        # The prior must be judged on positives that the ranker has not seen.
+        ranker = pu_learning.fit_ranker(positive[::2], unlabelled, decay)
+        bins = (pu_learning.probability(positive[1::2], ranker) * _SCORE_BINS).astype(int)
+        held_out = np.bincount(bins, minlength=_SCORE_BINS + 1)
+        prior = pu_learning.estimate_prior(held_out, _histogram(texts, ranker))
+        weights = pu_learning.fit_classifier(positive, unlabelled, prior, decay)
         scores = (pu_learning.probability(sample, weights) for sample in (positive, unlabelled))
         return cls(weights.tolist(), prior, pu_learning.non_negative_risk(*scores, prior))
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, higher for a text more like the trusted ones. Null scores as empty."""
-        return _probability(_features(text), self.weights)
+        return _probability(text, np.array(self.weights))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model into a folder."""
@@ -68,38 +75,39 @@ class QualityModel:
         return cls(**Folder.at(spark, path).read_json("quality_model.json"))
 
 
-def _features(text: Column) -> Column:
-    @F.arrow_udf("array<float>")
-    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            rows = (text_features(text.as_py() or b"") for text in texts)
-            yield to_column(np.fromiter(rows, (np.float32, len(FEATURES))), pa.list_(pa.float32()))
+def _measured(texts: pa.Array) -> Iterator[np.ndarray]:
+    return (text_features(text.as_py() or b"") for text in texts)
 
-    return measure(text.cast("binary"))
 
+def _probability(text: Column, weights: np.ndarray) -> Column:
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array) -> pa.Array:
+        scores = (pu_learning.probability(features, weights) for features in _measured(texts))
+        return pa.array(np.fromiter(scores, float, len(texts)))
 
-def _probability(features: Column, weights: list[float]) -> Column:
-    products = F.zip_with(features, F.lit(weights[:-1]), lambda value, weight: value * weight)
-    margin = F.aggregate(products, F.lit(weights[-1]), lambda total, product: total + product)
-    return 1 / (1 + F.exp(-margin))
+    return probability(text.cast("binary"))
 
 
-def _sample(rows: DataFrame, n_rows: int, size: int) -> np.ndarray:
-    """The features of the ``size`` rows with the lowest hashes."""
-    drawn = rows.selectExpr("features", "xxhash64(doc_id, features) / pow(2, 64) + 0.5 AS draw")
-    # The filter spares tasks from each sending a full sample. Only masses of copies can defeat it.
-    for candidates in (drawn.where(F.col("draw") <= 1.2 * size / n_rows), drawn):
-        sample = candidates.orderBy("draw").limit(size).toArrow()
-        if sample.num_rows:
-            break
-    return to_matrix(sample["features"])
+def _sample(texts: DataFrame, ids: DataFrame, size: int, seed: int) -> np.ndarray:
+    """The features of the ``size`` of these ids that have the lowest hashes, in that order."""
 
+    @F.arrow_udf("binary")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in _measured(texts)], pa.binary())
 
-def _histograms(rows: DataFrame, ranker: np.ndarray) -> np.ndarray:
-    """How many trusted rows, and how many of all rows, fall in each bin of the ranker's score."""
-    score = _probability(F.col("features"), ranker.tolist())
-    bins = rows.groupBy(F.floor(score * _SCORE_BINS)).agg(F.count("trusted"), F.count("*"))
-    histograms = np.zeros((2, _SCORE_BINS + 1))
-    for place, *counts in bins.collect():
-        histograms[:, place] = counts
-    return histograms
+    drawn = ids.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw").limit(size)
+    chosen = texts.join(F.broadcast(drawn), "doc_id")
+    rows = chosen.select("draw", features(F.col("text").cast("binary"))).toArrow()
+    sample = np.empty((rows.num_rows, N_FEATURES), np.float32)
+    for row, at in zip(sample, np.argsort(rows["draw"].to_numpy()), strict=True):
+        row[:] = np.frombuffer(rows[1][at].as_buffer(), np.float32)
+    return sample
+
+
+def _histogram(texts: DataFrame, ranker: np.ndarray) -> np.ndarray:
+    """How many of all texts fall in each bin of the ranker's score."""
+    bins = texts.select(F.floor(_probability(F.col("text"), ranker) * _SCORE_BINS).alias("bin"))
+    histogram = np.zeros(_SCORE_BINS + 1)
+    for place, count in bins.groupBy("bin").count().collect():
+        histogram[place] = count
+    return histogram

@@ -1,10 +1,8 @@
-"""What the quality classifier sees of a text: its mix of characters and how it repeats itself.
-
-No feature names a word, so one model serves every language that writes spaces between words.
-"""
+"""What the quality classifier sees of a text: its characters, its repetitions and its words."""
 
 import operator
 import string
+import zlib
 from collections import Counter
 from itertools import islice
 
@@ -24,11 +22,14 @@ _BYTE_CLASSES = {
 _MEMBERS = np.array([np.isin(range(256), list(kind)) for kind in _BYTE_CLASSES.values()], float)
 _LONG_WORD_BYTES = 40
 
-FEATURES = (*_BYTE_CLASSES, "stutter", "top_word", "repeated_lines", "word_length", "wordless")
+# The features of a text's form come first, then one for each bucket that words are hashed into.
+FORM = (*_BYTE_CLASSES, "stutter", "top_word", "repeated_lines", "word_length", "wordless")
+WORD_BUCKETS = 1024
+N_FEATURES = len(FORM) + WORD_BUCKETS
 
 
 def text_features(text: bytes) -> np.ndarray:
-    """The ``FEATURES`` of a whole UTF-8 text, each from 0 to 1.
+    """The features of a whole UTF-8 text, each from 0 to 1.
 
     They are square roots of shares, so that a text which is junk only in part still stands out.
     White space around the text doesn't count.
@@ -36,13 +37,16 @@ def text_features(text: bytes) -> np.ndarray:
     text = text.strip()
     words = text.lower().split()
     lines = [line for line in text.splitlines() if line]
-    n_words = max(len(words), 1)
+    n_words, uses = max(len(words), 1), Counter(words)
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     structure = (
         sum(map(operator.eq, words, islice(words, 1, None))) / n_words,
-        (max(Counter(words).values(), default=1) - 1) / n_words,
+        (max(uses.values(), default=1) - 1) / n_words,
         (len(lines) - len(set(lines))) / max(len(lines), 1),
         min(len(text) / n_words / _LONG_WORD_BYTES, 1.0),
         not words,
     )
-    return np.sqrt(np.concatenate([_MEMBERS @ counts / max(len(text), 1), structure]))
+    buckets = np.fromiter(map(zlib.crc32, uses), int, len(uses)) % WORD_BUCKETS
+    wording = np.bincount(buckets, np.fromiter(uses.values(), int, len(uses)), WORD_BUCKETS)
+    shares = [_MEMBERS @ counts / max(len(text), 1), structure, wording / n_words]
+    return np.sqrt(np.concatenate(shares, dtype=np.float32))

@@ -23,14 +23,14 @@ def test_the_prior_and_the_boundary_are_found_without_any_negative_label(prior):
     is_positive = random.random(6000) < prior
     unlabelled = random.normal(size=(6000, 4)) + 3 * is_positive[:, None]
     positive = random.normal(size=(1500, 4)) + 3
-    ranker = pu_learning.fit_ranker(positive, unlabelled)
+    ranker = pu_learning.fit_ranker(positive, unlabelled, 1e-3)
     histograms = (
         np.histogram(pu_learning.probability(rows, ranker), 1000, (0, 1))[0]
         for rows in (positive, unlabelled)
     )
     estimate = pu_learning.estimate_prior(*histograms)
     assert estimate == pytest.approx(prior, abs=0.04)
-    weights = pu_learning.fit_classifier(positive, unlabelled, estimate)
+    weights = pu_learning.fit_classifier(positive, unlabelled, estimate, 1e-3)
     assert ((pu_learning.probability(unlabelled, weights) > 0.5) == is_positive).mean() > 0.98
 
 
@@ -56,6 +56,15 @@ def test_unseen_junk_is_rejected_and_odd_rows_get_a_score(spark, tmp_path):
     assert all(0 <= score <= 1 for score in scores) and scores[7] == scores[8]
 
 
+def test_wording_alone_can_tell_texts_apart(spark):
+    # Reversed words leave the characters, lengths and repetitions of a text as they were.
+    texts = [prose(i, 150).lower().replace(".", "")[:: 1 if i % 4 else -1] for i in range(3000)]
+    corpus = documents(spark, enumerate(texts))
+    model = QualityModel.fit(corpus, corpus.where("doc_id % 2 = 1"))
+    scores = np.array(scores_by_id(model, corpus))
+    assert (scores[2::4] > 0.5).mean() > 0.98 and (scores[::4] < 0.5).mean() > 0.98
+
+
 @pytest.mark.parametrize("texts", [[], ["some text"]])
 def test_without_trusted_documents_every_text_scores_one_half(spark, texts):
     corpus = documents(spark, enumerate(texts))
