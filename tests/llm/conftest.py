@@ -12,6 +12,8 @@ from leafline.session import overridden
 
 @pytest.fixture(scope="session")
 def tokenizer_path() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR doesn't name a folder of tokenizer files")
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
