@@ -14,6 +14,7 @@ _EXPANDED_AT_ONCE = 4
 # Several ways down through the upper layers keep a dense cluster from trapping a search.
 _DESCENT_WIDTH = 16
 _BACKLINKS_AT_ONCE = 8
+_ROWS_IN_CACHE = 16
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class Graph:
         queries = self.points[new]
         # The earlier points of the batch are not linked yet, so no search would find them.
         peers = np.where(new < new[:, None], new, -1)
-        peer_nearness = np.where(peers >= 0, queries @ queries.T, -np.inf)
+        peer_nearness = queries @ queries.T
         found = self._descend(queries, top)
         for layer in self.layers[top::-1]:
             found, nearness = self._beam(layer, queries, found, width)
@@ -94,11 +95,15 @@ class Graph:
 
     def _diverse(self, candidates: np.ndarray, nearness: np.ndarray, count: int) -> np.ndarray:
         """Prefer candidates nearer to their base than to any preferred one before them."""
-        vectors = self.points.take(candidates, axis=0)
-        unshaded = vectors @ vectors.transpose(0, 2, 1).copy() <= nearness[:, None, :]
-        preferred = candidates >= 0
-        for at in range(preferred.sum(axis=1).max() - 1):
-            preferred[:, at + 1 :] &= unshaded[:, at, at + 1 :] | ~preferred[:, at, None]
+        shades = np.empty((candidates.shape[1], *candidates.shape), bool)
+        for lot in _in_cache(len(candidates)):
+            vectors = self.points.take(candidates[lot], axis=0)
+            among = vectors @ vectors.transpose(0, 2, 1).copy()
+            np.greater(among, nearness[lot, None, :], out=shades[:, lot].transpose(1, 0, 2))
+        preferred, shaded = np.zeros(candidates.shape, bool), candidates < 0
+        for at, shade in enumerate(shades):
+            preferred[:, at] = free = ~shaded[:, at]
+            shaded[free] |= shade[free]
         order = np.argsort(~preferred, axis=1, kind="stable")[:, :count]
         return np.take_along_axis(candidates, order, axis=1)
 
@@ -106,32 +111,31 @@ class Graph:
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Expand the nearest open points of each query until its ``width`` best are all closed."""
-        rows = np.arange(len(queries))[:, None]
-        # The extra column is where -1 points, so free slots count as seen.
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, -1] = seen[rows, entries] = True
-        nodes, nearness = entries, self._nearness(queries, entries)
-        waiting = nearness.copy()
-        while waiting.max() > -np.inf:
-            picked = _top(waiting, _EXPANDED_AT_ONCE)
-            live = waiting[rows, picked] > -np.inf
-            waiting[rows, picked] = -np.inf
-            reached = np.where(live[:, :, None], layer[nodes[rows, picked]], -1)
-            for neighbours in reached.transpose(1, 0, 2):
-                neighbours[seen[rows, neighbours]] = -1
-                seen[rows, neighbours] = True
-            fresh = np.sort(reached.reshape(len(queries), -1))
-            fresh = fresh[:, fresh.max(axis=0) >= 0]
-            scored = self._nearness(queries, fresh)
-            nodes, waiting = np.hstack([nodes, fresh]), np.hstack([waiting, scored])
-            nearness = np.hstack([nearness, scored])
-            kept = _top(nearness, width) + rows * nearness.shape[1]
-            nodes, nearness, waiting = nodes.take(kept), nearness.take(kept), waiting.take(kept)
-        return _best(nodes, nearness, width)
+        # Each query has a flag per point, after one for -1 so that free slots count as seen.
+        seen = np.zeros(len(queries) * (len(layer) + 1), bool)
+        own = 1 + (len(layer) + 1) * np.arange(len(queries))[:, None]
+        seen[own - 1] = seen[own + entries] = True
+        beam = _as_keys(entries, self._nearness(queries, entries))
+        while (picked := _largest(beam * (beam & 1), _EXPANDED_AT_ONCE)).any():
+            beam -= beam & (beam >= picked.min(axis=1, keepdims=True))
+            reached = layer.take(_nodes(picked.T), axis=0)
+            reached[picked.T == 0] = -1
+            for neighbours in reached:
+                flags = own + neighbours
+                neighbours |= -seen.take(flags).view(np.int8)
+                seen[flags] = True
+            fresh = np.sort(np.hstack(reached))
+            fresh = fresh[:, np.searchsorted(fresh.max(axis=0), 0) :]
+            offered = _as_keys(fresh, self._nearness(queries, fresh))
+            beam = _largest(np.hstack([beam, offered]), width)
+        nodes = _nodes(beam)
+        return _best(nodes, self._nearness(queries, nodes), width)
 
     def _nearness(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        products = (self.points.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
-        return np.where(nodes >= 0, products, -np.inf)
+        """Each query's product with its own ``nodes``; that with a free slot means nothing."""
+        lots = _in_cache(len(nodes))
+        products = [self.points.take(nodes[lot], axis=0) @ queries[lot, :, None] for lot in lots]
+        return np.concatenate(products)[:, :, 0]
 
 
 def _shapes(n_points: int, degree: int) -> list[tuple[int, int]]:
@@ -142,11 +146,25 @@ def _shapes(n_points: int, degree: int) -> list[tuple[int, int]]:
     return shapes
 
 
-def _top(values: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, values.shape[1])
-    return np.argpartition(values, -count, axis=1)[:, -count:]
+def _in_cache(n_rows: int) -> list[slice]:
+    """Steps whose gathered vectors stay in the processor's cache."""
+    return [slice(at, at + _ROWS_IN_CACHE) for at in range(0, n_rows, _ROWS_IN_CACHE)]
+
+
+def _as_keys(nodes: np.ndarray, nearness: np.ndarray) -> np.ndarray:
+    """Integers that order like ``nearness`` and hold the node and an open bit; 0 for -1."""
+    order = (nearness + np.float32(2)).view(np.int32).astype(np.int64)
+    return (order << 32 | 2 * nodes + 3) * (nodes >= 0)
+
+
+def _nodes(keys: np.ndarray) -> np.ndarray:
+    return (keys.astype(np.int32) >> 1) - 1
+
+
+def _largest(keys: np.ndarray, count: int) -> np.ndarray:
+    return np.sort(keys)[:, -count:]
 
 
 def _best(nodes: np.ndarray, nearness: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(-nearness, axis=1, kind="stable")[:, :count]
+    order = np.argsort(np.where(nodes >= 0, -nearness, np.inf), axis=1, kind="stable")[:, :count]
     return np.take_along_axis(nodes, order, axis=1), np.take_along_axis(nearness, order, axis=1)
