@@ -13,8 +13,9 @@ from leafline.operators.ordered import OrderedGroups, previous, running_sum, who
 from leafline.workspace import checkpoint
 
 MAX_KNOTS = 1000
-# An approximate knot is off by at most one in this many of its column's values.
+# An approximate knot is off by at most two in this many of its column's values.
 _SKETCH_ACCURACY = 2000
+_FAN_IN, _MAX_GROUPS = 64, 512
 
 Knots = Mapping[str, np.ndarray]
 
@@ -85,23 +86,34 @@ def _quantiles(values: DataFrame, keys: Sequence[str], steps: str) -> DataFrame:
 def approximate_knots(
     rows: DataFrame, columns: Sequence[str], max_knots: int = MAX_KNOTS
 ) -> DataFrame:
-    """Like ``exact_knots``, from mergeable sketches in one pass. The two end knots are exact."""
-    # One text constant plans much faster than a thousand numeric ones per column.
-    listed = ",".join(map(str, np.linspace(0, 1, max_knots).tolist()))
-    levels = f"CAST(split('{listed}', ',') AS array<double>)"
-    sketches = exprs(
-        f"int(least(count(*), {max_knots})) - 1 AS steps",
+    """Like ``exact_knots``, from mergeable sketches in one pass. The two end knots are exact.
+
+    Sketches merge within groups of partitions. Each group hands on evenly spaced quantiles,
+    weighted by its rows, so no task gathers the sketches of all partitions.
+    """
+    middles = _levels((np.arange(_SKETCH_ACCURACY) + 0.5) / _SKETCH_ACCURACY)
+    within_group = exprs(
+        "count(*) AS n_values",
         "min(value) AS lowest",
         "max(value) AS highest",
-        f"approx_percentile(value, {levels}, {_SKETCH_ACCURACY}) AS estimates",
+        f"approx_percentile(value, {middles}, {_SKETCH_ACCURACY}) AS quantiles",
+    )
+    across_groups = exprs(
+        f"int(least(sum(n_values) DIV {_SKETCH_ACCURACY}, {max_knots})) - 1 AS steps",
+        "min(lowest) AS lowest",
+        "max(highest) AS highest",
+        f"percentile(value, {_levels(np.linspace(0, 1, max_knots))}, n_values) AS estimates",
     )
     knot = f"""
         CASE knot_no WHEN 0 THEN lowest WHEN steps THEN highest
         ELSE estimates[int(round(level * {max_knots - 1}))] END AS knot"""
     return (
         finite_values(rows, columns)
+        .groupBy(*exprs("variable", f"spark_partition_id() DIV {_FAN_IN} % {_MAX_GROUPS}"))
+        .agg(*within_group)
+        .selectExpr("* EXCEPT (quantiles)", "explode(quantiles) AS value")
         .groupBy("variable")
-        .agg(*sketches)
+        .agg(*across_groups)
         .selectExpr("*", "explode(sequence(0, steps)) AS knot_no")
         .selectExpr("*", "knot_no / greatest(steps, 1) AS level")
         .selectExpr("variable", "knot_no", "level", knot)
@@ -126,6 +138,11 @@ def real_units(columns: Sequence[str], knots: Knots) -> Column:
     return _mapped(columns, knots, from_scores)
 
 
+def _levels(levels: np.ndarray) -> str:
+    """An array of levels. One text constant plans much faster than thousands of numeric ones."""
+    return f"CAST(split('{','.join(map(str, levels.tolist()))}', ',') AS array<double>)"
+
+
 def _mapped(
     columns: Sequence[str], knots: Knots, mapping: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> Column:

@@ -77,7 +77,7 @@ def name_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Cluster the embeddings and name each cluster after what inspectors saw in it most often.
 
     Writes ``cluster_assignments`` and the drafted ``cluster_names`` as CSV, and then what
-    ``apply_cluster_names`` writes. A reviewer who disagrees gives that job a table of their own.
+    ``apply_cluster_names`` writes. A grower who disagrees gives that job a table of their own.
     """
     output = output_folder(spark, output_dir)
     embeddings = read_table(spark, data_dir, "leaf_embeddings").where(IS_USABLE)

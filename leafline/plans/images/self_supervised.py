@@ -32,7 +32,7 @@ def health_model_from_folder(
     """Pre-train on a flat folder of leaves, then cluster, name, balance, fine-tune and test.
 
     The first run saves the ``encoder``, the ``clusters`` and a review folder per cluster under
-    ``clustering``. Later runs on the same output folder continue from those, so a reviewer can
+    ``clustering``. Later runs on the same output folder continue from those, so a grower can
     come back with a ``naming_csv`` of ``cluster_id,class_name``; without one, cluster i is named
     ``cluster_i``. Each run writes its ``dataset``, ``model`` and reports to ``training_<n>``.
     """

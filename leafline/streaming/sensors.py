@@ -110,7 +110,8 @@ def track_packet_loss(readings: DataFrame, folder: str, lateness: str | None = N
     links = KeyedTable(spark, f"{folder}/links", keys)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
+        # Spark fails to reuse a cached batch that still has the sort order of its aggregate.
+        with cached(batch.repartition(*keys)) as changed:
             spans.upsert(changed, batch_id)
             expected = "bigint(max(highest)) - min(lowest) + 1 AS expected"
             touched = spans.read(matching=changed.select(*keys)).groupBy(*keys)

@@ -61,9 +61,9 @@ class FirstDeliveries:
         """The rows in a batch of ``stream`` that were never delivered before, once each."""
         if self._table is None:
             return batch
-        fresh, keys = batch.dropDuplicates([self._key]), batch.select(self._key, "ts")
-        _, hours = self._table.upsert(keys, batch_id)
-        return fresh.join(self._table.read(hours, before=batch_id), self._key, "left_anti")
+        _, hours = self._table.upsert(batch.select(self._key, "ts").distinct(), batch_id)
+        delivered = self._table.read(hours, before=batch_id)
+        return batch.dropDuplicates([self._key]).join(delivered, self._key, "left_anti")
 
 
 def within_lateness(feed: DataFrame, keys: list[str], lateness: str | None) -> DataFrame:

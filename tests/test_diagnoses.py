@@ -126,7 +126,7 @@ def test_the_blend_is_credited_where_only_it_is_right(spark, tmp_path):
     assert rows["sensor", 2] == rows["fused", 3] == (1, 2, 1, 0.5, 1, 0.5)
 
 
-def test_clusters_are_named_by_inspection_and_renamed_by_a_reviewer(spark, small_farm, tmp_path):
+def test_clusters_are_named_by_inspection_and_renamed_by_hand(spark, small_farm, tmp_path):
     named = rows_of(labelling.name_clusters(spark, small_farm, f"{tmp_path}/draft"))
     seen = {r["image_path"]: r["health_class"] for r in stored_rows(small_farm, "leaf_embeddings")}
     for cluster in range(7):
@@ -178,7 +178,7 @@ def test_new_leaves_get_the_class_of_similar_train_leaves(spark, small_farm):
     assert fmean(agreed) >= 0.6
 
 
-def test_a_model_without_labels_and_again_with_a_reviewers_names(spark, large_farm, tmp_path):
+def test_a_model_without_labels_and_again_with_names_given_by_hand(spark, large_farm, tmp_path):
     first = by_key(self_supervised_health_model(spark, large_farm, str(tmp_path)), "image_path")
     unseen = [row for row in first.values() if row["split"] != "train"]
     recalls = [

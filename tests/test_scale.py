@@ -11,6 +11,7 @@ from leafline.models.softmax import SoftmaxClassifier
 from leafline.operators.columns import Roles
 from leafline.operators.kmeans import kmeans
 from leafline.operators.points import Points
+from leafline.operators.quantiles import approximate_knots, collect_knots
 from leafline.operators.repeats import without_repeats
 from leafline.operators.skew import salted_join
 from leafline.operators.small_tables import local_table
@@ -45,6 +46,12 @@ def test_normal_scores_agree_with_the_exact_distribution():
     assert np.allclose(from_scores(exact, knots), levels, rtol=1e-11, atol=0)
 
 
+def test_approximate_knots_merge_groups_of_unlike_partitions(spark):
+    rows = spark.range(0, 130_000, 1, 130).selectExpr("double(id) AS ph")
+    knots = collect_knots(approximate_knots(rows, ["ph"]))["ph"]
+    assert np.abs(knots - np.linspace(0, 129_999, 1000)).max() <= 130
+
+
 @pytest.mark.parametrize("max_keys", [1, 100])
 def test_only_repeated_rows_are_shuffled_unless_too_many_repeat(spark, max_keys):
     ids = spark.range(103).selectExpr("id % 100 AS frame_id")
