@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 _ID_LISTS = pa.list_(pa.uint32())
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _LIBRARY_BYTES_AT_ONCE = 32 << 10
 _MEMO_BYTES = 64 << 20
 # Made-up text that tells whether a tokenizer's ids depend on anything beyond single words.
@@ -55,6 +55,8 @@ class DocumentEncoder:
                 lists = state["encoder"].encode(rows["text"].fill_null(""))
                 bounds = lists.offsets.to_numpy().astype(np.int64)
                 ids = np.insert(lists.values.to_numpy(), bounds[1:], self._end_id)
+                # Arrow would keep the step's scratch memory for the life of the worker.
+                pa.default_memory_pool().release_unused()
                 yield Encoded(rows, ids, bounds + np.arange(len(bounds)))
 
 
