@@ -14,8 +14,9 @@ paired AS (
     SELECT health_class, probs,
         [coalesce(breach, false)::INTEGER FOR breach IN [
             false, false, n >= 0 AND n < 20, p >= 0 AND p < 10, k >= 0 AND k < 20,
-            temperature BETWEEN -40 AND 80 AND temperature NOT BETWEEN 18 AND 35,
-            ph BETWEEN 0 AND 14 AND ph NOT BETWEEN 5.5 AND 7.5
+            isfinite(temperature) AND temperature BETWEEN -40 AND 80
+                AND temperature NOT BETWEEN 18 AND 35,
+            isfinite(ph) AND ph BETWEEN 0 AND 14 AND ph NOT BETWEEN 5.5 AND 7.5
         ]] AS breaches
     FROM seen s
     JOIN sensor_readings r
