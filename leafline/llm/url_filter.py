@@ -2,16 +2,17 @@
 
 The trees of all hosts grow together, one depth at a time, over the distinct shapes of their
 paths. Below each node, variable segments become a wildcard and branches with statistically
-similar labels are merged, which merges their subtrees too. A task only ever sees the frequent
-branches of one node, so a huge host is no larger a task than a small one.
+similar labels are merged, which merges their subtrees too. Spark first pools the branches of a
+node by their rate of bad labels, so a node with millions of them is as small a task as any other.
 """
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.operators.repeats import without_repeats
@@ -23,21 +24,23 @@ from leafline.workspace import checkpoint, new_folder
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # A UUID or a hash in hexadecimal.
 _OPAQUE_ID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}|\p{XDigit}{16,}"
+# Signs that have a meaning in a template, and are escaped where a path holds them.
+_TEMPLATE_SIGNS = r"[\\*({]"
 _NODE = ["host", "template"]
 
 
 class TreeSettings(NamedTuple):
     """How paths are generalised and templates judged.
 
-    A segment is variable if fewer than ``min_pages`` pages below its node have it, or if
-    ``max_branches`` siblings are more frequent. All segments beyond ``max_depth`` are one ``**``.
-    Siblings with at least ``min_labelled`` labels each merge while their chi-square stays below
-    ``max_chi_square``. Purity is the share of bad labels after adding ``smoothing`` good and as
-    many bad ones, and a template is rejected from ``min_purity``.
+    A segment is variable if fewer than ``min_pages`` pages below its node have it. What follows
+    the first ``max_depth`` segments counts as one last segment. Siblings with at least
+    ``min_labelled`` labels each merge if their share of bad labels is the same in whole percent,
+    and further while their chi-square stays below ``max_chi_square``. Purity is the share of bad
+    labels after adding ``smoothing`` good and as many bad ones, and a template is rejected from
+    ``min_purity``.
     """
 
     min_pages: int = 3
-    max_branches: int = 256
     max_depth: int = 8
     min_labelled: int = 5
     max_chi_square: float = 3.84
@@ -96,12 +99,14 @@ def path_templates(shaped: DataFrame, settings: TreeSettings) -> DataFrame:
 
     counts = map(F.expr, ("count(*) AS pages", "count(bad) AS labelled", "count_if(bad) AS bad"))
     shapes = stored(shaped.groupBy("host", "shape").agg(*counts).withColumn("template", F.lit("")))
+    ended = []
     for depth in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        level = shapes.withColumn("segment", F.get("shape", depth))
+        ended.append(shapes.where(F.size("shape") == depth))
+        level = shapes.where(F.size("shape") > depth).withColumn("segment", F.get("shape", depth))
         named = salted_join(level, _branch_names(level, settings), [*_NODE, "segment"], "shape")
-        step = "if(segment IS NULL, '', concat('/', coalesce(name, '*')))"
-        grown = named.withColumn("template", F.expr(f"concat(template, {step})"))
+        grown = named.withColumn("template", F.expr("concat(template, '/', coalesce(name, '*'))"))
         shapes = stored(grown.drop("segment", "name"))
+    shapes = reduce(lambda rows, more: rows.unionByName(more), ended, shapes)
     purity = (F.sum("bad") + settings.smoothing) / (F.sum("labelled") + 2 * settings.smoothing)
     judged = salted_join(shapes, shapes.groupBy(*_NODE).agg(purity.alias("purity")), _NODE, "shape")
     return judged.select("host", "shape", "template", "purity")
@@ -142,43 +147,53 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _shape(path: Column, max_depth: int) -> Column:
     """The segments of a path, with opaque ids as ``{id}`` and runs of digits as ``{n}``."""
-    masked = F.regexp_replace(F.regexp_replace(path, _OPAQUE_ID, "{id}"), "[0-9]+", "{n}")
+    escaped = F.regexp_replace(path, _TEMPLATE_SIGNS, r"\\$0")
+    masked = F.regexp_replace(F.regexp_replace(escaped, _OPAQUE_ID, "{id}"), "[0-9]+", "{n}")
     segments = F.array_remove(F.split(masked, "/"), "")
-    shortened = F.array_append(F.slice(segments, 1, max_depth), "**")
-    return F.when(F.size(segments) > max_depth, shortened).otherwise(segments)
+    return F.array_remove(F.split(F.array_join(segments, "/"), "/", max_depth + 1), "")
 
 
 def _branch_names(level: DataFrame, settings: TreeSettings) -> DataFrame:
     """Give (host, template, segment, name) for the segments that are not variable."""
 
-    def name_siblings(siblings: list[dict]) -> list[str]:
-        tested = [
-            Branch((sibling["segment"],), sibling["labelled"], sibling["bad"])
-            for sibling in siblings
-            if sibling["labelled"] >= max(settings.min_labelled, 1)
-        ]
-        groups = [branch.segments for branch in merge_similar(tested, settings.max_chi_square)]
-        names = {s: f"({'|'.join(sorted(group))})" for group in groups if group[1:] for s in group}
-        return [names.get(sibling["segment"], sibling["segment"]) for sibling in siblings]
-
     @F.arrow_udf("array<string>")
-    def name_branches(nodes: pa.Array) -> pa.Array:
-        return pa.array([name_siblings(node.as_py()) for node in nodes], pa.list_(pa.string()))
-
-    sums = (F.sum(name).alias(name) for name in ("pages", "labelled", "bad"))
-    by_frequency = Window.partitionBy(*_NODE).orderBy(F.desc("pages"), "segment")
-    return (
-        level.where("segment IS NOT NULL")
-        .groupBy(*_NODE, "segment")
+    def name_pools(nodes: pa.Array) -> pa.Array:
+        names = [_pool_names(node.as_py(), settings.max_chi_square) for node in nodes]
+        return pa.array(names, pa.list_(pa.string()))
+
+    sums = [F.sum(name).alias(name) for name in ("pages", "labelled", "bad")]
+    is_tested = F.col("labelled") >= max(settings.min_labelled, 1)
+    branches = (
+        level.groupBy(*_NODE, "segment")
         .agg(*sums)
         .where(F.col("pages") >= settings.min_pages)
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= settings.max_branches)
+        .withColumn("percent", F.when(is_tested, F.expr("100 * bad DIV labelled")))
+    )
+    members = map(F.expr, ("min(segment) AS first", "max(segment) AS last", "count(*) AS size"))
+    names = (
+        branches.where(is_tested)
+        .groupBy(*_NODE, "percent")
+        .agg(*sums, *members)
         .groupBy(*_NODE)
-        .agg(F.collect_list(F.struct("segment", "labelled", "bad")).alias("siblings"))
-        .select(*_NODE, "siblings.segment", name_branches("siblings").alias("name"))
-        .select(*_NODE, F.inline(F.arrays_zip("segment", "name")))
+        .agg(F.expr("collect_list(struct(percent, labelled, bad, first, last, size)) AS pools"))
+        .select(*_NODE, "pools.percent", name_pools("pools").alias("name"))
+        .select(*_NODE, F.inline(F.arrays_zip("percent", "name")))
     )
+    named = salted_join(branches, names, [*_NODE, "percent"], "segment")
+    return named.select(*_NODE, "segment", F.coalesce("name", "segment").alias("name"))
+
+
+def _pool_names(pools: list[dict], max_chi_square: float) -> list[str]:
+    """What each pool of one node is called once merged: ``a``, ``(a|b)`` or ``(a|...|z)``."""
+    by_first = {pool["first"]: pool for pool in pools}
+    branches = [Branch((pool["first"],), pool["labelled"], pool["bad"]) for pool in pools]
+    names = {}
+    for firsts, _, _ in merge_similar(branches, max_chi_square):
+        size = sum(by_first[first]["size"] for first in firsts)
+        ends = min(firsts), max(by_first[first]["last"] for first in firsts)
+        name = ends[0] if size == 1 else f"({('|' if size == 2 else '|...|').join(ends)})"
+        names |= dict.fromkeys(firsts, name)
+    return [names[first] for first in by_first]
 
 
 def _chi_square(left: Branch, right: Branch) -> float:

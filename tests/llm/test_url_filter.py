@@ -1,5 +1,7 @@
 """URL rules and path-template trees. All urls are made up."""
 
+from itertools import product
+
 from leafline.llm import jobs
 from leafline.llm.url_filter import Branch, TreeSettings, judge_urls, merge_similar
 from leafline.operators.small_tables import local_table
@@ -59,6 +61,31 @@ def test_templates_generalise_merge_and_reject_only_what_is_proven_bad(spark):
     assert (result[0]["purity"], result[1000]["purity"]) == (82 / 84, 4 / 6)
 
 
+def test_every_one_of_very_many_siblings_is_judged_by_its_own_labels(spark):
+    sections = ["".join(letters) for letters in product("ghijklmnopqr", repeat=3)]
+    bad = set(sections[-40::2])
+    rows = list(enumerate(f"http://a.org/{name}/{n}" for name in sections for n in range(6)))
+    labels = [(page_id, url.split("/")[3] in bad) for page_id, url in rows if page_id % 6]
+    result = judged(spark, rows, [], labels).values()
+    assert {row["path"].split("/")[1] for row in result if row["verdict"] == "block"} == bad
+    assert {row["template"] for row in result} == {
+        "/(ggg|...|rrr)/{n}",
+        f"/({min(bad)}|...|{max(bad)})/{{n}}",
+    }
+
+
+def test_the_end_of_a_deep_path_counts_and_a_literal_star_is_no_wildcard(spark):
+    paths = ["a/b/c/bets/1"] * 20 + ["*"] * 20 + ["a/b/c/news/1"] * 20 + list("pqrstuvwxyz")
+    rows = list(enumerate(f"http://a.org/{path}" for path in paths))
+    result = judged(spark, rows, [], [(n, n < 40) for n in range(len(rows))], max_depth=1)
+    assert {(row["template"], row["verdict"]) for row in result.values()} == {
+        ("/a/b/c/bets/{n}", "block"),
+        ("/a/b/c/news/{n}", "allow"),
+        ("/\\*", "block"),
+        ("/*", "allow"),
+    }
+
+
 def test_only_branches_with_alike_rates_merge():
     rates = {"a": 2, "b": 4, "c": 40, "d": 44, "e": 100}
     merged = merge_similar([Branch((name,), 100, bad) for name, bad in rates.items()], 3.84)
