@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leafline.llm import mixing, packing, warc
 from leafline.llm.embedding_dedup import near_duplicate_embeddings
-from leafline.llm.licence_catalogue import known_licences
+from leafline.llm.licence_catalogue import known_licences, read_licences
 from leafline.llm.licences import scan_licences
 from leafline.llm.neighbours import NeighbourIndex, recall
 from leafline.llm.quality import QualityModel
@@ -163,9 +163,15 @@ def find_neighbours(
     return found
 
 
-def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which documents are a known licence, and which carry a known licence notice."""
-    return scan_licences(read_corpus_table(spark, data_dir, "documents"), known_licences(spark))
+def find_licences(spark: SparkSession, data_dir: str, licence_dir: str | None = None) -> DataFrame:
+    """Tell which documents are a known licence, and which carry a known licence notice.
+
+    ``licence_dir`` is a folder of ``<licence>.txt`` files to know beside the built-in licences.
+    """
+    known = known_licences(spark)
+    if licence_dir:
+        known = known.unionByName(read_licences(spark, licence_dir), allowMissingColumns=True)
+    return scan_licences(read_corpus_table(spark, data_dir, "documents"), known)
 
 
 def _encoder(spark: SparkSession, tokenizer_path: str | None, end_id: int) -> DocumentEncoder:

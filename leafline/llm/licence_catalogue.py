@@ -2,6 +2,9 @@
 
 ``licence_texts`` holds the short licences in full and the standard headers of the long ones, each
 under a title line. The one-line notices are every usual opening with every usual name.
+
+``licence_digests.txt`` holds the canonical digests of the long licences' entire texts: with and
+without their appendix, each wrapped as published and with one paragraph to a line.
 """
 
 from collections.abc import Iterator
@@ -9,6 +12,7 @@ from importlib import resources
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leafline.operators.small_tables import local_table
 
@@ -25,8 +29,19 @@ _GNU_LICENCES = (("GPL", "", 2), ("GPL", "", 3), ("LGPL", "Lesser", 3), ("AGPL",
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """Give (licence, text). Add rows of your own to know more."""
-    return local_table(spark, "licence string, text string", [*_texts(), *_notices()])
+    """Give (licence, text, digest), each row with a text or a digest. Add rows to know more."""
+    listed = (resources.files(__package__) / "licence_digests.txt").read_text("utf-8").splitlines()
+    rows = [(licence, text, None) for licence, text in (*_texts(), *_notices())]
+    rows += [(licence, None, digest) for digest, licence in map(str.split, listed)]
+    return local_table(spark, "licence string, text string, digest string", rows)
+
+
+def read_licences(spark: SparkSession, path: str) -> DataFrame:
+    """Give (licence, text) from a folder of ``<licence>.txt`` files, such as the SPDX list."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path, wholetext=True).select(
+        F.regexp_replace(name, r"\.txt$", "").alias("licence"), F.col("value").alias("text")
+    )
 
 
 def _texts() -> Iterator[tuple[str, str]]:

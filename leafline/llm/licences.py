@@ -1,8 +1,9 @@
 """Recognising licences by the digest of a canonical form, after the SPDX matching guidelines.
 
 The canonical form is in lower case and has no copyright lines, list markers, punctuation or white
-space, so neither wrapping, hyphenation nor comment signs matter. Equivalent spellings become one.
-Any change of wording gives another digest. All of it runs in the JVM.
+space, so hyphenation and comment signs don't matter. Nor does wrapping, unless it makes a line
+begin like a copyright line or a list item. Equivalent spellings become one. Any change of wording
+gives another digest. All of it runs in the JVM.
 """
 
 from functools import reduce
@@ -53,15 +54,19 @@ _RESERVATION = "allrightsreserved"
 def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     """Hash-join documents (doc_id, text) to the ``known`` (licence, text).
 
+    A row of ``known`` may give a ``digest`` from ``licence_digests`` in place of its text.
+
     The result is (doc_id, digest, licence, notices). ``digest`` is the SHA-256 of the entire
     canonical text and ``licence`` what that text is, if known. ``notices`` are the licences whose
     notice is an entire line of the text, sorted. A null text, or one of which nothing remains, has
     a null digest. Of known licences with one digest, the first by name counts. Rows without an id
     are left out, rows with one id count once, and other columns are ignored.
     """
-    digests = _digests(known.select("licence", "text"), "licence", None).where("digest IS NOT NULL")
+    digests = _digests(known, "licence", None).where("entire OR only_line")
+    if "digest" in known.columns:
+        digests = digests.unionByName(known.select("licence", "digest"), allowMissingColumns=True)
     catalogue = lookup_table(
-        digests.where("entire OR only_line")
+        digests.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(F.min("licence").alias("licence"), F.max("line_length").alias("notice_length"))
     )
@@ -80,6 +85,12 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def licence_digests(known: DataFrame) -> DataFrame:
+    """Give the distinct (licence, digest) of (licence, text). Null and empty texts have no row."""
+    entire = _digests(known, "licence", 0).where("entire AND digest IS NOT NULL")
+    return entire.select("licence", "digest").distinct()
+
+
 def _digests(rows: DataFrame, key: str, longest_line: int | None) -> DataFrame:
     """A digest of each entire text and of its lines, but for those too long to be any notice."""
     omitted = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), _OMITTED, "")

@@ -1,12 +1,16 @@
 """Licence lookup by canonical digest. The copyright holders are made up."""
 
 import hashlib
+import re
 import textwrap
 from importlib import resources
+from pathlib import Path
+
+import pytest
 
 from leafline.llm import jobs
 from leafline.llm.licence_catalogue import known_licences
-from leafline.llm.licences import scan_licences
+from leafline.llm.licences import licence_digests, scan_licences
 from leafline.operators.small_tables import local_table
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from tests.support import by_key, stored_rows
@@ -19,6 +23,25 @@ TERMS = {
     ]
     for file in (resources.files("leafline.llm") / "licence_texts").iterdir()
 }
+# Where Debian keeps the long licences, and the SPDX identifier of each file.
+PUBLISHED = Path("/usr/share/common-licenses")
+LONG_LICENCES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")},
+    **{name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0-Perl",
+}
+
+
+def published_texts() -> list[tuple[str, str]]:
+    """Each long licence with and without its appendix, as published and with unwrapped lines."""
+    texts = []
+    for name, licence in LONG_LICENCES.items():
+        whole = (PUBLISHED / name).read_text("utf-8")
+        for text in (whole, "".join(whole.partition("END OF TERMS AND CONDITIONS")[:2])):
+            paragraphs = (" ".join(part.split()) for part in re.split(r"\n\s*\n", text))
+            texts += [(licence, text), (licence, "\n".join(paragraphs))]
+    return texts
 
 
 def scanned(spark, texts, known=None) -> list[dict]:
@@ -41,6 +64,29 @@ def test_every_licence_is_known_however_it_is_dressed(spark):
     assert [row["licence"] for row in scanned(spark, texts)] == expected
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no copy of the long licences")
+def test_entire_long_licences_are_known_by_their_digests_alone(spark):
+    published = published_texts()
+    computed = licence_digests(local_table(spark, "licence string, text string", published))
+    listed = known_licences(spark).select("licence", "digest").dropna()
+    assert sorted(listed.collect()) == sorted(computed.collect())
+
+    licences, texts = zip(*published)
+    commented = [textwrap.indent(text.replace("icense", "icence"), "# ") for text in texts]
+    amended = [f"{text}\nNot for use on Sundays." for text in texts]
+    found = [row["licence"] for row in scanned(spark, commented + amended)]
+    assert found == [*licences, *[None] * len(amended)]
+
+
+def test_the_job_also_knows_a_folder_of_licence_texts(spark, tmp_path):
+    (tmp_path / "texts").mkdir()
+    (tmp_path / "texts" / "Made Up-1.0+.txt").write_text("Use it as you like.\nBut water it.\n")
+    rows = [(0, "USE IT as you like, but water it!"), (1, "Released under the MIT License.")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.find_licences(spark, str(tmp_path), str(tmp_path / "texts"))
+    assert dict(found.select("doc_id", "licence").collect()) == {0: "Made Up-1.0+", 1: "MIT"}
+
+
 def test_other_wording_is_another_text(spark):
     mit = "\n\n".join(TERMS["MIT"])
     texts = [mit.replace("without restriction", "with restriction"), f"{mit} No evil.", mit[:-40]]
