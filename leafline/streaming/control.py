@@ -13,6 +13,7 @@ from leafline.functions.scalars import exprs, floor_time, per_variable
 from leafline.functions.sensors import valid_or_null
 from leafline.operators.asof import asof_join
 from leafline.operators.control import published_setpoints, response
+from leafline.operators.latest import latest
 from leafline.operators.ordered import OrderedGroups, running_sum
 from leafline.operators.readings import READING_ORDER
 from leafline.operators.selections import POLL_ORDER, chosen_crops
@@ -22,6 +23,11 @@ from leafline.streaming.service import FirstDeliveries, Service, reopened
 from leafline.workspace import cached
 
 _HOUR = floor_time("ts", 3600)
+_PERIOD = ["tray_id", "opened_by"]
+_OVER_EARLIER_HOURS = (
+    "OVER (PARTITION BY tray_id, opened_by ORDER BY hour_start NULLS FIRST "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+)
 
 
 def run_controller(
@@ -82,14 +88,29 @@ def close_the_loop(
     A change opens a period, and the set-points in the ``stored`` states hold before the first. The
     result is the table ``responses``, by tray, period and condition. Readings are kept as tallies
     per hour and period; a late reading or poll has the tray's tallies redone from its own hour on.
+    Each tally also holds what its period had gathered ``before``, so no earlier hour is opened.
     """
     spark = readings.sparkSession
-    steps, hour_keys = _valid_values(readings), ["tray_id", "hour_start", "opened_by"]
+    steps, hour_keys = _valid_values(readings), [*_PERIOD, "hour_start"]
     history = HourlyTable(spark, f"{folder}/readings")
     periods = KeyedTable(spark, f"{folder}/periods", ["tray_id", "poll_id"])
     tallies = HourlyTable(spark, f"{folder}/tallies", hour_keys, time="hour_start")
+    totals = KeyedTable(spark, f"{folder}/totals", _PERIOD)
     responses = KeyedTable(spark, f"{folder}/responses", ["tray_id", "period", "variable"])
 
+    def retally(hourly: DataFrame, since: DataFrame, span: range, batch_id: int) -> None:
+        if totals.exists(before=batch_id):
+            trays = since.select("tray_id")
+            old = reopened(tallies.read(span, batch_id, trays), since, "hour_start")
+            # A tally that lost all its readings to another period must become empty.
+            for more in (old.select(*hour_keys), _carried(old, totals.read(batch_id, trays))):
+                hourly = hourly.unionByName(more, allowMissingColumns=True)
+            hourly = hourly.groupBy(*hour_keys).agg(*exprs(*_merged()))
+        before = f"struct({', '.join(_merged(_OVER_EARLIER_HOURS))}) AS before"
+        with cached(hourly.selectExpr("*", before)) as redone:
+            tallies.upsert(redone.where("hour_start IS NOT NULL"), batch_id)
+            totals.upsert(redone.groupBy(*_PERIOD).agg(*exprs(*_merged())), batch_id)
+
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         advice = adviser.publish(batch.where("poll_id IS NOT NULL").select(*POLL), batch_id)
         setpoints = F.struct(*CONDITIONS).alias("setpoints")
@@ -102,18 +123,14 @@ def close_the_loop(
         with cached(periods.read(matching=trays).where("holds").drop("holds")) as opened:
             redone = reopened(history.read(span), since)
             placed = asof_join(redone, "reading_id", opened, "poll_id", {"opened_by": "poll_id"})
-            placed = placed.withColumn("hour_start", F.expr(_HOUR))
-            if tallies.exists():
-                # A tally that lost all its readings to another period must become empty.
-                old = reopened(tallies.read(span, batch_id, trays), since, "hour_start")
-                placed = placed.unionByName(old.select(*hour_keys), allowMissingColumns=True)
-            tallies.upsert(placed.groupBy(*hour_keys).agg(*_tallies()), batch_id)
+            hourly = placed.withColumn("hour_start", F.expr(_HOUR)).groupBy(*hour_keys)
+            retally(hourly.agg(*_tallies()), since, span, batch_id)
 
             initial = published_setpoints(stored)
             if trays is not None:
                 initial = initial.join(trays, "tray_id", "left_semi")
             timeline = opened.unionByName(initial, allowMissingColumns=True)
-            responses.upsert(_by_period(timeline, tallies.read(matching=trays)), batch_id)
+            responses.upsert(_by_period(timeline, totals.read(matching=trays)), batch_id)
 
     both = chosen_crops(selections).unionByName(steps, allowMissingColumns=True)
     return Service(both, folder, handle_batch, responses.read)
@@ -134,12 +151,24 @@ def _tallies() -> list[Column]:
     return exprs(*map(tally, CONDITIONS))
 
 
-def _by_period(periods: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The controller's state at the last step of every period."""
+def _merged(window: str = "") -> list[str]:
+    """Per condition, several tallies as one: those of a group, or those in a ``window``."""
+    return [
+        f"struct(sum({name}.n_steps) {window} AS n_steps, sum({name}.total) {window} AS total, "
+        f"max({name}.last) {window} AS last) AS {name}"
+        for name in CONDITIONS
+    ]
+
 
-    def merged(name: str) -> str:
-        counts = f"sum({name}.n_steps) AS n_steps, sum({name}.total) AS total"
-        return f"struct({counts}, max({name}.last) AS last) AS {name}"
+def _carried(reopened_tallies: DataFrame, totals: DataFrame) -> DataFrame:
+    """What each period had gathered before its first reopened hour, or without one in all."""
+    openings = reopened_tallies.selectExpr(*_PERIOD, "before.*", "-unix_seconds(hour_start) AS age")
+    both = openings.unionByName(totals, allowMissingColumns=True)
+    return latest(both, _PERIOD, ["age"]).drop("age")
+
+
+def _by_period(periods: DataFrame, totals: DataFrame) -> DataFrame:
+    """The controller's state at the last step of every period."""
 
     def state(name: str) -> str:
         return (
@@ -150,10 +179,9 @@ def _by_period(periods: DataFrame, tallies: DataFrame) -> DataFrame:
         )
 
     # As a struct, the missing poll of a tray's first period joins like any other.
-    totals = tallies.groupBy("tray_id", F.expr("struct(opened_by AS poll_id) AS opening"))
-    measured = periods.selectExpr("*", "struct(poll_id) AS opening").join(
-        totals.agg(*exprs(*map(merged, CONDITIONS))), ["tray_id", "opening"], "left"
-    )
+    totals = totals.selectExpr("tray_id", "struct(opened_by AS poll_id) AS opening", *CONDITIONS)
+    keyed = periods.selectExpr("*", "struct(poll_id) AS opening")
+    measured = keyed.join(totals, ["tray_id", "opening"], "left")
     sums = {
         f"{name}_sum": running_sum(f"setpoints.{name} * {name}.n_steps - {name}.total")
         for name in CONDITIONS

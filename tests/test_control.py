@@ -1,9 +1,11 @@
 """Relay commands, the live controller and the closed loop, by hand and step by step."""
 
 from collections import defaultdict
+from functools import partial
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from leafline.domain import CONDITIONS, VALID_RANGES
 from leafline.operators.small_tables import local_table
@@ -77,6 +79,16 @@ def adviser_of(spark, farm: LiveFarm) -> Adviser:
     return Adviser(conditions, open_state_table(spark, farm.data_dir, farm.output), farm.output)
 
 
+def run_closed_loop(spark, farm: LiveFarm, polls: list[dict], readings: list[dict]) -> list[tuple]:
+    farm.deliver("crop_selections", polls)
+    farm.deliver("sensor_readings", readings)
+    names = ("crop_selections", "sensor_readings")
+    feeds = (stream_table(spark, farm.data_dir, name) for name in names)
+    stored = read_table(spark, farm.data_dir, "tray_states")
+    result = close_the_loop(*feeds, adviser_of(spark, farm), stored, farm.output).catch_up()
+    return sorted(result.select("period", "poll_id", "n_steps", "error_sum").collect())
+
+
 @pytest.fixture
 def farm(spark, tmp_path) -> LiveFarm:
     """One tray whose stored set-point is 20 degrees, with both feeds still to come."""
@@ -137,15 +149,7 @@ def test_a_setpoint_entered_by_hand_stays_until_the_crop_changes(spark, farm):
 
 
 def test_a_crop_change_affects_only_later_errors_however_late_it_arrives(spark, farm):
-    def periods_after(polls: list[dict], readings: list[dict]) -> list[tuple]:
-        farm.deliver("crop_selections", polls)
-        farm.deliver("sensor_readings", readings)
-        names = ("crop_selections", "sensor_readings")
-        feeds = (stream_table(spark, farm.data_dir, name) for name in names)
-        stored = read_table(spark, farm.data_dir, "tray_states")
-        result = close_the_loop(*feeds, adviser_of(spark, farm), stored, farm.output).catch_up()
-        return sorted(result.select("period", "poll_id", "n_steps", "error_sum").collect())
-
+    periods_after = partial(run_closed_loop, spark, farm)
     readings = [reading(time, 18) for time in (-100, 100, 200, 300)]
     assert periods_after([poll(200, "rice")], readings) == [(0, None, 2, 4), (1, 200, 2, 18)]
     late = [poll(50, "rice"), poll(400, "maize"), poll(500, "unknown")]
@@ -153,6 +157,26 @@ def test_a_crop_change_affects_only_later_errors_however_late_it_arrives(spark,
     assert revised == [(0, None, 1, 2), (1, 50, 3, 23), (2, 400, 0, None)]
 
 
+def test_the_closed_loop_opens_no_hour_before_its_batch(spark, farm, monkeypatch):
+    readings = [reading(100, 19), reading(3700, 18), reading(7300, 17), reading(10_900, 16)]
+    assert run_closed_loop(spark, farm, [], readings) == [(0, None, 4, 1 + 2 + 3 + 4)]
+
+    opened, load = [], DataFrameReader.load
+
+    def recording_load(reader, paths, *arguments):
+        opened.extend(paths)
+        return load(reader, paths, *arguments)
+
+    monkeypatch.setattr(DataFrameReader, "load", recording_load)
+    revised = run_closed_loop(spark, farm, [poll(7250, "rice")], [reading(14_500, 15)])
+    assert revised == [(0, None, 2, 1 + 2), (1, 7250, 3, 1 + 2 + 8 + 9 + 10)]
+    hours = {int(path.split("_hour=")[1]) for path in opened if "_hour=" in path}
+    assert min(hours) == at(7250).timestamp() // 3600
+
+    extended = run_closed_loop(spark, farm, [], [reading(90_000, 24)])
+    assert extended == [revised[0], (1, 7250, 4, 30 + 1)]
+
+
 def test_the_closed_loop_on_the_sample_tables_with_a_replayed_batch(spark, small_farm, tmp_path):
     live = LiveFarm(tmp_path, small_farm, ["crop_selections", "sensor_readings"])
     live.run_in_parts(spark, streams.closed_loop_control)
