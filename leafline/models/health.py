@@ -124,6 +124,7 @@ def train_network(
 
     The first epoch, and every one that strictly beats the best 'val' accuracy so far, is saved to
     ``model_path``. A pre-trained ``backbone`` stays as it is for the first ``frozen_epochs``.
+    The learning rate falls within each stage, so the heads settle before the backbone moves.
     Returns a table of ``epoch``, ``mean_loss``, ``val_accuracy`` and ``saved``.
     """
     spark = examples.sparkSession
@@ -148,7 +149,8 @@ def train_network(
     progress, curve, best = starting_from(weights), [], -1.0
     for epoch in range(1, epochs + 1):
         frozen = network.BACKBONE if epoch <= frozen_epochs else ()
-        rate = _LEARNING_RATE * (epochs + 1 - epoch) / epochs
+        stage = range(1, frozen_epochs + 1) if frozen else range(frozen_epochs + 1, epochs + 1)
+        rate = _LEARNING_RATE * (stage.stop - epoch) / len(stage)
         progress, mean_loss = trainer.epoch(progress, epoch, rate, frozen)
         candidate = HealthNetwork(list(codes), weights_of(progress))
         accuracy = candidate.accuracy(val)
