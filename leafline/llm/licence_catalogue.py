@@ -3,8 +3,8 @@
 ``licence_texts`` holds the short licences in full and the standard headers of the long ones, each
 under a title line. The one-line notices are every usual opening with every usual name.
 
-``licence_digests.txt`` holds the canonical digests of the long licences' entire texts: with and
-without their appendix, each wrapped as published and with one paragraph to a line.
+``licence_digests.txt`` holds the digests of the long licences' entire texts, with and without their
+appendix: in canonical form as published and with one paragraph to a line, and in running form.
 """
 
 from collections.abc import Iterator

@@ -1,9 +1,11 @@
 """Recognising licences by the digest of a canonical form, after the SPDX matching guidelines.
 
 The canonical form is in lower case and has no copyright lines, list markers, punctuation or white
-space, so hyphenation and comment signs don't matter. Nor does wrapping, unless it makes a line
-begin like a copyright line or a list item. Equivalent spellings become one. Any change of wording
-gives another digest. All of it runs in the JVM.
+space, so hyphenation and comment signs don't matter. Equivalent spellings become one. Any change
+of wording gives another digest. All of it runs in the JVM.
+
+Wrapping can make a line begin like a copyright line or a list item. So a text is also looked up in
+a running form, which omits only the copyright lines that open it and is the same at any width.
 """
 
 from functools import reduce
@@ -45,7 +47,9 @@ SPELLINGS = {
 _COPYRIGHT = r"copyright\b(?!\W+(?:notice|holder|owner|law|interest|licen|statement|and\b))"
 _DECORATION = r"[^\p{L}\p{N}\r\n©(]*+"
 _LIST_MARKER = r"\(?\d\d?[.)]\h|\(?[a-z]\)\h"
-_OMITTED = rf"(?m)^{_DECORATION}(?:(?:{_COPYRIGHT}|©|\(c\)\h*\d{{4}}).*|{_LIST_MARKER})"
+_COPYRIGHT_LINE = rf"(?:{_COPYRIGHT}|©|\(c\)\h*\d{{4}}).*"
+_OMITTED = rf"(?m)^{_DECORATION}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
+_OMITTED_WHEN_RUNNING = rf"\A(?:[^\p{{L}}\p{{N}}©(]*+{_COPYRIGHT_LINE})++|[^\p{{L}}\p{{N}}&]+"
 _INSIGNIFICANT = r"[^\p{L}\p{N}&\r\n]+"
 # The end of a copyright notice, which often has a line of its own.
 _RESERVATION = "allrightsreserved"
@@ -57,10 +61,10 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     A row of ``known`` may give a ``digest`` from ``licence_digests`` in place of its text.
 
     The result is (doc_id, digest, licence, notices). ``digest`` is the SHA-256 of the entire
-    canonical text and ``licence`` what that text is, if known. ``notices`` are the licences whose
-    notice is an entire line of the text, sorted. A null text, or one of which nothing remains, has
-    a null digest. Of known licences with one digest, the first by name counts. Rows without an id
-    are left out, rows with one id count once, and other columns are ignored.
+    canonical text and ``licence`` what that text is, if known in either form. ``notices`` are the
+    licences whose notice is an entire line of the text, sorted. A null text, or one of which
+    nothing remains, has a null digest. Of several licences that fit, the first by name counts. Rows
+    without an id are left out, rows with one id count once, and other columns are ignored.
     """
     digests = _digests(known, "licence", None).where("entire OR only_line")
     if "digest" in known.columns:
@@ -75,40 +79,44 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     return (
         _digests(texts, "doc_id", longest)
         .join(catalogue, "digest", "left")
-        .where("entire OR licence IS NOT NULL")
+        .where("canonical OR licence IS NOT NULL")
         .groupBy("doc_id")
         .agg(
-            F.expr("max(digest) FILTER (WHERE entire) AS digest"),
-            F.expr("max(licence) FILTER (WHERE entire) AS licence"),
+            F.expr("max(digest) FILTER (WHERE canonical) AS digest"),
+            F.expr("min(licence) FILTER (WHERE entire) AS licence"),
             F.expr("sort_array(collect_set(licence) FILTER (WHERE NOT entire)) AS notices"),
         )
     )
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
-    """Give the distinct (licence, digest) of (licence, text). Null and empty texts have no row."""
+    """Give (licence, digest) for both forms of each (licence, text) that is not null or empty."""
     entire = _digests(known, "licence", 0).where("entire AND digest IS NOT NULL")
     return entire.select("licence", "digest").distinct()
 
 
 def _digests(rows: DataFrame, key: str, longest_line: int | None) -> DataFrame:
-    """A digest of each entire text and of its lines, but for those too long to be any notice."""
-    omitted = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), _OMITTED, "")
-    lines = F.array_remove(F.split(F.regexp_replace(omitted, _INSIGNIFICANT, ""), "[\r\n]"), "")
-    entire = F.replace(F.array_join("lines", ""), F.lit(_RESERVATION))
+    """Digests of each entire text and of its lines, but for those too long to be any notice."""
+    lines = F.array_remove(F.split(F.regexp_replace("kept", _INSIGNIFICANT, ""), "[\r\n]"), "")
+    # Where nothing was omitted, the running form is the canonical one.
+    running = F.when(F.expr("kept != text"), F.regexp_replace("text", _OMITTED_WHEN_RUNNING, ""))
+    forms = [F.replace(form, F.lit(_RESERVATION)) for form in (F.array_join("lines", ""), running)]
     short = F.col("lines")
     if longest_line is not None:
         # No spelling is over twice as long as its equivalent.
         short = F.filter(short, lambda line: F.octet_length(line) <= 2 * longest_line)
-    units = F.posexplode(F.array_prepend(short, entire))
+    units = F.posexplode(F.concat(F.array(*forms), short))
     return (
-        rows.select(key, lines.alias("lines"))
+        rows.select(key, F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+        .withColumn("kept", F.regexp_replace("text", _OMITTED, ""))
+        .withColumn("lines", lines)
         .select(key, (F.size("lines") == 1).alias("only_line"), units)
-        .withColumns({"entire": F.col("pos") == 0, "unit": _respelled(F.col("col"))})
+        .withColumns({"entire": F.col("pos") < len(forms), "unit": _respelled(F.col("col"))})
         .selectExpr(
             key,
             "only_line",
             "entire",
+            "pos = 0 AS canonical",
             "if(entire, NULL, octet_length(unit)) AS line_length",
             "if(unit = '', NULL, sha2(unit, 256)) AS digest",
         )

@@ -78,6 +78,25 @@ def test_entire_long_licences_are_known_by_their_digests_alone(spark):
     assert found == [*licences, *[None] * len(amended)]
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no copy of the long licences")
+def test_long_licences_are_known_at_any_width(spark):
+    texts, expected = [], []
+    for licence, text in published_texts()[::2]:
+        for width in (25, 40, 61, 72, 100):
+            body = "\n\n".join(textwrap.fill(part, width) for part in re.split(r"\n\s*\n", text))
+            owned = f"Copyright 2024 Made Up Ltd.\n© Someone Else\n\n{body}"
+            texts += [body, textwrap.indent(owned, "// "), body.replace(" not ", " ", 1)]
+            expected += [licence, licence, None]
+    assert [row["licence"] for row in scanned(spark, texts)] == expected
+
+
+def test_any_number_of_copyright_lines_may_open_a_text(spark):
+    holders = "".join(f"Copyright 2024 Made Up No. {n}\n" for n in range(50_000))
+    rows = scanned(spark, [holders + "\n\n".join(TERMS["MIT"]), holders])
+    assert [row["licence"] for row in rows] == ["MIT", None]
+    assert rows[1]["digest"] is None
+
+
 def test_the_job_also_knows_a_folder_of_licence_texts(spark, tmp_path):
     (tmp_path / "texts").mkdir()
     (tmp_path / "texts" / "Made Up-1.0+.txt").write_text("Use it as you like.\nBut water it.\n")
