@@ -28,13 +28,10 @@ def write_cluster_folders(files: DataFrame, output: str, n_clusters: int) -> Dat
 
 
 def summarise_assignments_csv(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, line_breaks: bool = True
+    spark: SparkSession, csv_path: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the images per cluster in an assignments CSV; writes ``cluster_distribution``.
-
-    Without ``line_breaks`` inside values, a single large file is read by many tasks.
-    """
-    rows = read_csv(spark, csv_path, SCHEMAS["cluster_assignments"], line_breaks)
+    """Count the images per cluster in an assignments CSV; writes ``cluster_distribution``."""
+    rows = read_csv(spark, csv_path, SCHEMAS["cluster_assignments"])
     summary = assignments.distribution(rows).orderBy("cluster_id")
     return write_table(summary, f"{output_folder(spark, output_dir)}/cluster_distribution")
 
@@ -104,13 +101,15 @@ def apply_cluster_names(
 ) -> DataFrame:
     """Label assigned images from a CSV of ``cluster_id,class_name``, without clustering again.
 
-    Writes ``unnamed_clusters``, and ``named_images`` for ``build_labelled_dataset``.
+    Writes ``unnamed_clusters``, and ``named_images`` for ``build_labelled_dataset``. A second run
+    replaces both, and keeps the earlier ones under ``replaced``.
     """
     output = output_folder(spark, output_dir)
     assigned = read_csv(spark, assignments_csv, SCHEMAS["cluster_assignments"])
     naming = read_csv(spark, naming_csv, assignments.NAMING_SCHEMA)
-    named = write_table(assignments.with_names(assigned, naming), f"{output}/named_images")
-    assignments.unnamed_clusters(named).write.parquet(f"{output}/unnamed_clusters")
+    named = checkpoint(assignments.with_names(assigned, naming))
+    publish_table(named, output, "named_images")
+    publish_table(assignments.unnamed_clusters(named), output, "unnamed_clusters")
     return named
 
 

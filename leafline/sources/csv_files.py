@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes and trim written values.
 _DIALECT = {
@@ -11,6 +12,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -18,15 +21,21 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV file or folder. A wrong header or an unparsable value fails the read.
 
-    If values may hold ``line_breaks``, each file is read by one task; otherwise Spark splits it.
+    A large file is read by many tasks, unless a value holds a line break: then no task could tell
+    where its first record begins, and each file is read by one.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, multiLine=not _one_record_per_line(spark, path))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column titles of a CSV file or folder."""
     return spark.read.options(**_DIALECT).csv(path).columns
+
+
+def _one_record_per_line(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    return spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()

@@ -138,10 +138,11 @@ def test_clusters_are_named_by_inspection_and_renamed_by_hand(spark, small_farm,
 
     assigned, naming = f"{tmp_path}/draft/cluster_assignments", tmp_path / "names.csv"
     naming.write_text("cluster_id,class_name\n5,Healthy\n0,Wilted\n1,Healthy\n1,Healthy\n2,\n")
-    labelling.apply_cluster_names(spark, assigned, str(naming), f"{tmp_path}/own")
-    unnamed = spark.read.parquet(f"{tmp_path}/own/unnamed_clusters")
+    labelling.apply_cluster_names(spark, assigned, str(naming), f"{tmp_path}/draft")
+    unnamed = spark.read.parquet(f"{tmp_path}/draft/unnamed_clusters")
     assert by_key(unnamed, "cluster_id").keys() == {2, 3, 4, 6}
-    renamed = f"{tmp_path}/own/named_images"
+    assert len(list((tmp_path / "draft" / "replaced").iterdir())) == 2
+    renamed = f"{tmp_path}/draft/named_images"
     dataset = labelling.build_labelled_dataset(spark, small_farm, named_images=renamed)
     names = {5: "Healthy", 0: "Wilted", 1: "Healthy"}
     assert dict(dataset.select("image_path", "class_name").collect()) == {

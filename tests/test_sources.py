@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 
 from leafline import workspace
 from leafline.operators.small_tables import local_table
+from leafline.session import overridden
 from leafline.sources.crop_samples import import_samples_csv, read_samples_csv
 from leafline.sources.csv_files import read_csv, write_csv
 from leafline.sources.file_trees import read_files, write_files
@@ -27,6 +28,18 @@ def test_csv_gives_back_awkward_text_and_exact_numbers(spark, tmp_path):
     assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/csv", schema).collect())) == sorted(rows)
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("last, is_split", [('say "a,b"', True), ('a"\n"b', False), ("\r", False)])
+def test_a_large_csv_is_split_unless_a_value_breaks_a_line(spark, tmp_path, ending, last, is_split):
+    rows = list(enumerate([" x ", "a,b", '"', "\\", "#", "lœss"] * 500 + [last]))
+    quoted = ('{},"{}"'.format(number, text.replace('"', '""')) for number, text in rows)
+    (tmp_path / "one.csv").write_bytes(ending.join(["id,text", *quoted, ""]).encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        loaded = read_csv(spark, f"{tmp_path}/one.csv", "id int, text string")
+        assert (loaded.rdd.getNumPartitions() > 1) == is_split
+        assert sorted(map(tuple, loaded.collect())) == rows
+
+
 def test_csv_with_a_wrong_header_is_refused(spark, tmp_path):
     header = "sample_id,label,soil_type,water_source_type,growth_stage,humidity,temperature,ph"
     (tmp_path / "swapped.csv").write_text(f"{header},n,p,k,rainfall,sunlight\n1,rice{',' * 11}\n")
