@@ -47,8 +47,9 @@ def cut_pieces(documents: DataFrame, encoder: DocumentEncoder, capacity: int) ->
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Set ``sequence_id`` and ``offset`` on rows that have ``doc_id``, ``piece`` and ``length``.
 
-    Pieces of one length are dealt in hash order, which parts the pieces of neighbouring
-    documents. A row whose length is null or outside 1 to ``capacity`` gets no place: both are null.
+    Pieces of one length are dealt in hash order, which parts the pieces of neighbouring documents
+    and the copies of a repeated one. A row whose length is null or outside 1 to ``capacity`` gets
+    no place: both are null.
     """
     stored = checkpoint(
         pieces.selectExpr(
@@ -62,8 +63,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     counts = dict(fitting.groupBy("length").count().collect())
     placements = best_fit_decreasing(counts, capacity)
     plan = local_table(pieces.sparkSession, typed(Placement._fields, "bigint"), placements)
+    copies = with_prefix_sum(fitting, ["draw", "length"], ["row_id"], "1", "copy")
+    drawn = copies.selectExpr("row_id", "length", "xxhash64(draw, copy) AS draw")
     places = (
-        with_prefix_sum(fitting, ["length"], ["draw", "row_id"], "1", "number")
+        with_prefix_sum(drawn, ["length"], ["draw", "row_id"], "1", "number")
         .join(F.broadcast(plan), "length")
         .where("number >= first_piece AND number < stop_piece")
         .selectExpr(

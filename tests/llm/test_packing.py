@@ -95,3 +95,15 @@ def test_the_job_on_the_sample_tables(spark, small_farm, library_ids):
     assert sorted(tuple(row)[:5] for row in placed) == sorted(expected)
     places = [(row.sequence_id, row.offset, row.length) for row in placed]
     assert gapless_fills(places) == one_at_a_time([piece[3] for piece in expected], 2048)
+
+
+def test_copies_of_a_document_are_dealt_to_different_sequences(spark):
+    def placed(n_partitions: int) -> list[tuple]:
+        thrice = spark.range(0, 1200, 1, n_partitions)
+        pieces = thrice.selectExpr("id DIV 3 AS doc_id", "0 AS piece", "10L AS length")
+        return sorted(packing.pack(pieces, 40).select("doc_id", "sequence_id").collect())
+
+    places = placed(1)
+    assert len({sequence for _, sequence in places}) == 300
+    assert len(set(places)) >= 1190
+    assert placed(7) == places
