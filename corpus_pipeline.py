@@ -8,7 +8,7 @@ empty. ``run`` writes each stage to the shared folder, so a lost executor costs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.llm import jobs
+from leafline.llm import jobs, packing
 from leafline.llm.mixing import apply_mix
 from leafline.llm.simhash import drop_near_duplicates
 from leafline.sources.tables import write_table
@@ -41,8 +41,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's pieces in sequences, repeated rows each time. Null text counts as empty."""
-    return jobs.packed_pieces(docs)
+    """Place every row's pieces in sequences, repeated rows each time. Null text counts as empty.
+
+    Pieces keep their token ``ids``, so ``packing.assemble_sequences`` needs nothing but this table.
+    """
+    placed = packing.pack(jobs.token_pieces(docs), jobs.SEQUENCE_TOKENS)
+    return placed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -60,11 +60,10 @@ def weighted_mix(documents: DataFrame) -> DataFrame:
     return mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
 
 
-def packed_pieces(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Where each piece of ``documents`` goes, with a checksum in place of its ids."""
+def token_pieces(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The token ids of ``documents``, in pieces that each fit a training sequence."""
     encoder = _encoder(documents.sparkSession, tokenizer_path, end_id=0)
-    pieces = packing.cut_pieces(documents, encoder, SEQUENCE_TOKENS)
-    return packing.pack(_with_checksum(pieces), SEQUENCE_TOKENS)
+    return packing.cut_pieces(documents, encoder, SEQUENCE_TOKENS)
 
 
 def score_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -131,7 +130,8 @@ def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Pack all documents into as few training sequences as best-fit decreasing finds."""
-    return packed_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_path)
+    pieces = token_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_path)
+    return packing.pack(_with_checksum(pieces), SEQUENCE_TOKENS)
 
 
 def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from leafline.llm.packing import assemble_sequences
+from leafline.llm.tokens import ID_TYPE
 from leafline.operators.small_tables import local_table
 from tests.llm.rows import ODD_TEXTS, junk, prose, with_clashes
 from tests.support import rows_of
@@ -49,6 +52,15 @@ def test_every_stage_takes_effect(spark, tmp_path, library_ids):
         tokens[row["doc_id"]] -= row["length"]
     assert not any(tokens.values())
 
+    expected, stored = Counter(), Counter()
+    for row in mixed:
+        ids = (*library_ids(row["text"]), 0)
+        expected.update((row["doc_id"], ids[at : at + 2048]) for at in range(0, len(ids), 2048))
+    for row in assemble_sequences(spark.read.parquet(f"{tmp_path}/out/best_fit_packing")).collect():
+        parts = np.split(np.frombuffer(row.ids, ID_TYPE), row.offsets[1:])
+        stored.update(zip(row.doc_ids, (tuple(part.tolist()) for part in parts), strict=True))
+    assert stored == expected
+
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "", "a")]])
 def test_a_corpus_without_words_packs_into_nothing(spark, tmp_path, rows):
