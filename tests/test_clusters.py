@@ -239,3 +239,30 @@ def test_a_head_learns_from_noisy_pseudo_labels_and_reloads(spark, training_farm
     assert all(
         again[path]["predicted_class"] == row["predicted_class"] for path, row in result.items()
     )
+
+
+def test_the_exact_silhouette_meets_every_pair_but_unpacks_only_a_panel_at_a_time(spark):
+    rng = np.random.default_rng(0)
+    labels = rng.integers(0, 3, 16_000)
+    places = (labels + rng.normal(size=len(labels))).round(4)
+
+    def one_panel(vectors):
+        assert len(vectors) <= 2048
+        return vectors
+
+    def summed_distances(others):
+        running = np.append(0, np.cumsum(np.sort(others)))
+        below = np.searchsorted(np.sort(others), places)
+        return places * (2 * below - len(others)) + running[-1] - 2 * running[below]
+
+    members = points_of(spark, places[:, None], labels).mapped(one_panel)
+    result = by_key(cluster_quality.exact_silhouettes(members), "cluster_id")
+
+    own, sizes = labels[:, None] == np.arange(3), np.bincount(labels)
+    means = np.stack([summed_distances(places[mask]) for mask in own.T], axis=1) / (sizes - own)
+    inside, outside = means[own], np.where(own, np.inf, means).min(axis=1)
+    scores = (outside - inside) / np.maximum(inside, outside)
+    for label, size in enumerate(sizes):
+        assert result[label]["n_images"] == size
+        assert result[label]["silhouette"] == pytest.approx(scores[labels == label].mean())
+        assert result[label]["overall"] == pytest.approx(scores.mean())
