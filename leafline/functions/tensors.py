@@ -7,6 +7,10 @@ INPUT_SIDE = 224
 CHANNEL_MEANS = (0.485, 0.456, 0.406)
 CHANNEL_STDS = (0.229, 0.224, 0.225)
 
+# Up to this size, working out the resampling weights costs more than applying them.
+_SMALL_SIDE = 128
+_SMALL_WEIGHTS: dict[tuple[int, int], np.ndarray] = {}
+
 
 def resampling_weights(size: int, new_size: int) -> np.ndarray:
     """The matrix that resamples one axis bilinearly, widening the filter when it shrinks."""
@@ -20,7 +24,7 @@ def resize(image: np.ndarray, side: int) -> np.ndarray:
     """Resize to ``side`` x ``side`` pixels without rounding the values."""
     height, width, _ = image.shape
     channels = image.transpose(2, 0, 1).astype(float, order="C")
-    resized = resampling_weights(height, side) @ (channels @ resampling_weights(width, side).T)
+    resized = _remembered_weights(height, side) @ (channels @ _remembered_weights(width, side).T)
     return resized.transpose(1, 2, 0)
 
 
@@ -40,3 +44,11 @@ def input_tensor(image: np.ndarray, side: int = INPUT_SIDE) -> np.ndarray:
     Resampling weights sum to 1, so the cheaper order, normalising first, gives the same values.
     """
     return resize(normalise(image), side).transpose(2, 0, 1)
+
+
+def _remembered_weights(size: int, new_size: int) -> np.ndarray:
+    if max(size, new_size) > _SMALL_SIDE:
+        return resampling_weights(size, new_size)
+    if (size, new_size) not in _SMALL_WEIGHTS:
+        _SMALL_WEIGHTS[size, new_size] = resampling_weights(size, new_size)
+    return _SMALL_WEIGHTS[size, new_size]

@@ -48,20 +48,27 @@ class Encoder:
         ``epoch``, ``n_images`` and ``mean_loss``.
         """
 
+        def augment(batch: pa.RecordBatch, rng: np.random.Generator) -> list[bytes]:
+            return [
+                b"".join(CONTRASTIVE.view(image, network.SIDE, rng).tobytes() for _ in range(2))
+                for image in unpack(batch)
+            ]
+
         def objective(
             weights: Weights, batch: pa.RecordBatch, rng: np.random.Generator
         ) -> tuple[float, Weights]:
-            twice = (image for image in unpack(batch) for _ in range(2))
-            views = np.stack([CONTRASTIVE.view(image, network.SIDE, rng) for image in twice])
+            pixels = np.frombuffer(b"".join(batch["views"].to_pylist()), np.uint8)
+            views = pixels.reshape(-1, network.SIDE, network.SIDE, 3)
             return network.contrastive_gradients(weights, views, temperature)
 
-        trainer = Trainer(images, "path", images.count(), objective, batch_size, seed)
+        n_images = images.count()
+        trainer = Trainer(images, "path", n_images, objective, batch_size, seed, augment=augment)
         layers = network.BACKBONE | network.PROJECTION
         progress = starting_from(network.initial_weights(layers, seed))
         curve = []
         for epoch in range(1, epochs + 1):
             progress, mean_loss = trainer.epoch(progress, epoch, _LEARNING_RATE)
-            curve.append((epoch, trainer.n_rows, mean_loss))
+            curve.append((epoch, n_images, mean_loss))
         log = local_table(images.sparkSession, "epoch int, n_images long, mean_loss double", curve)
         return cls({name: weights_of(progress)[name] for name in network.BACKBONE}), log
 

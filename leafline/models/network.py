@@ -2,7 +2,8 @@
 
 The backbone describes every 4x4 patch of a thumbnail, pools the patches and widens the result to
 an embedding. Heads sit on top of the embedding. Each layer returns its output together with a
-function that takes the output's gradient, records the layer's own and returns its input's.
+function that takes the output's gradient, records the layer's own and returns its input's. The
+first layer returns none, since pixels aren't learnt.
 """
 
 from collections.abc import Callable
@@ -15,7 +16,7 @@ from leafline.functions.tensors import normalise
 # One matrix per layer; its last row is the bias.
 Weights = dict[str, np.ndarray]
 Shapes = dict[str, tuple[int, int]]
-_Backward = Callable[[np.ndarray, Weights], np.ndarray]
+_Backward = Callable[[np.ndarray, Weights], np.ndarray | None]
 
 SIDE = 32
 _PATCH, _CHANNELS, _HIDDEN = 4, 48, 64
@@ -27,6 +28,13 @@ BACKBONE: Shapes = {
 }
 PROJECTION: Shapes = {"narrow": (EMBEDDING_SIZE, _HIDDEN), "project": (_HIDDEN, PROJECTION_SIZE)}
 
+# Where a thumbnail holds the red, green and blue of its pixels, patch after patch.
+_POSITIONS = np.arange(3 * SIDE**2).reshape(-1, _PATCH, SIDE // _PATCH, _PATCH, 3)
+_PATCH_ORDER = _POSITIONS[..., ::-1].swapaxes(1, 2).ravel()
+# What ``normalise`` makes of every byte: 256 values of red, then of green, then of blue.
+_NORMALISED = normalise(np.arange(256)[:, None]).T.astype(np.float32).ravel()
+_CHANNEL_STARTS = np.arange(3 * SIDE**2, dtype=np.uint16) % 3 * 256
+
 
 def health_heads(n_classes: int) -> Shapes:
     """A plain class head, the deeper 'fused' head that decides, and a stress-intensity head."""
@@ -82,9 +90,9 @@ def contrastive_gradients(
 
 
 def health_gradients(
-    weights: Weights, thumbnails: np.ndarray, labels: np.ndarray
+    weights: Weights, thumbnails: np.ndarray, labels: np.ndarray, heads_only: bool = False
 ) -> tuple[float, Weights]:
-    """The weighted loss of the three health heads, and its gradients."""
+    """The weighted loss of the three health heads, and its gradients: all, or the heads' only."""
     embeddings, into_backbone = _backbone(weights, thumbnails)
     heads = {
         "cls": _layer(weights, "cls", embeddings, rectify=False),
@@ -100,22 +108,26 @@ def health_gradients(
             loss, slope = _cross_entropy(output, labels)
         total += HEAD_WEIGHTS[name] * loss
         d_embeddings += into_head(HEAD_WEIGHTS[name] * slope, gradients)
-    into_backbone(d_embeddings, gradients)
+    if not heads_only:
+        into_backbone(d_embeddings, gradients)
     return total, gradients
 
 
 def _layer(
-    weights: Weights, name: str, inputs: np.ndarray, rectify: bool = True
+    weights: Weights, name: str, inputs: np.ndarray, rectify: bool = True, is_first: bool = False
 ) -> tuple[np.ndarray, _Backward]:
     matrix, bias = weights[name][:-1], weights[name][-1]
-    output = inputs @ matrix + bias
+    output = inputs @ matrix
+    output += bias
     if rectify:
         np.maximum(output, 0, out=output)
 
-    def backward(slope: np.ndarray, gradients: Weights) -> np.ndarray:
+    def backward(slope: np.ndarray, gradients: Weights) -> np.ndarray | None:
         slope = slope * (output > 0) if rectify else slope
-        gradients[name] = np.vstack([inputs.T @ slope, slope.sum(axis=0)])
-        return slope @ matrix.T
+        gradient = gradients[name] = np.empty(weights[name].shape, slope.dtype)
+        np.matmul(inputs.T, slope, out=gradient[:-1])
+        slope.sum(axis=0, out=gradient[-1])
+        return None if is_first else slope @ matrix.T
 
     return output, backward
 
@@ -128,22 +140,31 @@ def _head(
     return output, lambda slope, gradients: into_hidden(into_last(slope, gradients), gradients)
 
 
+def _patches(thumbnails: np.ndarray) -> np.ndarray:
+    """The normalised values of every patch, as one row each."""
+    levels = thumbnails.reshape(len(thumbnails), 3 * SIDE**2).take(_PATCH_ORDER, axis=1)
+    if levels.dtype == np.uint8:
+        values = _NORMALISED.take(levels + _CHANNEL_STARTS)
+    else:
+        values = normalise(levels.reshape(-1, 3)[:, ::-1]).astype(np.float32)
+    return values.reshape(-1, 3 * _PATCH**2)
+
+
 def _backbone(weights: Weights, thumbnails: np.ndarray) -> tuple[np.ndarray, _Backward]:
     across = SIDE // _PATCH
-    grid = normalise(thumbnails).astype(np.float32).reshape(-1, _PATCH, across, 3 * _PATCH)
-    patches, into_patch = _layer(weights, "patch", grid.swapaxes(1, 2).reshape(-1, 3 * _PATCH**2))
+    patches, into_patch = _layer(weights, "patch", _patches(thumbnails), is_first=True)
     mixed, into_mix = _layer(weights, "mix", patches)
     mixed = mixed.reshape(len(thumbnails), across**2, _CHANNELS)
-    peaks = mixed.argmax(axis=1)[:, None]
-    pooled = np.hstack([mixed.mean(axis=1), np.take_along_axis(mixed, peaks, axis=1)[:, 0]])
+    strongest = mixed.argmax(axis=1) + across**2 * np.arange(len(mixed))[:, None]
+    peaks = strongest * _CHANNELS + np.arange(_CHANNELS)
+    pooled = np.concatenate([mixed.sum(axis=1) / across**2, mixed.take(peaks)], axis=1)
     embeddings, into_embed = _layer(weights, "embed", pooled)
 
-    def backward(slope: np.ndarray, gradients: Weights) -> np.ndarray:
-        d_mean, d_peak = np.split(into_embed(slope, gradients)[:, None], 2, axis=2)
-        d_mixed = np.zeros_like(mixed)
-        np.put_along_axis(d_mixed, peaks, d_peak, axis=1)
-        d_mixed += d_mean / across**2
-        return into_patch(into_mix(d_mixed.reshape(-1, _CHANNELS), gradients), gradients)
+    def backward(slope: np.ndarray, gradients: Weights) -> None:
+        d_pooled = into_embed(slope, gradients)
+        d_mixed = (d_pooled[:, :_CHANNELS] / across**2).repeat(across**2, axis=0)
+        d_mixed.put(peaks, d_mixed.take(peaks) + d_pooled[:, _CHANNELS:])
+        into_patch(into_mix(d_mixed, gradients), gradients)
 
     return embeddings, backward
 
