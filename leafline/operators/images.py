@@ -58,6 +58,8 @@ def map_images(
 
 def unpack(images: pa.Array | pa.RecordBatch) -> list[np.ndarray | None]:
     """Rows of ``height``, ``width`` and ``pixels`` as arrays of height x width x 3."""
+    if isinstance(images, pa.RecordBatch):
+        images = images.select(["height", "width", "pixels"])
     return [
         row and np.frombuffer(row["pixels"], np.uint8).reshape(row["height"], row["width"], 3)
         for row in images.to_pylist()

@@ -1,9 +1,10 @@
 """What an epoch of training reads, holds and computes."""
 
 import numpy as np
+import pytest
 
 from leafline.models import network
-from leafline.models.training import Trainer, starting_from
+from leafline.models.training import SHARDS_SETTING, Trainer, starting_from
 from leafline.session import overridden
 
 START = starting_from({"free": np.zeros(1, np.float32)})
@@ -59,3 +60,17 @@ def test_bytes_embed_exactly_as_the_same_values_in_doubles():
     batch = np.random.default_rng(0).integers(0, 256, (3, 32, 32, 3), dtype=np.uint8)[:, ::-1]
     embedded = network.embed(weights, batch)
     assert np.array_equal(embedded, network.embed(weights, batch.astype(float)))
+
+
+def test_a_silent_unit_follows_adam_and_leaves_no_subnormal_numbers(spark):
+    def objective(weights, batch, rng):
+        return 0.0, {"free": (weights["free"] == 0).astype(np.float32) * 3}
+
+    with overridden(spark, {SHARDS_SETTING: "1"}):
+        progress, _ = Trainer(spark.range(1200), "id", 1200, objective, 1).epoch(START, 1, 0.01)
+    (weight,), (mean,), _ = progress["free"][0]
+    steps = np.arange(1, 1201)
+    means = 0.1 * 0.9 ** (steps - 1) / (1 - 0.9**steps)
+    squares = 0.001 * 0.999 ** (steps - 1) / (1 - 0.999**steps)
+    assert weight == pytest.approx(-0.01 * (means / np.sqrt(squares)).sum(), rel=1e-5)
+    assert mean == 0
