@@ -19,7 +19,7 @@ from leafline.models.health import (
     train_network,
 )
 from leafline.operators import manifests
-from leafline.operators.batches import spread
+from leafline.operators.batches import small_batches, spread
 from leafline.operators.cluster_quality import quality_scores
 from leafline.operators.kmeans import kmeans
 from leafline.operators.points import Points
@@ -56,7 +56,9 @@ def pseudo_label_folder(
 
     named = encoder.embed(images).selectExpr("path AS image_path", "path AS file_name", "embedding")
     embedded = manifests.below(named, PurePosixPath(input_dir).name, "image_path")
-    points = standardised(Points(checkpoint(embedded)))
+    with small_batches(spark):
+        embedded = checkpoint(embedded)
+    points = standardised(Points(embedded))
     members = points.over(checkpoint(kmeans(points, n_clusters).assign(points)))
 
     write_report(spark, output, "cluster_quality", quality_scores(members, "image_path"))
@@ -99,7 +101,8 @@ def diagnose_images(
     thumbnails = decode_files(files, leaf_thumbnail, input_dir)
     set_undecodable_aside(thumbnails, f"{output}/undecodable")
     marked = thumbnails.selectExpr("*", "if(problem IS NULL, 'ok', 'undecodable') AS status")
-    return write_table(model.predict(marked, ["path", "status"]), f"{output}/diagnoses")
+    with small_batches(spark):
+        return write_table(model.predict(marked, ["path", "status"]), f"{output}/diagnoses")
 
 
 def classify_folder(
@@ -166,7 +169,8 @@ def extract_network_embeddings(
     if encoder is None:
         encoder, _ = steps.pretrain(images, output)
     embedded = manifests.below(encoder.embed(images), UNLABELLED)
-    return write_table(embedded.withColumnRenamed("path", "image_path"), f"{output}/embeddings")
+    with small_batches(spark):
+        return write_table(embedded.withColumnRenamed("path", "image_path"), f"{output}/embeddings")
 
 
 def finetune_image_network(

@@ -10,6 +10,7 @@ from leafline.functions.paths import stays_inside
 from leafline.models.encoder import Encoder
 from leafline.models.health import FROZEN_EPOCHS, HealthNetwork, leaf_thumbnail, train_network
 from leafline.operators import assignments, manifests
+from leafline.operators.batches import small_batches
 from leafline.operators.kmeans import kmeans
 from leafline.operators.points import Points
 from leafline.operators.scaling import PrincipalComponents
@@ -51,14 +52,17 @@ def health_model_from_folder(
 
     thumbnails = steps.decoded(_images(spark, input_dir), leaf_thumbnail, training, input_dir)
     by_image = thumbnails.withColumnRenamed("path", "image_path")
-    examples = checkpoint(manifests.with_labels(dataset.join(by_image, "image_path")))
+    # Spark can't see how many files a listing found, and would broadcast all their thumbnails.
+    examples = checkpoint(manifests.with_labels(dataset.join(by_image.hint("merge"), "image_path")))
     encoder, model_path = Encoder.load(spark, f"{saved}/encoder"), f"{training}/model"
     curve = train_network(examples, model_path, backbone=encoder, frozen_epochs=FROZEN_EPOCHS)
     model = HealthNetwork.load(spark, model_path)
     steps.evaluate(model, curve, examples, training)
 
+    with small_batches(spark):
+        predicted = checkpoint(model.predict(by_image, ["image_path"]).drop("probs"))
     result = (
-        members.join(model.predict(by_image, ["image_path"]), "image_path")
+        members.join(predicted.hint("merge"), "image_path")
         .join(splits.drop("cluster_id"), "image_path", "left")
         .withColumn("split", F.coalesce("split", F.lit("unused")))
         .select("image_path", "scores", "cluster_id", "class_name", "split", "predicted_class")
@@ -84,9 +88,10 @@ def _images(spark: SparkSession, input_dir: str) -> DataFrame:
 def _cluster(spark: SparkSession, input_dir: str, output: str) -> None:
     images = steps.decoded(_images(spark, input_dir), Encoder.prepare, output, input_dir)
     encoder, _ = steps.pretrain(images, output)
-    embedded = Points(checkpoint(encoder.embed(images).withColumnRenamed("path", "image_path")))
-    reduced = embedded.mapped(PrincipalComponents.fit(embedded)).transformed("scores")
-    points = Points(checkpoint(reduced.drop("embedding")), "scores")
+    with small_batches(spark):
+        embedded = Points(checkpoint(encoder.embed(images).withColumnRenamed("path", "image_path")))
+        reduced = embedded.mapped(PrincipalComponents.fit(embedded)).transformed("scores")
+        points = Points(checkpoint(reduced.drop("embedding")), "scores")
     members = write_table(kmeans(points, N_CLASSES).assign(points), f"{output}/clusters")
     filed = members.selectExpr("image_path AS file_name", "cluster_id")
     steps.file_for_review(filed, input_dir, output, N_CLASSES)

@@ -7,6 +7,7 @@ from leafline.domain import BATCH_SIZE
 from leafline.models.encoder import PRETRAINING_EPOCHS, Encoder
 from leafline.models.health import HealthNetwork, class_sizes
 from leafline.operators import evaluation
+from leafline.operators.batches import small_batches
 from leafline.operators.images import ImageStep
 from leafline.plans.clusters.labelling import write_cluster_folders
 from leafline.sources.csv_files import write_csv
@@ -49,7 +50,8 @@ def evaluate(model: HealthNetwork, curve: DataFrame, examples: DataFrame, output
     """Score the held-out images, and write the training curve and the reports on the test split."""
     held_out = examples.where("split <> 'train'")
     scored = model.predict(held_out, ["path", "split", "class_name"]).drop("probs")
-    predicted = checkpoint(scored.withColumnRenamed("class_name", "true_class"))
+    with small_batches(examples.sparkSession):
+        predicted = checkpoint(scored.withColumnRenamed("class_name", "true_class"))
     sheets = {"training_curve": curve}
     if model.class_names:
         # A class folder that only the test split has still belongs in the reports.

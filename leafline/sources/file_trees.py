@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from leafline.operators.batches import arrow_schema, in_slices
+from leafline.operators.batches import arrow_schema, in_slices, small_batches
 from leafline.session import parallelism
 from leafline.sources.folders import Folder
 from leafline.workspace import checkpoint
@@ -65,7 +65,8 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
                 folder.write(path.as_py(), content.as_py())
             yield batch.drop_columns(["content"])
 
-    return checkpoint(files.mapInArrow(write, files.drop("content").schema))
+    with small_batches(files.sparkSession):
+        return checkpoint(files.mapInArrow(write, files.drop("content").schema))
 
 
 def _expand(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.functions.png import MAX_PIXELS, SIGNATURE, decode_png
-from leafline.operators.batches import arrow_schema
+from leafline.operators.batches import arrow_schema, small_batches
 from leafline.operators.images import ImageStep, transform
 from leafline.sources.folders import Folder
 from leafline.workspace import checkpoint, new_folder
@@ -48,7 +48,8 @@ def decode_files(
     handover_dir = new_folder(spark, "jpeg")
     decode = partial(_decode, Folder.at(spark, handover_dir), bool(root), prepare, max_pixels)
     in_batches = partial(_decode_batches, decode, arrow_schema(_DECODED))
-    decoded = checkpoint(files.select("path", "content").mapInArrow(in_batches, _DECODED))
+    with small_batches(spark):
+        decoded = checkpoint(files.select("path", "content").mapInArrow(in_batches, _DECODED))
     result = decoded.where("jpeg_file IS NULL").drop("jpeg_file", "in_place")
     for (in_place,) in decoded.select("in_place").dropna().distinct().collect():
         jpegs = _read_jpegs(spark, root if in_place else handover_dir)

@@ -74,3 +74,16 @@ def test_a_silent_unit_follows_adam_and_leaves_no_subnormal_numbers(spark):
     squares = 0.001 * 0.999 ** (steps - 1) / (1 - 0.999**steps)
     assert weight == pytest.approx(-0.01 * (means / np.sqrt(squares)).sum(), rel=1e-5)
     assert mean == 0
+
+
+def test_a_shard_of_wide_rows_arrives_in_small_batches_and_whole_mini_batches(spark):
+    def objective(weights, batch, rng):
+        assert batch.get_total_buffer_size() < 8 << 20
+        return batch.num_rows, {}
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    rows = spark.range(2000).selectExpr("id", "binary(rpad(string(id), 12288)) AS pixels")
+    with overridden(spark, {SHARDS_SETTING: "1"}):
+        _, mean_size = Trainer(rows, "id", 2000, objective, 8).epoch(START, 1, 0.01)
+    assert mean_size == 8 and spark.conf.get(setting) == before
