@@ -129,7 +129,8 @@ def _lloyd_step(points: Points, starts: Sequence[np.ndarray]) -> list[Clustering
 
     def tally(vectors: np.ndarray, squared: np.ndarray) -> tuple:
         members, gaps, k = squared.argmin(axis=1), squared.min(axis=1), squared.shape[1]
-        farthest = gaps.max(), vectors[gaps.argmax()]
+        # A view of the row would keep its whole block in memory until the task ends.
+        farthest = gaps.max(), vectors[gaps.argmax()].copy()
         sizes = np.bincount(members, minlength=k)
         return sizes, group_sums(vectors, members, k), gaps.sum(), farthest
 

@@ -1,6 +1,7 @@
 """Clustering, principal components and the classifiers on embeddings, against plain numpy."""
 
 import json
+import weakref
 from collections import Counter
 from statistics import fmean
 
@@ -266,3 +267,18 @@ def test_the_exact_silhouette_meets_every_pair_but_unpacks_only_a_panel_at_a_tim
         assert result[label]["n_images"] == size
         assert result[label]["silhouette"] == pytest.approx(scores[labels == label].mean())
         assert result[label]["overall"] == pytest.approx(scores.mean())
+
+
+def test_a_sweep_lets_go_of_each_block_before_it_unpacks_the_next(spark):
+    blocks = []
+
+    def watched(vectors):
+        assert all(block() is None for block in blocks)
+        owned = vectors.copy()
+        blocks.append(weakref.ref(owned))
+        return owned
+
+    on_three_rings = "array(id % 3 * 9 + sin(id), cos(id)) AS embedding"
+    rows = spark.range(0, 7000, 1, 1).selectExpr(on_three_rings)
+    found = sweep(Points(rows).mapped(watched), [2, 3])
+    assert sorted(found[3].sizes) == [2333, 2333, 2334]
